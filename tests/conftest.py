@@ -83,3 +83,11 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> Path:
 @pytest.fixture(scope="session")
 def function_names(spark: SparkSession) -> DataFrame:
     return function_dictionary(spark)
+
+
+@pytest.fixture(params=["sample", "awkward", "awkward-huge"])
+def tables(request: pytest.FixtureRequest, sample_tables: Path, awkward_tables: Path) -> Path:
+    """Run a test on the sample tables, on the awkward ones, and on those as if they were huge."""
+    if request.param == "awkward-huge":
+        request.getfixturevalue("as_if_huge")
+    return sample_tables / "sf0.01" if request.param == "sample" else awkward_tables
