@@ -10,22 +10,22 @@ from pyspark.sql.types import DecimalType
 
 from outlay.schema import AMOUNT
 
-# One field with its closing separator. Possessive repeats keep matching linear on long lines.
-_FIELD = r'(?:[^;"]++|"[^"]*+")*+'
+# A field and its closing separator: group 1 is the inside of an enclosed field, group 2 any other
+# field. Possessive repeats keep matching linear on long lines.
+_FIELD = r'"([^"]*+(?:"[^;"]*+"[^"]*+)*+)";|((?:[^;"]++|"[^"]*+")*+);'
 
 
 def split_fields(line: Column) -> Column:
-    """Split a line at the semicolons outside double quotes; null if a quote is left open."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(f"({_FIELD});"), 1)
-    return F.when(~line.contains('"'), F.split(line, ";")).when(quotes % 2 == 0, quoted_fields)
-
+    """Split a line at the semicolons outside double quotes; null if a quote is left open.
 
-def field_text(field: Column) -> Column:
-    """A field's value: enclosing quotes removed, doubled quotes halved, null if it is empty."""
-    enclosed = field.startswith('"') & field.endswith('"')
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(enclosed, inside).otherwise(field)
+    Enclosing quotes are removed and doubled quotes halved. Most lines have no quotes and skip the
+    pattern; in the others a line feed, which no line holds, stands in for the separator.
+    """
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    marked = F.regexp_replace(F.concat(line, F.lit(";")), _FIELD, "\n$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    plain = F.when(~line.contains('"'), F.split(line, ";"))
+    return plain.when(quotes % 2 == 0, F.split(unquoted, "\n"))
 
 
 def _without_grouping(text: Column) -> Column:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from outlay.functions.measures import execution_rate, stage_sums
-from outlay.operators.execution import in_reference_year, in_years, totals_by
+from outlay.functions.measures import money_sum, positive_ratio, ratio
+from outlay.operators.execution import in_reference_year, in_years
 from outlay.operators.ordering import Cohorts
 from outlay.runtime import literal_table, materialise
 from outlay.schema import TEXT, columns
@@ -55,14 +55,12 @@ class RateModel:
         return cls(read_table(spark, f"{folder}/baselines", _BASELINES), weights)
 
     @classmethod
-    def fit(cls, figures: DataFrame, years: Sequence[int]) -> Self:
-        """Learn from the given years, and from no others."""
-        history = figures.where(in_years(years))
-        rates = totals_by(history, "fiscal_year", *_PAIR).where(F.col("committed") > 0)
-        cohorts = Cohorts(rates.select("fiscal_year", *_PAIR, "execution_rate"), "function_code")
-        baselines = materialise(cohorts.medians(baseline_rate="execution_rate"))
-
-        lags = _lags(history, baselines)
+    def fit(cls, rates: DataFrame, years: Sequence[int]) -> Self:
+        """Learn from the :func:`yearly_rates` of the given years, and of no others."""
+        history = Cohorts(rates.where(in_years(years)), "function_code")
+        baselines = materialise(history.medians(baseline_rate="rate"))
+
+        lags = _lags(history.table, baselines)
         examples = _with_terms(lags, lags, sorted(years)[1:])
         names = [*_PRIOR, "lag"]
         products = [F.sum(F.col(left) * F.col(right)) for left in _PRIOR for right in names]
@@ -74,12 +72,12 @@ class RateModel:
         # Rounding hides the last digits of the sums, which depend on the order of the rows.
         return cls(baselines, dict(zip(_PRIOR, weights.round(6).tolist(), strict=True)))
 
-    def predict(self, pairs: DataFrame, history: DataFrame, year: int) -> DataFrame:
+    def predict(self, pairs: DataFrame, rates: DataFrame, year: int) -> DataFrame:
         """Add ``baseline_rate`` and ``predicted_rate`` to entity-function pairs.
 
-        Only the figures of ``history`` from before ``year`` are used.
+        Only the :func:`yearly_rates` from before ``year`` are used.
         """
-        lags = _lags(history.where(F.col("fiscal_year") < year), self.baselines)
+        lags = _lags(rates.where(F.col("fiscal_year") < year), self.baselines)
         targets = _with_baseline(pairs.withColumn("fiscal_year", F.lit(year)), self.baselines)
         lag = sum((F.col(term) * self.weights[term] for term in _PRIOR), F.lit(0.0))
         rate = 1 + _FLOOR - _shortfall("baseline_rate") * F.exp(lag)
@@ -100,23 +98,32 @@ def _with_baseline(rows: DataFrame, baselines: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(baselines), "function_code", "left").fillna({"baseline_rate": 1.0})
 
 
-def _lags(history: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Per year, entity and function: ``lag``, the logarithm of the relative shortfall.
+def yearly_rates(figures: DataFrame) -> DataFrame:
+    """Per year, entity and function: the declared ``rate`` and the ``sound_rate`` to learn from.
 
     Copied lines, an absent stage and overpayment are slips of the declaration and say nothing
-    about habits. So copies count once here, and only rates above 0 and up to 1 are learned from.
+    about habits. So in a sound rate a line that is merely repeated counts once, and it is null
+    unless it lies above 0 and up to 1.
     """
-    keys = ["fiscal_year", *_PAIR]
-    rates = (
-        history.select(*keys, "committed", "paid")
-        .distinct()
-        .groupBy(*keys)
-        .agg(*stage_sums())
-        .where((F.col("paid") > 0) & (F.col("paid") <= F.col("committed")))
-        .withColumn("rate", execution_rate())
+    committed, paid = (
+        F.when(F.min(stage) == F.max(stage), F.max(stage)).otherwise(F.sum(stage))
+        for stage in ("committed", "paid")
+    )
+    return (
+        figures.groupBy("fiscal_year", *_PAIR)
+        .agg(
+            positive_ratio(money_sum("paid"), money_sum("committed")).alias("rate"),
+            F.when((paid > 0) & (paid <= committed), ratio(paid, committed)).alias("sound_rate"),
+        )
+        .where(F.col("rate").isNotNull())
     )
-    lag = F.log(_shortfall("rate") / _shortfall("baseline_rate"))
-    return materialise(_with_baseline(rates, baselines).select(*keys, lag.alias("lag")))
+
+
+def _lags(rates: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Each sound rate as ``lag``, the logarithm of its shortfall relative to the baseline's."""
+    lag = F.log(_shortfall("sound_rate") / _shortfall("baseline_rate"))
+    sound = _with_baseline(rates.where(F.col("sound_rate").isNotNull()), baselines)
+    return sound.select("fiscal_year", *_PAIR, lag.alias("lag"))
 
 
 def _median_of(values: Column) -> Column:
@@ -158,13 +165,10 @@ def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> Da
 def backtest(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> tuple[RateModel, DataFrame]:
     """Learn from the complete years before the reference year, and predict the reference year."""
     years = [year for year in scope.complete_years if year < scope.reference_year]
-    model = RateModel.fit(figures, years)
-    actual = (
-        totals_by(figures.where(in_reference_year(scope)), *_PAIR)
-        .where(F.col("committed") > 0)
-        .select(*_PAIR, F.col("execution_rate").alias("actual_rate"))
-    )
-    return model, model.predict(actual, figures.where(in_years(years)), scope.reference_year)
+    rates = materialise(yearly_rates(figures.where(in_years([*years, scope.reference_year]))))
+    model = RateModel.fit(rates, years)
+    actual = rates.where(in_reference_year(scope)).select(*_PAIR, F.col("rate").alias("actual_rate"))
+    return model, model.predict(actual, rates, scope.reference_year)
 
 
 def forecast_errors(predictions: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from outlay.functions.measures import money_sum, money_sum_where, ratio
 from outlay.operators.classification import parse_labels
 from outlay.operators.execution import totals_by
 from outlay.operators.ordering import Cohorts
+from outlay.runtime import broadcast_if_small
 from outlay.schema import FUNCTION, INTRA_TOTAL, MAIN_TOTAL, MONEY, RAW_LEDGER, TOTAL_LABELS
 from outlay.scope import DEFAULT_SCOPE, Scope
 
@@ -93,20 +94,28 @@ def reconcile_totals(ledger: DataFrame) -> DataFrame:
 
 
 def repeated_lines(ledger: DataFrame) -> DataFrame:
-    """Accounts declared more than once, and how much of their sum comes from exact copies."""
+    """Accounts declared more than once, and how much of their sum comes from exact copies.
+
+    Most lines occur once and would be shuffled whole for nothing. So repeats are first found by
+    a hash of their key, and only those lines are compared; a hash collision only adds a candidate.
+    """
+    keys = (*_STAGE_KEYS, "account")
+    lines = ledger.where(none_null(keys[1:])).withColumn("digest", F.xxhash64(*keys))
     copies, amount = F.col("count"), F.col("amount")
+    repeated = lines.groupBy("digest").count().where(copies > 1).select("digest")
     return (
-        ledger.where(none_null(("entity_id", "stage", "account")))
+        lines.join(broadcast_if_small(repeated), "digest", "left_semi")
         .groupBy(*RAW_LEDGER.names)
         .count()
-        .groupBy(*_STAGE_KEYS, "account")
+        .groupBy(*keys)
         .agg(
             F.sum(copies).alias("row_count"),
             F.count("*").alias("distinct_rows"),
-            money_sum(amount * copies).alias("amount_sum"),
+            money_sum(amount).alias("amount_sum"),
             money_sum(F.when(copies > 1, amount * (copies - 1))).alias("copied_amount"),
         )
         .where(F.col("row_count") > 1)
+        .withColumn("amount_sum", (F.col("amount_sum") + F.col("copied_amount")).cast(MONEY))
     )
 
 

@@ -2,6 +2,9 @@
 
 The ``amount_checksum`` columns add across levels and stages on purpose. They tell two loads
 apart; they are not spending totals.
+
+Most profiles start by condensing the ledger with :func:`tally`, and accept in its place a tally
+that has the columns they need. Several profiles can so share one scan.
 """
 
 from collections.abc import Mapping
@@ -14,10 +17,19 @@ from outlay.functions.display import round_scaled
 from outlay.functions.measures import money_sum, ratio
 from outlay.operators.classification import classify_accounts, parse_labels
 from outlay.operators.execution import in_reference_year
-from outlay.runtime import broadcast_if_small, materialise, measured
-from outlay.schema import FUNCTION
+from outlay.runtime import broadcast_if_small, literal_table, materialise, measured
+from outlay.schema import FUNCTION, LEDGER, RAW_LEDGER
 from outlay.scope import DEFAULT_SCOPE, Scope
 
+PREVIEW_ROWS = 5
+ROSTER_KEYS = ("fiscal_year", "institution", "entity_id", "state")
+
+
+def tally(ledger: DataFrame, *keys: str) -> DataFrame:
+    """The ``row_count`` and summed ``amount`` per key, of a ledger or of a finer tally."""
+    rows = F.sum("row_count") if "row_count" in ledger.columns else F.count("*")
+    return ledger.groupBy(*keys).agg(rows.alias("row_count"), money_sum("amount").alias("amount"))
+
 
 def metric_rows(table: DataFrame, metric: str, total: Column, by: str | None = None) -> DataFrame:
     """An aggregate as ``metric, item, total`` rows: one per value of ``by``, or one for ``all``."""
@@ -35,12 +47,11 @@ def _overview(table: DataFrame, **metrics: Column) -> DataFrame:
 
 
 def ledger_overview(ledger: DataFrame) -> DataFrame:
-    """The numbers of rows, columns, years and entities."""
-    declarations = ledger.groupBy("fiscal_year", "entity_id").count()
+    """The numbers of rows, years and entities, and of columns once the ledger is classified."""
     return _overview(
-        declarations,
-        rows=F.coalesce(F.sum("count"), F.lit(0)),
-        columns=F.lit(len(ledger.columns)),
+        tally(ledger, "fiscal_year", "entity_id"),
+        rows=F.coalesce(F.sum("row_count"), F.lit(0)),
+        columns=F.lit(len(LEDGER)),
         years=F.count_distinct("fiscal_year"),
         entities=F.count_distinct("entity_id"),
     )
@@ -58,58 +69,59 @@ def execution_overview(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFr
     )
 
 
-def preview(table: DataFrame, rows: int = 5) -> DataFrame:
+def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows in the order of all columns, so that a preview is the same on every run."""
     return table.orderBy(*map(F.asc_nulls_last, table.columns)).limit(rows)
 
 
-def column_profile(table: DataFrame, scopes: Mapping[str, Column]) -> DataFrame:
-    """Each column's type and nulls within each named subset of rows, from one scan."""
-    flags = {scope: f"_in_{index}" for index, scope in enumerate(scopes)}
-    filled = table.groupBy(*[scopes[scope].alias(flag) for scope, flag in flags.items()]).agg(
-        F.count("*").alias("_rows"),
-        F.array(*map(F.count, table.columns)).alias("_filled"),
-    )
+def column_profile(ledger: DataFrame, function_names: DataFrame, subfunction_code: str) -> DataFrame:
+    """Each classified column's type and nulls, in the whole ledger and in one subfunction.
 
-    def within(scope: str, count: Column) -> Column:
-        return F.coalesce(F.sum(F.when(F.col(flags[scope]), count)), F.lit(0))
+    The hierarchy columns depend only on the label, so rows are counted per label first.
+    """
+    declared = [name for name in RAW_LEDGER.names if name != "account"]
+    accounts = ledger.groupBy("account").agg(
+        F.count("*").alias("rows"), *[F.count(name).alias(name) for name in declared]
+    )
 
-    profiles = [
-        F.struct(
-            F.lit(scope).alias("scope"),
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            within(scope, F.col("_rows") - F.col("_filled")[index]).alias("null_rows"),
-            within(scope, F.col("_rows")).alias("rows"),
-        )
-        for scope in scopes
-        for index, (name, kind) in enumerate(table.dtypes)
-    ]
+    def filled(name: str) -> Column:
+        rows = F.col(name) if name in declared else F.when(F.col(name).isNotNull(), F.col("rows"))
+        return F.coalesce(rows, F.lit(0))
+
+    scopes = F.array(F.lit("all"), "subfunction_code")
+    counts = (
+        classify_accounts(accounts, function_names)
+        .withColumn("scope", F.explode(scopes))
+        .where(F.col("scope").isin("all", subfunction_code))
+        .select("scope", "rows", F.posexplode(F.array(*map(filled, LEDGER.names))))
+        .toDF("scope", "rows", "place", "filled")
+    )
+    zeros = [(scope, 0, place, 0) for scope in ("all", subfunction_code) for place in range(len(LEDGER))]
+    null_rows = F.col("rows") - F.col("filled")
     return (
-        filled.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"))
-        .withColumn("null_pct", round_scaled(ratio("null_rows", "rows") * 100, 2))
-        .drop("rows")
+        counts.union(literal_table(ledger.sparkSession, zeros, counts.schema))
+        .groupBy("scope", "place")
+        .agg(F.sum("rows").alias("rows"), F.sum("filled").alias("filled"))
+        .select(
+            "scope",
+            F.get(F.lit(LEDGER.names), "place").alias("column_name"),
+            F.get(F.lit([field.dataType.simpleString() for field in LEDGER]), "place").alias("data_type"),
+            null_rows.alias("null_rows"),
+            round_scaled(ratio(null_rows, "rows") * 100, 2).alias("null_pct"),
+        )
     )
 
 
-def ledger_column_profile(ledger: DataFrame, subfunction_code: str) -> DataFrame:
-    """Profile a classified ledger's columns as a whole and within one subfunction."""
-    in_subfunction = F.col("subfunction_code") == subfunction_code
-    return column_profile(ledger, {"all": F.lit(True), subfunction_code: in_subfunction})
-
-
 def year_coverage(ledger: DataFrame, full_roster: int | None = None) -> DataFrame:
     """Rows, entities and states per year.
 
     A year is partial if it has fewer entities than the full roster: by default, the fullest year.
     """
-    declarations = ledger.groupBy("fiscal_year", "entity_id", "state").agg(
-        F.count("*").alias("rows"), F.sum("amount").alias("amount")
-    )
     years, fullest = measured(
-        declarations.groupBy("fiscal_year").agg(
-            F.sum("rows").alias("row_count"),
+        tally(ledger, "fiscal_year", "entity_id", "state")
+        .groupBy("fiscal_year")
+        .agg(
+            F.sum("row_count").alias("row_count"),
             F.count_distinct("entity_id").alias("entities"),
             F.count_distinct("state").alias("states"),
             money_sum("amount").alias("amount_checksum"),
@@ -122,7 +134,7 @@ def year_coverage(ledger: DataFrame, full_roster: int | None = None) -> DataFram
 
 def entity_roster(ledger: DataFrame) -> DataFrame:
     """Who reported in each year, under which name, code and state."""
-    roster = materialise(ledger.select("fiscal_year", "institution", "entity_id", "state").distinct())
+    roster = materialise(ledger.select(*ROSTER_KEYS).distinct())
     names = roster.groupBy("fiscal_year").agg(
         F.count_distinct("institution").alias("institutions_in_year")
     )
@@ -134,12 +146,12 @@ def entity_roster(ledger: DataFrame) -> DataFrame:
 def stage_profile(ledger: DataFrame) -> DataFrame:
     """The spending stages that occur, the most frequent first."""
     return (
-        ledger.where(F.col("stage").isNotNull())
+        tally(ledger.where(F.col("stage").isNotNull()), "stage", "fiscal_year")
         .groupBy("stage")
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             money_sum("amount").alias("amount_checksum"),
-            F.count_distinct("fiscal_year").alias("years"),
+            F.count("fiscal_year").alias("years"),
         )
         .orderBy(F.desc("row_count"), "stage")
     )
@@ -147,13 +159,11 @@ def stage_profile(ledger: DataFrame) -> DataFrame:
 
 def level_profile(ledger: DataFrame) -> DataFrame:
     """How rows, labels and amounts spread over the account levels. Each label is read once."""
-    accounts = ledger.groupBy("account").agg(
-        F.count("*").alias("rows"), F.sum("amount").alias("amount")
-    )
     return (
-        accounts.groupBy(labels.account_level(F.col("account")).alias("account_level"))
+        tally(ledger, "account")
+        .groupBy(labels.account_level(F.col("account")).alias("account_level"))
         .agg(
-            F.sum("rows").alias("row_count"),
+            F.sum("row_count").alias("row_count"),
             F.count("account").alias("distinct_accounts"),
             money_sum("amount").alias("amount_checksum"),
         )
@@ -192,6 +202,4 @@ def function_catalog(ledger: DataFrame) -> DataFrame:
 
 def declaration_checksums(ledger: DataFrame) -> DataFrame:
     """The rows and checksum of each entity's year, for comparing two states of a ledger."""
-    return ledger.groupBy("fiscal_year", "entity_id").agg(
-        F.count("*").alias("row_count"), money_sum("amount").alias("amount_checksum")
-    )
+    return tally(ledger, "fiscal_year", "entity_id").withColumnRenamed("amount", "amount_checksum")

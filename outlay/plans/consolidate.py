@@ -16,6 +16,8 @@ from outlay.sources.landing import Landing, open_landing
 from outlay.sources.ledgers import ledger_format, write_ledger
 from outlay.sources.tables import write_table
 
+_ORIGIN = ("path", "fiscal_year", "entity_id")
+
 
 @dataclass(frozen=True)
 class Consolidation:
@@ -50,50 +52,46 @@ def consolidate(
     if output:
         ledger_format(output)
     files = (open_landing(spark, source) if isinstance(source, str) else source).files()
-    audit, file_count = counted(audit_landed(files).drop("sha256"))
-    if not file_count:
-        raise MissingInput(f"no landed {DECLARATION_FILE} in {source}")
-
-    lines = _judged_lines(files, function_names, complete_rows_only)
-    if output:
-        lines = lines.persist()
-    try:
-        accepted = lines.where(F.col("reason").isNull())
-        quarantine = _quarantine(audit, lines)
-        if strict and (first := quarantine.orderBy("path", "line_no").first()):
-            place = f"line {first['line_no']} of " if first["line_no"] else ""
-            raise RejectedData(f"{place}{first['path']} is rejected: {first['reason']}")
-        result = _described(audit, accepted)
-        if output:
-            log = log or f"{output}.log"
-            writes = [
-                lambda: write_ledger(classify_accounts(accepted, function_names), output),
-                lambda: write_table(quarantine, f"{log}/quarantine"),
-                lambda: write_table(result.summary, f"{log}/summary"),
-                lambda: write_table(result.provenance, f"{log}/provenance"),
-            ]
-            run_together(spark, writes)
-        return result
-    finally:
-        lines.unpersist()
-
-
-def _judged_lines(files: DataFrame, function_names: DataFrame, complete_only: bool) -> DataFrame:
-    """Parsed lines with the ``reason`` to keep each out, if any. Only those keep their text."""
     faults = {"malformed": F.col("is_malformed"), **classification_faults()}
-    if complete_only:
+    if complete_rows_only:
         faults["missing_value"] = any_null(RAW_LEDGER.names)
-    return (
-        classify_accounts(parse_landed(files), function_names)
-        .withColumn("reason", first_that_applies(faults))
-        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .select("path", "line_no", *RAW_LEDGER.names, "account_level", "reason", "line")
+    lines = classify_accounts(parse_landed(files), function_names)
+    lines = lines.withColumn("reason", first_that_applies(faults))
+
+    # Lines are parsed once to be judged and once to be saved, which costs less than caching them.
+    (audit, file_count), tally = run_together(
+        spark,
+        [lambda: counted(audit_landed(files).drop("sha256")), lambda: materialise(_tally(lines))],
     )
+    if not file_count:
+        raise MissingInput(f"no landed {DECLARATION_FILE} was found")
+    quarantine, result = _quarantine(audit, tally), _described(audit, tally)
+    if strict and (first := quarantine.orderBy("path", "line_no").first()):
+        place = f"line {first['line_no']} of " if first["line_no"] else ""
+        raise RejectedData(f"{place}{first['path']} is rejected: {first['reason']}")
+
+    if output:
+        log = log or f"{output.rstrip('/')}.log"
+        writes = [
+            lambda: write_ledger(lines.where(F.col("reason").isNull()), output),
+            lambda: write_table(quarantine, f"{log}/quarantine"),
+            lambda: write_table(result.summary, f"{log}/summary"),
+            lambda: write_table(result.provenance, f"{log}/provenance"),
+        ]
+        run_together(spark, writes)
+    return result
+
+
+def _tally(lines: DataFrame) -> DataFrame:
+    """Count the accepted lines per file, entity and level; each other line keeps its own row."""
+    is_excluded = F.col("reason").isNotNull()
+    details = [F.when(is_excluded, F.col(name)).alias(name) for name in ("line_no", "line")]
+    return lines.groupBy(*_ORIGIN, "account_level", "reason", *details).count()
 
 
-def _quarantine(audit: DataFrame, lines: DataFrame) -> DataFrame:
+def _quarantine(audit: DataFrame, tally: DataFrame) -> DataFrame:
     """The excluded lines, and a row without a line number for each invalid file."""
-    bad_lines = lines.where(F.col("reason").isNotNull())
+    bad_lines = tally.where(F.col("reason").isNotNull())
     bad_files = audit.where(F.col("verdict") != VALID)
     return stacked(
         bad_lines.select("path", "fiscal_year", "line_no", "reason", "line"),
@@ -101,13 +99,12 @@ def _quarantine(audit: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _described(audit: DataFrame, accepted: DataFrame) -> Consolidation:
-    origin = ["path", "fiscal_year", "entity_id"]
-    tally = materialise(accepted.groupBy(*origin, "account_level").count())
+def _described(audit: DataFrame, tally: DataFrame) -> Consolidation:
+    accepted, rows = tally.where(F.col("reason").isNull()), F.sum("count")
     summary = stacked(
         metric_rows(audit, "files", F.count_if(F.col("verdict") == VALID)),
-        metric_rows(tally, "rows", F.sum("count")),
-        metric_rows(tally, "entities_per_year", F.count_distinct("entity_id"), "fiscal_year"),
-        metric_rows(tally, "rows_per_level", F.sum("count"), "account_level"),
+        metric_rows(accepted, "rows", rows),
+        metric_rows(accepted, "entities_per_year", F.count_distinct("entity_id"), "fiscal_year"),
+        metric_rows(accepted, "rows_per_level", rows, "account_level"),
     )
-    return Consolidation(summary, tally.groupBy(*origin).agg(F.sum("count").alias("ledger_rows")))
+    return Consolidation(summary, accepted.groupBy(*_ORIGIN).agg(rows.alias("ledger_rows")))

@@ -29,18 +29,24 @@ def diagnose_ledger(
     lines = read_ledger(spark, ledger)
     classified = classify_accounts(lines, function_names)
     sample = ledger_slice(classified, subfunction_codes=[subfunction_code])
-    labels = materialise(lines.select("account").distinct())
+    declarers, accounts = run_together(
+        spark,
+        [
+            lambda: materialise(profiling.tally(lines, *profiling.ROSTER_KEYS)),
+            lambda: materialise(profiling.tally(lines, "fiscal_year", "stage", "account")),
+        ],
+    )
     tables = {
-        "overview": lambda: profiling.ledger_overview(classified),
-        "ledger_preview": lambda: profiling.preview(classified),
-        "slice_preview": lambda: profiling.preview(sample),
-        "column_profile": lambda: profiling.ledger_column_profile(classified, subfunction_code),
-        "year_coverage": lambda: profiling.year_coverage(lines),
-        "entity_roster": lambda: profiling.entity_roster(lines),
-        "stage_profile": lambda: profiling.stage_profile(lines),
-        "level_profile": lambda: profiling.level_profile(lines),
-        "account_examples": lambda: profiling.account_examples(labels, function_names),
-        "function_catalog": lambda: profiling.function_catalog(labels),
+        "overview": lambda: profiling.ledger_overview(declarers),
+        "ledger_preview": lambda: classified.limit(profiling.PREVIEW_ROWS),
+        "slice_preview": lambda: sample.limit(profiling.PREVIEW_ROWS),
+        "column_profile": lambda: profiling.column_profile(lines, function_names, subfunction_code),
+        "year_coverage": lambda: profiling.year_coverage(declarers),
+        "entity_roster": lambda: profiling.entity_roster(declarers),
+        "stage_profile": lambda: profiling.stage_profile(accounts),
+        "level_profile": lambda: profiling.level_profile(accounts),
+        "account_examples": lambda: profiling.account_examples(accounts, function_names),
+        "function_catalog": lambda: profiling.function_catalog(accounts),
     }
     return write_tables(spark, output, tables)
 

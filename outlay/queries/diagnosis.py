@@ -23,7 +23,9 @@ def ledger_slice(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows that come first when the classified ledger is sorted by all its columns."""
-    return profiling.preview(classify_accounts(spark, folder))
+    tables = Tables(spark, folder)
+    first_rows = profiling.preview(tables.raw_ledger)
+    return classification.classify_accounts(first_rows, tables.function_names)
 
 
 def diagnose_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,8 +37,10 @@ def diagnose_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each column's type and share of nulls, in the whole ledger and in one subfunction."""
-    ledger = classify_accounts(spark, folder)
-    return profiling.ledger_column_profile(ledger, studies.SAMPLE_SUBFUNCTION)
+    tables = Tables(spark, folder)
+    return profiling.column_profile(
+        tables.raw_ledger, tables.function_names, studies.SAMPLE_SUBFUNCTION
+    )
 
 
 def year_coverage(spark: SparkSession, folder: str) -> DataFrame:

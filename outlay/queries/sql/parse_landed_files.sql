@@ -12,7 +12,8 @@ WITH numbered AS (
 ), unquoted AS (
     SELECT *,
         CASE WHEN NOT is_malformed THEN [
-            nullif(if(piece LIKE '"%"', replace(piece[2:-2], '""', '"'), piece), '') FOR piece IN pieces
+            nullif(replace(if(piece LIKE '"%"', piece[2:-2], piece), '""', '"'), '')
+            FOR piece IN pieces
         ] END AS fields
     FROM split
 )

@@ -75,9 +75,8 @@ _AFTER_HIERARCHY = columns(account_id=TEXT, amount=AMOUNT)
 
 RAW_LEDGER = joined(_BEFORE_HIERARCHY, _AFTER_HIERARCHY)
 LEDGER = joined(_BEFORE_HIERARCHY, HIERARCHY, _AFTER_HIERARCHY)
-FILING_LINES = joined(
-    columns(line_id=INTEGER, filing_id=INTEGER, filed_at=INSTANT, received_at=INSTANT), RAW_LEDGER
-)
+FILING_STAMP = columns(line_id=INTEGER, filing_id=INTEGER, filed_at=INSTANT, received_at=INSTANT)
+FILING_LINES = joined(FILING_STAMP, RAW_LEDGER)
 FILES = columns(path=TEXT, modified_at=INSTANT, content=BinaryType())
 CONTROL_SLIPS = columns(slip_id=INTEGER, fiscal_year=INTEGER, announced_entities=INTEGER)
 FUNCTION_NAMES = columns(function_code=TEXT, function_name=TEXT)

@@ -43,7 +43,7 @@ class KeyedTable:
     """The table at ``path``. A key may have any number of rows.
 
     ``initial`` stands in for the first snapshot, so a table can continue from rows that are
-    stored elsewhere without copying them. ``partition_by`` applies to snapshots.
+    stored elsewhere without copying them.
     """
 
     spark: SparkSession
@@ -104,7 +104,7 @@ class KeyedTable:
         if also_clear is not None:
             markers = also_clear.select(*self.keys).distinct()
             change = stacked(change, markers.withColumn("is_marker", F.lit(True)))
-        stored = write_table(change, f"{self.path}/change={self.version + 1}")
+        stored = write_table(change, f"{self.path}/change={self.version + 1}", self.partition_by)
         if len(self._folders()[1]) >= CHANGES_PER_SNAPSHOT:
             self.compact()
         return stored.where(~F.col("is_marker")).drop("is_marker")

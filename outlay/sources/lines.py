@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from outlay.functions.parsing import field_text, parse_amount, parse_integer, split_fields
+from outlay.functions.parsing import parse_amount, parse_integer, split_fields
 from outlay.functions.paths import folder_year
 from outlay.schema import HEADER_LINE, RAW_LEDGER
 from outlay.sources.files import is_large
@@ -49,24 +49,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line without exactly eight fields, or with an open quote, ``is_malformed`` and has only nulls.
     A number that cannot be read is null on an otherwise sound line.
     """
-    well_formed = F.coalesce(F.size("fields") == len(_FIELDS), F.lit(False))
+    fields = F.col("fields")
+    record = F.struct(*[F.get(fields, index).alias(name) for index, name in enumerate(_FIELDS)])
+    well_formed = F.size(fields) == len(_FIELDS)
 
-    def value(index: int, name: str) -> Column:
-        text = F.when(well_formed, field_text(F.get("fields", index)))
-        return text.alias(name)
+    def typed(name: str) -> Column:
+        read = _NUMBER_READERS.get(name, lambda text: F.nullif(text, F.lit("")))
+        return read(F.col(name)).alias(name)
 
-    # Filters are not pushed below a generator, so later ones cannot make Spark split a line again.
-    split_once = F.explode(F.array(split_fields(F.col("line"))))
+    # Exploding an array of one item makes Spark compute the item once, in a method of its own.
+    # Otherwise each later filter splits the line again, and the code is too long to be compiled.
     return (
         lines.where((F.col("line_no") > HEADER_LINE) & (F.col("line") != ""))
-        .withColumn("fields", split_once)
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
+        .select(*lines.columns, F.inline(F.array(F.when(well_formed, record))))
         .select(
             "path",
             "line_no",
             "fiscal_year",
-            *[value(index, name) for index, name in enumerate(_FIELDS)],
-            (~well_formed).alias("is_malformed"),
+            *map(typed, _FIELDS),
+            F.col(_FIELDS[0]).isNull().alias("is_malformed"),
             "line",
         )
-        .withColumns({name: read(F.col(name)) for name, read in _NUMBER_READERS.items()})
     )

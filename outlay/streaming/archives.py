@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from outlay.functions.measures import money_sum
 from outlay.functions.paths import folder_of, folder_year
 from outlay.runtime import materialise, run_together, stacked
-from outlay.schema import INSTANT, INTEGER, MONEY, RAW_LEDGER, TEXT, columns, joined
+from outlay.schema import INSTANT, INTEGER, RAW_LEDGER, TEXT, columns, joined
 from outlay.sources.archives import GOOD, audit_archives, member_lines, only
 from outlay.sources.lines import parse_lines
 from outlay.streaming.job import StreamJob
 
 _HOLDERS = columns(folder=TEXT, modified_at=INSTANT, source_path=TEXT)
+_BAD_ARCHIVES = columns(source_path=TEXT, verdict=TEXT)
 _ORIGIN = columns(folder=TEXT, source_path=TEXT, line_no=INTEGER)
+_LINES = joined(_ORIGIN, RAW_LEDGER, columns(line=TEXT, table=TEXT))
+_ROWS, _QUARANTINE = "rows", "quarantine"
 
 
 class ArchiveIngest(StreamJob):
@@ -22,68 +26,59 @@ class ArchiveIngest(StreamJob):
     goes to the last path. A bad archive displaces nothing.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.holders = self.keyed_table("holders", _HOLDERS, ["folder"])
-        self.rows = self.keyed_table("rows", joined(_ORIGIN, RAW_LEDGER), ["folder"])
-        self.malformed_lines = self.keyed_table(
-            "malformed_lines", joined(_ORIGIN, columns(line=TEXT)), ["folder"]
-        )
-        self.bad_archives = self.keyed_table(
-            "bad_archives", columns(source_path=TEXT, verdict=TEXT), ["source_path"]
-        )
+        self.lines = self.keyed_table("lines", _LINES, ["folder"], "table")
+        self.bad_archives = self.keyed_table("bad_archives", _BAD_ARCHIVES, ["source_path"])
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return stream
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """On a replay the batch's archives win again, so all four tables are written again."""
+    def apply(self, batch: DataFrame) -> None:
+        """Load a batch of archives. On a replay they win again, and every table is rewritten."""
         arrivals = batch.select(F.col("path").alias("source_path"), "modified_at")
         audit = materialise(audit_archives(batch).join(arrivals, "source_path"))
         winners = materialise(self._winners(audit.where(F.col("verdict") == GOOD)))
         malformed = F.col("is_malformed")
-        lines = (
-            parse_lines(member_lines(only(batch, winners)))
-            .withColumns({"folder": folder_of(F.col("path")), "line": F.when(malformed, F.col("line"))})
-            .withColumnRenamed("path", "source_path")
-            .persist()
+        lines = parse_lines(member_lines(only(batch, winners))).withColumns(
+            {
+                "folder": folder_of(F.col("path")),
+                "source_path": F.col("path"),
+                "line": F.when(malformed, F.col("line")),
+                "table": F.when(malformed, _QUARANTINE).otherwise(_ROWS),
+            }
         )
         writes = [
-            lambda: self.rows.replace(lines.where(~malformed), also_clear=winners),
-            lambda: self.malformed_lines.replace(lines.where(malformed), also_clear=winners),
+            lambda: self.lines.replace(lines, also_clear=winners),
             lambda: self.bad_archives.replace(audit.where(F.col("verdict") != GOOD)),
             lambda: self.holders.replace(winners),
         ]
-        try:
-            run_together(self.spark, writes)
-        finally:
-            lines.unpersist()
+        run_together(self.spark, writes)
+
+    def rows(self) -> DataFrame:
+        """The holders' well-formed lines as raw ledger rows that point back to their archive."""
+        return self.lines.read().where(F.col("table") == _ROWS).drop("line", "table")
+
+    def malformed_lines(self) -> DataFrame:
+        """The holders' other lines, as text."""
+        return self.lines.read().where(F.col("table") == _QUARANTINE).select(*_ORIGIN.names, "line")
 
     def read(self) -> DataFrame:
         """Per folder: its holder, its sound and malformed lines, its entities and a checksum."""
-        rows = self.rows.read().groupBy("folder").agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("entity_id").alias("entities"),
-            money_sum("amount").alias("amount"),
-        )
-        malformed = self.malformed_lines.read().groupBy("folder").count()
-        return (
-            self.holders.read()
-            .join(rows, "folder", "left")
-            .join(malformed.withColumnRenamed("count", "malformed_lines"), "folder", "left")
-            .fillna(0)
-            .select(
-                "folder",
-                folder_year(F.col("source_path")).alias("fiscal_year"),
-                "source_path",
-                "row_count",
-                "malformed_lines",
-                "entities",
-                F.col("amount").cast(MONEY).alias("amount_checksum"),
+        counts = (
+            stacked(self.holders.read(), self.lines.read())
+            .groupBy("source_path")
+            .agg(
+                F.count_if(F.col("table") == _ROWS).alias("row_count"),
+                F.count_if(F.col("table") == _QUARANTINE).alias("malformed_lines"),
+                F.count_distinct("entity_id").alias("entities"),
+                money_sum("amount").alias("amount_checksum"),
             )
         )
+        path = F.col("source_path")
+        place = [folder_of(path).alias("folder"), folder_year(path).alias("fiscal_year")]
+        return counts.select(*place, *counts.columns)
 
     def _winners(self, good: DataFrame) -> DataFrame:
         """The arrivals that hold their folder against each other and against its stored holder."""

@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType
 from outlay.functions.dates import utc_date
 from outlay.operators.filings import ENTITY_YEAR
 from outlay.schema import INTEGER, TEXT, columns
-from outlay.streaming.job import StreamJob
+from outlay.streaming.job import AggregatingJob
 
 _FIRST_FILINGS = columns(fiscal_year=INTEGER, entity_id=TEXT, filed_on=DateType())
 _COVERAGE = columns(
@@ -15,7 +15,7 @@ _COVERAGE = columns(
 )
 
 
-class YearCoverage(StreamJob):
+class YearCoverage(AggregatingJob):
     """Keeps, per fiscal year and day, the entities that joined and the number so far.
 
     The state is each entity-year's earliest filing day. A repeated line cannot change a minimum,
@@ -28,10 +28,10 @@ class YearCoverage(StreamJob):
         self.first_filings = self.keyed_table("first_filings", _FIRST_FILINGS, ENTITY_YEAR)
         self.coverage = self.keyed_table("coverage", _COVERAGE, ["fiscal_year"])
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         return stream.groupBy(*ENTITY_YEAR).agg(utc_date(F.min("filed_at")).alias("filed_on"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         self.first_filings.replace(batch)
         by_day = Window.partitionBy("fiscal_year").orderBy("filed_on")
         self.coverage.replace(

@@ -12,7 +12,7 @@ from outlay.functions.measures import execution_rate, unpaid
 from outlay.operators.filings import ENTITY_YEAR, FILING, VERSION, filing_totals, last_filings
 from outlay.runtime import stacked
 from outlay.schema import INSTANT, INTEGER, MONEY, TEXT, columns, joined
-from outlay.streaming.job import StreamJob
+from outlay.streaming.job import AggregatingJob
 
 _CURRENT = columns(
     fiscal_year=INTEGER,
@@ -31,17 +31,17 @@ _ALERTS = joined(
 )
 
 
-class LatestExecution(StreamJob):
+class LatestExecution(AggregatingJob):
     """Keeps the totals and execution rate of each entity-year's last filing."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.current = self.keyed_table("current", _CURRENT, ENTITY_YEAR)
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         return filing_totals(stream)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         self.current.replace(
             stacked(self.current.read_keys(batch), batch)
             .groupBy(*ENTITY_YEAR)
@@ -54,7 +54,7 @@ class LatestExecution(StreamJob):
         return self.current.read()
 
 
-class OverExecutionAlerts(StreamJob):
+class OverExecutionAlerts(AggregatingJob):
     """Keeps an alert for every filing and function that pays more than it commits.
 
     An alert raised on half a filing is withdrawn when the rest shows that it does not hold. It is
@@ -66,10 +66,10 @@ class OverExecutionAlerts(StreamJob):
         self.in_force = self.keyed_table("in_force", _FILING, ENTITY_YEAR)
         self.alerts = self.keyed_table("alerts", _ALERTS, ENTITY_YEAR)
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         return filing_totals(stream, "function_code")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         in_force = self.in_force.replace(last_filings(stacked(self.in_force.read_keys(batch), batch)))
         unchanged = self.alerts.read_keys(batch).join(batch, [*FILING, "function_code"], "left_anti")
         alerts = (

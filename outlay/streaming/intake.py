@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType
 
 from outlay.functions import labels
 from outlay.functions.dates import MICROS_PER_DAY, utc_date
 from outlay.functions.logic import any_null, any_of, first_that_applies, is_broken
 from outlay.operators.classification import classification_faults, classify_accounts
-from outlay.runtime import literal_table, run_together, stacked
 from outlay.schema import (
-    FILING_LINES,
+    FILING_STAMP,
     INTEGER,
     LEDGER,
     RAW_LEDGER,
@@ -20,12 +20,10 @@ from outlay.schema import (
     columns,
     joined,
 )
-from outlay.sources import filesystem
-from outlay.sources.tables import write_table
-from outlay.streaming.job import StreamJob
+from outlay.sources.tables import read_table
+from outlay.streaming.job import AggregatingJob, StreamJob
 
-_ACCEPTED = joined(FILING_LINES[: -len(RAW_LEDGER)], LEDGER)
-_REJECTED = joined(_ACCEPTED, columns(reject_reason=TEXT))
+_JUDGED_LINES = joined(FILING_STAMP, LEDGER, columns(reject_reason=TEXT, table=TEXT))
 _DAILY_COUNTS = columns(
     filed_on=DateType(),
     state=TEXT,
@@ -37,51 +35,55 @@ _DAILY_COUNTS = columns(
 
 
 class LedgerAppend(StreamJob):
-    """Classifies each line and appends it exactly once to the ledger or to the quarantine."""
+    """Classifies each line and appends it exactly once to the ledger or to the quarantine.
 
-    output_mode = "append"
+    The two tables are the folders ``table=ledger`` and ``table=quarantine`` of one file sink, so a
+    batch reaches both or neither.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, function_names: DataFrame) -> None:
         super().__init__(spark, folder)
         self.function_names = function_names
+        self.sink = f"{folder}/lines"
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         own_text = [name for name in RAW_LEDGER.names if name in TEXT_COLUMNS]
         faults = {
             **classification_faults(),
             "missing_value": any_null(RAW_LEDGER.names),
             "broken_text": any_of(map(is_broken, own_text)),
         }
-        lines = classify_accounts(stream.dropDuplicates(["line_id"]), self.function_names)
-        return lines.withColumn("reject_reason", first_that_applies(faults))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_rejected = F.col("reject_reason").isNotNull()
-        accepted, rejected = batch.where(~is_rejected).drop("reject_reason"), batch.where(is_rejected)
-        writes = [
-            lambda: write_table(accepted, f"{self.folder}/ledger/batch={batch_id}"),
-            lambda: write_table(rejected, f"{self.folder}/quarantine/batch={batch_id}"),
-        ]
-        run_together(self.spark, writes)
+        table = F.when(F.col("reject_reason").isNull(), "ledger").otherwise("quarantine")
+        return (
+            classify_accounts(stream.dropDuplicates(["line_id"]), self.function_names)
+            .withColumn("reject_reason", first_that_applies(faults))
+            .withColumn("table", table)
+            .writeStream.format("parquet")
+            .partitionBy("table")
+            .option("path", self.sink)
+        )
 
     def read(self) -> DataFrame:
-        """All lines from both tables; ``reject_reason`` is null on those in the ledger."""
-        tables = [literal_table(self.spark, [], _REJECTED)]
-        for name, layout in (("ledger", _ACCEPTED), ("quarantine", _REJECTED)):
-            markers = filesystem.matching(self.spark, f"{self.folder}/{name}", "batch=*/_SUCCESS")
-            if finished := [marker.removesuffix("/_SUCCESS") for marker in markers]:
-                tables.append(self.spark.read.schema(layout).parquet(*finished))
-        return stacked(*tables)
+        """The lines of both tables; ``reject_reason`` is null on those in the ledger."""
+        return read_table(self.spark, self.sink, _JUDGED_LINES)
+
+    def ledger(self) -> DataFrame:
+        """The accepted lines: their ids and times, and the sixteen ledger columns."""
+        return self.read().where(F.col("table") == "ledger").drop("table", "reject_reason")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected lines, each with its reason."""
+        return self.read().where(F.col("table") == "quarantine").drop("table")
 
 
-class DailyIntake(StreamJob):
+class DailyIntake(AggregatingJob):
     """Counts lines, late lines and faulty lines per filing day and state."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.counts = self.keyed_table("daily_counts", _DAILY_COUNTS, ["filed_on", "state"])
 
-    def changes(self, stream: DataFrame) -> DataFrame:
+    def aggregate(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("filed_at")
         flags = {
             "late_lines": delay > MICROS_PER_DAY,
@@ -96,7 +98,7 @@ class DailyIntake(StreamJob):
             .agg(F.count("*").alias("line_count"), *[F.count_if(name).alias(name) for name in flags])
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         self.counts.replace(batch)
 
     def read(self) -> DataFrame:

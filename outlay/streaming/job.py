@@ -2,8 +2,7 @@
 
 Lines may come months late or twice, and none may be dropped, so no job sets a watermark. State
 therefore grows with the lines seen and is kept in RocksDB, off the heap, unless the session names
-another store. Each job writes absolute values by key or by batch number, never increments, so a
-batch that is replayed after a stop leaves the same tables.
+another store.
 """
 
 from abc import ABC, abstractmethod
@@ -11,9 +10,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from outlay.runtime import counted, literal_table
 from outlay.sources.keyed_table import KeyedTable
 
 _STATE_SETTINGS = {
@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,19 +43,13 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamJob(ABC):
     """A streaming query and the tables it keeps, all in one folder on shared storage."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     @abstractmethod
-    def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming part: what each batch of input changes."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch of changes. Applying a batch twice must equal applying it once."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The query over a stream, up to and including its sink."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -63,30 +58,46 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as ``"5 minutes"``, or until the input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.changes(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._apply_cached)
-            .trigger(**trigger)
-        )
+        writer = self.writer(stream).trigger(**trigger)
         with _state_defaults(self.spark):
-            return writer.start()
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
 
-    def keyed_table(self, name: str, layout: StructType, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(
+        self, name: str, layout: StructType, keys: Sequence[str], *partition_by: str
+    ) -> KeyedTable:
         """One of the job's tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", layout, keys)
-
-    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute all of a batch once, so that every state partition commits exactly once."""
-        batch.persist()
-        try:
-            if batch.count():
-                self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        return KeyedTable(self.spark, f"{self.folder}/{name}", layout, keys, partition_by)
+
+
+class AggregatingJob(StreamJob):
+    """A job that keeps running aggregates as state and writes those that each batch changed.
+
+    It writes absolute values by key, never increments, so a batch that is replayed after a stop
+    leaves the same tables.
+    """
+
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """The running aggregates."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame) -> None:
+        """Bring the tables up to date with the aggregates that changed."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute all of a batch once, so that every state partition commits exactly once.
+
+        A stateful query's own session has adaptive execution switched off. Appending the batch
+        to an empty table moves it to the job's session, where joins and writes can adapt.
+        """
+        changed, rows = counted(batch)
+        if rows:
+            self.apply(literal_table(self.spark, [], changed.schema).union(changed))

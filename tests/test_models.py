@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from outlay.models.anomalies import declaration_anomaly_scores
 from outlay.models.clusters import cluster_mixes
-from outlay.models.forecast import RateModel, backtest
+from outlay.models.forecast import RateModel, backtest, yearly_rates
 from outlay.models.neighbours import nearest_mixes
 from outlay.models.partial_year import estimate_partial_year
 from outlay.operators.execution import execution_lines
@@ -170,7 +170,8 @@ def test_forecast_beats_the_baseline_and_scores_again_after_loading(spark, sampl
 
     model = RateModel.load(spark, str(tmp_path / "model"))
     pairs = predictions.drop("baseline_rate", "predicted_rate")
-    assert_same_rows(model.predict(pairs, execution_lines(tables.raw_ledger), 2024), predictions)
+    rates = yearly_rates(execution_lines(tables.raw_ledger))
+    assert_same_rows(model.predict(pairs, rates, 2024), predictions)
 
 
 def test_forecast_never_looks_at_the_year_it_predicts(spark, awkward_tables):

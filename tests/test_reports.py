@@ -16,7 +16,16 @@ from outlay.schema import RAW_LEDGER, columns
 from outlay.scope import Scope
 from outlay.sources.reports import read_report_lines
 from tests import by_hand
-from tests.support import assert_matches_sql, assert_same_rows, cell, frame, values, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    cell,
+    frame,
+    records,
+    run_sql,
+    values,
+    write_parquet,
+)
 
 
 def applied(spark, numbers, function) -> list:
@@ -110,6 +119,8 @@ def test_the_diagnosis_writes_every_profile(spark, awkward_tables, function_name
     written = studies.diagnose_ledger(spark, ledger, str(tmp_path), function_names)
     assert {path.name for path in tmp_path.iterdir()} == set(written)
     assert values(written.pop("slice_preview"), "subfunction_code") == [("031",)] * 5
+    classified = records(run_sql(awkward_tables, "classify_accounts"))
+    assert [row in classified for row in records(written.pop("ledger_preview"))] == [True] * 5
     assert_matches_sql(written.pop("overview"), awkward_tables, "diagnose_ledger")
     for name, table in written.items():
         assert_matches_sql(table, awkward_tables, name)

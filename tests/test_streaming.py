@@ -1,6 +1,8 @@
 """Streaming results do not depend on batch boundaries, arrival order, stops or replays."""
 
 import posixpath
+from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from outlay.queries import streams
 from outlay.schema import FILES, FILING_LINES, LEDGER, MAIN_TOTAL
+from outlay.sources.keyed_table import KeyedTable
 from outlay.streaming.archives import ArchiveIngest
 from outlay.streaming.coverage import YearCoverage
 from outlay.streaming.execution import LatestExecution, OverExecutionAlerts
@@ -44,22 +47,18 @@ def deliver(inbox, rows, layout=FILING_LINES) -> str:
     return str(inbox)
 
 
-def crash_after_writing(job, stream, monkeypatch):
-    """Run a batch to its last write and stop before Spark has recorded it as done."""
-    write = job.apply
-
-    def write_and_crash(batch, batch_id):
-        write(batch, batch_id)
-        raise RuntimeError("stopped for the test")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="for the test"):
-        patch.setattr(job, "apply", write_and_crash)
-        job.catch_up(stream)
+def crash_after_writing(job, stream):
+    """Leave a job as if it had stopped after a batch's last write, before Spark recorded it."""
+    job.catch_up(stream)
+    commits = Path(job.folder, "checkpoint", "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_scattered_batches_and_a_replay_give_the_batch_result(
-    spark, awkward_tables, function_names, tmp_path, monkeypatch, name
+    spark, awkward_tables, function_names, tmp_path, name
 ):
     lines = records(pq.read_table(awkward_tables / "filing_lines.parquet"))
     newest_first = sorted(lines, key=lambda row: row["filed_at"], reverse=True)
@@ -67,7 +66,7 @@ def test_scattered_batches_and_a_replay_give_the_batch_result(
     job, inbox = JOBS[name](spark, str(tmp_path / "job"), *extra), tmp_path / "inbox"
 
     job.catch_up(filing_line_stream(spark, deliver(inbox, newest_first[300:900:2])))
-    crash_after_writing(job, filing_line_stream(spark, deliver(inbox, lines[:800])), monkeypatch)
+    crash_after_writing(job, filing_line_stream(spark, deliver(inbox, lines[:800])))
     deliver(inbox, lines[700:1500])
     result = job.catch_up(filing_line_stream(spark, deliver(inbox, lines[1500:]), files_per_batch=1))
 
@@ -77,9 +76,26 @@ def test_scattered_batches_and_a_replay_give_the_batch_result(
 
 def test_the_streamed_ledger_has_all_ledger_columns(spark, function_names, tmp_path):
     inbox = deliver(tmp_path / "inbox", filing(1, 0, cell("A", 1, None) + cell("A", 1, None, "?")))
-    LedgerAppend(spark, str(tmp_path), function_names).catch_up(filing_line_stream(spark, inbox))
-    assert spark.read.parquet(str(tmp_path / "ledger")).select(*LEDGER.names).count() == 1
-    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "reject_reason") == [("unclassified",)]
+    job = LedgerAppend(spark, str(tmp_path), function_names)
+    job.catch_up(filing_line_stream(spark, inbox))
+    assert job.ledger().select(*LEDGER.names).count() == 1
+    assert values(job.quarantine(), "reject_reason") == [("unclassified",)]
+
+
+@pytest.mark.parametrize("name", ["stream_year_coverage", "stream_over_execution"])
+def test_a_stop_between_two_tables_is_made_good(spark, awkward_tables, tmp_path, monkeypatch, name):
+    job, replace, calls = JOBS[name](spark, str(tmp_path)), KeyedTable.replace, count(1)
+
+    def fail_at_second_table(*arguments, **options):
+        if next(calls) == 2:
+            raise RuntimeError("stopped for the test")
+        return replace(*arguments, **options)
+
+    monkeypatch.setattr(KeyedTable, "replace", fail_at_second_table)
+    stream = filing_line_stream(spark, str(awkward_tables / "filing_lines.parquet"))
+    with pytest.raises(StreamingQueryException, match="for the test"):
+        job.catch_up(stream)
+    assert_matches_sql(job.catch_up(stream), awkward_tables, name)
 
 
 def test_alerts_are_raised_withdrawn_and_closed(spark, tmp_path):
@@ -107,7 +123,7 @@ def test_each_folder_holds_its_newest_good_archive(spark, tables):
     assert_same_rows(streams.stream_archive_ingest(spark, str(tables)), expected)
 
 
-def test_only_a_newer_good_archive_displaces_a_holder(spark, tmp_path, monkeypatch):
+def test_only_a_newer_good_archive_displaces_a_holder(spark, tmp_path):
     job = ArchiveIngest(spark, str(tmp_path / "job"))
 
     def arrives(name, day, content):
@@ -119,10 +135,12 @@ def test_only_a_newer_good_archive_displaces_a_holder(spark, tmp_path, monkeypat
 
     first = [("s/2024/m.zip", 2, 1)]
     assert held(arrives("m", 5, zipped(declaration() + "Fim\n"))) == first
+    assert values(job.malformed_lines(), "line_no", "line") == [(7, "Fim")]
+    assert sorted(values(job.rows(), "line_no", "amount")) == [(5, 2_000), (6, 1_500)]
     assert held(arrives("older", 1, zipped(declaration()))) == first
     assert held(arrives("bad", 9, b"?")) == first
     newer = arrives("a", 6, zipped(PREAMBLE))
-    crash_after_writing(job, newer, monkeypatch)
+    crash_after_writing(job, newer)
     assert held(newer) == [("s/2024/a.zip", 0, 0)]
     assert values(job.bad_archives.read()) == [("s/2024/bad.zip", "corrupt")]
 
