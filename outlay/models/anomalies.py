@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.measures import positive_ratio
+from outlay.lookup import Lookup
 from outlay.operators.audits import DECLARATION_KEYS, with_robust_score
 from outlay.operators.classification import parse_labels
 from outlay.operators.execution import execution_lines, totals_by
 from outlay.operators.ordering import Cohorts, numbered
-from outlay.runtime import broadcast_if_small, materialise, run_together
+from outlay.runtime import materialise, run_together
 from outlay.schema import CHILD_LEVELS, PAID_STAGE
 
 SIGNALS = (
@@ -73,14 +74,13 @@ def _function_signals(ledger: DataFrame) -> DataFrame:
         "fiscal_year",
         "function_code",
     )
-    medians = cohorts.lookup(cohorts.medians(usual_amount="amount", usual_rate="rate"))
     by_year = Window.partitionBy("entity_id", "function_code").orderBy("fiscal_year")
     gaps: dict[str, Column] = {}
     for measure in ("amount", "rate"):
         gaps[f"{measure}_vs_peers"] = F.abs(F.col(measure) - F.col(f"usual_{measure}"))
         gaps[f"{measure}_vs_past"] = F.abs(F.col(measure) - F.lag(measure).over(by_year))
     return _as_signals(
-        cohorts.table.join(medians, cohorts.keys)
+        cohorts.with_medians(usual_amount="amount", usual_rate="rate")
         .withColumns(gaps)
         .groupBy(*DECLARATION_KEYS)
         .agg(*[F.max(name).alias(name) for name in gaps])
@@ -121,7 +121,8 @@ def _pattern_signals(ledger: DataFrame) -> DataFrame:
         return F.sqrt(F.abs(F.round(1 - overlap, 12)))
 
     return _as_signals(
-        shares.join(broadcast_if_small(means), ["fiscal_year", "account_code"])
+        Lookup(means)
+        .attach(shares, ["fiscal_year", "account_code"])
         .groupBy(*DECLARATION_KEYS)
         .agg(
             distance_to("mean_share").alias("pattern_vs_peers"),

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.lookup import Lookup
 from outlay.models import vectors
 from outlay.models.mixes import lot, spending_mixes
 from outlay.runtime import counted, materialise
@@ -166,10 +167,10 @@ def _ranked_per_entity(
         .groupBy("entity_id")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id"))).alias("closest"))
     )
-    per_mix = materialise(searches.join(closest, "entity_id").select("mix", "closest"))
+    per_mix = Lookup(searches.join(closest, "entity_id").select("mix", "closest"))
     others = F.filter("closest", lambda other: other["neighbour_id"] != F.col("entity_id"))
     return (
-        mixes.join(per_mix.hint("merge"), "mix")
+        per_mix.attach(mixes, ["mix"])
         .select("entity_id", F.posexplode(F.slice(others, 1, count)).alias("index", "other"))
         .select(
             "entity_id",

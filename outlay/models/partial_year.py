@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.measures import money_sum, positive_ratio
-from outlay.runtime import broadcast_if_small, materialise, measured
+from outlay.lookup import Lookup
+from outlay.runtime import materialise, measured
 from outlay.scope import DEFAULT_SCOPE, Scope
 
 HISTORY_YEARS = 3
@@ -108,7 +109,8 @@ def _recoded(recent: DataFrame) -> DataFrame:
     )
     newest = spans.groupBy(*name).agg(F.max("first_year").alias("newest_start"))
     return (
-        spans.join(broadcast_if_small(newest), name)
+        Lookup(newest)
+        .attach(spans, name)
         .groupBy("entity_id")
         .agg((F.max("newest_start") > F.max("last_year")).alias("is_recoded"))
         .where("is_recoded")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from outlay.functions import labels
 from outlay.functions.logic import first_that_applies, none_null
 from outlay.functions.measures import money_sum, money_sum_where, ratio
+from outlay.lookup import Lookup
 from outlay.operators.classification import parse_labels
 from outlay.operators.execution import totals_by
 from outlay.operators.ordering import Cohorts
-from outlay.runtime import broadcast_if_small
 from outlay.schema import FUNCTION, INTRA_TOTAL, MAIN_TOTAL, MONEY, RAW_LEDGER, TOTAL_LABELS
 from outlay.scope import DEFAULT_SCOPE, Scope
 
@@ -104,7 +104,8 @@ def repeated_lines(ledger: DataFrame) -> DataFrame:
     copies, amount = F.col("count"), F.col("amount")
     repeated = lines.groupBy("digest").count().where(copies > 1).select("digest")
     return (
-        lines.join(broadcast_if_small(repeated), "digest", "left_semi")
+        Lookup(repeated)
+        .matching(lines, ["digest"])
         .groupBy(*RAW_LEDGER.names)
         .count()
         .groupBy(*keys)
@@ -146,12 +147,11 @@ def with_robust_score(table: DataFrame, value: str, *keys: str) -> DataFrame:
     Spread is the median absolute deviation, which the outliers looked for cannot inflate. The
     score is null in a cohort without spread.
     """
-    values = Cohorts(table, *keys)
-    centred = values.table.join(values.lookup(values.medians(median=value)), list(keys))
+    centred = Cohorts(table, *keys).with_medians(median=value)
     offset = F.col(value) - F.col("median")
-    deviations = Cohorts(centred.withColumn("deviation", F.abs(offset)), *keys)
     return (
-        deviations.table.join(deviations.lookup(deviations.medians(spread="deviation")), list(keys))
+        Cohorts(centred.withColumn("deviation", F.abs(offset)), *keys)
+        .with_medians(spread="deviation")
         .withColumn("score", ratio(MAD_SCALE * offset, "spread"))
         .drop("deviation", "spread")
     )

@@ -17,6 +17,7 @@ from outlay.functions import labels
 from outlay.functions.dates import utc_date
 from outlay.functions.logic import first_that_applies
 from outlay.functions.measures import execution_rate, stage_sums
+from outlay.lookup import Lookup
 from outlay.operators.execution import (
     counts_for_execution,
     execution_lines,
@@ -24,7 +25,7 @@ from outlay.operators.execution import (
     stage_amounts,
 )
 from outlay.operators.ordering import Cohorts
-from outlay.runtime import broadcast_if_small, stacked
+from outlay.runtime import stacked
 from outlay.schema import FUNCTION, INSTANT, INTEGER, MONEY, RAW_LEDGER, TEXT, columns
 from outlay.scope import DEFAULT_SCOPE, Scope
 
@@ -92,7 +93,7 @@ def of_last_filings(rows: DataFrame) -> DataFrame:
 
     The filings are compared after aggregation, so a very long one is never sorted in one task.
     """
-    return rows.join(broadcast_if_small(last_filings(rows)), FILING, "left_semi")
+    return Lookup(last_filings(rows)).matching(rows, FILING)
 
 
 def refiled_since(log: DataFrame, since: datetime | None) -> DataFrame:
@@ -104,14 +105,14 @@ def refiled_since(log: DataFrame, since: datetime | None) -> DataFrame:
     if since is None:
         return log
     touched = log.where(F.col("received_at") >= since).select(*ENTITY_YEAR).distinct()
-    return log.join(broadcast_if_small(touched), ENTITY_YEAR, "left_semi")
+    return Lookup(touched).matching(log, ENTITY_YEAR)
 
 
 def corrected_ledger(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """A raw ledger in which each refiled entity-year has the lines of its last filing."""
-    in_force = broadcast_if_small(last_filings(lines))
-    refiled = lines.join(in_force, FILING, "left_semi").select("line_id", *RAW_LEDGER.names)
-    untouched = ledger.join(in_force, ENTITY_YEAR, "left_anti")
+    in_force = Lookup(last_filings(lines))
+    refiled = in_force.matching(lines, FILING).select("line_id", *RAW_LEDGER.names)
+    untouched = in_force.excluding(ledger, ENTITY_YEAR)
     return stacked(untouched, refiled.distinct()).select(*RAW_LEDGER.names)
 
 

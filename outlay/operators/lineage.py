@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.logic import none_null
-from outlay.runtime import broadcast_if_small, materialise, measured
+from outlay.lookup import Lookup
+from outlay.runtime import materialise
 
 _NAME = ["institution", "state"]
 
@@ -32,24 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         edges = materialise(edges)
         links = _both_ways(edges)
-        neighbourhoods, progress = measured(
+        neighbourhoods = Lookup(
             links.groupBy("node").agg(
                 F.least(F.min("other"), node).alias("smallest"), F.count("*").alias("degree")
-            ),
-            unsettled=F.count_if((smallest < node) & (F.col("degree") > 1)),
+            )
         )
-        if not progress["unsettled"]:
+        if neighbourhoods.table.where((smallest < node) & (F.col("degree") > 1)).isEmpty():
             return edges
 
-        large_star = materialise(
-            links.where(other > node)
-            .join(neighbourhoods, "node")
-            .select(other.alias("node"), smallest.alias("parent"))
+        large_star = neighbourhoods.attach(links.where(other > node), ["node"]).select(
+            other.alias("node"), smallest.alias("parent")
         )
-        least = large_star.groupBy("node").agg(F.min("parent").alias("smallest"))
+        least = Lookup(large_star.groupBy("node").agg(F.min("parent").alias("smallest")))
         moved = F.when(F.col("parent") == smallest, node).otherwise(F.col("parent"))
         edges = (
-            large_star.join(broadcast_if_small(least), "node")
+            least.attach(large_star, ["node"])
             .select(moved.alias("node"), smallest.alias("parent"))
             .distinct()
         )
@@ -70,7 +68,8 @@ def entity_lineage(ledger: DataFrame) -> DataFrame:
         .where(F.col("codes") > 1)
     )
     roots = connected_components(
-        sightings.join(broadcast_if_small(shared_names), _NAME)
+        Lookup(shared_names)
+        .attach(sightings, _NAME)
         .select(F.col("entity_id").alias("node"), "parent")
         .where(F.col("node") != F.col("parent"))
         .distinct()
@@ -82,8 +81,5 @@ def entity_lineage(ledger: DataFrame) -> DataFrame:
         .withColumn("lineage_id", F.coalesce("parent", "entity_id"))
     )
     lineages = members.groupBy("lineage_id").agg(F.count("*").alias("lineage_size"), *span)
-    return (
-        members.select("entity_id", "lineage_id")
-        .join(broadcast_if_small(lineages), "lineage_id")
-        .select("entity_id", *lineages.columns)
-    )
+    codes = members.select("entity_id", "lineage_id")
+    return Lookup(lineages).attach(codes, ["lineage_id"]).select("entity_id", *lineages.columns)

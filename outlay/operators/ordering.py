@@ -14,12 +14,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.lookup import Lookup
 from outlay.runtime import (
     ROWS_PER_TASK_SETTING,
-    broadcast_if_small,
     counted,
     limit,
     materialise,
+    shuffle_partitions,
     stacked,
 )
 from outlay.schema import MONEY
@@ -90,7 +91,7 @@ class Cohorts:
         self.keys = list(keys)
         self.table, self.rows = counted(table)
         needed = math.ceil(self.rows / limit(spark, ROWS_PER_TASK_SETTING))
-        useful = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        useful = _SLICES_PER_PARTITION * shuffle_partitions(spark)
         self._slices = min(_SLICES_PER_PARTITION * needed, useful) if needed > 1 else 1
         self._cuts: dict[str, list[float]] = {}
 
@@ -164,16 +165,26 @@ class Cohorts:
             )
             ahead = F.col("_ahead")
             central = slices.where(reaches_middle(ahead + 1, ahead + F.col("_values")))
-            rows = self._sliced(rows, value).join(broadcast_if_small(central), self._slice_keys)
+            rows = Lookup(central).attach(self._sliced(rows, value), self._slice_keys)
             in_slice = Window.partitionBy(*self._slice_keys).orderBy(value)
             position = ahead + F.row_number().over(in_slice)
         return rows.select(
             *self.keys, position.alias("position"), F.col(value).alias("value"), "values"
         ).where(reaches_middle(F.col("position"), F.col("position")))
 
-    def lookup(self, summary: DataFrame) -> DataFrame:
-        """Prepare a summary of this table, never longer than the table, to be joined back to it."""
-        return F.broadcast(summary) if self._slices == 1 else broadcast_if_small(summary)
+    def attach(self, rows: DataFrame, summary: DataFrame, *more_keys: str) -> DataFrame:
+        """Left-join a summary of this table to rows that have the cohort keys.
+
+        A summary is never longer than the table, so that of a small table need not be weighed.
+        """
+        keys = [*self.keys, *more_keys]
+        if self._slices == 1:
+            return rows.join(F.broadcast(summary), keys, "left")
+        return Lookup(summary).attach(rows, keys, "left")
+
+    def with_medians(self, **medians: str) -> DataFrame:
+        """The table with its cohort's median per ``name=value_column`` on every row."""
+        return self.attach(self.table, self.medians(**medians))
 
     @property
     def _slice_keys(self) -> list[str]:

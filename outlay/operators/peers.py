@@ -78,8 +78,7 @@ def _focus_cohorts(cells: DataFrame, scope: Scope) -> Cohorts:
 
 def _focus_against_peers(cells: DataFrame, cohorts: Cohorts, scope: Scope) -> DataFrame:
     medians = cohorts.medians(**{name: f"peer_{of}" for name, of in _PEER_MEDIANS.items()})
-    focus = cells.where(is_focus(scope))
-    return _with_gaps(focus.join(cohorts.lookup(medians), COHORT_KEYS, "left"))
+    return _with_gaps(cohorts.attach(cells.where(is_focus(scope)), medians))
 
 
 def peer_statistics(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -207,10 +206,9 @@ def _with_median_offers(rows: DataFrame, cohorts: Cohorts, measure: str, margin:
         above = (own == 0) | (F.col(measure) > here)
         return F.when(peers == 0, None).when(above, here).when(nth == own, further)
 
+    placed = cohorts.attach(rows, sizes).withColumn("position", lower_place + nth - 1)
     return (
-        rows.join(cohorts.lookup(sizes), COHORT_KEYS)
-        .withColumn("position", lower_place + nth - 1)
-        .join(cohorts.lookup(middle), [*COHORT_KEYS, "position"], "left")
+        cohorts.attach(placed, middle, "position")
         .withColumns(
             {
                 f"{measure}_lower": offer(F.lit(0)),
@@ -243,8 +241,5 @@ def size_band_benchmark(
         band_median_rate="execution_rate",
         band_median_per_capita="paid_per_capita",
     )
-    return (
-        bands.ranked(band_rank="execution_rate")
-        .join(bands.lookup(typical), "size_band")
-        .select(*entities.columns, *typical.columns[1:], "band_rank")
-    )
+    ranked = bands.attach(bands.ranked(band_rank="execution_rate"), typical)
+    return ranked.select(*entities.columns, *typical.columns[1:], "band_rank")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from outlay.functions import labels
 from outlay.functions.display import round_scaled
 from outlay.functions.measures import money_sum, ratio
+from outlay.lookup import Lookup
 from outlay.operators.classification import classify_accounts, parse_labels
 from outlay.operators.execution import in_reference_year
-from outlay.runtime import broadcast_if_small, literal_table, materialise, measured
+from outlay.runtime import literal_table, materialise, measured
 from outlay.schema import FUNCTION, LEDGER, RAW_LEDGER
 from outlay.scope import DEFAULT_SCOPE, Scope
 
@@ -138,9 +139,8 @@ def entity_roster(ledger: DataFrame) -> DataFrame:
     names = roster.groupBy("fiscal_year").agg(
         F.count_distinct("institution").alias("institutions_in_year")
     )
-    return roster.join(broadcast_if_small(names), "fiscal_year", "left").orderBy(
-        *map(F.asc_nulls_last, ("fiscal_year", "state", "institution", "entity_id"))
-    )
+    order = map(F.asc_nulls_last, ("fiscal_year", "state", "institution", "entity_id"))
+    return Lookup(names).attach(roster, ["fiscal_year"], "left").orderBy(*order)
 
 
 def stage_profile(ledger: DataFrame) -> DataFrame:

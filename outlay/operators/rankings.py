@@ -150,7 +150,7 @@ def with_cohort_ranks(cohorts: Cohorts) -> DataFrame:
         F.count_distinct("entity_id").alias("cohort_size")
     )
     ranked = cohorts.ranked(rate_rank="execution_rate", per_capita_rank="paid_per_capita")
-    return ranked.join(cohorts.lookup(sizes), cohorts.keys)
+    return cohorts.attach(ranked, sizes)
 
 
 def cohort_ranks(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -174,7 +174,7 @@ def state_scorecards(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFr
     for area, keys in {"state": ["state", "function_name"], "national": ["function_name"]}.items():
         cohorts = Cohorts(rows, *keys)
         sizes = cohorts.table.groupBy(*keys).agg(F.count("*").alias(f"{area}_cohort"))
-        rows = cohorts.ranked(**{f"{area}_rank": "execution_rate"}).join(cohorts.lookup(sizes), keys)
+        rows = cohorts.attach(cohorts.ranked(**{f"{area}_rank": "execution_rate"}), sizes)
     return rows.select(
         "state",
         "entity_id",

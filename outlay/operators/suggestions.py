@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions import labels
-from outlay.runtime import materialise, stacked
+from outlay.lookup import Lookup
+from outlay.runtime import materialise, shuffle_partitions, stacked
 from outlay.schema import UNCLASSIFIED
 
 MAX_DISTANCE = 10
@@ -52,28 +53,22 @@ def _sought_segments(rejected: DataFrame, edits: int) -> DataFrame:
     )
 
 
-def _nearest_within(rejected: DataFrame, known: DataFrame, edits: int) -> DataFrame:
-    """Add ``best``, the nearest known label within a number of edits, or null."""
-    distance = F.levenshtein("account", "suggested_account", edits).cast("long")
-    nearest = (
-        _sought_segments(rejected, edits)
-        .join(_known_segments(known, edits), "segment")
-        .select("label_id", "known_id")
-        .distinct()
-        .join(known, "known_id")
-        .join(rejected, "label_id")
-        .withColumn("distance", distance)
-        .groupBy("label_id")
-        .agg(
-            F.min(
-                F.when(
-                    F.col("distance") >= 0,
-                    F.struct("distance", -F.col("known_rows"), "suggested_account"),
-                )
-            ).alias("best")
-        )
+def _nearest_within(rejected: DataFrame, known: Lookup, edits: int) -> DataFrame:
+    """Add ``best``, the nearest known label within a number of edits, or null.
+
+    A label gives up to a thousand segments, so the labels are spread over all tasks beforehand.
+    """
+    rejected = rejected.repartition(shuffle_partitions(rejected.sparkSession), "label_id")
+    index = Lookup(_known_segments(known.table, edits))
+    sharing = index.attach(_sought_segments(rejected, edits), ["segment"])
+    candidates = known.attach(sharing.select("label_id", "known_id").distinct(), ["known_id"])
+    merit = F.struct("distance", -F.col("known_rows"), "suggested_account")
+    return (
+        rejected.join(candidates.hint("merge"), "label_id", "left")
+        .withColumn("distance", F.levenshtein("account", "suggested_account", edits).cast("long"))
+        .groupBy(*rejected.columns)
+        .agg(F.min(F.when(F.col("distance") >= 0, merit)).alias("best"))
     )
-    return rejected.join(nearest, "label_id", "left")
 
 
 def suggest_accounts(ledger: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -88,7 +83,7 @@ def suggest_accounts(ledger: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         .withColumn("label_id", F.monotonically_increasing_id())
     )
     is_rejected = labels.account_level(F.col("account")) == UNCLASSIFIED
-    known = accounts.where(~is_rejected).toDF("suggested_account", "known_rows", "known_id")
+    known = Lookup(accounts.where(~is_rejected).toDF("suggested_account", "known_rows", "known_id"))
 
     answered, waiting = [], accounts.where(is_rejected)
     for edits in _NARROWER_SEARCHES:

@@ -70,10 +70,8 @@ def persistent_low_execution(
         "fiscal_year",
         "function_code",
     )
-    medians = cohorts.lookup(cohorts.medians(median_rate="execution_rate"))
-    low = cohorts.table.join(medians, cohorts.keys).where(
-        F.col("execution_rate") < F.col("median_rate")
-    )
+    compared = cohorts.with_medians(median_rate="execution_rate")
+    low = compared.where(F.col("execution_rate") < F.col("median_rate"))
     nth_low_year = F.row_number().over(Window.partitionBy(*pair).orderBy("fiscal_year"))
     return (
         low.withColumn("run", F.col("fiscal_year") - nth_low_year)

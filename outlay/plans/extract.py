@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from outlay.errors import RejectedData
 from outlay.functions.paths import folder_of, folder_year
-from outlay.runtime import broadcast_if_small, materialise
+from outlay.lookup import Lookup
+from outlay.runtime import materialise
 from outlay.schema import DECLARATION_FILE
 from outlay.sources.archives import GOOD, audit_archives, member_files, only
 from outlay.sources.files import read_archives
@@ -17,6 +18,8 @@ from outlay.sources.tables import write_tables
 
 EXTRACTED, REFRESHED, SKIPPED, REJECTED = STATUSES = ("extracted", "refreshed", "skipped", "rejected")
 
+_TARGET = ["target_path"]
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -93,8 +96,8 @@ def _decide(archives: DataFrame, landed: DataFrame, overwrite: bool) -> DataFram
         F.col("sha256").alias("old_sha256"),
     )
     deliveries = (
-        archives.withColumn("target_path", _target_of(F.col("path")))
-        .join(broadcast_if_small(targets), "target_path", "left")
+        Lookup(targets)
+        .attach(archives.withColumn("target_path", _target_of(F.col("path"))), _TARGET, "left")
         .fillna({"is_kept": False})
     )
     audit = audit_archives(deliveries.where(~F.col("is_kept"))).select("source_path", "verdict")
@@ -117,6 +120,5 @@ def _decide(archives: DataFrame, landed: DataFrame, overwrite: bool) -> DataFram
             .when((path == winner) & F.col("old_sha256").isNotNull(), REFRESHED)
             .when(path == winner, EXTRACTED)
         )
-    return judged.join(broadcast_if_small(winners), "target_path", "left").withColumn(
-        "status", status.otherwise(REJECTED)
-    )
+    decided = Lookup(winners).attach(judged, _TARGET, "left")
+    return decided.withColumn("status", status.otherwise(REJECTED))

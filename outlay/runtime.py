@@ -1,4 +1,4 @@
-"""How jobs use the cluster: shared scratch space, checkpoints and size-checked broadcasts."""
+"""How jobs use the cluster: shared scratch space, checkpoints and size limits."""
 
 import tempfile
 import uuid
@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.outlay.rowsPerTask"
@@ -31,6 +31,11 @@ def limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -71,21 +76,6 @@ def counted(table: DataFrame) -> tuple[DataFrame, int]:
     return stored, metrics["rows"]
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Prepare the lookup side of a join, a table of flat columns whose size grows with the data.
-
-    The side is materialised and weighed. It is broadcast if it fits the limit; otherwise the
-    join shuffles, and adaptive execution splits the hot keys of the other side.
-    """
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    stored, metrics = measured(table, size=F.sum(row_bytes))
-    fits = (metrics["size"] or 0) <= limit(table.sparkSession, BROADCAST_BYTES_SETTING)
-    return F.broadcast(stored) if fits else stored
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Turn a few Python rows into a table that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from outlay.functions.logic import first_that_applies
 from outlay.functions.paths import folder_year
-from outlay.runtime import broadcast_if_small
+from outlay.lookup import Lookup
 from outlay.schema import DECLARATION_FILE, DELIVERY_ENCODING, HEADER, HEADER_LINE
 from outlay.sources import unzip
 from outlay.sources.lines import numbered_lines
@@ -60,7 +60,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
 def only(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     """Keep the archives that a table names in its ``source_path`` column."""
     paths = chosen.select(F.col("source_path").alias("path"))
-    return archives.join(broadcast_if_small(paths), "path", "left_semi")
+    return Lookup(paths).matching(archives, ["path"])
 
 
 def _text_blocks(good: DataFrame, block_bytes: int = unzip.BLOCK_BYTES) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from outlay.functions.logic import all_of
-from outlay.runtime import broadcast_if_small, literal_table, stacked
+from outlay.lookup import Lookup
+from outlay.runtime import literal_table, stacked
 from outlay.schema import INTEGER, columns, joined
 from outlay.sources import filesystem
 from outlay.sources.tables import read_table, write_table
@@ -32,12 +32,6 @@ CHANGES_PER_SNAPSHOT = 50
 _FINISHED = re.compile(r"/(snapshot|change)=([0-9]+)/_SUCCESS\Z")
 
 
-def _filtered(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi- or anti-join on keys, a null key being equal to a null key."""
-    same = all_of(F.col(f"rows.{key}").eqNullSafe(F.col(f"listed.{key}")) for key in keys)
-    return rows.alias("rows").join(listed.alias("listed"), same, how)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """The table at ``path``. A key may have any number of rows.
@@ -74,19 +68,17 @@ class KeyedTable:
         layout = joined(self.schema, columns(is_marker=BooleanType(), change=INTEGER))
         reader = self.spark.read.schema(layout).option("basePath", self.path)
         changed = reader.parquet(*[f"{self.path}/change={number}" for number in changes])
-        newest = broadcast_if_small(changed.groupBy(*self.keys).agg(F.max("change").alias("change")))
+        newest = Lookup(changed.groupBy(*self.keys).agg(F.max("change").alias("change")))
+        changed = changed.where(~F.col("is_marker"))
         if len(changes) > 1:
-            changed = _filtered(changed, newest, [*self.keys, "change"], "left_semi")
-        return _filtered(rows, newest, self.keys, "left_anti").unionByName(
-            changed.where(~F.col("is_marker")).select(*self.schema.names)
-        )
+            changed = newest.matching(changed, [*self.keys, "change"])
+        return newest.excluding(rows, self.keys).unionByName(changed.select(*self.schema.names))
 
     def read_keys(self, listed: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in another table."""
         if self._is_blank():
             return self.read()
-        keys = broadcast_if_small(listed.select(*self.keys).distinct())
-        return _filtered(self.read(), keys, self.keys, "left_semi")
+        return Lookup(listed.select(*self.keys).distinct()).matching(self.read(), self.keys)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make the given rows the whole table, and return them as stored."""

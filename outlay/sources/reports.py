@@ -12,7 +12,8 @@ from pyspark.sql.types import DecimalType, DoubleType, StructField, StructType
 
 from outlay.functions.display import decimal_comma, round_scaled
 from outlay.functions.parsing import parse_amount
-from outlay.runtime import broadcast_if_small, stacked
+from outlay.lookup import Lookup
+from outlay.runtime import stacked
 from outlay.schema import TEXT, columns
 from outlay.sources.ledgers import EXACT_CSV, write_csv
 
@@ -97,7 +98,8 @@ def read_report_lines(spark: SparkSession, locations: Mapping[str, str]) -> Data
         (F.row_number().over(in_order) == 1).alias("is_first"),
     )
     return (
-        parts.join(broadcast_if_small(offsets), ["report", "part"])
+        Lookup(offsets)
+        .attach(parts, ["report", "part"])
         .select("*", F.posexplode("lines").alias("index", "line"))
         .where(F.col("is_first") | (F.col("index") > 0))
         .select("report", (F.col("rows_before") + F.col("index") + 1).alias("line_no"), "line")

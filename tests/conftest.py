@@ -55,11 +55,11 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def as_if_huge(configure: Callable[[dict], None]) -> None:
-    """Make small inputs take the paths meant for huge ones: sliced, spread and never broadcast."""
+    """Make small inputs take the paths meant for huge ones: sliced, spread and shuffled."""
     configure(
         {
             runtime.ROWS_PER_TASK_SETTING: 3,
-            runtime.BROADCAST_BYTES_SETTING: -1,
+            runtime.BROADCAST_BYTES_SETTING: 100,
             runtime.LARGE_FILE_BYTES_SETTING: 300,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
