@@ -30,6 +30,7 @@ _ARGUMENTS = {
     "--overwrite": {"action": "store_true", "help": "land valid files again too"},
     "--no-save": {"action": "store_true", "help": "only summarise; write nothing"},
     "--strict": {"action": "store_true", "help": "stop at bad data instead of setting it aside"},
+    "--portuguese": {"action": "store_true", "help": "write report headers in Portuguese"},
     "--functions": {"help": "Parquet dictionary of function names (default: the standard one)"},
     "--control-slips": {"help": "Parquet table of the entities announced per year"},
     "--complete-years": {"type": int, "nargs": "+", "default": DEFAULT_SCOPE.complete_years},
@@ -94,8 +95,11 @@ def _validate(spark: SparkSession, options: Options) -> None:
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Publish the five reports."""
-    names = function_dictionary(spark, options.functions)
-    _list(publish.publish_reports(spark, options.ledger, options.output, names, _scope(options)))
+    names, scope = function_dictionary(spark, options.functions), _scope(options)
+    locations = publish.publish_reports(
+        spark, options.ledger, options.output, names, scope, portuguese=options.portuguese
+    )
+    _list(locations)
 
 
 def _run(spark: SparkSession, options: Options) -> None:
@@ -109,6 +113,7 @@ def _run(spark: SparkSession, options: Options) -> None:
         landing=options.landing,
         control_slips=_slips(spark, options),
         overwrite=options.overwrite,
+        portuguese=options.portuguese,
         strict=options.strict,
     )
     _show(outcome.extraction.summary, outcome.consolidation.summary, outcome.validation.checks)
@@ -150,10 +155,11 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "extract": (_extract, "archives landing --log --overwrite --strict"),
     "consolidate": (_consolidate, "landing ledger --log --no-save --functions --strict"),
     "validate": (_validate, f"ledger output --control-slips --strict {_SCOPE}"),
-    "report": (_report, f"ledger output --functions {_SCOPE}"),
+    "report": (_report, f"ledger output --functions --portuguese {_SCOPE}"),
     "run": (
         _run,
-        f"archives output --landing --overwrite --functions --control-slips --strict {_SCOPE}",
+        "archives output --landing --overwrite --functions --control-slips --portuguese "
+        f"--strict {_SCOPE}",
     ),
     "diagnose": (_diagnose, "ledger output --functions"),
     "analyse": (_analyse, f"ledger output --functions {_SCOPE}"),

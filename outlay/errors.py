@@ -1,4 +1,4 @@
-"""Errors that jobs raise about their input."""
+"""Errors that jobs raise about their inputs and outputs."""
 
 
 class OutlayError(Exception):
@@ -15,3 +15,7 @@ class UnsupportedFormat(OutlayError, ValueError):
 
 class RejectedData(OutlayError):
     """A strict run met data that a lenient run would have set aside."""
+
+
+class OccupiedOutput(OutlayError, FileExistsError):
+    """Writing to a path would destroy something other than an earlier result."""

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from outlay.schema import DECLARATION_FILE
+
 
 def base_name(path: Column) -> Column:
     """What follows the last slash."""
@@ -18,3 +20,9 @@ def folder_year(path: Column) -> Column:
     """The year that a file's own folder is named after; null unless that is four ASCII digits."""
     parent = base_name(folder_of(path))
     return F.when(parent.rlike(r"\A[0-9]{4}\z"), parent.try_cast("long"))
+
+
+def landing_path(archive_path: Column) -> Column:
+    """Where an archive's declaration file is landed; null outside a year folder."""
+    beside = F.concat(folder_of(archive_path), F.lit(f"/{DECLARATION_FILE}"))
+    return F.when(folder_year(archive_path).isNotNull(), beside)

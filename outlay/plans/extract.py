@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.errors import RejectedData
-from outlay.functions.paths import folder_of, folder_year
+from outlay.functions.paths import folder_year, landing_path
 from outlay.lookup import Lookup
 from outlay.runtime import materialise
-from outlay.schema import DECLARATION_FILE
-from outlay.sources.archives import GOOD, audit_archives, member_files, only
+from outlay.sources.archives import GOOD, audit_archives, only
 from outlay.sources.files import read_archives
 from outlay.sources.landed import VALID, audit_landed
 from outlay.sources.landing import Landing, open_landing
@@ -62,8 +61,8 @@ def extract(
         raise RejectedData(f"archive {first['source_path']} is rejected: {first['reason']}")
 
     winners = only(archives, decisions.where(F.col("source_path") == F.col("winner")))
-    landed = landing.land(member_files(winners).withColumn("path", _target_of(F.col("path"))))
-    manifest = decisions.join(landed.toDF("target_path", "new_sha256"), "target_path", "left").select(
+    landed = landing.land(winners).toDF("target_path", "new_sha256")
+    manifest = decisions.join(landed, _TARGET, "left").select(
         "source_path",
         "fiscal_year",
         "target_path",
@@ -79,11 +78,6 @@ def extract(
     return Extraction(**write_tables(spark, log, logs))
 
 
-def _target_of(path: Column) -> Column:
-    in_year_folder = folder_year(path).isNotNull()
-    return F.when(in_year_folder, F.concat(folder_of(path), F.lit(f"/{DECLARATION_FILE}")))
-
-
 def _decide(archives: DataFrame, landed: DataFrame, overwrite: bool) -> DataFrame:
     """Give each archive its ``status`` and its folder's ``winner``, the archive to land.
 
@@ -97,7 +91,7 @@ def _decide(archives: DataFrame, landed: DataFrame, overwrite: bool) -> DataFram
     )
     deliveries = (
         Lookup(targets)
-        .attach(archives.withColumn("target_path", _target_of(F.col("path"))), _TARGET, "left")
+        .attach(archives.withColumn("target_path", landing_path(F.col("path"))), _TARGET, "left")
         .fillna({"is_kept": False})
     )
     audit = audit_archives(deliveries.where(~F.col("is_kept"))).select("source_path", "verdict")

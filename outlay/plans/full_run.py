@@ -59,6 +59,7 @@ def full_run(
     landing: str | Landing | None = None,
     control_slips: DataFrame | None = None,
     overwrite: bool = False,
+    portuguese: bool = False,
     strict: bool = False,
 ) -> FullRun:
     """Go from the archives in ``source`` to published reports, keeping everything in ``folder``.
@@ -84,5 +85,7 @@ def full_run(
     validation = validate_ledger(
         spark, ledger, f"{folder}/validation", control_slips, scope, strict=strict
     )
-    reports = publish_reports(spark, ledger, f"{folder}/reports", function_names, scope)
+    reports = publish_reports(
+        spark, ledger, f"{folder}/reports", function_names, scope, portuguese=portuguese
+    )
     return FullRun(extraction, consolidation, read_ledger(spark, ledger), validation, reports)

@@ -28,16 +28,27 @@ def publish_reports(
     output: str,
     function_names: DataFrame,
     scope: Scope = DEFAULT_SCOPE,
+    *,
+    portuguese: bool = False,
 ) -> dict[str, str]:
-    """Publish the five reports on a stored ledger and return each one's location by name."""
+    """Publish the five reports on a stored ledger and return each one's location by name.
+
+    With ``portuguese``, headers and account levels are written in that language.
+    """
     lines = read_ledger(spark, ledger)
     reported = in_reference_year(scope) | (in_years(scope.complete_years) & is_priority(scope))
     cells = materialise(function_execution(lines, scope).where(reported))
-    return write_reports(lines, cells, output, function_names, scope)
+    return write_reports(lines, cells, output, function_names, scope, portuguese=portuguese)
 
 
 def write_reports(
-    ledger: DataFrame, cells: DataFrame, output: str, function_names: DataFrame, scope: Scope
+    ledger: DataFrame,
+    cells: DataFrame,
+    output: str,
+    function_names: DataFrame,
+    scope: Scope,
+    *,
+    portuguese: bool = False,
 ) -> dict[str, str]:
     """Replace the five reports in a folder, given a ledger and its materialised execution table."""
     reports: dict[str, tuple[Callable[[], DataFrame], list[Column | str]]] = {
@@ -54,7 +65,7 @@ def write_reports(
 
     def publish(name: str) -> None:
         build, order = reports[name]
-        write_report(build(), locations[name], order)
+        write_report(build(), locations[name], order, portuguese=portuguese)
 
     run_together(ledger.sparkSession, [partial(publish, name) for name in reports])
     return locations

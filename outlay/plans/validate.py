@@ -6,6 +6,7 @@ from outlay.operators.quality import require_passed, split_by_checks
 from outlay.operators.validation import Validation, validate
 from outlay.runtime import run_together
 from outlay.scope import DEFAULT_SCOPE, Scope
+from outlay.sources.filesystem import require_apart
 from outlay.sources.ledgers import read_ledger, read_ledger_as_stored, write_ledger
 from outlay.sources.tables import write_table, write_tables
 
@@ -33,6 +34,7 @@ def validate_ledger(
 
 def quarantine_rows(spark: SparkSession, ledger: str, accepted: str, quarantine: str) -> DataFrame:
     """Save a ledger's sound rows as a new ledger and the rest as a quarantine, which is returned."""
+    require_apart(spark, ledger, accepted, quarantine)
     sound, failing = split_by_checks(read_ledger(spark, ledger))
     writes = [lambda: write_table(failing, quarantine), lambda: write_ledger(sound, accepted)]
     return run_together(spark, writes)[0]
@@ -40,5 +42,6 @@ def quarantine_rows(spark: SparkSession, ledger: str, accepted: str, quarantine:
 
 def convert_ledger(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Copy a ledger to the format that the target's extension names, and load the copy."""
+    require_apart(spark, source, target)
     write_ledger(read_ledger(spark, source), target)
     return read_ledger(spark, target)

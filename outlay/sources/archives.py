@@ -15,6 +15,8 @@ from outlay.sources.lines import numbered_lines
 
 GOOD = "good"
 
+_READER = unzip.MemberReader(DECLARATION_FILE, DELIVERY_ENCODING, HEADER_LINE)
+
 
 def archive_manifest(archives: DataFrame) -> DataFrame:
     """List deliveries with their year, arrival time and size, without opening them."""
@@ -28,18 +30,16 @@ def archive_manifest(archives: DataFrame) -> DataFrame:
 
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Say for each archive whether it is ``good`` or why not. No archive can stop the audit."""
-    inspect = partial(unzip.inspect_archives, name=DECLARATION_FILE, header_line=HEADER_LINE)
     inspections = archives.select("path", "content").mapInArrow(
-        inspect, from_arrow_schema(unzip.INSPECTIONS)
+        _READER.inspect, from_arrow_schema(unzip.INSPECTIONS)
     )
-    header = F.decode("header", DELIVERY_ENCODING)
     verdict = F.coalesce(
         F.when(F.col("fiscal_year").isNull(), "bad_year"),
         "fault",
         first_that_applies(
             {
                 "too_short": F.col("line_count") < HEADER_LINE,
-                "bad_header": ~header.isin(HEADER, f"{HEADER}\n", f"{HEADER}\r\n"),
+                "bad_header": ~F.col("header").isin(HEADER, f"{HEADER}\n", f"{HEADER}\r\n"),
                 GOOD: F.lit(True),
             }
         ),
@@ -63,23 +63,19 @@ def only(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return Lookup(paths).matching(archives, ["path"])
 
 
-def _text_blocks(good: DataFrame, block_bytes: int = unzip.BLOCK_BYTES) -> DataFrame:
-    read = partial(unzip.read_members, name=DECLARATION_FILE, block_bytes=block_bytes)
-    return (
-        good.select("path", "content")
-        .mapInArrow(read, from_arrow_schema(unzip.BLOCKS))
-        .select("path", "lines_before", F.decode("data", DELIVERY_ENCODING).alias("text"))
-    )
+def member_blocks(good: DataFrame, *, whole: bool = False) -> DataFrame:
+    """The members of good archives in UTF-8, as ``path, lines_before, content, sha256``.
 
-
-def member_files(good: DataFrame) -> DataFrame:
-    """Each good archive's ``path`` and its member as UTF-8 ``content``, line ends kept."""
-    return _text_blocks(good, -1).select("path", F.col("text").cast("binary").alias("content"))
+    Unless it is wanted ``whole``, a large member comes as several rows of about a megabyte, cut
+    after whole lines. The member's checksum is on its first row only.
+    """
+    read = partial(_READER.read, whole=whole)
+    return good.select("path", "content").mapInArrow(read, from_arrow_schema(unzip.BLOCKS))
 
 
 def member_lines(good: DataFrame) -> DataFrame:
     """The numbered lines of archives that are known to be good."""
-    return numbered_lines(good, _text_blocks, _text_blocks)
+    return numbered_lines(good, member_blocks, member_blocks)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:

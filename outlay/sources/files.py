@@ -40,11 +40,6 @@ def is_large(spark: SparkSession) -> Column:
     return F.octet_length("content") > limit(spark, LARGE_FILE_BYTES_SETTING)
 
 
-def checksum() -> Column:
-    """The SHA-256 of a file's bytes in lower-case hex."""
-    return F.sha2("content", 256).alias("sha256")
-
-
 def relative_to(files: DataFrame, root: str) -> DataFrame:
     """Turn the rows of Spark's binary file source into a collection rooted at a qualified path."""
     return files.select(

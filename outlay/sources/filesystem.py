@@ -5,7 +5,10 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
-from outlay.errors import MissingInput
+from outlay.errors import MissingInput, OccupiedOutput
+
+# The names that Spark gives to what it writes: parts, partition folders, markers and hidden files.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -43,10 +46,36 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return filesystem.globStatus(location) or []
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern."""
-    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything under a folder matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def replaceable(spark: SparkSession, path: str) -> str:
+    """Return a path if it is free or holds only a table that Spark wrote, and raise otherwise."""
+    if exists(spark, path):
+        foreign = len(_glob(spark, path, "*")) - len(_glob(spark, path, _SPARK_OUTPUT))
+        if foreign or is_file(spark, path):
+            raise OccupiedOutput(f"{path} holds something other than an earlier result")
+    return path
+
+
+def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
+    """Refuse targets that are the source or hold it: Spark would clear them before reading."""
+    origin = f"{qualified(spark, source)}/"
+    for target in targets:
+        if origin.startswith(f"{qualified(spark, target)}/"):
+            raise OccupiedOutput(f"{target} holds the input {source}")
 
 
 def extension(path: str) -> str:

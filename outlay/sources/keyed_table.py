@@ -14,7 +14,7 @@ snapshot are unused and may be expired. One job at a time may write to a table.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,7 @@ class KeyedTable:
     """The table at ``path``. A key may have any number of rows.
 
     ``initial`` stands in for the first snapshot, so a table can continue from rows that are
-    stored elsewhere without copying them.
+    stored elsewhere without copying them. ``options`` go to the Parquet writer.
     """
 
     spark: SparkSession
@@ -46,6 +46,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     initial: DataFrame | None = None
+    options: Mapping[str, int | str] | None = None
 
     @property
     def version(self) -> int:
@@ -67,7 +68,8 @@ class KeyedTable:
 
         layout = joined(self.schema, columns(is_marker=BooleanType(), change=INTEGER))
         reader = self.spark.read.schema(layout).option("basePath", self.path)
-        changed = reader.parquet(*[f"{self.path}/change={number}" for number in changes])
+        pattern = filesystem.escape_glob(self.path)
+        changed = reader.parquet(*[f"{pattern}/change={number}" for number in changes])
         newest = Lookup(changed.groupBy(*self.keys).agg(F.max("change").alias("change")))
         changed = changed.where(~F.col("is_marker"))
         if len(changes) > 1:
@@ -82,8 +84,7 @@ class KeyedTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make the given rows the whole table, and return them as stored."""
-        folder = f"{self.path}/snapshot={self.version + 1}"
-        return write_table(self._conformed(rows), folder, self.partition_by)
+        return self._write("snapshot", self._conformed(rows))
 
     def replace(self, rows: DataFrame, also_clear: DataFrame | None = None) -> DataFrame:
         """Give every key that occurs in ``rows`` exactly those rows, and return them as stored.
@@ -96,7 +97,7 @@ class KeyedTable:
         if also_clear is not None:
             markers = also_clear.select(*self.keys).distinct()
             change = stacked(change, markers.withColumn("is_marker", F.lit(True)))
-        stored = write_table(change, f"{self.path}/change={self.version + 1}", self.partition_by)
+        stored = self._write("change", change)
         if len(self._folders()[1]) >= CHANGES_PER_SNAPSHOT:
             self.compact()
         return stored.where(~F.col("is_marker")).drop("is_marker")
@@ -105,6 +106,10 @@ class KeyedTable:
         """Fold all changes into a new snapshot, a plain Parquet folder that any tool can read."""
         self.overwrite(self.read())
 
+    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
+        folder = f"{self.path}/{kind}={self.version + 1}"
+        return write_table(rows, folder, self.partition_by, **(self.options or {}))
+
     def _is_blank(self) -> bool:
         return self.initial is None and self.version == 0
 

@@ -1,4 +1,8 @@
-"""Landed declaration files: UTF-8 text with three metadata lines, a header and data lines."""
+"""Landed declaration files: UTF-8 text with three metadata lines, a header and data lines.
+
+A table of files has a row per file. A landing table also has further rows for a large file, each
+with the number of ``lines_before`` it. Those were checked and landed together with the first.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,7 @@ from pyspark.sql import functions as F
 from outlay.functions.logic import first_that_applies
 from outlay.functions.paths import folder_year
 from outlay.schema import HEADER, HEADER_LINE
-from outlay.sources.files import checksum, is_declaration
+from outlay.sources.files import is_declaration
 from outlay.sources.lines import numbered_lines, parse_lines
 
 VALID = "valid"
@@ -15,6 +19,18 @@ LINES_PER_BLOCK = 5_000
 _BLOCK = rf"(?:[^\n]*+\n|[^\n]++\z){{1,{LINES_PER_BLOCK}}}+"
 
 
+def as_blocks(files: DataFrame) -> DataFrame:
+    """Give a plain table of files the columns of a landing table: each file is its only block."""
+    if "lines_before" in files.columns:
+        return files
+    unknown = F.lit(None).cast("string")
+    return files.withColumns({"lines_before": F.lit(0).cast("long"), "sha256": unknown})
+
+
+def _is_first_block() -> Column:
+    return F.col("lines_before") == 0
+
+
 def _text() -> Column:
     return F.col("content").cast("string")
 
@@ -47,30 +63,30 @@ def _verdict() -> Column:
 def audit_landed(files: DataFrame) -> DataFrame:
     """Say for each declaration file whether it is ``valid`` or why it must be landed again."""
     return (
-        files.where(is_declaration())
+        as_blocks(files)
+        .where(is_declaration() & _is_first_block())
         .withColumn("verdict", _verdict())
         .select(
             "path",
             folder_year(F.col("path")).alias("fiscal_year"),
             "verdict",
             F.when(F.col("verdict") == "bad_header", _header()).alias("found_header"),
-            checksum(),
+            F.coalesce("sha256", F.sha2("content", 256)).alias("sha256"),
         )
     )
 
 
-def _as_one_block(files: DataFrame) -> DataFrame:
-    return files.select("path", F.lit(0).cast("long").alias("lines_before"), _text().alias("text"))
-
-
-def _in_blocks(files: DataFrame) -> DataFrame:
-    blocks = F.posexplode(F.regexp_extract_all(_text(), F.lit(_BLOCK), 0)).alias("index", "text")
-    return files.select("path", blocks).select(
-        "path", (F.col("index").cast("long") * LINES_PER_BLOCK).alias("lines_before"), "text"
+def _in_smaller_blocks(blocks: DataFrame) -> DataFrame:
+    pieces = F.posexplode(F.regexp_extract_all(_text(), F.lit(_BLOCK), 0)).alias("index", "text")
+    return blocks.select("path", "lines_before", pieces).withColumns(
+        {
+            "lines_before": F.col("lines_before") + F.col("index").cast("long") * LINES_PER_BLOCK,
+            "content": F.col("text").cast("binary"),
+        }
     )
 
 
 def parse_landed(files: DataFrame) -> DataFrame:
     """Read the valid declaration files into typed rows that point back to file and line."""
-    valid = files.where(is_declaration() & (_verdict() == VALID))
-    return parse_lines(numbered_lines(valid, _as_one_block, _in_blocks))
+    valid = as_blocks(files).where(is_declaration() & (~_is_first_block() | (_verdict() == VALID)))
+    return parse_lines(numbered_lines(valid, lambda blocks: blocks, _in_smaller_blocks))

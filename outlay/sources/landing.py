@@ -15,17 +15,33 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlay.functions.paths import landing_path
 from outlay.runtime import literal_table, materialise
-from outlay.schema import DECLARATION_FILE, FILES
+from outlay.schema import DECLARATION_FILE, FILES, INTEGER, TEXT, columns, joined
 from outlay.sources import filesystem
-from outlay.sources.files import checksum, is_declaration, is_table, read_folder
+from outlay.sources.archives import member_blocks
+from outlay.sources.files import is_declaration, is_table, read_folder
 from outlay.sources.keyed_table import KeyedTable
+from outlay.sources.landed import as_blocks
 from outlay.sources.tables import read_table
 
+_BLOCKS = joined(FILES, columns(lines_before=INTEGER, sha256=TEXT))
+_PLAIN_PARTS = "*.parquet"
+
+# Rows of a megabyte need small row groups, or a reader would load gigabytes of them at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 4}
+
+
+def _landed_form(good: DataFrame, *, whole: bool) -> DataFrame:
+    return member_blocks(good, whole=whole).withColumn("path", landing_path(F.col("path")))
+
 
 @dataclass(frozen=True)
 class LandingTable:
-    """Landed files as a table. Landing more files leaves the stored ones untouched."""
+    """Landed files as a table. Landing more files leaves the stored ones untouched.
+
+    A large file is stored in blocks, so no task ever holds it whole and many can read it.
+    """
 
     table: KeyedTable
 
@@ -33,10 +49,10 @@ class LandingTable:
         """The declaration files that are there now."""
         return self.table.read().where(is_declaration())
 
-    def land(self, files: DataFrame) -> DataFrame:
-        """Store ``path, content`` rows in one step and return their ``path, sha256``."""
-        stored = self.table.replace(files.withColumn("modified_at", F.current_timestamp()))
-        return stored.select("path", checksum())
+    def land(self, good: DataFrame) -> DataFrame:
+        """Store the members of good archives in one step and return their ``path, sha256``."""
+        blocks = _landed_form(good, whole=False).withColumn("modified_at", F.current_timestamp())
+        return self.table.replace(blocks).select("path", "sha256").dropna()
 
 
 @dataclass(frozen=True)
@@ -52,8 +68,8 @@ class LandingFolder:
             return literal_table(self.spark, [], FILES)
         return read_folder(self.spark, self.folder, DECLARATION_FILE)
 
-    def land(self, files: DataFrame) -> DataFrame:
-        """Write ``path, content`` rows as files and return their ``path, sha256``.
+    def land(self, good: DataFrame) -> DataFrame:
+        """Write the members of good archives as files and return their ``path, sha256``.
 
         A file is written under a hidden name and then renamed. A task that is run again writes
         the same bytes to the same paths.
@@ -74,8 +90,8 @@ class LandingFolder:
                     store.move(unfinished, f"{base}/{path}")
                 yield batch.select(["path", "sha256"])
 
-        pending = files.select("path", "content", checksum())
-        return materialise(pending.mapInArrow(write, "path string, sha256 string"))
+        files = _landed_form(good, whole=True)
+        return materialise(files.mapInArrow(write, "path string, sha256 string"))
 
 
 type Landing = LandingTable | LandingFolder
@@ -93,11 +109,19 @@ def open_landing(spark: SparkSession, location: str, inherited: str | None = Non
             raise ValueError("only a landing table can continue from another table")
         return LandingFolder(spark, location)
     if inherited:
-        initial = read_table(spark, inherited, FILES)
-    elif filesystem.is_file(spark, location):
-        initial = read_table(spark, location, FILES)
-    elif plain_parts := filesystem.matching(spark, location, "*.parquet"):
-        initial = spark.read.schema(FILES).parquet(*plain_parts)
+        initial = as_blocks(read_table(spark, inherited, FILES))
     else:
-        initial = None
-    return LandingTable(KeyedTable(spark, location, FILES, ["path"], initial=initial))
+        initial = _plain_files(spark, location)
+    return LandingTable(
+        KeyedTable(spark, location, _BLOCKS, ["path"], initial=initial, options=_SMALL_ROW_GROUPS)
+    )
+
+
+def _plain_files(spark: SparkSession, location: str) -> DataFrame | None:
+    """The rows of a Parquet file, or of the Parquet files directly in a folder."""
+    if filesystem.is_file(spark, location):
+        return as_blocks(read_table(spark, location, FILES))
+    if filesystem.has_match(spark, location, _PLAIN_PARTS):
+        parts = f"{filesystem.escape_glob(location)}/{_PLAIN_PARTS}"
+        return as_blocks(spark.read.schema(FILES).parquet(parts))
+    return None

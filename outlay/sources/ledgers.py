@@ -6,12 +6,13 @@ commas, decimal points and a header in every part file.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType
+from pyspark.sql.types import IntegralType, NullType
 
 from outlay.errors import UnsupportedFormat
 from outlay.schema import INTEGER, LEDGER, TEXT
 from outlay.sources import filesystem
-from outlay.sources.tables import write_table
+from outlay.sources.portuguese import ledger_in_english
+from outlay.sources.tables import REPLACE_WHOLE, write_table
 
 # Spark's defaults trim spaces, escape with backslashes and quote empty text; these keep text as is.
 EXACT_CSV = {
@@ -42,12 +43,12 @@ def ledger_format(path: str) -> str:
 def write_csv(table: DataFrame, path: str, *partition_by: str, separator: str = ",") -> None:
     """Replace the folder of CSV parts at a path."""
     writer = table.write.mode("overwrite").partitionBy(*partition_by).options(**EXACT_CSV)
-    writer = writer.options(maxRecordsPerFile=CSV_ROWS_PER_FILE, partitionOverwriteMode="static")
-    writer.csv(path, sep=separator)
+    writer = writer.options(**REPLACE_WHOLE, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    writer.csv(filesystem.replaceable(table.sparkSession, path), sep=separator)
 
 
 def _is_partitioned(spark: SparkSession, path: str) -> bool:
-    return bool(filesystem.matching(spark, path, f"{_YEAR}=*"))
+    return filesystem.has_match(spark, path, f"{_YEAR}=*")
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
@@ -64,39 +65,35 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A partition column has no stored place or type, so the year is put first as a bigint."""
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(filesystem.escape_glob(path))
     if not _is_partitioned(spark, path):
         return stored
     inferred = stored.schema[_YEAR].dataType
-    is_number = inferred == NullType() or inferred.simpleString() == "int"
-    year = F.col(_YEAR).cast(INTEGER if is_number else inferred)
+    year = F.col(_YEAR).cast(INTEGER if isinstance(inferred, IntegralType | NullType) else inferred)
     return stored.select(year, *[f"`{name}`" for name in stored.columns if name != _YEAR])
 
 
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text, named as in the header. Files from elsewhere may end lines in CRLF."""
     reader = spark.read.options(**EXACT_CSV, enforceSchema=False)
-    text = reader.csv(path)
+    text = reader.csv(filesystem.escape_glob(path))
     if text.columns and text.columns[-1].endswith("\r"):
-        return reader.csv(path, lineSep="\r\n")
+        return reader.csv(filesystem.escape_glob(path), lineSep="\r\n")
     return text
 
 
-def _number_columns(text: DataFrame) -> dict:
-    return {
-        field.name: field.dataType
-        for field in LEDGER
-        if field.dataType != TEXT and field.name in text.columns
-    }
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    read = _read_csv_text if ledger_format(path) == "csv" else _read_parquet
+    return ledger_in_english(read(spark, filesystem.require(spark, path)))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Load a ledger with the ledger's types: codes stay text, and amounts keep their cents.
 
-    A raw ledger, which lacks the hierarchy columns, is read in the same way.
+    A raw ledger, which lacks the hierarchy columns, and a ledger with Portuguese column names are
+    read in the same way.
     """
-    read = _read_csv_text if ledger_format(path) == "csv" else _read_parquet
-    stored = read(spark, filesystem.require(spark, path))
+    stored = _read_stored(spark, path)
     held = [field for field in LEDGER if field.name in stored.columns]
     return stored.select(*[F.col(field.name).cast(field.dataType) for field in held])
 
@@ -106,11 +103,13 @@ def read_ledger_as_stored(spark: SparkSession, path: str) -> DataFrame:
 
     CSV stores no types, so a number column is typed only if all its values are such numbers.
     """
-    if ledger_format(path) == "parquet":
-        return _read_parquet(spark, filesystem.require(spark, path))
-    text = _read_csv_text(spark, filesystem.require(spark, path))
-    typed = {name: F.col(name).try_cast(kind) for name, kind in _number_columns(text).items()}
-    if not typed:
-        return text
-    lost = text.agg(*[(F.count(name) - F.count(typed[name])).alias(name) for name in typed]).first()
-    return text.withColumns({name: number for name, number in typed.items() if lost[name] == 0})
+    stored = _read_stored(spark, path)
+    typed = {
+        field.name: F.col(field.name).try_cast(field.dataType)
+        for field in LEDGER
+        if field.dataType != TEXT and field.name in stored.columns
+    }
+    if ledger_format(path) == "parquet" or not typed:
+        return stored
+    lost = stored.agg(*[(F.count(name) - F.count(typed[name])).alias(name) for name in typed]).first()
+    return stored.withColumns({name: number for name, number in typed.items() if lost[name] == 0})

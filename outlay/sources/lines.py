@@ -12,6 +12,7 @@ from outlay.sources.files import is_large
 
 type BlockReader = Callable[[DataFrame], DataFrame]
 
+_BLOCK = ("path", "lines_before", "content")
 _FIELDS = RAW_LEDGER.names[1:]
 _NUMBER_READERS = {"population": parse_integer, "amount": parse_amount}
 
@@ -19,17 +20,17 @@ _NUMBER_READERS = {"population": parse_integer, "amount": parse_amount}
 def numbered_lines(files: DataFrame, read_small: BlockReader, read_large: BlockReader) -> DataFrame:
     """Every line of every file as ``path, fiscal_year, line_no, line``.
 
-    The readers turn files into blocks of whole lines, ``path, lines_before, text``. An ordinary
+    The readers turn files into blocks of whole lines, ``path, lines_before, content``. An ordinary
     file stays in the task that read it. Only the blocks of large files are shuffled, so that one
     sender's huge delivery is parsed by many tasks.
 
     LF and CRLF end a line, and a final line end starts no new one.
     """
     large = is_large(files.sparkSession)
-    spread = read_large(files.where(large)).repartition("path", "lines_before")
-    blocks = read_small(files.where(~large)).unionByName(spread)
+    spread = read_large(files.where(large)).select(*_BLOCK).repartition("path", "lines_before")
+    blocks = read_small(files.where(~large)).select(*_BLOCK).union(spread)
 
-    text, pieces = F.col("text"), F.col("pieces")
+    text, pieces = F.col("content").cast("string"), F.col("pieces")
     split = blocks.select(
         "path",
         folder_year(F.col("path")).alias("fiscal_year"),

@@ -15,7 +15,9 @@ from outlay.functions.parsing import parse_amount
 from outlay.lookup import Lookup
 from outlay.runtime import stacked
 from outlay.schema import TEXT, columns
+from outlay.sources.filesystem import escape_glob
 from outlay.sources.ledgers import EXACT_CSV, write_csv
+from outlay.sources.portuguese import report_in_portuguese
 
 SEPARATOR = ";"
 
@@ -42,7 +44,12 @@ def _as_written(text: Column) -> Column:
 
 
 def write_report(
-    report: DataFrame, path: str, order: Sequence[Column | str], split_by: str | None = None
+    report: DataFrame,
+    path: str,
+    order: Sequence[Column | str],
+    *,
+    split_by: str | None = None,
+    portuguese: bool = False,
 ) -> None:
     """Replace the report at a path. Rows that tie in ``order`` follow the order of their text.
 
@@ -53,6 +60,8 @@ def write_report(
     line = F.concat_ws(SEPARATOR, *map(_as_written, texts.values()))
     folders = {"for": F.col(split_by)} if split_by else {}
     written = report.orderBy(*order, line).withColumns(folders).withColumns(texts)
+    if portuguese:
+        written = report_in_portuguese(written)
     write_csv(written, path, *folders, separator=SEPARATOR)
 
 
@@ -69,7 +78,8 @@ def read_report(spark: SparkSession, path: str, layout: StructType) -> DataFrame
             text = F.replace(text, F.lit(","), F.lit("."))
         return text.cast(field.dataType)
 
-    return reader.csv(path, sep=SEPARATOR).withColumns({field.name: value(field) for field in layout})
+    texts = reader.csv(escape_glob(path), sep=SEPARATOR)
+    return texts.withColumns({field.name: value(field) for field in layout})
 
 
 def read_report_lines(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
@@ -81,7 +91,7 @@ def read_report_lines(spark: SparkSession, locations: Mapping[str, str]) -> Data
     part = F.struct(*[F.regexp_extract(name, _PART_NUMBERS, group).cast("long") for group in (1, 2)])
     parts = stacked(
         *[
-            spark.read.text(path, wholetext=True).select(
+            spark.read.text(escape_glob(path), wholetext=True).select(
                 F.lit(report).alias("report"),
                 part.alias("part"),
                 F.regexp_extract_all("value", F.lit(_RECORD), 1).alias("lines"),

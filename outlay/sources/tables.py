@@ -11,18 +11,27 @@ from outlay import schema
 from outlay.runtime import run_together
 from outlay.sources import filesystem
 
+# Whatever the session says, a table is replaced as a whole and marked when it is complete.
+REPLACE_WHOLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def read_table(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """Read a Parquet file or folder with a known schema, in that schema's column order."""
-    return spark.read.schema(layout).parquet(filesystem.require(spark, path)).select(*layout.names)
-
-
-def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at a path and return it as read back."""
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_table(table.sparkSession, path, table.schema)
+    location = filesystem.escape_glob(filesystem.require(spark, path))
+    return spark.read.schema(layout).parquet(location).select(*layout.names)
+
+
+def write_table(
+    table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int | str
+) -> DataFrame:
+    """Write a Parquet table in place of an earlier one at the path, and return it as read back."""
+    spark = table.sparkSession
+    writer = table.write.mode("overwrite").options(**REPLACE_WHOLE, **options)
+    writer.partitionBy(*partition_by).parquet(filesystem.replaceable(spark, path))
+    return read_table(spark, path, table.schema)
 
 
 def write_tables(

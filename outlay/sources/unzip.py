@@ -5,6 +5,7 @@ and reading it take little memory whatever its size. The module imports nothing
 and travels with the tasks, so executors need not have the package installed.
 """
 
+import hashlib
 import io
 import lzma
 import struct
@@ -12,6 +13,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,10 +30,12 @@ INSPECTIONS = pa.schema(
         "fault": pa.string(),
         "member_name": pa.string(),
         "line_count": pa.int64(),
-        "header": pa.binary(),
+        "header": pa.string(),
     }
 )
-BLOCKS = pa.schema({"path": pa.string(), "lines_before": pa.int64(), "data": pa.binary()})
+BLOCKS = pa.schema(
+    {"path": pa.string(), "lines_before": pa.int64(), "content": pa.binary(), "sha256": pa.string()}
+)
 
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -56,7 +60,7 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += len(row.get("data", b""))
+        size += len(row.get("content", b""))
         if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, size = [], 0
@@ -64,60 +68,71 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _members(archive: zipfile.ZipFile, name: str) -> list[zipfile.ZipInfo]:
-    return [entry for entry in archive.infolist() if entry.filename.split("/")[-1].lower() == name]
-
-
-def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo, size: int) -> Iterator[dict]:
-    """Cut a member after whole lines. Reading it to the end verifies its checksum."""
-    lines_before = 0
-    with archive.open(member) as stream:
-        while data := stream.read(size) + stream.readline():
-            yield {"lines_before": lines_before, "data": data}
-            lines_before += data.count(b"\n")
-
-
-def _inspect(content: io.BytesIO, name: str, header_line: int) -> dict:
-    with zipfile.ZipFile(content) as archive:
-        members = _members(archive, name)
+@dataclass(frozen=True)
+class MemberReader:
+    """Reads from each archive the one member with a given base name, in any case."""
+
+    name: str
+    encoding: str
+    header_line: int
+
+    def inspect(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per archive: why its member cannot be read, or its name, line count and header line."""
+
+        def inspections() -> Iterator[dict]:
+            for path, content in _archives(batches):
+                try:
+                    found = self._inspection(zipfile.ZipFile(content))
+                except _UNREADABLE:
+                    found = {"fault": "corrupt"}
+                yield {"path": path, **found}
+
+        return _batched(inspections(), INSPECTIONS)
+
+    def read(self, batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        """The members of sound archives as UTF-8, whole or in blocks of whole lines.
+
+        A member's first block carries the checksum of all of them, and so comes last.
+        """
+
+        def blocks() -> Iterator[dict]:
+            for path, content in _archives(batches):
+                rows = (
+                    {"path": path, "lines_before": before, "content": data.decode(self.encoding).encode()}
+                    for before, data in self._blocks(zipfile.ZipFile(content), whole)
+                )
+                first = next(rows)
+                digest = hashlib.sha256(first["content"])
+                for row in rows:
+                    digest.update(row["content"])
+                    yield row
+                yield {**first, "sha256": digest.hexdigest()}
+
+        return _batched(blocks(), BLOCKS)
+
+    def _members(self, archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
+        entries = archive.infolist()
+        return [entry for entry in entries if entry.filename.split("/")[-1].lower() == self.name]
+
+    def _blocks(self, archive: zipfile.ZipFile, whole: bool = False) -> Iterator[tuple[int, bytes]]:
+        """Each block with the number of lines before it. The first reaches past the header.
+
+        Reading a member to its end verifies its checksum.
+        """
+        with archive.open(self._members(archive)[0]) as stream:
+            lines_before, opening = 0, b"".join(stream.readline() for _ in range(self.header_line))
+            while data := opening + stream.read(-1 if whole else BLOCK_BYTES) + stream.readline():
+                yield lines_before, data
+                lines_before, opening = lines_before + data.count(b"\n"), b""
+
+    def _inspection(self, archive: zipfile.ZipFile) -> dict:
+        members = self._members(archive)
         if len(members) != 1:
             return {"fault": "several_members" if members else "no_member"}
         lines, header = 0, None
-        for block in _blocks(archive, members[0], BLOCK_BYTES):
-            before, data = block["lines_before"], block["data"]
+        for before, data in self._blocks(archive):
             lines = before + data.count(b"\n") + (not data.endswith(b"\n"))
-            if before < header_line <= lines:
+            if header is None:
                 opening = io.BytesIO(data)
-                for _ in range(header_line - before):
-                    header = opening.readline()
+                header = [opening.readline() for _ in range(self.header_line)][-1].decode(self.encoding)
         return {"member_name": members[0].filename, "line_count": lines, "header": header}
-
-
-def inspect_archives(
-    batches: Iterable[pa.RecordBatch], name: str, header_line: int
-) -> Iterator[pa.RecordBatch]:
-    """Per archive: why its member cannot be read, or its name, line count and header line."""
-
-    def inspections() -> Iterator[dict]:
-        for path, content in _archives(batches):
-            try:
-                found = _inspect(content, name, header_line)
-            except _UNREADABLE:
-                found = {"fault": "corrupt"}
-            yield {"path": path, **found}
-
-    return _batched(inspections(), INSPECTIONS)
-
-
-def read_members(
-    batches: Iterable[pa.RecordBatch], name: str, block_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """The members of sound archives in blocks of whole lines; a size of -1 keeps each whole."""
-
-    def blocks() -> Iterator[dict]:
-        for path, content in _archives(batches):
-            with zipfile.ZipFile(content) as archive:
-                for block in _blocks(archive, _members(archive, name)[0], block_bytes):
-                    yield {"path": path, **block}
-
-    return _batched(blocks(), BLOCKS)

@@ -19,6 +19,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         session_builder("outlay-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.shuffle.sort.bypassMergeThreshold", "1")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))

@@ -4,9 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from outlay.errors import MissingInput, RejectedData, UnsupportedFormat
+from outlay.errors import MissingInput, OccupiedOutput, RejectedData, UnsupportedFormat
+from outlay.operators.classification import classify_accounts
 from outlay.plans.consolidate import consolidate
+from outlay.plans.validate import convert_ledger, validate_ledger
 from outlay.schema import FILES, LEDGER, PAID_STAGE
+from outlay.scope import Scope
+from outlay.sources import portuguese
 from outlay.sources.landed import parse_landed
 from outlay.sources.ledgers import read_ledger, write_ledger
 from tests import awkward
@@ -127,3 +131,31 @@ def test_a_single_csv_file_with_crlf_line_ends_is_read(spark, tmp_path):
 def test_an_empty_ledger_keeps_its_schema(spark, tmp_path, name):
     write_ledger(frame(spark, [], LEDGER), str(tmp_path / name))
     assert read_ledger(spark, str(tmp_path / name)).schema == LEDGER
+
+
+def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
+    ledger = frame(spark, [line("1", HEALTH, PAID_STAGE, 1)], LEDGER)
+    foreign = {"single.csv": "kept", "folder.parquet/notes.txt": "kept"}
+    write_files(tmp_path, foreign)
+    for name in ("single.csv", "folder.parquet"):
+        with pytest.raises(OccupiedOutput):
+            write_ledger(ledger, str(tmp_path / name))
+    assert {path: (tmp_path / path).read_text() for path in foreign} == foreign
+
+    own = str(tmp_path / "own.parquet")
+    write_ledger(ledger, own)
+    with pytest.raises(OccupiedOutput):
+        convert_ledger(spark, own, f"file://{own}")
+    assert read_ledger(spark, own).count() == 1
+
+
+@pytest.mark.parametrize("name", ["razão.parquet", "razão.csv"])
+def test_a_ledger_with_portuguese_names_is_read_and_validated(spark, function_names, tmp_path, name):
+    rows = [line("007", label, PAID_STAGE, "0.10") for label in awkward.SOUND_LABELS]
+    ledger = classify_accounts(frame(spark, rows), function_names)
+    theirs = ledger.toPandas().astype({"amount": float}).replace({"account_level": portuguese.LEVELS})
+    theirs, path = theirs.rename(columns=portuguese.LEDGER_COLUMNS), str(tmp_path / name)
+    (theirs.to_csv if name.endswith("csv") else theirs.to_parquet)(path, index=False)
+
+    assert records(read_ledger(spark, path)) == records(ledger)
+    validate_ledger(spark, path, str(tmp_path / "out"), scope=Scope((), 2024, 2024), strict=True)

@@ -1,5 +1,6 @@
 """Landing declaration files from archives."""
 
+import hashlib
 from collections import Counter
 from pathlib import Path
 
@@ -9,13 +10,18 @@ from pyspark.errors import PythonException
 from outlay.errors import RejectedData
 from outlay.plans.extract import STATUSES, extract
 from outlay.queries import ingest
-from outlay.schema import FILES
+from outlay.schema import FILES, PAID_STAGE
+from outlay.sources import unzip
+from outlay.sources.landed import parse_landed
 from outlay.sources.landing import open_landing
 from tests import awkward, by_hand
 from tests.support import (
+    HEALTH,
+    PREAMBLE,
     assert_same_rows,
     declaration,
     file_rows,
+    text_line,
     values,
     write_files,
     write_parquet,
@@ -90,3 +96,23 @@ def test_a_delivery_path_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="outside"):
         extract(spark, source, str(tmp_path / "landed"), str(tmp_path / "log"))
     assert not (tmp_path / "2024").exists()
+
+
+def test_a_large_member_is_landed_in_blocks_and_replaced_as_a_whole(spark, tmp_path, at_any_size):
+    numbers = range(5, 40_000)
+    lines = [text_line("1", HEALTH, PAID_STAGE, str(number)) for number in numbers]
+    text = "x" * unzip.BLOCK_BYTES + PREAMBLE + "".join(lines)
+    target, log = str(tmp_path / "landed [1].parquet"), str(tmp_path / "log")
+
+    def run(content, **options):
+        source = write_files(tmp_path / "zips", {"2024/a.zip": zipped(content)})
+        return values(extract(spark, source, target, log, **options).manifest)[0][3:]
+
+    checksum = hashlib.sha256(text.encode()).hexdigest()
+    assert [run(text), run(text)] == [("extracted", checksum), ("skipped", checksum)]
+    blocks = open_landing(spark, target).files()
+    assert blocks.count() > 2
+    assert sorted(values(parse_landed(blocks), "line_no", "amount")) == [(n, n) for n in numbers]
+
+    run(declaration(), overwrite=True)
+    assert values(open_landing(spark, target).files(), "content") == [(declaration().encode(),)]

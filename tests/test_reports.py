@@ -97,6 +97,19 @@ def test_reports_follow_the_scope_and_replace_earlier_ones(spark, function_names
     assert len(text_of(locations["subfunction_share"])) == 1
 
 
+def test_reports_can_be_published_in_portuguese(spark, function_names, tmp_path):
+    rows = cell("0000007", 8, 4) + cell("0000007", None, 1, "FU10 - Demais")
+    ledger = write_parquet(tmp_path / "ledger.parquet", rows, RAW_LEDGER)
+    english = publish.publish_reports(spark, ledger, str(tmp_path / "en"), function_names)
+    translated = publish.publish_reports(spark, ledger, str(tmp_path), function_names, portuguese=True)
+    for name, location in translated.items():
+        assert not set(text_of(location)[0].split(";")) & set(text_of(english[name])[0].split(";"))
+    assert text_of(translated["entity_ranking"])[0].split(";")[2:4] == ["UF", "Cod.IBGE"]
+    assert text_of(translated["subfunction_share"])[1:] == [
+        "10;Saúde;demais_subfunções;FU10;Demais;1,0;4,0;25,0"
+    ]
+
+
 def test_publishing_needs_a_ledger(spark, function_names, tmp_path):
     with pytest.raises(MissingInput):
         publish.publish_reports(spark, str(tmp_path / "absent.parquet"), str(tmp_path), function_names)
