@@ -10,7 +10,7 @@ from outlay.errors import OutlayError
 from outlay.plans import consolidate, extract, full_run, publish, reload, studies, validate
 from outlay.schema import CONTROL_SLIPS
 from outlay.scope import DEFAULT_SCOPE, Scope
-from outlay.session import session_builder
+from outlay.session import open_session
 from outlay.sources.dictionary import function_dictionary
 from outlay.sources.tables import read_table
 
@@ -185,7 +185,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. Returns 0, or 1 after printing what was wrong with its input."""
     options = build_parser().parse_args(arguments)
     try:
-        options.command(SparkSession.getActiveSession() or session_builder().getOrCreate(), options)
+        options.command(SparkSession.getActiveSession() or open_session(), options)
     except OutlayError as error:
         print(f"outlay: {error}", file=sys.stderr)
         return 1

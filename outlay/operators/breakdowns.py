@@ -1,12 +1,21 @@
-"""Explaining national figures: by state, by mix of functions and by the largest balances."""
+"""Explaining national figures: by state, by stage, by mix of functions and by the largest balances."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outlay.functions.measures import execution_rate, positive_ratio, ratio, stage_sums, unpaid
+from outlay.functions import labels
+from outlay.functions.measures import (
+    execution_rate,
+    money_sum,
+    positive_ratio,
+    ratio,
+    stage_sums,
+    unpaid,
+)
 from outlay.operators.execution import in_reference_year, totals_by
 from outlay.operators.ordering import lined_up
 from outlay.runtime import measured
+from outlay.schema import COMMITTED_STAGE, FUNCTION
 from outlay.scope import DEFAULT_SCOPE, Scope
 
 
@@ -83,3 +92,21 @@ def unpaid_concentration(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Da
         F.col("running_total").alias("cumulative_unpaid"),
         ratio("running_total", "grand_total").alias("cumulative_share"),
     )
+
+
+def stage_funnel(ledger: DataFrame) -> DataFrame:
+    """Each function's money at every declared stage, as a share of what was committed that year.
+
+    The execution rate only compares the first stage with the last. The stages in between show
+    where the rest is held up.
+    """
+    account, keys = F.col("account"), ["fiscal_year", "function_code"]
+    sums = (
+        ledger.where(F.col("stage").isNotNull() & labels.has_level(account, FUNCTION))
+        .withColumn("function_code", labels.function_code(account, F.lit(FUNCTION)))
+        .groupBy(*keys, "stage")
+        .agg(money_sum("amount").alias("amount"))
+    )
+    committed = F.max(F.when(F.col("stage") == COMMITTED_STAGE, F.col("amount")))
+    share = positive_ratio("amount", committed.over(Window.partitionBy(*keys)))
+    return sums.withColumn("share_of_committed", share)

@@ -24,20 +24,22 @@ def parse_labels(lines: DataFrame) -> DataFrame:
     )
 
 
-def name_functions(parsed: DataFrame, function_names: DataFrame) -> DataFrame:
-    """Add ``function_name``: a function's own text, or the dictionary's name for its children.
+def listed_names(function_names: DataFrame) -> DataFrame:
+    """The dictionary as ``function_code, listed_name``, ready to be broadcast.
 
-    The dictionary's codes are unique and only two-digit ones can match, so at most a hundred
-    rows are broadcast.
+    Its codes are unique and only two-digit ones can match a label, so it has at most 100 rows.
     """
-    dictionary = function_names.where(F.col("function_code").rlike(r"\A[0-9]{2}\z")).select(
-        "function_code", F.col("function_name").alias("_listed_name")
-    )
+    matchable = function_names.where(F.col("function_code").rlike(r"\A[0-9]{2}\z"))
+    return F.broadcast(matchable.selectExpr("function_code", "function_name AS listed_name"))
+
+
+def name_functions(parsed: DataFrame, function_names: DataFrame) -> DataFrame:
+    """Add ``function_name``: a function's own text, or the dictionary's name for its children."""
     own_name = F.when(F.col("account_level") == FUNCTION, F.col("account_name"))
     return (
-        parsed.join(F.broadcast(dictionary), "function_code", "left")
-        .withColumn("function_name", F.coalesce(own_name, "_listed_name"))
-        .drop("_listed_name")
+        parsed.join(listed_names(function_names), "function_code", "left")
+        .withColumn("function_name", F.coalesce(own_name, "listed_name"))
+        .drop("listed_name")
     )
 
 

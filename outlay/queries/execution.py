@@ -140,6 +140,11 @@ def state_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.state_rollup(_lines(spark, folder))
 
 
+def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Each function's money at every stage, as a share of what was committed."""
+    return breakdowns.stage_funnel(Tables(spark, folder).raw_ledger)
+
+
 def rate_gap_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's distance from the overall rate, split into mix and execution."""
     return breakdowns.rate_gap_decomposition(_lines(spark, folder))

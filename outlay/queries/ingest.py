@@ -11,7 +11,7 @@ from outlay.plans.validate import convert_ledger
 from outlay.runtime import new_run_folder
 from outlay.sources import archives, landed
 from outlay.sources.files import read_archives
-from outlay.sources.landing import Landing, open_landing
+from outlay.sources.landing import Landing, landing_freshness, open_landing
 from outlay.sources.ledgers import read_ledger
 from outlay.sources.tables import Tables
 
@@ -74,6 +74,11 @@ def landing_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _extraction(spark, folder, overwrite=False).summary
 
 
+def stale_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which valid landed files still equal their delivery, and which are outdated or orphaned."""
+    return landing_freshness(_deliveries(spark, folder), _landed_files(spark, folder))
+
+
 def consolidate_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidate the landed files and return the saved ledger."""
     tables, output = Tables(spark, folder), f"{new_run_folder(spark, 'consolidate')}/ledger.parquet"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outlay.operators import audits, lineage, quality, suggestions
+from outlay.operators import audits, chart_of_accounts, lineage, quality, suggestions
 from outlay.operators.execution import execution_lines
 from outlay.plans import validate
 from outlay.runtime import new_run_folder
@@ -45,6 +45,18 @@ def check_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return results.drop("check_no").withColumnRenamed("check_name", "rule_name")
 
 
+def classification_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger's levels, codes and names that contradict their own label."""
+    return chart_of_accounts.classification_drift(Tables(spark, folder).stored_ledger)
+
+
+def misspelt_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Function spellings that differ from the dictionary, and the money they set apart."""
+    tables = Tables(spark, folder)
+    figures = execution_lines(tables.raw_ledger)
+    return chart_of_accounts.misspelt_functions(figures, tables.function_names)
+
+
 def missing_declarations(spark: SparkSession, folder: str) -> DataFrame:
     """The entities to chase for each expected year."""
     return audits.missing_declarations(Tables(spark, folder).raw_ledger)

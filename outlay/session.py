@@ -1,26 +1,38 @@
-"""The Spark session that the command line starts."""
+"""A Spark session set up for this library's jobs."""
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+from outlay.runtime import fill_in_settings
+
+# These can only be chosen when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A full run compiles several hundred small classes, and its reports share many of them.
+    "spark.sql.codegen.cache.maxEntries": "4096",
+    # Recording a Python call site for every column slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A ledger line takes about six bytes in Parquet, so the default splits hold too many rows.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A ledger line takes about six bytes in Parquet, so Spark's own splits hold too many rows.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     # Sketches are kept per year and function: a few hundred groups, which need no sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # A full run compiles several hundred small classes, and its reports share many of them.
-    "spark.sql.codegen.cache.maxEntries": "4096",
-    "spark.sql.codegen.useIdInClassName": "false",
-    # Recording a Python call site for every column slows down the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def session_builder(name: str = "outlay") -> SparkSession.Builder:
-    """Return a builder with the recommended settings; master and sizing are the caller's."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS)
+def open_session(builder: SparkSession.Builder | None = None) -> SparkSession:
+    """Start a session with the recommended settings; master and sizing are the caller's.
+
+    The settings only affect speed. Every job gives the same results in any other session.
+    """
+    builder = builder or SparkSession.builder.appName("outlay")
+    spark = builder.config(map=STARTUP_SETTINGS).getOrCreate()
+    fill_in_settings(spark, DEFAULT_SETTINGS)
+    return spark

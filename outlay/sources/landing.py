@@ -19,10 +19,10 @@ from outlay.functions.paths import landing_path
 from outlay.runtime import literal_table, materialise
 from outlay.schema import DECLARATION_FILE, FILES, INTEGER, TEXT, columns, joined
 from outlay.sources import filesystem
-from outlay.sources.archives import member_blocks
+from outlay.sources.archives import GOOD, audit_archives, member_blocks, only
 from outlay.sources.files import is_declaration, is_table, read_folder
 from outlay.sources.keyed_table import KeyedTable
-from outlay.sources.landed import as_blocks
+from outlay.sources.landed import VALID, as_blocks, audit_landed
 from outlay.sources.tables import read_table
 
 _BLOCKS = joined(FILES, columns(lines_before=INTEGER, sha256=TEXT))
@@ -125,3 +125,35 @@ def _plain_files(spark: SparkSession, location: str) -> DataFrame | None:
         parts = f"{filesystem.escape_glob(location)}/{_PLAIN_PARTS}"
         return as_blocks(spark.read.schema(FILES).parquet(parts))
     return None
+
+
+def landing_freshness(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """Compare each valid landed file with what landing its folder again would give.
+
+    Extraction skips valid files, so a changed delivery goes unnoticed. A file is ``current``,
+    ``outdated``, or ``orphaned`` if its folder has no good archive left to land it from.
+    """
+    good = audit_archives(archives).where(F.col("verdict") == GOOD)
+    last = good.groupBy(landing_path(F.col("source_path"))).agg(
+        F.max("source_path").alias("source_path")
+    )
+    delivered = (
+        member_blocks(only(archives, last))
+        .where(F.col("sha256").isNotNull())
+        .select(
+            landing_path(F.col("path")).alias("path"),
+            F.col("path").alias("source_path"),
+            F.col("sha256").alias("delivered_sha256"),
+        )
+    )
+    freshness = (
+        F.when(F.col("source_path").isNull(), "orphaned")
+        .when(F.col("sha256") == F.col("delivered_sha256"), "current")
+        .otherwise("outdated")
+    )
+    return (
+        audit_landed(files)
+        .where(F.col("verdict") == VALID)
+        .join(delivered, "path", "left")
+        .select("path", "fiscal_year", "source_path", freshness.alias("freshness"))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from outlay.runtime import counted, literal_table
+from outlay.runtime import counted, fill_in_settings, literal_table
 from outlay.sources.keyed_table import KeyedTable
 
 _STATE_SETTINGS = {
@@ -28,11 +28,11 @@ _STATE_SETTINGS = {
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query copies them."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    defaults = _STATE_SETTINGS | (partitions if spark.sparkContext.master.startswith("local") else {})
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    defaults = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition opens a state store, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = fill_in_settings(spark, defaults)
     try:
         yield
     finally:

@@ -8,16 +8,17 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay import runtime
-from outlay.session import session_builder
+from outlay.session import open_session
 from outlay.sources.dictionary import function_dictionary
 from tests import awkward
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        session_builder("outlay-tests")
-        .master("local[*]")
+    """A local session in which a failed task gets a second attempt, as on a cluster."""
+    session = open_session(
+        SparkSession.builder.appName("outlay-tests")
+        .master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.artifact.isolation.enabled", "false")
@@ -25,7 +26,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

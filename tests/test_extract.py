@@ -21,6 +21,8 @@ from tests.support import (
     assert_same_rows,
     declaration,
     file_rows,
+    records,
+    run_sql,
     text_line,
     values,
     write_files,
@@ -83,6 +85,18 @@ def test_a_changed_delivery_takes_effect_only_with_overwrite(spark, tmp_path, na
     assert run(second, overwrite=True) == state(second, 1)
 
 
+def test_outdated_files_are_those_that_landing_again_would_change(spark, tables):
+    landed = by_hand.stored_files(tables, "landed_files")
+    fresh = by_hand.extract(by_hand.deliveries(tables), {}, overwrite=True)[1]
+    expected = [
+        (path, {None: "orphaned", landed[path]: "current"}.get(fresh.get(path), "outdated"))
+        for row in records(run_sql(tables, "header_audit"))
+        if row["verdict"] == "valid" and (path := row["path"])
+    ]
+    found = ingest.stale_landings(spark, str(tables))
+    assert_same_rows(found.select("path", "freshness"), expected)
+
+
 def test_a_strict_run_lands_nothing_if_an_archive_is_bad(spark, tmp_path):
     source = write_files(tmp_path / "zips", {"2024/a.zip": zipped(declaration()), "24/b.zip": b"x"})
     with pytest.raises(RejectedData, match="24/b.zip is rejected: bad_year"):

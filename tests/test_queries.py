@@ -4,8 +4,8 @@ import inspect
 
 import pytest
 
-from outlay.queries import corrections, diagnosis, execution, ingest, models, quality, streams
 from outlay.errors import MissingInput
+from outlay.queries import corrections, diagnosis, execution, ingest, models, quality, streams
 from outlay.queries.sql import stated_names
 from tests import awkward
 from tests.support import assert_matches_sql, records, run_sql
@@ -38,6 +38,7 @@ NEED_FILES = {
     "extract_archives",
     "extract_archives_overwrite",
     "landing_summary",
+    "stale_landings",
     "consolidate_ledger",
     "consolidate_dry_run",
     "reproduce_all",
