@@ -1,10 +1,12 @@
 """Ranking whole declarations for audit.
 
 Six signals measure how far a declaration lies from its peers of the same year and from the
-entity's own previous declaration, in amounts, in execution rate and in the pattern of its
-subfunctions. Each becomes a robust z-score within its year, so that they are comparable. The
-anomaly score is the length of the vector of their positive parts: one gross signal or several
-raised ones both reach the top, and the strongest is named so that an auditor knows where to look.
+entity's own past, in amounts, in execution rate and in the pattern of its subfunctions. The past
+is the nearer of the last two declarations, so a return to normal after a slip raises no alarm.
+
+Each signal becomes a robust z-score within its year, which makes them comparable. The anomaly
+score is the length of the vector of their positive parts: one gross signal or several raised ones
+both reach the top, and the strongest is named so that an auditor knows where to look.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +30,8 @@ SIGNALS = (
     "pattern_vs_past",
 )
 
+_DECLARATIONS_BACK = (1, 2)
+
 
 def declaration_anomaly_scores(ledger: DataFrame) -> DataFrame:
     """One row per entity and year: its audit rank, its score, and the z-score of each signal.
@@ -42,11 +46,13 @@ def declaration_anomaly_scores(ledger: DataFrame) -> DataFrame:
     wide = scored.groupBy(*DECLARATION_KEYS).agg(
         *[F.round(F.max(F.when(signal == name, score)), 6).alias(name) for name in SIGNALS]
     )
-    raised = [F.greatest(F.col(name), F.lit(0.0)) for name in SIGNALS]
-    strongest = F.greatest(*[F.struct(z.alias("z"), F.lit(name).alias("name")) for z, name in zip(raised, SIGNALS, strict=True)])
+    raised = {name: F.greatest(F.col(name), F.lit(0.0)) for name in SIGNALS}
+    strongest = F.greatest(
+        *[F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in raised.items()]
+    )
     declarations = wide.select(
         *DECLARATION_KEYS,
-        F.sqrt(sum(z * z for z in raised)).alias("anomaly_score"),
+        F.sqrt(sum(z * z for z in raised.values())).alias("anomaly_score"),
         F.when(strongest["z"] > 0, strongest["name"]).alias("leading_signal"),
         *SIGNALS,
     )
@@ -59,9 +65,10 @@ def _as_signals(declarations: DataFrame) -> DataFrame:
 
 
 def _function_signals(ledger: DataFrame) -> DataFrame:
-    """Over a declaration's functions, the largest gap to the peers' median and to the last year.
+    """Over a declaration's functions, the largest gap to the peers' median and to its past.
 
-    Amounts are compared per inhabitant on a log scale.
+    Amounts are compared per inhabitant on a log scale. Years are compared by their offset from
+    the peers, which takes inflation out.
     """
     totals = totals_by(execution_lines(ledger), *DECLARATION_KEYS, "function_code")
     cohorts = Cohorts(
@@ -77,8 +84,10 @@ def _function_signals(ledger: DataFrame) -> DataFrame:
     by_year = Window.partitionBy("entity_id", "function_code").orderBy("fiscal_year")
     gaps: dict[str, Column] = {}
     for measure in ("amount", "rate"):
-        gaps[f"{measure}_vs_peers"] = F.abs(F.col(measure) - F.col(f"usual_{measure}"))
-        gaps[f"{measure}_vs_past"] = F.abs(F.col(measure) - F.lag(measure).over(by_year))
+        offset = F.col(measure) - F.col(f"usual_{measure}")
+        earlier = [F.lag(offset, back).over(by_year) for back in _DECLARATIONS_BACK]
+        gaps[f"{measure}_vs_peers"] = F.abs(offset)
+        gaps[f"{measure}_vs_past"] = F.least(*[F.abs(offset - former) for former in earlier])
     return _as_signals(
         cohorts.with_medians(usual_amount="amount", usual_rate="rate")
         .withColumns(gaps)
@@ -88,7 +97,7 @@ def _function_signals(ledger: DataFrame) -> DataFrame:
 
 
 def _pattern_signals(ledger: DataFrame) -> DataFrame:
-    """Hellinger distances from a declaration's subfunction shares to the mean and to its last ones.
+    """Hellinger distances from a declaration's subfunction shares to the mean and to its past.
 
     The windows hold one entity's totals per year and account code.
     """
@@ -101,17 +110,14 @@ def _pattern_signals(ledger: DataFrame) -> DataFrame:
         .where(F.col("paid") > 0)
         .repartition("entity_id")
     )
-    entity_years = Window.partitionBy("entity_id").orderBy("fiscal_year")
-    account_years = Window.partitionBy("entity_id", "account_code").orderBy("fiscal_year")
-    last_year = F.max("fiscal_year").over(entity_years.rangeBetween(Window.unboundedPreceding, -1))
-    was_there = F.lag("fiscal_year").over(account_years) == F.col("last_year")
-    last_share = F.when(was_there, F.lag("share").over(account_years))
-    declaration_paid = F.sum("paid").over(Window.partitionBy(*DECLARATION_KEYS))
-    shares = materialise(
-        paid.withColumns({"share": positive_ratio("paid", declaration_paid), "last_year": last_year})
-        .withColumn("last_share", last_share.when(F.col("last_year").isNotNull(), 0.0))
-        .drop("paid", "last_year")
-    )
+    nth = F.dense_rank().over(Window.partitionBy("entity_id").orderBy("fiscal_year"))
+    share = positive_ratio("paid", F.sum("paid").over(Window.partitionBy("entity_id", "fiscal_year")))
+    same_account = Window.partitionBy("entity_id", "account_code").orderBy("nth")
+    earlier = {
+        f"share_{back}_back": F.nvl(F.sum("share").over(same_account.rangeBetween(-back, -back)), F.lit(0.0))
+        for back in _DECLARATIONS_BACK
+    }
+    shares = materialise(paid.withColumns({"share": share, "nth": nth}).withColumns(earlier).drop("paid"))
     summed = shares.groupBy("fiscal_year", "account_code").agg(F.sum("share").alias("summed"))
     mean_share = positive_ratio("summed", F.sum("summed").over(Window.partitionBy("fiscal_year")))
     means = summed.select("fiscal_year", "account_code", mean_share.alias("mean_share"))
@@ -120,12 +126,16 @@ def _pattern_signals(ledger: DataFrame) -> DataFrame:
         overlap = F.sum(F.sqrt(F.col("share") * F.col(other)))
         return F.sqrt(F.abs(F.round(1 - overlap, 12)))
 
+    to_earlier = [
+        F.when(F.max("nth") > back, distance_to(name))
+        for back, name in zip(_DECLARATIONS_BACK, earlier, strict=True)
+    ]
     return _as_signals(
         Lookup(means)
         .attach(shares, ["fiscal_year", "account_code"])
         .groupBy(*DECLARATION_KEYS)
         .agg(
             distance_to("mean_share").alias("pattern_vs_peers"),
-            distance_to("last_share").alias("pattern_vs_past"),
+            F.least(*to_earlier).alias("pattern_vs_past"),
         )
     )

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from outlay.functions.arrays import array_median
 from outlay.functions.measures import money_sum, positive_ratio, ratio
 from outlay.operators.execution import in_reference_year, in_years
 from outlay.operators.ordering import Cohorts
@@ -126,11 +127,6 @@ def _lags(rates: DataFrame, baselines: DataFrame) -> DataFrame:
     return sound.select("fiscal_year", *_PAIR, lag.alias("lag"))
 
 
-def _median_of(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
-
-
 def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> DataFrame:
     """Give the targets of the listed years the habits of the years before their own.
 
@@ -143,11 +139,11 @@ def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> Da
         .where(F.col("fiscal_year") < F.col("target_year"))
     )
     pairs = earlier.groupBy(F.col("target_year").alias("fiscal_year"), *_PAIR).agg(
-        _median_of(F.collect_list("lag")).alias("pair_lag"), F.count("*").alias("years")
+        array_median(F.collect_list("lag")).alias("pair_lag"), F.count("*").alias("years")
     )
     functions = F.count("*")
     entities = pairs.groupBy("fiscal_year", "entity_id").agg(
-        (_median_of(F.collect_list("pair_lag")) * functions / (functions + 1)).alias("entity_habit"),
+        (array_median(F.collect_list("pair_lag")) * functions / (functions + 1)).alias("entity_habit"),
         F.map_from_entries(
             F.collect_list(F.struct("function_code", F.struct("pair_lag", "years")))
         ).alias("by_function"),

@@ -5,18 +5,21 @@ years, each brought to the level of the latest, so one year keyed in the wrong u
 forward. The entities that have declared show how the new year compares with their usual spending,
 and that growth is applied to the usual spending of those that have not.
 
-The range allows for the uncertainty of that growth and for each missing entity's own swing. It
-assumes that early and late filers grow alike, and it does not foresee keying errors.
+Declared amounts are now and then absent, doubled or a hundred times too big, so a normal range
+would be far too narrow. The range is a bootstrap instead: in each of many trials every missing
+amount swings as some declared one did. It assumes that early and late filers behave alike.
 """
 
 from statistics import NormalDist
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions.arrays import constant_at, lower_median
 from outlay.functions.measures import money_sum, positive_ratio
 from outlay.lookup import Lookup
-from outlay.runtime import materialise, measured
+from outlay.runtime import materialise, measured, shuffle_partitions
 from outlay.scope import DEFAULT_SCOPE, Scope
 
 HISTORY_YEARS = 3
@@ -27,49 +30,57 @@ EXPECTED_FOR_YEARS = 2
 # A change by more than this factor is taken for a slip and is not learned from.
 PLAUSIBLE_FACTOR = 3.0
 
-# A function's growth and spread lean on those of all functions with the weight of this many entities.
-POOLED_WEIGHT = 10
+# A function's growth leans on that of all functions with the weight of this many entities.
+POOLED_WEIGHT = 30
+
+TRIALS = 200
+_SWINGS = 8_192
 
 
 def estimate_partial_year(
     figures: DataFrame, scope: Scope = DEFAULT_SCOPE, confidence: float = 0.9
 ) -> DataFrame:
-    """Per function: what was declared for the partial year, what is missing, and the full total."""
+    """Per function: what was declared for the partial year, and the full total with its range.
+
+    The range is null if nobody has declared both that year and an earlier one.
+    """
     year = scope.partial_year
     recent = materialise(
         figures.where(F.col("fiscal_year").between(year - HISTORY_YEARS, year))
         .groupBy("fiscal_year", "entity_id", "institution", "state", "function_code")
         .agg(money_sum("paid").alias("paid"))
     )
-    pairs = _usual_spending(recent, year).join(_recoded(recent), "entity_id", "left")
-
-    paid, usual = F.col("paid").cast("double"), F.col("usual")
-    change = positive_ratio(paid, usual)
-    in_panel = _is_plausible(change)
-    is_missing = (
-        F.col("last_year").between(year - EXPECTED_FOR_YEARS, year - 1)
-        & F.col("is_recoded").isNull()
-        & (usual > 0)
+    change = F.when(F.col("last_year") == year, positive_ratio(F.nvl("paid", F.lit(0)), "usual"))
+    pairs = _usual_spending(recent, year).withColumn("change", change)
+    awaited = F.col("last_year").between(year - EXPECTED_FOR_YEARS, year - 1) & (F.col("usual") > 0)
+    missing = pairs.where(awaited).join(_recoded(recent), "entity_id", "left_anti")
+
+    functions, swings = _growth_per_function(pairs), _swings(pairs)
+    outcomes = _trial_totals(missing, functions, swings or [1.0]).groupBy("function_code").agg(
+        F.max("entities").alias("missing_entities"),
+        F.percentile("total", [(1 - confidence) / 2, 0.5, (1 + confidence) / 2]).alias("totals"),
     )
-
-    def total(condition: Column, value: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0.0))
-
-    functions, pooled = measured(
-        pairs.groupBy("function_code").agg(
-            F.count("paid").alias("reporting_entities"),
-            F.count_if(is_missing).alias("missing_entities"),
-            money_sum("paid").alias("reported_paid"),
-            F.count_if(in_panel).alias("panel"),
-            total(in_panel, change).alias("changes"),
-            total(in_panel, change * change).alias("squared_changes"),
-            total(is_missing, usual).alias("missing"),
-            total(is_missing, usual * usual).alias("squared_missing"),
-        ),
-        changes=positive_ratio(F.sum("changes"), F.sum("panel")),
-        squared_changes=positive_ratio(F.sum("squared_changes"), F.sum("panel")),
+    lower, middle, upper = (
+        F.col("reported_paid").cast("double") + F.nvl(F.col("totals")[place], F.lit(0.0))
+        for place in range(3)
+    )
+    has_range = F.lit(bool(swings)) | F.col("totals").isNull()
+    return (
+        functions.join(outcomes, "function_code", "left")
+        .fillna({"missing_entities": 0})
+        .where(F.col("reporting_entities") + F.col("missing_entities") > 0)
+        .select(
+            F.lit(year).cast("long").alias("fiscal_year"),
+            "function_code",
+            "reporting_entities",
+            "missing_entities",
+            "reported_paid",
+            "growth",
+            middle.alias("estimated_paid"),
+            F.when(has_range, lower).alias("lower_paid"),
+            F.when(has_range, upper).alias("upper_paid"),
+        )
     )
-    return _with_estimates(functions, pooled, year, confidence)
 
 
 def _is_plausible(change: Column) -> Column:
@@ -96,9 +107,8 @@ def _usual_spending(recent: DataFrame, year: int) -> DataFrame:
         },
     )
     restated = [F.when(F.col(name) > 0, F.col(name) * (levels[name] or 1.0)) for name in past]
-    known = F.sort_array(F.array_compact(F.array(*restated)))
     # Of two years the lower is taken, because slips mostly add digits or repeat lines.
-    return yearly.withColumn("usual", F.get(known, F.shiftright(F.size(known) - 1, 1)))
+    return yearly.withColumn("usual", lower_median(F.array_compact(F.array(*restated))))
 
 
 def _recoded(recent: DataFrame) -> DataFrame:
@@ -117,27 +127,50 @@ def _recoded(recent: DataFrame) -> DataFrame:
     )
 
 
-def _with_estimates(functions: DataFrame, pooled: dict, year: int, confidence: float) -> DataFrame:
-    evidence = F.col("panel") + POOLED_WEIGHT
-    growth, squared_growth = (
-        (F.col(name) + POOLED_WEIGHT * (pooled[name] or 1.0)) / evidence
-        for name in ("changes", "squared_changes")
+def _growth_per_function(pairs: DataFrame) -> DataFrame:
+    """What was declared, and the geometric mean of the plausible changes with its relative error."""
+    step = F.when(_is_plausible(F.col("change")), F.log("change"))
+    pooled = pairs.agg(F.avg(step).alias("mean"), F.stddev_pop(step).alias("spread")).first()
+    evidence = F.count(step) + POOLED_WEIGHT
+    steps = F.nvl(F.sum(step), F.lit(0.0)) + POOLED_WEIGHT * (pooled["mean"] or 0.0)
+    return pairs.groupBy("function_code").agg(
+        F.count("paid").alias("reporting_entities"),
+        money_sum("paid").alias("reported_paid"),
+        F.exp(steps / evidence).alias("growth"),
+        ((pooled["spread"] or 0.0) / F.sqrt(evidence)).alias("growth_error"),
     )
-    spread = F.greatest(squared_growth - growth * growth, F.lit(0.0))
-    variance = spread * (F.col("squared_missing") + F.col("missing") ** 2 / evidence)
-    margin = NormalDist().inv_cdf((1 + confidence) / 2) * F.sqrt(variance)
-    reported, missing = F.col("reported_paid").cast("double"), growth * F.col("missing")
-    # If nobody has declared both the year and an earlier one, nothing says how wide a range is.
-    has_range = F.lit(pooled["changes"] is not None) | (F.col("missing_entities") == 0)
-    return functions.where(F.col("reporting_entities") + F.col("missing_entities") > 0).select(
-        F.lit(year).cast("long").alias("fiscal_year"),
-        "function_code",
-        "reporting_entities",
-        "missing_entities",
-        "reported_paid",
-        growth.alias("growth"),
-        missing.alias("estimated_missing_paid"),
-        (reported + missing).alias("estimated_paid"),
-        F.when(has_range, reported + F.greatest(missing - margin, F.lit(0.0))).alias("lower_paid"),
-        F.when(has_range, reported + missing + margin).alias("upper_paid"),
+
+
+def _swings(pairs: DataFrame) -> list[float]:
+    """Evenly spaced quantiles of all changes, slips included, scaled so plausible ones average 1.
+
+    They are read from a histogram on a logarithmic grid, which has at most some thousand bins.
+    """
+    grid = F.round(F.asinh(F.col("change") * 10), 2).alias("grid")
+    bins = pairs.where(F.col("change").isNotNull()).groupBy(grid).count().collect()
+    if not bins:
+        return []
+    steps, counts = np.array(sorted(bins)).T
+    places = (np.arange(_SWINGS) + 0.5) / _SWINGS * counts.sum()
+    changes = np.sinh(steps[np.searchsorted(counts.cumsum(), places)]) / 10
+    plausible = changes[(changes >= 1 / PLAUSIBLE_FACTOR) & (changes <= PLAUSIBLE_FACTOR)]
+    return (changes / plausible.mean() if len(plausible) else changes).tolist()
+
+
+def _trial_totals(missing: DataFrame, functions: DataFrame, swings: list[float]) -> DataFrame:
+    """The missing money per function and trial. Draws are hashes, so a rerun repeats them."""
+    trial = F.col("trial")
+    draw = F.pmod(F.xxhash64("entity_id", "function_code", trial), F.lit(len(swings))).cast("int")
+    normal = [NormalDist().inv_cdf((number + 0.5) / TRIALS) for number in range(TRIALS)]
+    growth = F.col("growth") * F.exp(F.col("growth_error") * constant_at(normal, trial, "double"))
+    return (
+        missing.repartition(shuffle_partitions(missing.sparkSession), "entity_id", "function_code")
+        .withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(TRIALS - 1))))
+        .groupBy("function_code", "trial")
+        .agg(
+            F.count("*").alias("entities"),
+            F.sum(F.col("usual") * constant_at(swings, draw, "double")).alias("swung"),
+        )
+        .join(F.broadcast(functions), "function_code")
+        .withColumn("total", growth * F.col("swung"))
     )

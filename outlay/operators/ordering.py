@@ -7,13 +7,14 @@ each task orders one slice, and the rows in earlier slices are added as an offse
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions.arrays import constant_at
 from outlay.lookup import Lookup
 from outlay.runtime import (
     ROWS_PER_TASK_SETTING,
@@ -29,11 +30,6 @@ _SLICES_PER_PARTITION = 4
 _SAMPLE_PER_SLICE = 200
 
 
-def _constant_at(values: Iterable, index: Column, kind: str) -> Column:
-    """``values[index]``, sent to the JVM as one literal however many values there are."""
-    return F.get(F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>"), index)
-
-
 def lined_up(table: DataFrame, order: Sequence[Column], amount: str | None = None) -> DataFrame:
     """Put all rows in one order and add ``position``, from 1, and ``positions``, their number.
 
@@ -59,15 +55,15 @@ def lined_up(table: DataFrame, order: Sequence[Column], amount: str | None = Non
 
     own_slice = F.col("_slice")
     rows_before = list(accumulate(per_slice("rows"), initial=0))
-    place_in_slice = F.col("_serial") - _constant_at(per_slice("first"), own_slice, "long") + 1
+    place_in_slice = F.col("_serial") - constant_at(per_slice("first"), own_slice, "long") + 1
     added = {
-        "position": _constant_at(rows_before, own_slice, "long") + place_in_slice,
+        "position": constant_at(rows_before, own_slice, "long") + place_in_slice,
         "positions": F.lit(rows_before[-1]).cast("long"),
     }
     if amount:
         sums_before = list(accumulate(per_slice("amount"), initial=0))
         so_far = Window.partitionBy("_slice").orderBy("_serial")
-        offset = _constant_at(sums_before, own_slice, MONEY.simpleString())
+        offset = constant_at(sums_before, own_slice, MONEY.simpleString())
         added["running_total"] = (offset + F.sum(amount).over(so_far)).cast(MONEY)
         added["grand_total"] = F.lit(sums_before[-1]).cast(MONEY)
     return laid_out.withColumns(added).drop("_slice", "_serial")
@@ -217,9 +213,9 @@ class Cohorts:
         )
         bucketed = bucketizer.transform(rows.withColumn("_value", F.col(value) + 0.0))
         bucket = F.col("_bucket").cast("int")
-        on_cut = F.col("_value") == _constant_at(cuts, bucket - 1, "double")
+        on_cut = F.col("_value") == constant_at(cuts, bucket - 1, "double")
         salts = F.when(bucket.isNull(), self._slices).when(
-            on_cut, _constant_at((repeats[cut] for cut in cuts), bucket - 1, "int")
+            on_cut, constant_at((repeats[cut] for cut in cuts), bucket - 1, "int")
         )
         spread = F.pmod(F.xxhash64(*self.table.columns), salts)
         return bucketed.withColumns(

@@ -22,6 +22,7 @@ from outlay.plans.coverage import CoverageSummaries
 from outlay.plans.modelling import train_rate_model
 from outlay.queries import diagnosis, execution, models
 from outlay.schema import TEXT, columns
+from outlay.scope import Scope
 from outlay.sources.tables import Tables
 from tests.support import EDUCATION, HEALTH, assert_same_rows, cell, frame, records, run_sql, values
 
@@ -206,12 +207,30 @@ def test_partial_year_ranges_hold_the_totals_that_were_held_out(spark):
     assert np.mean(covered) >= 0.8 and np.mean(widths) < 0.1
 
 
+def test_partial_year_ranges_hold_up_on_a_sample_year_with_half_its_entities_hidden(
+    spark, sample_tables
+):
+    figures = execution_lines(Tables(spark, str(sample_tables / "sf0.1")).raw_ledger)
+    year = figures.where("fiscal_year = 2024")
+    truth = dict(values(year.groupBy("function_code").agg(F.sum("paid").cast("double"))))
+    visible = figures.join(year, "entity_id", "left_semi").where(
+        "fiscal_year < 2024 OR xxhash64(entity_id) > 0"
+    )
+
+    found = records(estimate_partial_year(visible, Scope(partial_year=2024)))
+
+    errors = [abs(row["estimated_paid"] / truth[row["function_code"]] - 1) for row in found]
+    covered = [row["lower_paid"] <= truth[row["function_code"]] <= row["upper_paid"] for row in found]
+    assert np.median(errors) < 0.05 and np.mean(covered) >= 0.75
+
+
 def test_recoded_and_long_silent_entities_are_not_awaited(spark):
     rows = cell("filed", 1, 100) + cell("filed", 1, 200, fiscal_year=2025) + cell("late", 1, 10)
     rows += cell("old code", 1, 7, institution="Vila") + cell("new code", 1, 7, institution="Vila", fiscal_year=2025)
     rows += cell("gone", 1, 1_000, fiscal_year=2022)
     found = estimate_partial_year(execution_lines(frame(spark, rows)))
-    assert values(found, "reporting_entities", "missing_entities", "estimated_paid") == [(2, 1, 227.0)]
+    counts = found.select("reporting_entities", "missing_entities", "estimated_paid")
+    assert_same_rows(counts, [(2, 1, 227.0)])
 
 
 def test_partial_year_estimates_start_from_the_corrected_ledger(spark, tables):
@@ -230,7 +249,7 @@ def test_partial_year_estimates_start_from_the_corrected_ledger(spark, tables):
 
 def test_planted_anomalies_lead_the_audit_list(spark, at_any_size):
     draw, rows = random.Random(12), []
-    for entity, year, function in product(map(str, range(60)), (2023, 2024), (HEALTH, EDUCATION)):
+    for entity, year, function in product(map(str, range(60)), (2023, 2024, 2025), (HEALTH, EDUCATION)):
         committed, rate, first_share = draw.uniform(900, 1_100), draw.uniform(0.85, 0.95), draw.uniform(0.7, 0.8)
         if year == 2024:
             committed *= 100 if entity == "1" else 1
@@ -241,11 +260,12 @@ def test_planted_anomalies_lead_the_audit_list(spark, at_any_size):
         for code, share in (("001", first_share), ("002", 1 - first_share)):
             rows += cell(entity, None, round(paid * share), f"{function[:2]}.{code} - X", fiscal_year=year)
 
-    found = values(declaration_anomaly_scores(frame(spark, rows)), "audit_rank", "fiscal_year", "entity_id", "leading_signal")
+    found = values(declaration_anomaly_scores(frame(spark, rows)), "audit_rank", "fiscal_year", "entity_id", "leading_signal", "anomaly_score")
 
-    assert [row[0] for row in found] == list(range(1, 121))
-    leaders = {(year, entity, signal.split("_")[0]) for _, year, entity, signal in found[:3]}
+    assert [row[0] for row in found] == list(range(1, 181))
+    leaders = {(year, entity, signal.split("_")[0]) for _, year, entity, signal, _ in found[:3]}
     assert leaders == {(2024, "1", "amount"), (2024, "2", "rate"), (2024, "3", "pattern")}
+    assert found[3][4] < found[2][4] / 3, "the year after an anomaly must look ordinary"
 
 
 def test_every_declaration_with_figures_gets_a_finite_score(spark, tables):
