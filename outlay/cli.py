@@ -36,7 +36,7 @@ _ARGUMENTS = {
     "--complete-years": {"type": int, "nargs": "+", "default": DEFAULT_SCOPE.complete_years},
     "--reference-year": {"type": int, "default": DEFAULT_SCOPE.reference_year},
     "--partial-year": {"type": int, "default": DEFAULT_SCOPE.partial_year},
-    "--focus-entity": {"default": DEFAULT_SCOPE.focus_entity, "help": "code of the compared entity"},
+    "--focus-entity": {"default": DEFAULT_SCOPE.focus_entity, "help": "the compared entity's code"},
     "--priority-functions": {"nargs": "+", "default": DEFAULT_SCOPE.priority_functions},
 }
 _SCOPE = "--complete-years --reference-year --partial-year --focus-entity --priority-functions"
@@ -129,7 +129,8 @@ def _diagnose(spark: SparkSession, options: Options) -> None:
 def _analyse(spark: SparkSession, options: Options) -> None:
     """Write the execution table, the data behind the charts, and the reports."""
     names, scope = function_dictionary(spark, options.functions), _scope(options)
-    _show(studies.analyse_execution(spark, options.ledger, options.output, names, scope)["overview"])
+    written = studies.analyse_execution(spark, options.ledger, options.output, names, scope)
+    _show(written["overview"])
 
 
 def _scorecards(spark: SparkSession, options: Options) -> None:

@@ -22,7 +22,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
     elif isinstance(kind, StructType):
         content = sum(_bytes(value[field.name], field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes(item, kind.elementType))
+        items = F.transform(value, lambda item: _bytes(item, kind.elementType))
+        content = F.aggregate(items, F.lit(0), lambda total, size: total + size)
     else:
         return F.lit(8)
     return F.coalesce(content, F.lit(0)) + 8
@@ -32,8 +33,8 @@ class Lookup:
     """The smaller side of a join, materialised and weighed.
 
     If it fits the broadcast limit, it is broadcast and the other side is not shuffled at all. If
-    not, the other side's hot keys are found first. Their part of the lookup is broadcast, weighed
-    in turn, so that their rows stay spread over the tasks that read them; only the rest is shuffled.
+    not, the other side's hot keys are found first. Their part of the lookup is weighed in turn and
+    broadcast, so their rows stay spread over the tasks that read them. Only the rest is shuffled.
     """
 
     def __init__(self, table: DataFrame) -> None:

@@ -41,7 +41,8 @@ def declaration_anomaly_scores(ledger: DataFrame) -> DataFrame:
     by_function, by_pattern = run_together(
         ledger.sparkSession, [lambda: _function_signals(ledger), lambda: _pattern_signals(ledger)]
     )
-    scored = with_robust_score(by_function.unionByName(by_pattern), "value", "fiscal_year", "signal")
+    signals = by_function.unionByName(by_pattern)
+    scored = with_robust_score(signals, "value", "fiscal_year", "signal")
     signal, score = F.col("signal"), F.col("score")
     wide = scored.groupBy(*DECLARATION_KEYS).agg(
         *[F.round(F.max(F.when(signal == name, score)), 6).alias(name) for name in SIGNALS]
@@ -111,13 +112,14 @@ def _pattern_signals(ledger: DataFrame) -> DataFrame:
         .repartition("entity_id")
     )
     nth = F.dense_rank().over(Window.partitionBy("entity_id").orderBy("fiscal_year"))
-    share = positive_ratio("paid", F.sum("paid").over(Window.partitionBy("entity_id", "fiscal_year")))
+    share = positive_ratio("paid", F.sum("paid").over(Window.partitionBy(*DECLARATION_KEYS)))
     same_account = Window.partitionBy("entity_id", "account_code").orderBy("nth")
     earlier = {
-        f"share_{back}_back": F.nvl(F.sum("share").over(same_account.rangeBetween(-back, -back)), F.lit(0.0))
+        f"share_{back}_back": F.sum("share").over(same_account.rangeBetween(-back, -back))
         for back in _DECLARATIONS_BACK
     }
-    shares = materialise(paid.withColumns({"share": share, "nth": nth}).withColumns(earlier).drop("paid"))
+    shares = paid.select(*DECLARATION_KEYS, "account_code", share.alias("share"), nth.alias("nth"))
+    shares = materialise(shares.withColumns(earlier).fillna(0.0, list(earlier)))
     summed = shares.groupBy("fiscal_year", "account_code").agg(F.sum("share").alias("summed"))
     mean_share = positive_ratio("summed", F.sum("summed").over(Window.partitionBy("fiscal_year")))
     means = summed.select("fiscal_year", "account_code", mean_share.alias("mean_share"))

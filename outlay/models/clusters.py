@@ -26,6 +26,9 @@ STARTS = 32
 # Refinement stops once no more than this share of the entities has a nearer centre than its own.
 UNSETTLED_SHARE = 0.005
 
+# Later digits of a sum depend on the order of the rows, and must not steer the search.
+_STABLE_PLACES = 9
+
 _MEMBERS = columns(entity_id=TEXT, cluster_no=INTEGER, distance=DoubleType())
 _CENTRES = columns(cluster_no=INTEGER, entities=INTEGER, centre=ArrayType(DoubleType()))
 
@@ -48,7 +51,9 @@ class _Step:
     cost: float
 
 
-def spending_clusters(figures: DataFrame, scope: Scope = DEFAULT_SCOPE, count: int = 5) -> Clustering:
+def spending_clusters(
+    figures: DataFrame, scope: Scope = DEFAULT_SCOPE, count: int = 5
+) -> Clustering:
     """Group the entities into ``count`` kinds of budget, numbered from the largest."""
     return cluster_mixes(spending_mixes(figures, scope), count)
 
@@ -64,8 +69,7 @@ def cluster_mixes(mixes: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS)
     centres = _best_start(sample, weights, min(count, len(sample)))
     step = _assign(mixes, centres, centres)
     while True:
-        # Rounding hides the last digits of the sums, which depend on the order of the rows.
-        improved = _without_empty(step, sample).round(9)
+        improved = _without_empty(step, sample).round(_STABLE_PLACES)
         following = _assign(mixes, improved, centres)
         settled = following.moved <= UNSETTLED_SHARE * size and step.sizes.all()
         if settled or following.cost >= step.cost:
@@ -82,8 +86,9 @@ def _weighted_sample(mixes: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarra
     origin = np.zeros((1, len(mixes.first()["mix"])))
     overall = _assign(mixes, origin, origin)
     mean = overall.means[0]
-    variance = max(overall.cost / overall.sizes[0] - mean @ mean, 1e-12)
-    importance = F.col("count") * (1 + _squared_distance_to(mean.round(9)) / float(f"{variance:.3g}"))
+    variance = max(round(overall.cost / overall.sizes[0] - mean @ mean, _STABLE_PLACES), 1e-9)
+    remoteness = _squared_distance_to(mean.round(_STABLE_PLACES)) / float(variance)
+    importance = F.col("count") * (1 + remoteness)
     drawn = (
         mixes.groupBy("mix")
         .count()
@@ -149,7 +154,8 @@ def _assign(mixes: DataFrame, centres: np.ndarray, former: np.ndarray) -> _Step:
             labels = vectors.nearest(points, centres)
             moved = labels != vectors.nearest(points, former)
             cost = ((points - centres[labels]) ** 2).sum(axis=1)
-            sums += np.eye(count)[labels].T @ np.column_stack([np.ones(len(points)), moved, cost, points])
+            terms = np.column_stack([np.ones(len(points)), moved, cost, points])
+            sums += np.eye(count)[labels].T @ terms
         yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
 
     partials = mixes.select("mix").mapInArrow(partial_sums, "place bigint, total double")
@@ -170,9 +176,7 @@ def _clustering(mixes: DataFrame, centres: np.ndarray, step: _Step) -> Clusterin
             points = vectors.as_matrix(batch["mix"])
             labels = vectors.nearest(points, centres)
             distance = np.linalg.norm(points - means[labels], axis=1)
-            yield pa.record_batch(
-                {"entity_id": batch["entity_id"], "cluster_no": numbers[labels], "distance": distance}
-            )
+            yield pa.record_batch([batch["entity_id"], numbers[labels], distance], _MEMBERS.names)
 
     described = sorted(zip(numbers.tolist(), step.sizes.tolist(), means.tolist(), strict=True))
     return Clustering(

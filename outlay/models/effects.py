@@ -19,7 +19,9 @@ from outlay.scope import DEFAULT_SCOPE, Scope
 _FUNCTION_EFFECTS = columns(function_code=TEXT, observations=INTEGER, effect=DoubleType())
 
 
-def rate_effects(figures: DataFrame, scope: Scope = DEFAULT_SCOPE, penalty: float = 1.0) -> DataFrame:
+def rate_effects(
+    figures: DataFrame, scope: Scope = DEFAULT_SCOPE, penalty: float = 1.0
+) -> DataFrame:
     """The adjusted rate of every entity and function: the overall mean plus its effect."""
     totals = totals_by(figures.where(in_reference_year(scope)), "entity_id", "function_code")
     rates, overall = measured(
@@ -62,7 +64,8 @@ def _function_effects(centred: DataFrame, codes: list[str], penalty: float) -> D
     )
     weight = F.col("weight")
     overlaps = [
-        F.sum(F.when(F.array_contains("reported", int(code)), weight).otherwise(0.0)) for code in codes
+        F.sum(F.when(F.array_contains("reported", int(code)), weight).otherwise(0.0))
+        for code in codes
     ]
     equations = sorted(
         weighted.groupBy("function_code")

@@ -23,7 +23,7 @@ from outlay.operators.ordering import Cohorts
 from outlay.runtime import literal_table, materialise
 from outlay.schema import TEXT, columns
 from outlay.scope import DEFAULT_SCOPE, Scope
-from outlay.sources.tables import read_table, write_tables
+from outlay.sources.tables import read_table, write_table
 
 _PAIR = ["entity_id", "function_code"]
 _BASELINES = columns(function_code=TEXT, baseline_rate=DoubleType())
@@ -45,9 +45,9 @@ class RateModel:
 
     def save(self, folder: str) -> None:
         """Store the model as two small Parquet tables."""
-        spark = self.baselines.sparkSession
-        weights = literal_table(spark, self.weights.items(), _WEIGHTS)
-        write_tables(spark, folder, {"baselines": lambda: self.baselines, "weights": lambda: weights})
+        weights = literal_table(self.baselines.sparkSession, self.weights.items(), _WEIGHTS)
+        write_table(self.baselines, f"{folder}/baselines")
+        write_table(weights, f"{folder}/weights")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -142,8 +142,9 @@ def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> Da
         array_median(F.collect_list("lag")).alias("pair_lag"), F.count("*").alias("years")
     )
     functions = F.count("*")
+    entity_habit = array_median(F.collect_list("pair_lag")) * functions / (functions + 1)
     entities = pairs.groupBy("fiscal_year", "entity_id").agg(
-        (array_median(F.collect_list("pair_lag")) * functions / (functions + 1)).alias("entity_habit"),
+        entity_habit.alias("entity_habit"),
         F.map_from_entries(
             F.collect_list(F.struct("function_code", F.struct("pair_lag", "years")))
         ).alias("by_function"),
@@ -163,7 +164,7 @@ def backtest(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> tuple[RateMode
     years = [year for year in scope.complete_years if year < scope.reference_year]
     rates = materialise(yearly_rates(figures.where(in_years([*years, scope.reference_year]))))
     model = RateModel.fit(rates, years)
-    actual = rates.where(in_reference_year(scope)).select(*_PAIR, F.col("rate").alias("actual_rate"))
+    actual = rates.where(in_reference_year(scope)).selectExpr(*_PAIR, "rate AS actual_rate")
     return model, model.predict(actual, rates, scope.reference_year)
 
 

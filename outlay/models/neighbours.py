@@ -98,7 +98,8 @@ def _with_cells(members: DataFrame, pivots: Broadcast) -> DataFrame:
             cells = vectors.nearest(vectors.as_matrix(batch["mix"]), pivots.value)
             yield batch.append_column("cell", pa.array(cells))
 
-    return members.mapInArrow(locate, "entity_id string, mix array<double>, twin_no int, cell bigint")
+    layout = "entity_id string, mix array<double>, twin_no int, cell bigint"
+    return members.mapInArrow(locate, layout)
 
 
 def _parts_per_cell(rows: DataFrame, name: str, group_rows: int) -> DataFrame:
@@ -114,7 +115,7 @@ def _every_part(parts: str) -> Column:
 
 
 def _plan_searches(members: DataFrame, pivots: Broadcast, wanted: int, reach: float) -> DataFrame:
-    """One row per distinct mix: a ``radius`` with enough members in it and the ``cells`` to visit."""
+    """Per distinct mix: a ``radius`` with enough members in it, and the ``cells`` to visit."""
 
     def plan(shard: pa.Table) -> pa.Table:
         searchers = shard.filter(shard["twin_no"].to_numpy() == 1).select(["entity_id", "mix"])
@@ -126,7 +127,8 @@ def _plan_searches(members: DataFrame, pivots: Broadcast, wanted: int, reach: fl
             known = vectors.as_matrix(shard["mix"]) if len(shard) >= wanted else pivots.value
             if len(known) >= wanted:
                 radius = vectors.nearest_few(points, known, wanted)[2][wanted - 1 :: wanted]
-            cells = vectors.cells_in_reach(points, radius * reach, pivots.value, shard["cell"][0].as_py())
+            home = shard["cell"][0].as_py()
+            cells = vectors.cells_in_reach(points, radius * reach, pivots.value, home)
         return searchers.append_column("radius", pa.array(radius)).append_column("cells", cells)
 
     return members.groupBy("cell", "shard").applyInArrow(
@@ -136,7 +138,9 @@ def _plan_searches(members: DataFrame, pivots: Broadcast, wanted: int, reach: fl
 
 def _search(visitors: DataFrame, hosts: DataFrame, grid: list[str], wanted: int) -> DataFrame:
     """Per visit, the nearest hosts that lie within the visitor's radius."""
-    layout = pa.schema({"entity_id": pa.string(), "neighbour_id": pa.string(), "distance": pa.float64()})
+    layout = pa.schema(
+        {"entity_id": pa.string(), "neighbour_id": pa.string(), "distance": pa.float64()}
+    )
 
     def search(guests: pa.Table, residents: pa.Table) -> pa.Table:
         if not len(guests) or not len(residents):

@@ -88,7 +88,7 @@ def _is_plausible(change: Column) -> Column:
 
 
 def _usual_spending(recent: DataFrame, year: int) -> DataFrame:
-    """Per entity and function: ``paid`` in the year, ``usual`` before it, the entity's ``last_year``."""
+    """Per entity and function: ``paid`` in the year, ``usual`` before, and its ``last_year``."""
     fiscal_year, past = F.col("fiscal_year"), [f"back_{age}" for age in range(1, HISTORY_YEARS + 1)]
     yearly = recent.groupBy("entity_id", "function_code").agg(
         F.max("fiscal_year").alias("last_year"),
@@ -128,7 +128,7 @@ def _recoded(recent: DataFrame) -> DataFrame:
 
 
 def _growth_per_function(pairs: DataFrame) -> DataFrame:
-    """What was declared, and the geometric mean of the plausible changes with its relative error."""
+    """What was declared, and the geometric mean of the plausible changes with its error."""
     step = F.when(_is_plausible(F.col("change")), F.log("change"))
     pooled = pairs.agg(F.avg(step).alias("mean"), F.stddev_pop(step).alias("spread")).first()
     evidence = F.count(step) + POOLED_WEIGHT

@@ -1,4 +1,4 @@
-"""Explaining national figures: by state, by stage, by mix of functions and by the largest balances."""
+"""Explaining national figures: by state, stage, mix of functions and the largest balances."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -138,7 +138,9 @@ def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
         for side, table in (("old", before), ("new", after))
     ]
     old, new = F.col("old"), F.col("new")
-    kind = first_that_applies({"inserted": old.isNull(), "deleted": new.isNull(), "updated": old != new})
+    kind = first_that_applies(
+        {"inserted": old.isNull(), "deleted": new.isNull(), "updated": old != new}
+    )
     return (
         sides[0]
         .join(sides[1], keys, "full")

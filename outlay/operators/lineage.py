@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def entity_lineage(ledger: DataFrame) -> DataFrame:
-    """Give every entity code its lineage: the smallest code in it, its size and its span of years."""
+    """Give every entity code its lineage: the smallest code in it, its size and its years."""
     span = [F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")]
     sightings = materialise(
         ledger.where(F.col("entity_id").isNotNull())

@@ -26,7 +26,7 @@ from outlay.runtime import (
 )
 from outlay.schema import MONEY
 
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_TASK = 4
 _SAMPLE_PER_SLICE = 200
 
 
@@ -77,8 +77,8 @@ def numbered(table: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 class Cohorts:
     """A table divided into cohorts by non-null keys, for order statistics of its double columns.
 
-    The table is materialised and counted once. If all of it is less than one task's share of
-    rows, plain windows and aggregates are safe and are used. Otherwise the values are sliced at
+    The table is materialised and measured once. If its largest cohort is within one task's share
+    of rows, plain windows and aggregates are safe and are used. Otherwise the values are sliced at
     sampled quantiles. The sample only balances the work: the results are exact either way.
     """
 
@@ -86,9 +86,11 @@ class Cohorts:
         spark = table.sparkSession
         self.keys = list(keys)
         self.table, self.rows = counted(table)
-        needed = math.ceil(self.rows / limit(spark, ROWS_PER_TASK_SETTING))
-        useful = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-        self._slices = min(_SLICES_PER_PARTITION * needed, useful) if needed > 1 else 1
+        share = limit(spark, ROWS_PER_TASK_SETTING)
+        oversized = self.table.groupBy(*keys).count().where(F.col("count") > share)
+        self._is_sliced = self.rows > share and not oversized.isEmpty()
+        tasks = min(math.ceil(self.rows / share), shuffle_partitions(spark))
+        self._slices = _SLICES_PER_TASK * tasks
         self._cuts: dict[str, list[float]] = {}
 
     def ranked(self, *, lowest_first: bool = False, **ranks: str) -> DataFrame:
@@ -100,7 +102,7 @@ class Cohorts:
         for name, value in ranks.items():
             order = F.asc_nulls_last(value) if lowest_first else F.desc_nulls_last(value)
             keys, ahead = self.keys, F.lit(0)
-            if self._slices > 1:
+            if self._is_sliced:
                 keys, ahead = self._slice_keys, F.coalesce("_ahead", F.lit(0))
                 bands = Window.partitionBy(*self.keys).orderBy(
                     F.asc("_band") if lowest_first else F.desc("_band")
@@ -120,7 +122,7 @@ class Cohorts:
 
         ``others`` are further aggregates to return with them.
         """
-        if self._slices == 1:
+        if not self._is_sliced:
             exact = [F.median(value).alias(name) for name, value in medians.items()]
             return self.table.groupBy(*self.keys).agg(*others, *exact)
         parts = [
@@ -151,7 +153,7 @@ class Cohorts:
 
         rows = self.table.where(F.col(value).isNotNull())
         cohort = Window.partitionBy(*self.keys)
-        if self._slices == 1:
+        if not self._is_sliced:
             rows = rows.withColumn("values", F.count("*").over(cohort))
             position = F.row_number().over(cohort.orderBy(value)).cast("long")
         else:
@@ -171,11 +173,11 @@ class Cohorts:
     def attach(self, rows: DataFrame, summary: DataFrame, *more_keys: str) -> DataFrame:
         """Left-join a summary of this table to rows that have the cohort keys.
 
-        A summary is never longer than the table, so that of a small table need not be weighed.
+        Where no cohort is too large for a task, any join is safe and Spark chooses.
         """
         keys = [*self.keys, *more_keys]
-        if self._slices == 1:
-            return rows.join(F.broadcast(summary), keys, "left")
+        if not self._is_sliced:
+            return rows.join(summary, keys, "left")
         return Lookup(summary).attach(rows, keys, "left")
 
     def with_medians(self, **medians: str) -> DataFrame:

@@ -7,7 +7,7 @@ Most profiles start by condensing the ledger with :func:`tally`, and accept in i
 that has the columns they need. Several profiles can so share one scan.
 """
 
-from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +75,9 @@ def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return table.orderBy(*map(F.asc_nulls_last, table.columns)).limit(rows)
 
 
-def column_profile(ledger: DataFrame, function_names: DataFrame, subfunction_code: str) -> DataFrame:
+def column_profile(
+    ledger: DataFrame, function_names: DataFrame, subfunction_code: str
+) -> DataFrame:
     """Each classified column's type and nulls, in the whole ledger and in one subfunction.
 
     The hierarchy columns depend only on the label, so rows are counted per label first.
@@ -97,7 +99,8 @@ def column_profile(ledger: DataFrame, function_names: DataFrame, subfunction_cod
         .select("scope", "rows", F.posexplode(F.array(*map(filled, LEDGER.names))))
         .toDF("scope", "rows", "place", "filled")
     )
-    zeros = [(scope, 0, place, 0) for scope in ("all", subfunction_code) for place in range(len(LEDGER))]
+    zeros = product(("all", subfunction_code), [0], range(len(LEDGER)), [0])
+    types = [field.dataType.simpleString() for field in LEDGER]
     null_rows = F.col("rows") - F.col("filled")
     return (
         counts.union(literal_table(ledger.sparkSession, zeros, counts.schema))
@@ -106,7 +109,7 @@ def column_profile(ledger: DataFrame, function_names: DataFrame, subfunction_cod
         .select(
             "scope",
             F.get(F.lit(LEDGER.names), "place").alias("column_name"),
-            F.get(F.lit([field.dataType.simpleString() for field in LEDGER]), "place").alias("data_type"),
+            F.get(F.lit(types), "place").alias("data_type"),
             null_rows.alias("null_rows"),
             round_scaled(ratio(null_rows, "rows") * 100, 2).alias("null_pct"),
         )

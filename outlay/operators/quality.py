@@ -138,7 +138,7 @@ def check_hierarchy(ledger: DataFrame) -> DataFrame:
 def check_coverage(
     ledger: DataFrame, control_slips: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """Per year: whether it belongs in the ledger, and the entities found against those announced."""
+    """Per year: whether it belongs in the ledger, and the entities found and announced."""
     expected_years = literal_table(
         ledger.sparkSession, zip(scope.expected_years), columns(fiscal_year=INTEGER)
     )

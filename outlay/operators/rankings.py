@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from outlay.functions import display, labels
 from outlay.functions.measures import ratio, stage_sums
-from outlay.operators.execution import CELL_KEYS, in_reference_year, is_focus, is_priority, totals_by
+from outlay.operators.execution import (
+    CELL_KEYS,
+    in_reference_year,
+    is_focus,
+    is_priority,
+    totals_by,
+)
 from outlay.operators.ordering import Cohorts, lined_up, numbered
 from outlay.runtime import stacked
 from outlay.scope import DEFAULT_SCOPE, Scope

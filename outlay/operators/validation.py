@@ -105,7 +105,8 @@ def validate(
 
 def _finding(check: str, example: Column, weight: str | None = None) -> list[Column]:
     violations = F.col(weight) if weight else F.lit(1).cast("long")
-    return [F.lit(check).alias("check_name"), example.alias("example"), violations.alias("violations")]
+    values = (F.lit(check), example, violations)
+    return [value.alias(name) for name, value in zip(FINDINGS.names, values, strict=True)]
 
 
 def _schema_findings(schema: StructType) -> Iterator[tuple[str, str, int]]:

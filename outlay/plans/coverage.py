@@ -9,7 +9,9 @@ from outlay.operators.sketches import coverage_summaries
 from outlay.schema import INTEGER, TEXT, columns
 from outlay.sources.tables import read_table, write_table
 
-_SUMMARIES = columns(fiscal_year=INTEGER, function_code=TEXT, row_count=INTEGER, entities=BinaryType())
+_SUMMARIES = columns(
+    fiscal_year=INTEGER, function_code=TEXT, row_count=INTEGER, entities=BinaryType()
+)
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.errors import RejectedData
@@ -15,7 +15,8 @@ from outlay.sources.landed import VALID, audit_landed
 from outlay.sources.landing import Landing, open_landing
 from outlay.sources.tables import write_tables
 
-EXTRACTED, REFRESHED, SKIPPED, REJECTED = STATUSES = ("extracted", "refreshed", "skipped", "rejected")
+STATUSES = ("extracted", "refreshed", "skipped", "rejected")
+EXTRACTED, REFRESHED, SKIPPED, REJECTED = STATUSES
 
 _TARGET = ["target_path"]
 

@@ -54,7 +54,10 @@ def write_reports(
     reports: dict[str, tuple[Callable[[], DataFrame], list[Column | str]]] = {
         "entity_ranking": (partial(entity_ranking, cells, scope), ["rate_rank"]),
         "function_ranking": (partial(function_ranking, cells, scope), ["lowest_rate_rank"]),
-        "peer_comparison": (partial(peer_comparison, cells, scope), ["function_name", "fiscal_year"]),
+        "peer_comparison": (
+            partial(peer_comparison, cells, scope),
+            ["function_name", "fiscal_year"],
+        ),
         "focus_functions": (partial(focus_functions, cells, scope), ["function_code"]),
         "subfunction_share": (
             partial(subfunction_share, ledger, function_names, scope),

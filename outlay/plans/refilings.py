@@ -27,7 +27,8 @@ class MergedLedger:
     """A raw ledger in which each filing replaces its entity's year as a whole."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, joined(RAW_LEDGER, _ORIGIN), ENTITY_YEAR, ["fiscal_year"])
+        layout = joined(RAW_LEDGER, _ORIGIN)
+        self.table = KeyedTable(spark, path, layout, ENTITY_YEAR, ["fiscal_year"])
 
     def load(self, ledger: DataFrame) -> None:
         """Start the table from the original rows."""
@@ -66,7 +67,8 @@ class ExecutionStore:
         The changes are logged first, under the number that the update will get. A run that stops
         in between writes the same log again and then finishes.
         """
-        totals = materialise(filings.filing_totals(filings.refiled_since(log, since), "function_code"))
+        refiled = filings.refiled_since(log, since)
+        totals = materialise(filings.filing_totals(refiled, "function_code"))
         after = filings.of_last_filings(totals).where(F.col("function_code").isNotNull())
         changes = write_table(
             filings.restatements(self.table.read_keys(totals), after),

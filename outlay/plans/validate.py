@@ -33,7 +33,7 @@ def validate_ledger(
 
 
 def quarantine_rows(spark: SparkSession, ledger: str, accepted: str, quarantine: str) -> DataFrame:
-    """Save a ledger's sound rows as a new ledger and the rest as a quarantine, which is returned."""
+    """Save a ledger's sound rows as a new ledger, and save and return the rest as a quarantine."""
     require_apart(spark, ledger, accepted, quarantine)
     sound, failing = split_by_checks(read_ledger(spark, ledger))
     writes = [lambda: write_table(failing, quarantine), lambda: write_ledger(sound, accepted)]

@@ -158,8 +158,8 @@ def unpaid_concentration(spark: SparkSession, folder: str) -> DataFrame:
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the five reports and return their text, line by line."""
     tables, run = Tables(spark, folder), new_run_folder(spark, "reports")
-    locations = publish.publish_reports(spark, tables.path("raw_ledger"), run, tables.function_names)
-    return read_report_lines(spark, locations)
+    ledger, names = tables.path("raw_ledger"), tables.function_names
+    return read_report_lines(spark, publish.publish_reports(spark, ledger, run, names))
 
 
 def publish_state_scorecards(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,5 +171,5 @@ def publish_state_scorecards(spark: SparkSession, folder: str) -> DataFrame:
 def analyse_execution(spark: SparkSession, folder: str) -> DataFrame:
     """Write the whole execution analysis and return its four headline counts."""
     tables, run = Tables(spark, folder), new_run_folder(spark, "analyse")
-    written = studies.analyse_execution(spark, tables.path("raw_ledger"), run, tables.function_names)
-    return written["overview"]
+    ledger, names = tables.path("raw_ledger"), tables.function_names
+    return studies.analyse_execution(spark, ledger, run, names)["overview"]

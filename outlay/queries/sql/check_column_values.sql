@@ -4,7 +4,8 @@ WITH nulls AS (
     ON COLUMNS(*) INTO NAME column_name VALUE null_rows
 ), broken AS (
     UNPIVOT (
-        SELECT count(CASE WHEN contains(COLUMNS(*)::VARCHAR, chr(65533)) THEN 1 END) FROM stored_ledger
+        SELECT count(CASE WHEN contains(COLUMNS(*)::VARCHAR, chr(65533)) THEN 1 END)
+        FROM stored_ledger
     ) ON COLUMNS(*) INTO NAME column_name VALUE broken_rows
 )
 SELECT column_name,

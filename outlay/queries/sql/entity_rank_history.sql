@@ -7,7 +7,9 @@ WITH ranks AS (
     FROM {{entity_year_totals}}
     WHERE fiscal_year BETWEEN 2020 AND 2024
 )
-SELECT this.*, earlier.rate_rank AS previous_rank, earlier.rate_rank - this.rate_rank AS places_gained
+SELECT this.*,
+    earlier.rate_rank AS previous_rank,
+    earlier.rate_rank - this.rate_rank AS places_gained
 FROM ranks AS this
 LEFT JOIN ranks AS earlier
     ON earlier.entity_id = this.entity_id AND earlier.fiscal_year = this.fiscal_year - 1

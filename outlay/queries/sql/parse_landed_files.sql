@@ -17,7 +17,8 @@ WITH numbered AS (
         ] END AS fields
     FROM split
 )
-SELECT path, line_no, fiscal_year, fields[1] AS institution, fields[2] AS entity_id, fields[3] AS state,
+SELECT path, line_no, fiscal_year,
+    fields[1] AS institution, fields[2] AS entity_id, fields[3] AS state,
     try_cast(regexp_extract(replace(fields[4], '.', ''), '^-?[0-9]+$') AS BIGINT) AS population,
     fields[5] AS stage, fields[6] AS account, fields[7] AS account_id,
     try_cast(

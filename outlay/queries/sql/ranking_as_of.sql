@@ -1,9 +1,11 @@
 -- The reference year's ranking from the filings made before each quarter's first day.
 WITH days AS (
-    SELECT unnest(generate_series(DATE '2025-04-01', DATE '2026-07-01', INTERVAL 3 MONTH))::DATE AS as_of
+    SELECT day::DATE AS as_of
+    FROM generate_series(DATE '2025-04-01', DATE '2026-07-01', INTERVAL 3 MONTH) AS series (day)
 ), filings AS (
     SELECT entity_id, filing_id, filed_at, sum(committed) AS committed, sum(paid) AS paid,
-        count(function_code) FILTER (stage IN ('Despesas Empenhadas', 'Despesas Pagas')) > 0 AS has_cells
+        count(function_code) FILTER (stage IN ('Despesas Empenhadas', 'Despesas Pagas')) > 0
+            AS has_cells
     FROM {{filed_figures}}
     WHERE fiscal_year = 2024
     GROUP BY ALL
@@ -22,6 +24,7 @@ WITH days AS (
 )
 SELECT as_of, entity_id, filing_id, committed, paid, execution_rate,
     CASE WHEN execution_rate IS NOT NULL
-        THEN rank() OVER (PARTITION BY as_of ORDER BY execution_rate DESC NULLS LAST) END AS rate_rank
+        THEN rank() OVER (PARTITION BY as_of ORDER BY execution_rate DESC NULLS LAST)
+    END AS rate_rank
 FROM in_force
 WHERE has_cells

@@ -1,7 +1,8 @@
 -- Each declaration's total lines against the sum of its functions.
 WITH sums AS (
     SELECT fiscal_year, entity_id, stage,
-        sum(coalesce(amount, 0)) FILTER (account = 'Despesas Exceto Intraorçamentárias') AS main_total,
+        sum(coalesce(amount, 0)) FILTER (account = 'Despesas Exceto Intraorçamentárias')
+            AS main_total,
         sum(coalesce(amount, 0)) FILTER (account = 'Despesas Intraorçamentárias') AS intra_total,
         sum(coalesce(amount, 0)) FILTER (account_level = 'function') AS function_sum
     FROM {{classify_accounts}}

@@ -12,7 +12,8 @@ levels AS (
     UNION ALL SELECT 3, 'years', count(*) FROM years WHERE year_status <> 'present'
     UNION ALL SELECT 4, 'coverage', count(*) FROM years WHERE NOT coverage_passed
     UNION ALL SELECT 5, 'required', sum(null_rows)::BIGINT FROM column_values WHERE is_required
-    UNION ALL SELECT 6, 'levels', count(*) FILTER (NOT is_known) + 4 - count(*) FILTER (is_known) FROM levels
+    UNION ALL SELECT 6, 'levels', count(*) FILTER (NOT is_known) + 4 - count(*) FILTER (is_known)
+        FROM levels
     UNION ALL SELECT 7, 'totals', count(*) FROM judged WHERE len(total_rules) > 0
     UNION ALL SELECT 8, 'hierarchy', count(*) FROM judged WHERE len(null_rules) > 0
     UNION ALL SELECT 9, 'encoding', count(*) FROM column_values WHERE broken_rows > 0

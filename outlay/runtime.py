@@ -20,7 +20,7 @@ BROADCAST_BYTES_SETTING = "spark.outlay.broadcastBytes"
 LARGE_FILE_BYTES_SETTING = "spark.outlay.largeFileBytes"
 
 _DEFAULT_LIMITS = {
-    ROWS_PER_TASK_SETTING: 200_000,
+    ROWS_PER_TASK_SETTING: 250_000,
     BROADCAST_BYTES_SETTING: 32 << 20,
     LARGE_FILE_BYTES_SETTING: 2 << 20,
 }

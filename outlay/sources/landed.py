@@ -36,7 +36,7 @@ def _text() -> Column:
 
 
 def _header_line() -> Column:
-    """The line where the header belongs, with its line end if it has one; empty if there is none."""
+    """The line where the header belongs, with any line end; empty if the file ends before it."""
     start, end = (
         F.octet_length(F.substring_index(_text(), "\n", line_ends)) + 1
         for line_ends in (HEADER_LINE - 1, HEADER_LINE)

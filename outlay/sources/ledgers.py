@@ -111,5 +111,6 @@ def read_ledger_as_stored(spark: SparkSession, path: str) -> DataFrame:
     }
     if ledger_format(path) == "parquet" or not typed:
         return stored
-    lost = stored.agg(*[(F.count(name) - F.count(typed[name])).alias(name) for name in typed]).first()
+    unreadable = [(F.count(name) - F.count(number)).alias(name) for name, number in typed.items()]
+    lost = stored.agg(*unreadable).first()
     return stored.withColumns({name: number for name, number in typed.items() if lost[name] == 0})

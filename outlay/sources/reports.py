@@ -1,4 +1,4 @@
-"""Published reports: UTF-8 text with semicolons and decimal commas, as Brazilian spreadsheets expect.
+"""Published reports: UTF-8 text with semicolons and decimal commas, for Brazilian spreadsheets.
 
 A report is a folder of part files. Each part starts with the header, and the parts follow each
 other in the order of their numbers.
@@ -88,12 +88,12 @@ def read_report_lines(spark: SparkSession, locations: Mapping[str, str]) -> Data
     Lines are numbered within their part file; only the parts' lengths are added up in a window.
     """
     name = F.col("_metadata.file_name")
-    part = F.struct(*[F.regexp_extract(name, _PART_NUMBERS, group).cast("long") for group in (1, 2)])
+    numbers = [F.regexp_extract(name, _PART_NUMBERS, group).cast("long") for group in (1, 2)]
     parts = stacked(
         *[
             spark.read.text(escape_glob(path), wholetext=True).select(
                 F.lit(report).alias("report"),
-                part.alias("part"),
+                F.struct(*numbers).alias("part"),
                 F.regexp_extract_all("value", F.lit(_RECORD), 1).alias("lines"),
             )
             for report, path in locations.items()

@@ -98,7 +98,7 @@ class MemberReader:
         def blocks() -> Iterator[dict]:
             for path, content in _archives(batches):
                 rows = (
-                    {"path": path, "lines_before": before, "content": data.decode(self.encoding).encode()}
+                    {"path": path, "lines_before": before, "content": self._text(data).encode()}
                     for before, data in self._blocks(zipfile.ZipFile(content), whole)
                 )
                 first = next(rows)
@@ -110,6 +110,9 @@ class MemberReader:
 
         return _batched(blocks(), BLOCKS)
 
+    def _text(self, data: bytes) -> str:
+        return data.decode(self.encoding)
+
     def _members(self, archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
         entries = archive.infolist()
         return [entry for entry in entries if entry.filename.split("/")[-1].lower() == self.name]
@@ -134,5 +137,5 @@ class MemberReader:
             lines = before + data.count(b"\n") + (not data.endswith(b"\n"))
             if header is None:
                 opening = io.BytesIO(data)
-                header = [opening.readline() for _ in range(self.header_line)][-1].decode(self.encoding)
+                header = self._text([opening.readline() for _ in range(self.header_line)][-1])
         return {"member_name": members[0].filename, "line_count": lines, "header": header}

@@ -82,7 +82,8 @@ class ArchiveIngest(StreamJob):
 
     def _winners(self, good: DataFrame) -> DataFrame:
         """The arrivals that hold their folder against each other and against its stored holder."""
-        arrivals = good.withColumns({"folder": folder_of(F.col("source_path")), "is_new": F.lit(True)})
+        folder = folder_of(F.col("source_path"))
+        arrivals = good.withColumns({"folder": folder, "is_new": F.lit(True)})
         return (
             stacked(self.holders.read_keys(arrivals), arrivals)
             .groupBy("folder")

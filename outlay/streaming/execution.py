@@ -70,8 +70,10 @@ class OverExecutionAlerts(AggregatingJob):
         return filing_totals(stream, "function_code")
 
     def apply(self, batch: DataFrame) -> None:
-        in_force = self.in_force.replace(last_filings(stacked(self.in_force.read_keys(batch), batch)))
-        unchanged = self.alerts.read_keys(batch).join(batch, [*FILING, "function_code"], "left_anti")
+        known_filings = stacked(self.in_force.read_keys(batch), batch)
+        in_force = self.in_force.replace(last_filings(known_filings))
+        earlier = self.alerts.read_keys(batch)
+        unchanged = earlier.join(batch, [*FILING, "function_code"], "left_anti")
         alerts = (
             stacked(unchanged, batch.where(F.col("paid") > F.col("committed")))
             .drop("is_open")

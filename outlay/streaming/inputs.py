@@ -33,7 +33,9 @@ def filing_line_stream(
     return _reader(spark, FILING_LINES, files_per_batch).parquet(_watched(spark, path))
 
 
-def archive_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def archive_stream(
+    spark: SparkSession, source: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The archives that arrive in a folder tree, or in a Parquet table of files."""
     if is_table(source):
         files = _reader(spark, FILES, files_per_batch).parquet(_watched(spark, source))

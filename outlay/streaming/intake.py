@@ -95,7 +95,9 @@ class DailyIntake(AggregatingJob):
             .select("line_id", "filed_on", "state", *flags)
             .dropDuplicates(["line_id"])
             .groupBy("filed_on", "state")
-            .agg(F.count("*").alias("line_count"), *[F.count_if(name).alias(name) for name in flags])
+            .agg(
+                F.count("*").alias("line_count"), *[F.count_if(name).alias(name) for name in flags]
+            )
         )
 
     def apply(self, batch: DataFrame) -> None:

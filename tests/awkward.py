@@ -68,7 +68,15 @@ ODD_LABELS = [
     "13 - \U0001f3ad Cultura",
     "13 - Ａrte",
 ]
-ODD_NAMES = [None, "", "Prefeitura Municipal de ", ' Vila; "Nova" \\', "Duas\nLinhas", "#Alfa", "Gêmea"]
+ODD_NAMES = [
+    None,
+    "",
+    "Prefeitura Municipal de ",
+    ' Vila; "Nova" \\',
+    "Duas\nLinhas",
+    "#Alfa",
+    "Gêmea",
+]
 AMOUNTS = [None, 0, 0.01, -50, 50, 80, 90, 100, 100, 100, 125.25, 200, 1234567.89]
 ODD_LINES = [
     "",
@@ -161,7 +169,9 @@ def zip_archives() -> dict[str, bytes]:
         "b/2024/2.zip": zipped(declaration("0000002", "1,00")),
         "b/2024/3.zip": zipped(declaration("0000002", "2,00")),
         "b/2024/4.zip": plain.replace(b"1.500,00", b"9.500,00"),
-        "c d/prestação/2024/ação [1].zip": zipped({"x/y/FINBRA.CSV": _odd_text("\r\n").encode("latin-1")}),
+        "c d/prestação/2024/ação [1].zip": zipped(
+            {"x/y/FINBRA.CSV": _odd_text("\r\n").encode("latin-1")}
+        ),
         "d/2025/1.zip": zipped(_odd_text("\n") + "\n\n"),
         "e/2020/1.zip": zipped({"finbra.csv": sound, "copy/Finbra.csv": sound}),
         "e/2021/1.zip": zipped({"finbra.csv/": b"", "old_finbra.csv": sound}),
@@ -208,10 +218,13 @@ def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> Path:
     tables = {
         "raw_ledger": raw_ledger(draw),
         "stored_ledger": stored_ledger(draw),
-        "control_slips": [dict(zip(schema.CONTROL_SLIPS.names, slip, strict=True)) for slip in slips],
+        "control_slips": [
+            dict(zip(schema.CONTROL_SLIPS.names, slip, strict=True)) for slip in slips
+        ],
         "filing_lines": filing_lines(draw),
         "function_names": [
-            {"function_code": code, "function_name": name} for code, name in STANDARD_FUNCTIONS.items()
+            {"function_code": code, "function_name": name}
+            for code, name in STANDARD_FUNCTIONS.items()
         ],
         "zip_archives": file_rows(zip_archives()),
         "landed_files": file_rows(landed_files()),

@@ -27,7 +27,9 @@ REPORT_ORDER = {
 
 
 def stored_files(folder: Path, table: str) -> dict[str, bytes]:
-    return {row["path"]: row["content"] for row in records(pq.read_table(folder / f"{table}.parquet"))}
+    return {
+        row["path"]: row["content"] for row in records(pq.read_table(folder / f"{table}.parquet"))
+    }
 
 
 def deliveries(folder: Path) -> dict[str, bytes]:
@@ -114,7 +116,9 @@ def report_lines(folder: Path) -> list[tuple[str, int, str]]:
     numbered = []
     for report, order in REPORT_ORDER.items():
         table = run_sql(folder, report)
-        rows = [(order(row), ";".join(map(_published, row, row.values()))) for row in records(table)]
+        rows = [
+            (order(row), ";".join(map(_published, row, row.values()))) for row in records(table)
+        ]
         lines = [";".join(table.column_names), *(text for _, text in sorted(rows))]
         numbered += [(report, number, text) for number, text in enumerate(lines, start=1)]
     return numbered

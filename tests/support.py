@@ -50,19 +50,24 @@ def cell(entity: str, committed, paid, account: str = HEALTH, **others) -> list[
     ]
 
 
-def filing(filing_id: int, day: float, rows: Iterable[dict], received: float | None = None) -> list[dict]:
+def filing(
+    filing_id: int, day: float, rows: Iterable[dict], received: float | None = None
+) -> list[dict]:
     """Ledger rows as the lines of a filing, filed and received so many days into 2025."""
     stamps = {
         "filing_id": filing_id,
         "filed_at": NEW_YEAR + timedelta(days=day),
         "received_at": NEW_YEAR + timedelta(days=day if received is None else received),
     }
-    return [{"line_id": filing_id * 10_000 + index, **stamps, **row} for index, row in enumerate(rows)]
+    return [
+        {"line_id": filing_id * 10_000 + index, **stamps, **row} for index, row in enumerate(rows)
+    ]
 
 
 def text_line(entity: str, account: str, stage: str, amount: str) -> str:
     """One data line of a declaration file."""
-    return f"Prefeitura Municipal de {entity} - AA;{entity};AA;1.000;{stage};{account};tag;{amount}\n"
+    declarer = f"Prefeitura Municipal de {entity} - AA;{entity};AA;1.000"
+    return f"{declarer};{stage};{account};tag;{amount}\n"
 
 
 def declaration(entity: str = "0000001", paid: str = "1.500,00") -> str:
@@ -109,7 +114,9 @@ def write_parquet(path: Path, rows: Sequence[dict], layout: StructType) -> str:
     return str(path)
 
 
-def frame(spark: SparkSession, rows: Sequence[dict], layout: StructType = schema.RAW_LEDGER) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[dict], layout: StructType = schema.RAW_LEDGER
+) -> DataFrame:
     """Rows as a DataFrame, by default a raw ledger."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(layout)), layout)
 
@@ -148,8 +155,10 @@ def _equal(one, other) -> bool:
     return one == other
 
 
-def assert_same_rows(found: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    """Both hold the same rows, repeats counted, in any order; floats may differ in the last digits."""
+def assert_same_rows(
+    found: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]
+) -> None:
+    """Both hold the same rows, repeats counted, in any order; floats may differ slightly."""
     left, right = (
         sorted(values(side) if isinstance(side, DataFrame) else side, key=_sort_key)
         for side in (found, expected)
@@ -167,4 +176,6 @@ def assert_matches_sql(found: DataFrame, folder: Path | str, name: str) -> None:
         return [(field.name, str(field.type).split(", tz=")[0]) for field in table.schema]
 
     assert layout(result) == layout(expected)
-    assert_same_rows(*([tuple(row.values()) for row in records(side)] for side in (result, expected)))
+    assert_same_rows(
+        *([tuple(row.values()) for row in records(side)] for side in (result, expected))
+    )

@@ -50,7 +50,9 @@ def test_lines_of_good_archives_are_numbered_and_decoded(spark, tables):
     expected = [
         (path, by_hand.year_of(path), number, line)
         for path, content in by_hand.deliveries(tables).items()
-        for number, line in enumerate(by_hand.lines_of(by_hand.open_archive(path, content)[2] or ""), 1)
+        for number, line in enumerate(
+            by_hand.lines_of(by_hand.open_archive(path, content)[2] or ""), 1
+        )
     ]
     assert_same_rows(ingest.archive_lines(spark, str(tables)), expected)
 
@@ -69,7 +71,9 @@ def test_no_damage_to_an_archive_stops_the_audit(spark):
         for place in range(len(sound)):
             flipped = bytes([sound[place] ^ draw.randrange(1, 256)])
             damaged[f"2024/{method}-{place}.zip"] = sound[:place] + flipped + sound[place + 1 :]
-    audit = values(audit_archives(frame(spark, file_rows(damaged), FILES)), "source_path", "verdict")
+    audit = values(
+        audit_archives(frame(spark, file_rows(damaged), FILES)), "source_path", "verdict"
+    )
     assert len(audit) == len(damaged)
     for path, verdict in audit:
         if verdict == "good":

@@ -37,10 +37,13 @@ def test_numbers_are_read_the_brazilian_way_or_not_at_all(spark):
         "1.5": Decimal(15),
         '"7"': Decimal(7),
         "9.999.999.999.999.999,99": Decimal("9999999999999999.99"),
-        **dict.fromkeys(["10.000.000.000.000.000", "1,234", "1,", ",5", "+1", " 1", "1e3", "١", ""]),
+        **dict.fromkeys(
+            ["10.000.000.000.000.000", "1,234", "1,", ",5", "+1", " 1", "1e3", "١", ""]
+        ),
     }
     text = PREAMBLE + "".join(text_line("01", HEALTH, PAID_STAGE, amount) for amount in amounts)
-    parsed = parse_landed(frame(spark, file_rows({"2024/finbra.csv": text}), FILES)).orderBy("line_no")
+    files = frame(spark, file_rows({"2024/finbra.csv": text}), FILES)
+    parsed = parse_landed(files).orderBy("line_no")
     expected = [("01", 1000, amount, False) for amount in amounts.values()]
     assert values(parsed, "entity_id", "population", "amount", "is_malformed") == expected
 
@@ -76,7 +79,9 @@ def test_every_line_is_in_the_ledger_or_in_the_quarantine(spark, function_names,
 
     consolidate(spark, source, function_names, output, log, complete_rows_only=True)
 
-    assert values(read_ledger(spark, output), "account", "function_name") == [("21 - Outra", "Outra")]
+    assert values(read_ledger(spark, output), "account", "function_name") == [
+        ("21 - Outra", "Outra")
+    ]
     quarantine = spark.read.parquet(f"{log}/quarantine").orderBy("line_no")
     assert values(quarantine, "path", "line_no", "reason", "line") == [
         ("2023/finbra.csv", None, "bad_header", "UF"),
@@ -150,10 +155,14 @@ def test_only_an_earlier_result_is_ever_replaced(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["razão.parquet", "razão.csv"])
-def test_a_ledger_with_portuguese_names_is_read_and_validated(spark, function_names, tmp_path, name):
+def test_a_ledger_with_portuguese_names_is_read_and_validated(
+    spark, function_names, tmp_path, name
+):
     rows = [line("007", label, PAID_STAGE, "0.10") for label in awkward.SOUND_LABELS]
     ledger = classify_accounts(frame(spark, rows), function_names)
-    theirs = ledger.toPandas().astype({"amount": float}).replace({"account_level": portuguese.LEVELS})
+    theirs = ledger.toPandas().astype({"amount": float}).replace(
+        {"account_level": portuguese.LEVELS}
+    )
     theirs, path = theirs.rename(columns=portuguese.LEDGER_COLUMNS), str(tmp_path / name)
     (theirs.to_csv if name.endswith("csv") else theirs.to_parquet)(path, index=False)
 

@@ -53,10 +53,14 @@ def test_summary_counts_every_status(spark, awkward_tables):
 
 
 @pytest.mark.parametrize("overwrite", [False, True])
-def test_a_landing_folder_gets_real_files_and_nothing_else(spark, awkward_tables, tmp_path, overwrite):
+def test_a_landing_folder_gets_real_files_and_nothing_else(
+    spark, awkward_tables, tmp_path, overwrite
+):
     source = write_files(tmp_path / "zips", awkward.zip_archives())
     target = write_files(tmp_path / "área de pouso", awkward.landed_files())
-    manifest, after = by_hand.extract(by_hand.deliveries(awkward_tables), files_in(target), overwrite)
+    manifest, after = by_hand.extract(
+        by_hand.deliveries(awkward_tables), files_in(target), overwrite
+    )
 
     outcome = extract(spark, source, target, str(tmp_path / "log"), overwrite=overwrite)
 
@@ -70,7 +74,9 @@ def test_a_changed_delivery_takes_effect_only_with_overwrite(spark, tmp_path, na
     first, second = declaration(paid="1,00"), declaration(paid="2,00")
 
     def run(text, **options):
-        source = write_files(tmp_path / "zips", {"s/2024/a.zip": zipped(text), "s/2023/a.zip": b"?"})
+        source = write_files(
+            tmp_path / "zips", {"s/2024/a.zip": zipped(text), "s/2023/a.zip": b"?"}
+        )
         outcome = extract(spark, source, target, log, **options)
         assert values(outcome.rejected) == [("s/2023/a.zip", "corrupt")]
         landed = values(open_landing(spark, target).files(), "path", "content")

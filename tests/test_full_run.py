@@ -78,10 +78,14 @@ def test_stopping_in_each_stage_in_turn_ends_in_the_same_ledger_and_reports(
 
     landed = by_hand.extract(by_hand.deliveries(awkward_tables), {})[1]
     rows = complete_rows(landed, awkward_tables, tmp_path / "expected")
-    assert_same_rows(outcome.ledger.select(*RAW_LEDGER.names), [tuple(row.values()) for row in rows])
+    assert_same_rows(
+        outcome.ledger.select(*RAW_LEDGER.names), [tuple(row.values()) for row in rows]
+    )
     reports = read_report_lines(spark, outcome.reports)
     assert_same_rows(reports, by_hand.report_lines(tmp_path / "expected"))
-    assert sorted(values(outcome.validation.checks, "check_no")) == list(zip([1, 2, 3, 5, 6, 7, 8, 9]))
+    assert sorted(values(outcome.validation.checks, "check_no")) == list(
+        zip([1, 2, 3, 5, 6, 7, 8, 9])
+    )
 
 
 def test_a_strict_run_publishes_nothing_after_a_failed_check(spark, function_names, tmp_path):

@@ -20,7 +20,9 @@ def rows(spark):
 @pytest.fixture
 def names(spark):
     key = F.when(F.col("id") != 4, F.col("id"))
-    return spark.range(0, ROWS, 4).select(key.alias("key"), F.col("id").cast("string").alias("name"))
+    return spark.range(0, ROWS, 4).select(
+        key.alias("key"), F.col("id").cast("string").alias("name")
+    )
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2_000, 1_000_000])
@@ -45,4 +47,7 @@ def test_hot_keys_stay_spread_without_adaptive_execution(rows, names, configure)
 def test_nested_values_are_weighed(spark, configure):
     configure({BROADCAST_BYTES_SETTING: 10_000})
     entries = F.array_repeat(F.struct(F.lit("x" * 100).alias("text")), 50)
-    assert [Lookup(spark.range(size).withColumn("entries", entries)).fits for size in (1, 2)] == [True, False]
+    assert [Lookup(spark.range(size).withColumn("entries", entries)).fits for size in (1, 2)] == [
+        True,
+        False,
+    ]

@@ -25,8 +25,9 @@ def edit_distance(one: str, other: str) -> int:
 def nearest_labels(rejected: Counter, known: Counter):
     for label, rows in rejected.items():
         close = [other for other in known if abs(len(other) - len(label)) <= 10]
-        best = min(((edit_distance(label, other), -known[other], other) for other in close), default=None)
-        yield (label, rows, best[2], best[0]) if best and best[0] <= 10 else (label, rows, None, None)
+        ranked = sorted((edit_distance(label, other), -known[other], other) for other in close)
+        distance, _, best = ranked[0] if ranked and ranked[0][0] <= 10 else (None, None, None)
+        yield label, rows, best, distance
 
 
 def test_suggestions_on_whole_tables(spark, tables):
@@ -51,7 +52,9 @@ def test_suggestions_at_every_distance_and_length(spark):
             place = draw.randrange(len(damaged) + 1)
             damaged[place : place + draw.randint(0, 1)] = draw.choices("xyé", k=draw.randint(0, 1))
         rejected["".join(damaged)] += 1
-    ledger = frame(spark, [line("A", label, PAID_STAGE, 1) for label in (known + rejected).elements()])
+    ledger = frame(
+        spark, [line("A", label, PAID_STAGE, 1) for label in (known + rejected).elements()]
+    )
 
     expected = list(nearest_labels(rejected, known))
     assert {row[3] for row in expected} == {None, *range(1, 11)}

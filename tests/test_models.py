@@ -30,7 +30,11 @@ MIXES = columns(entity_id=TEXT, mix=ArrayType(DoubleType()))
 
 
 def totals_of(folder, *years) -> list[dict]:
-    return [row for row in records(run_sql(folder, "entity_function_totals")) if row["fiscal_year"] in years]
+    return [
+        row
+        for row in records(run_sql(folder, "entity_function_totals"))
+        if row["fiscal_year"] in years
+    ]
 
 
 def mixes_of(folder) -> dict[str, np.ndarray]:
@@ -42,7 +46,9 @@ def mixes_of(folder) -> dict[str, np.ndarray]:
 
 
 def mix_table(spark, mixes):
-    return frame(spark, [{"entity_id": entity, "mix": mix.tolist()} for entity, mix in mixes.items()], MIXES)
+    return frame(
+        spark, [{"entity_id": entity, "mix": mix.tolist()} for entity, mix in mixes.items()], MIXES
+    )
 
 
 def true_neighbours(mixes, count=5):
@@ -60,7 +66,9 @@ def crowded_mixes():
     draw = np.random.default_rng(6)
     points = list(draw.dirichlet([4, 3, 2, 1, 0.3, 0.1], 900))
     points += [points[0]] * 450 + points[1:20] * 2
-    return {f"{number:05}": points[index] for number, index in enumerate(draw.permutation(len(points)))}
+    return {
+        f"{number:05}": points[index] for number, index in enumerate(draw.permutation(len(points)))
+    }
 
 
 def test_neighbours_on_whole_tables_are_the_true_ones(spark, tables):
@@ -75,11 +83,18 @@ def test_neighbours_stay_exact_over_many_split_cells(spark, crowded_mixes, group
 
 
 def test_a_shorter_reach_keeps_its_promise(spark, crowded_mixes):
-    truth = {(entity, rank): distance for entity, rank, _, distance in true_neighbours(crowded_mixes)}
+    truth = {
+        (entity, rank): distance for entity, rank, _, distance in true_neighbours(crowded_mixes)
+    }
     found = values(nearest_mixes(mix_table(spark, crowded_mixes), 5, 0.5, smallest_cell=1))
     assert len(found) == len(truth)
-    assert all(distance <= 2 * truth[entity, rank] + 1e-12 for entity, rank, _, distance in found if rank == 5)
-    assert np.mean([distance <= truth[entity, 5] + 1e-12 for entity, _, _, distance in found]) > 0.95
+    assert all(
+        distance <= 2 * truth[entity, rank] + 1e-12
+        for entity, rank, _, distance in found
+        if rank == 5
+    )
+    is_true = [distance <= truth[entity, 5] + 1e-12 for entity, _, _, distance in found]
+    assert np.mean(is_true) > 0.95
 
 
 @pytest.mark.parametrize("size", [1, 3])
@@ -95,7 +110,9 @@ def best_cost(points: np.ndarray, count: int = 5, starts: int = 200) -> float:
         for _ in range(25):
             gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
             labels = gaps.argmin(axis=1)
-            centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+            centres = np.array(
+                [points[labels == label].mean(axis=0) for label in np.unique(labels)]
+            )
         costs.append(gaps.min(axis=1).sum())
     return min(costs)
 
@@ -139,7 +156,9 @@ def test_effects_are_the_exact_penalised_least_squares(spark, tables):
     subjects = sorted(set().union(*involved))
     design = np.array([[subject in pair for subject in subjects] for pair in involved], dtype=float)
     rates = np.array([row["execution_rate"] for row in rows])
-    effects = np.linalg.solve(design.T @ design + np.eye(len(subjects)), design.T @ (rates - rates.mean()))
+    effects = np.linalg.solve(
+        design.T @ design + np.eye(len(subjects)), design.T @ (rates - rates.mean())
+    )
     expected = [
         (*subject, int(count), float(rates.mean() + effect))
         for subject, count, effect in zip(subjects, design.sum(axis=0), effects, strict=True)
@@ -151,9 +170,16 @@ def test_forecast_covers_every_rate_and_states_its_baseline(spark, tables):
     history = defaultdict(list)
     for row in totals_of(tables, 2020, 2021, 2022, 2023):
         history[row["function_code"]] += [row["execution_rate"]] if row["committed"] > 0 else []
-    baselines = defaultdict(lambda: 1.0, {code: statistics.median(rates or [1.0]) for code, rates in history.items()})
+    baselines = defaultdict(
+        lambda: 1.0, {code: statistics.median(rates or [1.0]) for code, rates in history.items()}
+    )
     expected = [
-        (row["entity_id"], row["function_code"], row["execution_rate"], baselines[row["function_code"]])
+        (
+            row["entity_id"],
+            row["function_code"],
+            row["execution_rate"],
+            baselines[row["function_code"]],
+        )
         for row in totals_of(tables, 2024)
         if row["committed"] > 0
     ]
@@ -178,9 +204,12 @@ def test_forecast_beats_the_baseline_and_scores_again_after_loading(spark, sampl
 def test_forecast_never_looks_at_the_year_it_predicts(spark, awkward_tables):
     ledger = Tables(spark, str(awkward_tables)).raw_ledger
     other_amount = (F.xxhash64("entity_id", "account", "stage") % 100).cast("decimal(18,2)")
-    altered = ledger.withColumn("amount", F.when(F.col("fiscal_year") < 2024, F.col("amount")).otherwise(other_amount))
+    altered = ledger.withColumn(
+        "amount", F.when(F.col("fiscal_year") < 2024, F.col("amount")).otherwise(other_amount)
+    )
     before, after = (
-        {row[:2]: row[-1] for row in values(backtest(execution_lines(table))[1])} for table in (ledger, altered)
+        {row[:2]: row[-1] for row in values(backtest(execution_lines(table))[1])}
+        for table in (ledger, altered)
     )
     shared = before.keys() & after.keys()
     assert 10 < len(shared) < len(before)
@@ -201,7 +230,9 @@ def test_partial_year_ranges_hold_the_totals_that_were_held_out(spark):
     found = records(estimate_partial_year(execution_lines(frame(spark, rows))))
 
     errors = [abs(row["estimated_paid"] / truth[row["function_code"]] - 1) for row in found]
-    covered = [row["lower_paid"] <= truth[row["function_code"]] <= row["upper_paid"] for row in found]
+    covered = [
+        row["lower_paid"] <= truth[row["function_code"]] <= row["upper_paid"] for row in found
+    ]
     widths = [(row["upper_paid"] - row["lower_paid"]) / row["estimated_paid"] for row in found]
     assert len(found) == 40 and np.mean(errors) < 0.025
     assert np.mean(covered) >= 0.8 and np.mean(widths) < 0.1
@@ -220,13 +251,16 @@ def test_partial_year_ranges_hold_up_on_a_sample_year_with_half_its_entities_hid
     found = records(estimate_partial_year(visible, Scope(partial_year=2024)))
 
     errors = [abs(row["estimated_paid"] / truth[row["function_code"]] - 1) for row in found]
-    covered = [row["lower_paid"] <= truth[row["function_code"]] <= row["upper_paid"] for row in found]
+    covered = [
+        row["lower_paid"] <= truth[row["function_code"]] <= row["upper_paid"] for row in found
+    ]
     assert np.median(errors) < 0.05 and np.mean(covered) >= 0.75
 
 
 def test_recoded_and_long_silent_entities_are_not_awaited(spark):
     rows = cell("filed", 1, 100) + cell("filed", 1, 200, fiscal_year=2025) + cell("late", 1, 10)
-    rows += cell("old code", 1, 7, institution="Vila") + cell("new code", 1, 7, institution="Vila", fiscal_year=2025)
+    rows += cell("old code", 1, 7, institution="Vila")
+    rows += cell("new code", 1, 7, institution="Vila", fiscal_year=2025)
     rows += cell("gone", 1, 1_000, fiscal_year=2022)
     found = estimate_partial_year(execution_lines(frame(spark, rows)))
     counts = found.select("reporting_entities", "missing_entities", "estimated_paid")
@@ -244,13 +278,17 @@ def test_partial_year_estimates_start_from_the_corrected_ledger(spark, tables):
     assert sum(row["reported_paid"] for row in found) == sum(paid.values())
     for row in found:
         assert row["reported_paid"] == paid[row["function_code"]]
-        assert float(row["reported_paid"]) <= row["lower_paid"] <= row["estimated_paid"] <= row["upper_paid"]
+        assert row["lower_paid"] <= row["estimated_paid"] <= row["upper_paid"]
+        assert float(row["reported_paid"]) <= row["lower_paid"]
 
 
 def test_planted_anomalies_lead_the_audit_list(spark, at_any_size):
     draw, rows = random.Random(12), []
-    for entity, year, function in product(map(str, range(60)), (2023, 2024, 2025), (HEALTH, EDUCATION)):
-        committed, rate, first_share = draw.uniform(900, 1_100), draw.uniform(0.85, 0.95), draw.uniform(0.7, 0.8)
+    for entity, year, function in product(
+        map(str, range(60)), (2023, 2024, 2025), (HEALTH, EDUCATION)
+    ):
+        committed, rate = draw.uniform(900, 1_100), draw.uniform(0.85, 0.95)
+        first_share = draw.uniform(0.7, 0.8)
         if year == 2024:
             committed *= 100 if entity == "1" else 1
             rate = 0.05 if entity == "2" else rate
@@ -258,9 +296,18 @@ def test_planted_anomalies_lead_the_audit_list(spark, at_any_size):
         paid = committed * 0.9
         rows += cell(entity, round(paid / rate), round(paid), function, fiscal_year=year)
         for code, share in (("001", first_share), ("002", 1 - first_share)):
-            rows += cell(entity, None, round(paid * share), f"{function[:2]}.{code} - X", fiscal_year=year)
-
-    found = values(declaration_anomaly_scores(frame(spark, rows)), "audit_rank", "fiscal_year", "entity_id", "leading_signal", "anomaly_score")
+            rows += cell(
+                entity, None, round(paid * share), f"{function[:2]}.{code} - X", fiscal_year=year
+            )
+
+    found = values(
+        declaration_anomaly_scores(frame(spark, rows)),
+        "audit_rank",
+        "fiscal_year",
+        "entity_id",
+        "leading_signal",
+        "anomaly_score",
+    )
 
     assert [row[0] for row in found] == list(range(1, 181))
     leaders = {(year, entity, signal.split("_")[0]) for _, year, entity, signal, _ in found[:3]}
@@ -269,16 +316,28 @@ def test_planted_anomalies_lead_the_audit_list(spark, at_any_size):
 
 
 def test_every_declaration_with_figures_gets_a_finite_score(spark, tables):
-    found = values(models.declaration_anomaly_scores(spark, str(tables)), "fiscal_year", "entity_id", "anomaly_score")
-    declared = {(row["fiscal_year"], row["entity_id"]) for row in records(run_sql(tables, "entity_year_totals"))}
+    found = values(
+        models.declaration_anomaly_scores(spark, str(tables)),
+        "fiscal_year",
+        "entity_id",
+        "anomaly_score",
+    )
+    declared = {
+        (row["fiscal_year"], row["entity_id"])
+        for row in records(run_sql(tables, "entity_year_totals"))
+    }
     assert declared <= {row[:2] for row in found} and len({row[:2] for row in found}) == len(found)
     assert all(math.isfinite(row[2]) for row in found)
 
 
 @pytest.mark.parametrize("scale", ["sf0.1", None])
-def test_approximate_quantiles_are_within_one_percent_of_rank(spark, sample_tables, awkward_tables, scale):
+def test_approximate_quantiles_are_within_one_percent_of_rank(
+    spark, sample_tables, awkward_tables, scale
+):
     folder, cohorts = sample_tables / scale if scale else awkward_tables, defaultdict(list)
-    for row, measure in product(records(run_sql(folder, "function_execution")), ("execution_rate", "paid_per_capita")):
+    for row, measure in product(
+        records(run_sql(folder, "function_execution")), ("execution_rate", "paid_per_capita")
+    ):
         if row[measure] is not None:
             cohorts[row["fiscal_year"], row["function_code"], measure].append(row[measure])
     found = records(execution.approx_peer_quantiles(spark, str(folder)))
@@ -288,7 +347,8 @@ def test_approximate_quantiles_are_within_one_percent_of_rank(spark, sample_tabl
         size = len(members)
         assert row["value_count"] == size
         for name, share in QUANTILES.items():
-            first, last = max(math.floor((share - 0.01) * size), 1), min(math.ceil((share + 0.01) * size + 1), size)
+            first = max(math.floor((share - 0.01) * size), 1)
+            last = min(math.ceil((share + 0.01) * size + 1), size)
             assert members[first - 1] <= row[name] <= members[last - 1]
 
 
@@ -298,12 +358,15 @@ def test_coverage_estimates_are_close_and_extend_load_by_load(spark, tables, tmp
     for row in records(run_sql(tables, "classify_accounts").select(names).drop_null()):
         for key in product((row["fiscal_year"], None), (row["function_code"], None)):
             groups[key].append(row["entity_id"])
-    ledger, summaries = Tables(spark, str(tables)).raw_ledger, CoverageSummaries(spark, str(tmp_path))
+    ledger = Tables(spark, str(tables)).raw_ledger
+    summaries = CoverageSummaries(spark, str(tmp_path))
     is_first = F.xxhash64("amount") > 0
     for load, rows in (("first", is_first), ("second", ~is_first), ("second", ~is_first)):
         summaries.add(load, ledger.where(rows))
 
-    for estimates in (diagnosis.approx_coverage(spark, str(tables)), approx_coverage(summaries.read())):
+    for estimates in (
+        diagnosis.approx_coverage(spark, str(tables)), approx_coverage(summaries.read())
+    ):
         found = values(estimates)
         assert len(found) == len(groups)
         for year, code, rows, entities in found:

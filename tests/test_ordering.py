@@ -24,9 +24,24 @@ def scores() -> list[dict]:
     draw = random.Random(11)
     rows = [("empty", None), ("single", 4.0), ("pair", 1.0), ("pair", 2.0)]
     for _ in range(3_000):
-        score = draw.choice([1.0, 1.0, 1.0, None, 0.0, -0.0, draw.gauss(0, 9), draw.random(), 1 + draw.random() / 1e12])
+        score = draw.choice(
+            [
+                1.0,
+                1.0,
+                1.0,
+                None,
+                0.0,
+                -0.0,
+                draw.gauss(0, 9),
+                draw.random(),
+                1 + draw.random() / 1e12,
+            ]
+        )
         rows.append((draw.choice(["hot"] * 12 + ["a", "b"]), score))
-    return [{"id": index, "cohort": cohort, "score": score} for index, (cohort, score) in enumerate(rows)]
+    return [
+        {"id": index, "cohort": cohort, "score": score}
+        for index, (cohort, score) in enumerate(rows)
+    ]
 
 
 def sorted_by_cohort(scores) -> dict[str, list[float]]:
@@ -44,7 +59,11 @@ def test_a_rank_counts_the_rows_strictly_ahead(spark, scores, at_any_size, lowes
         if score is None:
             return None
         others = members[cohort]
-        return 1 + (bisect_left(others, score) if lowest_first else len(others) - bisect_right(others, score))
+        return 1 + (
+            bisect_left(
+                others, score
+            ) if lowest_first else len(others) - bisect_right(others, score)
+        )
 
     cohorts = Cohorts(frame(spark, scores, LAYOUT), "cohort")
     ranked = cohorts.ranked(lowest_first=lowest_first, rank="score").orderBy("id")
@@ -80,7 +99,9 @@ def test_no_task_gets_a_hot_cohort_or_a_hot_value_whole(spark, scores, as_if_hug
 
 def test_positions_and_running_totals_cross_partitions(spark, at_any_size):
     draw = random.Random(2)
-    rows = [{"id": index, "amount": Decimal(draw.choice([5, 5, -1, index])) / 4} for index in range(500)]
+    rows = [
+        {"id": index, "amount": Decimal(draw.choice([5, 5, -1, index])) / 4} for index in range(500)
+    ]
     table = frame(spark, rows, columns(id=INTEGER, amount=MONEY)).repartition(5)
     rows.sort(key=lambda row: (-row["amount"], row["id"]))
     totals = list(accumulate(row["amount"] for row in rows))

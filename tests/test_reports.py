@@ -101,7 +101,9 @@ def test_reports_can_be_published_in_portuguese(spark, function_names, tmp_path)
     rows = cell("0000007", 8, 4) + cell("0000007", None, 1, "FU10 - Demais")
     ledger = write_parquet(tmp_path / "ledger.parquet", rows, RAW_LEDGER)
     english = publish.publish_reports(spark, ledger, str(tmp_path / "en"), function_names)
-    translated = publish.publish_reports(spark, ledger, str(tmp_path), function_names, portuguese=True)
+    translated = publish.publish_reports(
+        spark, ledger, str(tmp_path), function_names, portuguese=True
+    )
     for name, location in translated.items():
         assert not set(text_of(location)[0].split(";")) & set(text_of(english[name])[0].split(";"))
     assert text_of(translated["entity_ranking"])[0].split(";")[2:4] == ["UF", "Cod.IBGE"]
@@ -112,7 +114,9 @@ def test_reports_can_be_published_in_portuguese(spark, function_names, tmp_path)
 
 def test_publishing_needs_a_ledger(spark, function_names, tmp_path):
     with pytest.raises(MissingInput):
-        publish.publish_reports(spark, str(tmp_path / "absent.parquet"), str(tmp_path), function_names)
+        publish.publish_reports(
+            spark, str(tmp_path / "absent.parquet"), str(tmp_path), function_names
+        )
 
 
 def test_each_state_gets_its_own_scorecard_and_stale_ones_go(spark, tmp_path):
@@ -120,7 +124,9 @@ def test_each_state_gets_its_own_scorecard_and_stale_ones_go(spark, tmp_path):
     for rows in (kept + cell("03", 1, 1, state="CC"), kept):
         ledger = write_parquet(tmp_path / f"{len(rows)}.parquet", rows, RAW_LEDGER)
         publish.publish_state_scorecards(spark, ledger, str(tmp_path))
-    cards = {folder.name: text_of(folder)[1:] for folder in tmp_path.glob("state_scorecards.csv/for=*")}
+    cards = {
+        folder.name: text_of(folder)[1:] for folder in tmp_path.glob("state_scorecards.csv/for=*")
+    }
     assert cards == {
         "for=NA": ["NA;01;Saúde;100,0;50,5;1;1;2;2"],
         "for=BB": ["BB;02;Saúde;100,0;90,0;1;1;1;2"],
@@ -139,7 +145,9 @@ def test_the_diagnosis_writes_every_profile(spark, awkward_tables, function_name
         assert_matches_sql(table, awkward_tables, name)
 
 
-def test_the_analysis_writes_its_tables_and_reports(spark, awkward_tables, function_names, tmp_path):
+def test_the_analysis_writes_its_tables_and_reports(
+    spark, awkward_tables, function_names, tmp_path
+):
     ledger = str(awkward_tables / "raw_ledger.parquet")
     written = studies.analyse_execution(spark, ledger, str(tmp_path), function_names)
     assert_matches_sql(written.pop("overview"), awkward_tables, "analyse_execution")

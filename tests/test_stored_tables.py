@@ -76,11 +76,17 @@ def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
 
 def test_reloading_swaps_one_year_and_only_for_sound_rows(spark, tmp_path):
     table = str(tmp_path / "ledger.parquet")
-    store_by_year(frame(spark, cell("old", 1, None) + cell("old", 2, None, fiscal_year=2025)), table)
+    store_by_year(
+        frame(spark, cell("old", 1, None) + cell("old", 2, None, fiscal_year=2025)), table
+    )
     other_year = data_files(f"{table}/fiscal_year=2024")
 
     def reloaded(name, text, **options):
-        files = {"s/2025/finbra.csv": text, "t/2025/finbra.csv": "", "s/2024/finbra.csv": declaration()}
+        files = {
+            "s/2025/finbra.csv": text,
+            "t/2025/finbra.csv": "",
+            "s/2024/finbra.csv": declaration(),
+        }
         reload_year(spark, table, write_files(tmp_path / name, files), 2025, **options)
         return sorted(values(read_table(spark, table, RAW_LEDGER), "fiscal_year", "entity_id"))
 
@@ -92,7 +98,9 @@ def test_reloading_swaps_one_year_and_only_for_sound_rows(spark, tmp_path):
     assert data_files(f"{table}/fiscal_year=2024") == other_year
 
 
-def test_merging_in_overlapping_pieces_in_any_order_gives_one_table(spark, awkward_tables, tmp_path):
+def test_merging_in_overlapping_pieces_in_any_order_gives_one_table(
+    spark, awkward_tables, tmp_path
+):
     lines = records(pq.read_table(awkward_tables / "filing_lines.parquet"))
     lines.sort(key=lambda row: row["filed_at"], reverse=True)
     third = len(lines) // 3
@@ -128,14 +136,22 @@ def test_a_stopped_restatement_is_finished_and_then_changes_nothing(spark, tmp_p
         patch.setattr(KeyedTable, "replace", stop)
         store.update(log)
     expected = [("A", "10", "updated"), ("A", "12", "inserted"), ("B", "10", "deleted")]
-    assert sorted(values(store.update(log), "entity_id", "function_code", "change_kind")) == expected
+    assert sorted(
+        values(store.update(log), "entity_id", "function_code", "change_kind")
+    ) == expected
     assert store.update(log).isEmpty()
     assert spark.read.parquet(store.change_log).count() == 3
-    assert sorted(values(store.table.read(), "entity_id", "paid")) == [("A", 1), ("A", 6), ("C", 5), ("D", 5)]
+    assert sorted(values(store.table.read(), "entity_id", "paid")) == [
+        ("A", 1),
+        ("A", 6),
+        ("C", 5),
+        ("D", 5),
+    ]
 
 
 def test_history_built_load_by_load_equals_history_built_at_once(spark, awkward_tables, tmp_path):
-    log, history = Tables(spark, str(awkward_tables)).filing_lines, FilingHistory(spark, str(tmp_path))
+    log = Tables(spark, str(awkward_tables)).filing_lines
+    history = FilingHistory(spark, str(tmp_path))
     since = None
     for day in (91.5, 125, 200, 900):
         until = NEW_YEAR + timedelta(days=day)

@@ -68,7 +68,9 @@ def test_scattered_batches_and_a_replay_give_the_batch_result(
     job.catch_up(filing_line_stream(spark, deliver(inbox, newest_first[300:900:2])))
     crash_after_writing(job, filing_line_stream(spark, deliver(inbox, lines[:800])))
     deliver(inbox, lines[700:1500])
-    result = job.catch_up(filing_line_stream(spark, deliver(inbox, lines[1500:]), files_per_batch=1))
+    result = job.catch_up(
+        filing_line_stream(spark, deliver(inbox, lines[1500:]), files_per_batch=1)
+    )
 
     shown = run_sql(awkward_tables, name).column_names
     assert_matches_sql(result.select(*shown), awkward_tables, name)
@@ -118,7 +120,9 @@ def test_each_folder_holds_its_newest_good_archive(spark, tables):
     for file in sorted(files, key=lambda file: (file["modified_at"], file["path"])):
         text = by_hand.open_archive(file["path"], file["content"])[2]
         if text and file["path"].endswith(".zip"):
-            holders[posixpath.dirname(file["path"])] = (file["path"], *by_hand.folder_contents(text))
+            holders[posixpath.dirname(file["path"])] = (
+                file["path"], *by_hand.folder_contents(text)
+            )
     expected = [(folder, int(folder[-4:]), *held) for folder, held in holders.items()]
     assert_same_rows(streams.stream_archive_ingest(spark, str(tables)), expected)
 

@@ -69,7 +69,9 @@ def test_damage_fails_its_own_check_only(sound, slips, check):
 
 def test_a_moved_year_is_both_missing_and_unexpected(sound):
     moved = sound.replace(2025, 2026, "fiscal_year")
-    assert failures(validate(moved, None, SCOPE).checks) == {"years": (2, "2025 missing, 2026 unexpected")}
+    assert failures(validate(moved, None, SCOPE).checks) == {
+        "years": (2, "2025 missing, 2026 unexpected")
+    }
 
 
 def test_a_missing_column_does_not_hide_later_checks(sound, slips):
@@ -98,7 +100,9 @@ def test_each_hierarchy_rule_is_told_apart(sound, rule, level, column, value):
 
 
 @pytest.mark.parametrize("name", ["ledger.parquet", "ledger.csv"])
-def test_a_sound_stored_ledger_passes_strictly_and_is_summarised(spark, sound, slips, tmp_path, name):
+def test_a_sound_stored_ledger_passes_strictly_and_is_summarised(
+    spark, sound, slips, tmp_path, name
+):
     path, output = str(tmp_path / name), str(tmp_path / "out")
     write_ledger(sound, path)
     outcome = validate_ledger(spark, path, output, slips, SCOPE, strict=True)
@@ -133,7 +137,8 @@ def test_the_classification_gate_names_unclassified_labels_first(spark, function
 
 
 def test_accepted_and_quarantined_rows_together_are_the_ledger(spark, sample_tables, tmp_path):
-    ledger, accepted = str(sample_tables / "sf0.01/stored_ledger.parquet"), str(tmp_path / "ok.parquet")
+    ledger = str(sample_tables / "sf0.01" / "stored_ledger.parquet")
+    accepted = str(tmp_path / "accepted.parquet")
     quarantine = quarantine_rows(spark, ledger, accepted, str(tmp_path / "quarantine"))
     both = read_ledger(spark, accepted).unionByName(quarantine.drop("failed_checks"))
     assert_same_rows(both, read_ledger(spark, ledger))

@@ -33,7 +33,9 @@ def test_labels_are_read_as_they_stand(spark, function_names):
         "FU12 - Demais": ("residual", "FU12", "Demais", "12", "Educação", None, None),
         "21.001 - Outra": ("subfunction", "21.001", "Outra", "21", None, "001", "Outra"),
     }
-    for label in (None, "", "1 - X", "10-X", "10 - ", "10.30 - X", "fu10 - X", "10 - X\n", "١٠ - X"):
+    for label in (
+        None, "", "1 - X", "10-X", "10 - ", "10.30 - X", "fu10 - X", "10 - X\n", "١٠ - X"
+    ):
         expected[label] = ("unclassified", None, label, None, None, None, None)
     ledger = frame(spark, [line("A", label, PAID_STAGE, 1) for label in expected])
     found = values(classify_accounts(ledger, function_names), "account", *HIERARCHY.names)
@@ -41,7 +43,9 @@ def test_labels_are_read_as_they_stand(spark, function_names):
 
 
 def test_a_slice_applies_only_the_filters_given(spark, function_names):
-    rows = cell("A", 1, 2) + cell("A", 3, 4, "10.301 - X") + cell("A", 5, 6, EDUCATION, fiscal_year=2020)
+    rows = cell("A", 1, 2) + cell("A", 3, 4, "10.301 - X") + cell(
+        "A", 5, 6, EDUCATION, fiscal_year=2020
+    )
     ledger = classify_accounts(frame(spark, rows), function_names)
 
     def amounts(**filters):
@@ -93,7 +97,10 @@ def test_peers_leave_the_focus_out_and_skip_null_rates(cohort, at_any_size):
 
 def test_paying_without_committing_is_over_execution(cohort):
     found = over_execution(cohort).orderBy("entity_id")
-    assert values(found, "entity_id", "excess", "execution_rate") == [("A", 10, 1.1), ("F", 20, None)]
+    assert values(found, "entity_id", "excess", "execution_rate") == [
+        ("A", 10, 1.1),
+        ("F", 20, None),
+    ]
 
 
 def test_group_rates_are_ratios_of_sums_over_reporting_entities(spark):
@@ -112,7 +119,13 @@ def test_ranks_use_rates_before_any_rounding(spark):
 
 
 def test_shares_are_of_the_declared_parent_and_need_its_spelling(spark, function_names):
-    paid = {HEALTH: 1_000, "10.301 - A": 800, "FU10 - B": 300, "12 - Educacao": 50, "12.361 - C": 50}
+    paid = {
+        HEALTH: 1_000,
+        "10.301 - A": 800,
+        "FU10 - B": 300,
+        "12 - Educacao": 50,
+        "12.361 - C": 50,
+    }
     ledger = frame(spark, [line("B", label, PAID_STAGE, amount) for label, amount in paid.items()])
     found = subfunction_share(ledger, function_names, FOCUS_B)
     assert values(found, "account_code", "function_paid", "share_pct") == [
@@ -126,7 +139,9 @@ def test_a_year_is_partial_against_the_fullest_or_a_given_roster(spark):
     ledger = frame(spark, cell("A", 1, 1) + cell("B", 1, 1) + cell("A", 1, 1, fiscal_year=2025))
 
     def partial(**options):
-        return dict(values(profiling.year_coverage(ledger, **options), "fiscal_year", "is_partial_year"))
+        return dict(
+            values(profiling.year_coverage(ledger, **options), "fiscal_year", "is_partial_year")
+        )
 
     assert partial() == {2024: False, 2025: True}
     assert partial(full_roster=26) == {2024: True, 2025: True}
