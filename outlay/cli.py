@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.errors import OutlayError
 from outlay.plans import consolidate, extract, full_run, publish, reload, studies, validate
+from outlay.queries.catalog import QUERIES
 from outlay.schema import CONTROL_SLIPS
 from outlay.scope import DEFAULT_SCOPE, Scope
 from outlay.session import open_session
 from outlay.sources.dictionary import function_dictionary
-from outlay.sources.tables import read_table
+from outlay.sources.tables import read_table, write_table
 
 type Options = argparse.Namespace
 type Command = Callable[[SparkSession, Options], None]
@@ -24,6 +25,8 @@ _ARGUMENTS = {
     "landing": {"help": "folder of landed files, or a .parquet table of files"},
     "ledger": {"help": "ledger path ending in .parquet or .csv"},
     "output": {"help": "where the results are written"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
+    "tables": {"help": "folder of the input tables"},
     "year": {"type": int, "help": "fiscal year"},
     "--log": {"help": "folder for the run's own tables (default: beside the target)"},
     "--landing": {"help": "landing folder or table (default: a table in the output folder)"},
@@ -152,6 +155,12 @@ def _reload(spark: SparkSession, options: Options) -> None:
     _show(audit.groupBy("verdict").count())
 
 
+def _query(spark: SparkSession, options: Options) -> None:
+    """Save the result of a ready-made query as Parquet."""
+    result = QUERIES[options.name](spark, options.tables)
+    write_table(result, options.output).show(truncate=80)
+
+
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "extract": (_extract, "archives landing --log --overwrite --strict"),
     "consolidate": (_consolidate, "landing ledger --log --no-save --functions --strict"),
@@ -167,6 +176,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "scorecards": (_scorecards, f"ledger output {_SCOPE}"),
     "convert": (_convert, "ledger output"),
     "reload": (_reload, "ledger landing year --strict"),
+    "query": (_query, "name tables output"),
 }
 
 
@@ -179,6 +189,9 @@ def build_parser() -> argparse.ArgumentParser:
         job.set_defaults(command=command)
         for argument in arguments.split():
             job.add_argument(argument, **_ARGUMENTS[argument])
+    listing = jobs.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}: {query.__doc__}" for name, query in QUERIES.items())
     return parser
 
 

@@ -14,9 +14,7 @@ def round_scaled(value: Column, places: int) -> Column:
 def decimal_comma(value: Column, places: int) -> Column:
     """The shortest plain text of an already rounded number: ``100,0``, ``81,3``, ``-0,25``."""
     fixed = value.cast(DecimalType(38, places)).cast("string")
-    short = F.rtrim(fixed, F.lit("0"))
-    padded = F.when(short.endswith("."), F.concat(short, F.lit("0"))).otherwise(short)
-    return F.replace(padded, F.lit("."), F.lit(","))
+    return F.replace(F.regexp_replace(fixed, r"(?<!\.)0+\z", ""), F.lit("."), F.lit(","))
 
 
 def grouped_number(value: Column, places: int) -> Column:

@@ -54,8 +54,14 @@ class _Step:
 def spending_clusters(
     figures: DataFrame, scope: Scope = DEFAULT_SCOPE, count: int = 5
 ) -> Clustering:
-    """Group the entities into ``count`` kinds of budget, numbered from the largest."""
-    return cluster_mixes(spending_mixes(figures, scope), count)
+    """Group the entities into ``count`` kinds of budget, numbered from the largest.
+
+    A centre is a map from function code to the members' mean share.
+    """
+    mixes = spending_mixes(figures, scope)
+    found = cluster_mixes(mixes.table, count)
+    by_code = F.map_from_arrays(F.lit(mixes.codes).cast("array<string>"), "centre")
+    return Clustering(found.members, found.centres.withColumn("centre", by_code))
 
 
 def cluster_mixes(mixes: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS) -> Clustering:

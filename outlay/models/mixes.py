@@ -1,5 +1,7 @@
 """How each entity divides its paid money among the functions."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,24 +10,32 @@ from outlay.runtime import measured
 from outlay.scope import DEFAULT_SCOPE, Scope
 
 
-def spending_mixes(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """``entity_id`` and ``mix``: the entity's shares of paid money, which add up to 1.
+class Mixes(NamedTuple):
+    """A table of ``entity_id, mix``, and the function code of each place in a mix."""
+
+    table: DataFrame
+    codes: list[str]
+
+
+def spending_mixes(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Mixes:
+    """Each entity's shares of paid money in the reference year, which add up to 1.
 
-    The array has a place for every function code in use, in code order. Only positive sums count,
-    and an entity without any has no mix.
+    Only positive sums count, and an entity without any has no mix.
     """
     sums = figures.where(in_reference_year(scope)).groupBy("entity_id", "function_code")
     paid, seen = measured(
         sums.agg(F.sum("paid").alias("paid")).where(F.col("paid") > 0),
         codes=F.collect_set("function_code"),
     )
+    codes = sorted(seen["codes"])
     amount = F.col("paid").cast("double")
     total = F.sum("paid").cast("double")
     shares = [
         F.max(F.when(F.col("function_code") == code, amount).otherwise(0.0)) / total
-        for code in sorted(seen["codes"])
+        for code in codes
     ]
-    return paid.groupBy("entity_id").agg(F.array(*shares).cast("array<double>").alias("mix"))
+    mix = F.array(*shares).cast("array<double>")
+    return Mixes(paid.groupBy("entity_id").agg(mix.alias("mix")), codes)
 
 
 def lot(key: Column) -> Column:

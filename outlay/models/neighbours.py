@@ -34,7 +34,7 @@ def similar_entities(
     figures: DataFrame, scope: Scope = DEFAULT_SCOPE, count: int = 5, reach: float = 1.0
 ) -> DataFrame:
     """Each entity's ``count`` nearest entities by the Euclidean distance between their mixes."""
-    return nearest_mixes(spending_mixes(figures, scope), count, reach)
+    return nearest_mixes(spending_mixes(figures, scope).table, count, reach)
 
 
 def nearest_mixes(

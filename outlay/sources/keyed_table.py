@@ -28,6 +28,7 @@ from outlay.sources import filesystem
 from outlay.sources.tables import read_table, write_table
 
 CHANGES_PER_SNAPSHOT = 50
+UPDATE_FOLDERS = "{snapshot,change}=*"
 
 _FINISHED = re.compile(r"/(snapshot|change)=([0-9]+)/_SUCCESS\Z")
 
@@ -119,7 +120,7 @@ class KeyedTable:
     def _folders(self) -> tuple[int, list[int]]:
         """The number of the newest snapshot, 0 if none, and those of the changes after it."""
         numbers: dict[str, list[int]] = {"snapshot": [0], "change": []}
-        for marker in filesystem.matching(self.spark, self.path, "*=*/_SUCCESS"):
+        for marker in filesystem.matching(self.spark, self.path, f"{UPDATE_FOLDERS}/_SUCCESS"):
             if found := _FINISHED.search(marker):
                 numbers[found[1]].append(int(found[2]))
         snapshot = max(numbers["snapshot"])

@@ -21,12 +21,11 @@ from outlay.schema import DECLARATION_FILE, FILES, INTEGER, TEXT, columns, joine
 from outlay.sources import filesystem
 from outlay.sources.archives import GOOD, audit_archives, member_blocks, only
 from outlay.sources.files import is_declaration, is_table, read_folder
-from outlay.sources.keyed_table import KeyedTable
+from outlay.sources.keyed_table import UPDATE_FOLDERS, KeyedTable
 from outlay.sources.landed import VALID, as_blocks, audit_landed
 from outlay.sources.tables import read_table
 
 _BLOCKS = joined(FILES, columns(lines_before=INTEGER, sha256=TEXT))
-_PLAIN_PARTS = "*.parquet"
 
 # Rows of a megabyte need small row groups, or a reader would load gigabytes of them at once.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 4}
@@ -118,13 +117,14 @@ def open_landing(spark: SparkSession, location: str, inherited: str | None = Non
 
 
 def _plain_files(spark: SparkSession, location: str) -> DataFrame | None:
-    """The rows of a Parquet file, or of the Parquet files directly in a folder."""
-    if filesystem.is_file(spark, location):
-        return as_blocks(read_table(spark, location, FILES))
-    if filesystem.has_match(spark, location, _PLAIN_PARTS):
-        parts = f"{filesystem.escape_glob(location)}/{_PLAIN_PARTS}"
-        return as_blocks(spark.read.schema(FILES).parquet(parts))
-    return None
+    """The rows that something other than a landing table has stored at a location."""
+    if not filesystem.has_match(spark, location, UPDATE_FOLDERS):
+        is_there = filesystem.exists(spark, location)
+        return as_blocks(read_table(spark, location, FILES)) if is_there else None
+    updates = set(filesystem.matching(spark, location, UPDATE_FOLDERS))
+    others = sorted(set(filesystem.matching(spark, location, "[!._]*")) - updates)
+    reader = spark.read.schema(FILES)
+    return as_blocks(reader.parquet(*map(filesystem.escape_glob, others))) if others else None
 
 
 def landing_freshness(archives: DataFrame, files: DataFrame) -> DataFrame:

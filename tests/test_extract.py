@@ -103,6 +103,19 @@ def test_outdated_files_are_those_that_landing_again_would_change(spark, tables)
     assert_same_rows(found.select("path", "freshness"), expected)
 
 
+def test_a_plain_table_of_files_is_continued_in_place(spark, tmp_path):
+    target = tmp_path / "landed.parquet"
+    before = {"2023/finbra.csv": declaration(paid="1,00"), "2024/finbra.csv": "cut"}
+    write_parquet(target / "files-0", file_rows(before), FILES)
+    source = write_files(tmp_path / "zips", {"2024/a.zip": zipped(declaration())})
+
+    extract(spark, source, str(target), str(tmp_path / "log"))
+
+    after = dict(values(open_landing(spark, str(target)).files(), "path", "content"))
+    expected = before | {"2024/finbra.csv": declaration()}
+    assert after == {path: text.encode() for path, text in expected.items()}
+
+
 def test_a_strict_run_lands_nothing_if_an_archive_is_bad(spark, tmp_path):
     source = write_files(tmp_path / "zips", {"2024/a.zip": zipped(declaration()), "24/b.zip": b"x"})
     with pytest.raises(RejectedData, match="24/b.zip is rejected: bad_year"):

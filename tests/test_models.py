@@ -19,12 +19,22 @@ from outlay.models.partial_year import estimate_partial_year
 from outlay.operators.execution import execution_lines
 from outlay.operators.sketches import QUANTILES, approx_coverage
 from outlay.plans.coverage import CoverageSummaries
-from outlay.plans.modelling import train_rate_model
+from outlay.plans.modelling import cluster_budgets, train_rate_model
 from outlay.queries import diagnosis, execution, models
-from outlay.schema import TEXT, columns
+from outlay.schema import RAW_LEDGER, TEXT, columns
 from outlay.scope import Scope
 from outlay.sources.tables import Tables
-from tests.support import EDUCATION, HEALTH, assert_same_rows, cell, frame, records, run_sql, values
+from tests.support import (
+    EDUCATION,
+    HEALTH,
+    assert_same_rows,
+    cell,
+    frame,
+    records,
+    run_sql,
+    values,
+    write_parquet,
+)
 
 MIXES = columns(entity_id=TEXT, mix=ArrayType(DoubleType()))
 
@@ -143,6 +153,16 @@ def test_clusters_from_a_small_sample_do_not_depend_on_partitioning(spark, crowd
     assert_same_rows(one.centres.drop("centre"), one.members.groupBy("cluster_no").count())
 
 
+def test_centres_are_written_as_shares_by_function(spark, tmp_path):
+    rows = cell("A", 1, 30) + cell("A", 1, 10, EDUCATION) + cell("B", 1, 5) + cell("C", 1, 7)
+    ledger = write_parquet(tmp_path / "ledger.parquet", rows, RAW_LEDGER)
+    cluster_budgets(spark, ledger, str(tmp_path))
+    assert values(spark.read.parquet(str(tmp_path / "centres")).orderBy("cluster_no")) == [
+        (1, 2, [("10", 1.0), ("12", 0.0)]),
+        (2, 1, [("10", 0.75), ("12", 0.25)]),
+    ]
+
+
 @pytest.mark.parametrize("distinct", [2, 5])
 def test_rare_mixes_beside_a_crowd_get_clusters_of_their_own(spark, distinct):
     mixes = {str(number): np.eye(5)[number if number < distinct else 0] for number in range(2_000)}

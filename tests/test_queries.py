@@ -1,21 +1,13 @@
 """Every query against its SQL statement, on sample data, on awkward data and on no data."""
 
-import inspect
-
 import pytest
 
 from outlay.errors import MissingInput
-from outlay.queries import corrections, diagnosis, execution, ingest, models, quality, streams
+from outlay.queries.catalog import QUERIES
 from outlay.queries.sql import stated_names
 from tests import awkward
 from tests.support import assert_matches_sql, records, run_sql
 
-QUERIES = {
-    name: query
-    for module in (ingest, quality, diagnosis, execution, corrections, streams, models)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
 STATED = sorted(QUERIES.keys() & set(stated_names()))
 
 SORT_COLUMNS = {
