@@ -15,8 +15,8 @@ from outlay.session import open_session
 from outlay.sources.dictionary import function_dictionary
 from outlay.sources.tables import read_table, write_table
 
-type Options = argparse.Namespace
-type Command = Callable[[SparkSession, Options], None]
+Options = argparse.Namespace
+Command = Callable[[SparkSession, Options], None]
 
 _ROWS_SHOWN = 100
 

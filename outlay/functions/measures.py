@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from outlay.schema import MONEY
 
-type ColumnOrName = Column | str
+ColumnOrName = Column | str
 
 
 def _double(value: ColumnOrName) -> Column:

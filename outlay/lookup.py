@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from outlay.functions.logic import all_of
 from outlay.runtime import BROADCAST_BYTES_SETTING, limit, measured, shuffle_partitions
 
-type _Join = Callable[[DataFrame, DataFrame], DataFrame]
+_Join = Callable[[DataFrame, DataFrame], DataFrame]
 
 # The smallest share of the rows that Spark's search for frequent items accepts.
 _SMALLEST_HOT_SHARE = 1e-4

@@ -2,14 +2,14 @@
 
 What persists is the *shortfall*, the share left unpaid: an entity that leaves twice the usual
 share unpaid tends to do so again, and in its other functions too. So the model works on the
-logarithm of the shortfall, relative to the function's median. It is a linear regression on two
-habits, each a median over earlier years: that of the entity, and that of the entity in this
-function. Training predicts each year from the years before it, exactly as scoring does.
+logarithm of the shortfall, relative to the function's median. It is a linear regression on the
+habits of earlier years: the entity's median, its median in this function, and how far the mean of
+this function strays from that. Training predicts each year from the years before it, exactly as
+scoring does.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +33,7 @@ _WEIGHTS = columns(term=TEXT, weight=DoubleType())
 _FLOOR = 0.02
 
 # The weights that hold when there is nothing to learn from: habits simply carry on.
-_PRIOR = {"constant": 0.0, "entity_habit": 1.0, "function_habit": 1.0}
+_PRIOR = {"constant": 0.0, "entity_habit": 1.0, "function_habit": 1.0, "stray_years": 0.0}
 
 
 @dataclass(frozen=True)
@@ -50,13 +50,13 @@ class RateModel:
         write_table(weights, f"{folder}/weights")
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
+    def load(cls, spark: SparkSession, folder: str) -> "RateModel":
         """Read a stored model."""
         weights = dict(read_table(spark, f"{folder}/weights", _WEIGHTS).collect())
         return cls(read_table(spark, f"{folder}/baselines", _BASELINES), weights)
 
     @classmethod
-    def fit(cls, rates: DataFrame, years: Sequence[int]) -> Self:
+    def fit(cls, rates: DataFrame, years: Sequence[int]) -> "RateModel":
         """Learn from the :func:`yearly_rates` of the given years, and of no others."""
         history = Cohorts(rates.where(in_years(years)), "function_code")
         baselines = materialise(history.medians(baseline_rate="rate"))
@@ -131,7 +131,7 @@ def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> Da
     """Give the targets of the listed years the habits of the years before their own.
 
     A habit that rests on few observations is drawn towards zero. The lists hold a value per year
-    or per function of one entity.
+    or per function of one entity. The mean is taken over decimals, so row order cannot move it.
     """
     earlier = (
         lags.repartition("entity_id")
@@ -139,14 +139,16 @@ def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> Da
         .where(F.col("fiscal_year") < F.col("target_year"))
     )
     pairs = earlier.groupBy(F.col("target_year").alias("fiscal_year"), *_PAIR).agg(
-        array_median(F.collect_list("lag")).alias("pair_lag"), F.count("*").alias("years")
+        array_median(F.collect_list("lag")).alias("pair_lag"),
+        F.avg(F.col("lag").cast("decimal(11,9)")).cast("double").alias("mean_lag"),
+        F.count("*").alias("years"),
     )
     functions = F.count("*")
     entity_habit = array_median(F.collect_list("pair_lag")) * functions / (functions + 1)
     entities = pairs.groupBy("fiscal_year", "entity_id").agg(
         entity_habit.alias("entity_habit"),
         F.map_from_entries(
-            F.collect_list(F.struct("function_code", F.struct("pair_lag", "years")))
+            F.collect_list(F.struct("function_code", F.struct("pair_lag", "mean_lag", "years")))
         ).alias("by_function"),
     )
     own = F.try_element_at("by_function", F.col("function_code"))
@@ -154,7 +156,13 @@ def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> Da
     return (
         targets.where(in_years(years))
         .join(entities, ["fiscal_year", "entity_id"], "left")
-        .withColumns({"constant": F.lit(1.0), "function_habit": beyond_entity})
+        .withColumns(
+            {
+                "constant": F.lit(1.0),
+                "function_habit": beyond_entity,
+                "stray_years": own["mean_lag"] - own["pair_lag"],
+            }
+        )
         .fillna(0.0, list(_PRIOR))
     )
 

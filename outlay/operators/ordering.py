@@ -70,7 +70,7 @@ def lined_up(table: DataFrame, order: Sequence[Column], amount: str | None = Non
 
 
 def numbered(table: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, in a new first column."""
+    """Sort all rows and number them from 1 in a new first column."""
     return lined_up(table, order).select(F.col("position").alias(name), *table.columns)
 
 
@@ -91,28 +91,20 @@ class Cohorts:
         self._is_sliced = self.rows > share and not oversized.isEmpty()
         tasks = min(math.ceil(self.rows / share), shuffle_partitions(spark))
         self._slices = _SLICES_PER_TASK * tasks
-        self._cuts: dict[str, list[float]] = {}
 
-    def ranked(self, *, lowest_first: bool = False, **ranks: str) -> DataFrame:
+    def ranked(self, **ranks: str) -> DataFrame:
         """Add a rank per ``name=value_column``: 1 plus the cohort's rows with a higher value.
 
         Equal values share a rank and a null value has none.
         """
         result = self.table
         for name, value in ranks.items():
-            order = F.asc_nulls_last(value) if lowest_first else F.desc_nulls_last(value)
             keys, ahead = self.keys, F.lit(0)
             if self._is_sliced:
-                keys, ahead = self._slice_keys, F.coalesce("_ahead", F.lit(0))
-                bands = Window.partitionBy(*self.keys).orderBy(
-                    F.asc("_band") if lowest_first else F.desc("_band")
-                )
-                earlier = bands.rangeBetween(Window.unboundedPreceding, -1)
-                offsets = self._tally(value).select(
-                    *keys, F.sum("_values").over(earlier).alias("_ahead")
-                )
-                result = self._sliced(result, value).join(offsets, keys)
-            rank = ahead + F.rank().over(Window.partitionBy(*keys).orderBy(order)).cast("long")
+                keys, ahead = self._slice_keys, F.col("_ahead")
+                result = self._sliced(result, value).join(self._higher_values(value), keys)
+            highest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value))
+            rank = ahead + F.rank().over(highest_first).cast("long")
             result = result.withColumn(name, F.when(F.col(value).isNotNull(), rank))
             result = result.drop("_band", "_salt", "_ahead")
         return result
@@ -193,13 +185,17 @@ class Cohorts:
         sliced = self._sliced(self.table, value)
         return sliced.groupBy(*self._slice_keys).agg(F.count(value).alias("_values"))
 
+    def _higher_values(self, value: str) -> DataFrame:
+        """Per slice, the number of the cohort's values that lie in higher bands."""
+        bands = Window.partitionBy(*self.keys).orderBy(F.desc("_band"))
+        ahead = F.sum("_values").over(bands.rangeBetween(Window.unboundedPreceding, -1))
+        return self._tally(value).select(*self._slice_keys, F.nvl(ahead, F.lit(0)).alias("_ahead"))
+
     def _quantiles(self, value: str) -> list[float]:
-        if value not in self._cuts:
-            share = min(1.0, _SAMPLE_PER_SLICE * self._slices / self.rows)
-            steps = [step / self._slices for step in range(1, self._slices)]
-            sample = self.table.select(value).sample(share, seed=0)
-            self._cuts[value] = sample.approxQuantile(value, steps, 0.1 / self._slices) or [0.0]
-        return self._cuts[value]
+        share = min(1.0, _SAMPLE_PER_SLICE * self._slices / self.rows)
+        steps = [step / self._slices for step in range(1, self._slices)]
+        sample = self.table.select(value).sample(share, seed=0)
+        return sample.approxQuantile(value, steps, 0.1 / self._slices) or [0.0]
 
     def _sliced(self, rows: DataFrame, value: str) -> DataFrame:
         """Add ``_band``, which rises with the value, and ``_salt``, which spreads hot values.

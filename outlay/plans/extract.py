@@ -19,6 +19,7 @@ STATUSES = ("extracted", "refreshed", "skipped", "rejected")
 EXTRACTED, REFRESHED, SKIPPED, REJECTED = STATUSES
 
 _TARGET = ["target_path"]
+_MANIFEST = ("source_path", "fiscal_year", "target_path", "status", "target_sha256")
 
 
 @dataclass(frozen=True)
@@ -61,18 +62,16 @@ def extract(
     if strict and (first := rejected.orderBy("source_path").first()):
         raise RejectedData(f"archive {first['source_path']} is rejected: {first['reason']}")
 
-    winners = only(archives, decisions.where(F.col("source_path") == F.col("winner")))
-    landed = landing.land(winners).toDF("target_path", "new_sha256")
-    manifest = decisions.join(landed, _TARGET, "left").select(
-        "source_path",
-        "fiscal_year",
-        "target_path",
-        "status",
-        F.coalesce("new_sha256", "old_sha256").alias("target_sha256"),
-    )
+    winners = decisions.where(F.col("source_path") == F.col("winner"))
+    manifest = decisions.withColumn("target_sha256", F.col("old_sha256"))
+    if not winners.isEmpty():
+        landed = landing.land(only(archives, winners)).toDF("target_path", "new_sha256")
+        manifest = manifest.join(landed, _TARGET, "left").withColumn(
+            "target_sha256", F.coalesce("new_sha256", "old_sha256")
+        )
     counts = decisions.agg(*[F.count_if(F.col("status") == name).alias(name) for name in STATUSES])
     logs = {
-        "manifest": lambda: manifest,
+        "manifest": lambda: manifest.select(*_MANIFEST),
         "rejected": lambda: rejected,
         "summary": lambda: counts.unpivot([], list(STATUSES), "status", "archives"),
     }

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from outlay.functions.logic import first_that_applies
 from outlay.functions.paths import folder_year
 from outlay.lookup import Lookup
 from outlay.schema import DECLARATION_FILE, DELIVERY_ENCODING, HEADER, HEADER_LINE
 from outlay.sources import unzip
 from outlay.sources.lines import numbered_lines
 
-GOOD = "good"
+GOOD = unzip.GOOD
 
-_READER = unzip.MemberReader(DECLARATION_FILE, DELIVERY_ENCODING, HEADER_LINE)
+_READER = unzip.MemberReader(DECLARATION_FILE, DELIVERY_ENCODING, HEADER, HEADER_LINE)
 
 
 def archive_manifest(archives: DataFrame) -> DataFrame:
@@ -33,17 +32,7 @@ def audit_archives(archives: DataFrame) -> DataFrame:
     inspections = archives.select("path", "content").mapInArrow(
         _READER.inspect, from_arrow_schema(unzip.INSPECTIONS)
     )
-    verdict = F.coalesce(
-        F.when(F.col("fiscal_year").isNull(), "bad_year"),
-        "fault",
-        first_that_applies(
-            {
-                "too_short": F.col("line_count") < HEADER_LINE,
-                "bad_header": ~F.col("header").isin(HEADER, f"{HEADER}\n", f"{HEADER}\r\n"),
-                GOOD: F.lit(True),
-            }
-        ),
-    )
+    verdict = F.when(F.col("fiscal_year").isNull(), "bad_year").otherwise(F.col("verdict"))
     is_good = F.col("verdict") == GOOD
     return (
         inspections.withColumn("fiscal_year", folder_year(F.col("path")))
@@ -63,25 +52,25 @@ def only(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return Lookup(paths).matching(archives, ["path"])
 
 
-def member_blocks(good: DataFrame, *, whole: bool = False) -> DataFrame:
-    """The members of good archives in UTF-8, as ``path, lines_before, content, sha256``.
+def member_blocks(archives: DataFrame, *, audited: bool, whole: bool = False) -> DataFrame:
+    """The members of the good archives in UTF-8, as ``path, lines_before, content, sha256``.
 
-    Unless it is wanted ``whole``, a large member comes as several rows of about a megabyte, cut
-    after whole lines. The member's checksum is on its first row only.
+    ``audited`` says that all the archives are known to be good. Unless it is wanted ``whole``, a
+    large member comes as several rows of about a megabyte, cut after whole lines. The member's
+    checksum is on its first row only.
     """
-    read = partial(_READER.read, whole=whole)
-    return good.select("path", "content").mapInArrow(read, from_arrow_schema(unzip.BLOCKS))
+    in_year_folders = archives.where(folder_year(F.col("path")).isNotNull())
+    return in_year_folders.select("path", "content").mapInArrow(
+        partial(_READER.read, audited=audited, whole=whole), from_arrow_schema(unzip.BLOCKS)
+    )
 
 
-def member_lines(good: DataFrame) -> DataFrame:
-    """The numbered lines of archives that are known to be good."""
-    return numbered_lines(good, member_blocks, member_blocks)
+def member_lines(archives: DataFrame, *, audited: bool = False) -> DataFrame:
+    """The numbered, decoded lines of the good archives."""
+    read = partial(member_blocks, audited=audited)
+    return numbered_lines(archives, read, read)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
-    """Unpack all good archives into numbered lines.
-
-    The audit comes first because a member's checksum is only known once all of it has been read.
-    """
-    good = only(archives, audit_archives(archives).where(F.col("verdict") == GOOD))
-    return member_lines(good).withColumnRenamed("path", "source_path")
+    """Unpack all good archives into numbered lines that name their ``source_path``."""
+    return member_lines(archives).withColumnRenamed("path", "source_path")

@@ -27,7 +27,6 @@ from outlay.schema import INTEGER, columns, joined
 from outlay.sources import filesystem
 from outlay.sources.tables import read_table, write_table
 
-CHANGES_PER_SNAPSHOT = 50
 UPDATE_FOLDERS = "{snapshot,change}=*"
 
 _FINISHED = re.compile(r"/(snapshot|change)=([0-9]+)/_SUCCESS\Z")
@@ -38,7 +37,8 @@ class KeyedTable:
     """The table at ``path``. A key may have any number of rows.
 
     ``initial`` stands in for the first snapshot, so a table can continue from rows that are
-    stored elsewhere without copying them. ``options`` go to the Parquet writer.
+    stored elsewhere without copying them. ``compact_after`` is the number of changes at which a
+    table compacts itself, and ``options`` go to the Parquet writer.
     """
 
     spark: SparkSession
@@ -47,6 +47,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     initial: DataFrame | None = None
+    compact_after: int | None = None
     options: Mapping[str, int | str] | None = None
 
     @property
@@ -99,7 +100,7 @@ class KeyedTable:
             markers = also_clear.select(*self.keys).distinct()
             change = stacked(change, markers.withColumn("is_marker", F.lit(True)))
         stored = self._write("change", change)
-        if len(self._folders()[1]) >= CHANGES_PER_SNAPSHOT:
+        if self.compact_after and len(self._folders()[1]) >= self.compact_after:
             self.compact()
         return stored.where(~F.col("is_marker")).drop("is_marker")
 

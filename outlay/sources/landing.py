@@ -4,7 +4,6 @@ It is a folder tree with one text file per sender and year or, if its name ends
 a table of those files. In both a file appears whole or not at all.
 """
 
-import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,7 +18,7 @@ from outlay.functions.paths import landing_path
 from outlay.runtime import literal_table, materialise
 from outlay.schema import DECLARATION_FILE, FILES, INTEGER, TEXT, columns, joined
 from outlay.sources import filesystem
-from outlay.sources.archives import GOOD, audit_archives, member_blocks, only
+from outlay.sources.archives import member_blocks
 from outlay.sources.files import is_declaration, is_table, read_folder
 from outlay.sources.keyed_table import UPDATE_FOLDERS, KeyedTable
 from outlay.sources.landed import VALID, as_blocks, audit_landed
@@ -32,7 +31,8 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check
 
 
 def _landed_form(good: DataFrame, *, whole: bool) -> DataFrame:
-    return member_blocks(good, whole=whole).withColumn("path", landing_path(F.col("path")))
+    blocks = member_blocks(good, audited=True, whole=whole)
+    return blocks.withColumn("path", landing_path(F.col("path")))
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class LandingFolder:
             store, base = arrow_fs.FileSystem.from_uri(root)
             for batch in batches:
                 for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                    if os.pardir in path.split("/"):
+                    if posixpath.pardir in path.split("/"):
                         raise ValueError(f"{path} would be landed outside {root}")
                     folder = posixpath.dirname(f"{base}/{path}")
                     unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
@@ -93,7 +93,7 @@ class LandingFolder:
         return materialise(files.mapInArrow(write, "path string, sha256 string"))
 
 
-type Landing = LandingTable | LandingFolder
+Landing = LandingTable | LandingFolder
 
 
 def open_landing(spark: SparkSession, location: str, inherited: str | None = None) -> Landing:
@@ -133,17 +133,14 @@ def landing_freshness(archives: DataFrame, files: DataFrame) -> DataFrame:
     Extraction skips valid files, so a changed delivery goes unnoticed. A file is ``current``,
     ``outdated``, or ``orphaned`` if its folder has no good archive left to land it from.
     """
-    good = audit_archives(archives).where(F.col("verdict") == GOOD)
-    last = good.groupBy(landing_path(F.col("source_path"))).agg(
-        F.max("source_path").alias("source_path")
-    )
     delivered = (
-        member_blocks(only(archives, last))
+        member_blocks(archives, audited=False)
         .where(F.col("sha256").isNotNull())
-        .select(
-            landing_path(F.col("path")).alias("path"),
-            F.col("path").alias("source_path"),
-            F.col("sha256").alias("delivered_sha256"),
+        .withColumnRenamed("path", "source_path")
+        .groupBy(landing_path(F.col("source_path")).alias("path"))
+        .agg(
+            F.max("source_path").alias("source_path"),
+            F.max_by("sha256", "source_path").alias("delivered_sha256"),
         )
     )
     freshness = (

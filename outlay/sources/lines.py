@@ -10,7 +10,7 @@ from outlay.functions.paths import folder_year
 from outlay.schema import HEADER_LINE, RAW_LEDGER
 from outlay.sources.files import is_large
 
-type BlockReader = Callable[[DataFrame], DataFrame]
+BlockReader = Callable[[DataFrame], DataFrame]
 
 _BLOCK = ("path", "lines_before", "content")
 _FIELDS = RAW_LEDGER.names[1:]

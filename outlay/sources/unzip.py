@@ -14,12 +14,15 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+GOOD = "good"
+
 BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 16 << 20
 _BATCH_ROWS = 10_000
@@ -27,10 +30,9 @@ _BATCH_ROWS = 10_000
 INSPECTIONS = pa.schema(
     {
         "path": pa.string(),
-        "fault": pa.string(),
+        "verdict": pa.string(),
         "member_name": pa.string(),
         "line_count": pa.int64(),
-        "header": pa.string(),
     }
 )
 BLOCKS = pa.schema(
@@ -74,29 +76,27 @@ class MemberReader:
 
     name: str
     encoding: str
+    header: str
     header_line: int
 
     def inspect(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per archive: why its member cannot be read, or its name, line count and header line."""
-
-        def inspections() -> Iterator[dict]:
-            for path, content in _archives(batches):
-                try:
-                    found = self._inspection(zipfile.ZipFile(content))
-                except _UNREADABLE:
-                    found = {"fault": "corrupt"}
-                yield {"path": path, **found}
-
-        return _batched(inspections(), INSPECTIONS)
+        """Per archive: a verdict on its member and, if that is good, its name and line count."""
+        rows = ({"path": path, **self._inspection(content)} for path, content in _archives(batches))
+        return _batched(rows, INSPECTIONS)
 
-    def read(self, batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-        """The members of sound archives as UTF-8, whole or in blocks of whole lines.
+    def read(
+        self, batches: Iterable[pa.RecordBatch], *, audited: bool, whole: bool
+    ) -> Iterator[pa.RecordBatch]:
+        """The good members as UTF-8, whole or in blocks of whole lines.
 
-        A member's first block carries the checksum of all of them, and so comes last.
+        Damage may only show at a member's end, so an archive that has not been ``audited`` is
+        inspected first. A member's first block carries the checksum of all, and so comes last.
         """
 
         def blocks() -> Iterator[dict]:
             for path, content in _archives(batches):
+                if not audited and self._inspection(content)["verdict"] != GOOD:
+                    continue
                 rows = (
                     {"path": path, "lines_before": before, "content": self._text(data).encode()}
                     for before, data in self._blocks(zipfile.ZipFile(content), whole)
@@ -128,14 +128,22 @@ class MemberReader:
                 yield lines_before, data
                 lines_before, opening = lines_before + data.count(b"\n"), b""
 
-    def _inspection(self, archive: zipfile.ZipFile) -> dict:
-        members = self._members(archive)
-        if len(members) != 1:
-            return {"fault": "several_members" if members else "no_member"}
-        lines, header = 0, None
-        for before, data in self._blocks(archive):
-            lines = before + data.count(b"\n") + (not data.endswith(b"\n"))
-            if header is None:
-                opening = io.BytesIO(data)
-                header = self._text([opening.readline() for _ in range(self.header_line)][-1])
-        return {"member_name": members[0].filename, "line_count": lines, "header": header}
+    def _inspection(self, content: io.BytesIO) -> dict:
+        lines, opening = 0, b""
+        try:
+            archive = zipfile.ZipFile(content)
+            members = self._members(archive)
+            if len(members) != 1:
+                return {"verdict": "several_members" if members else "no_member"}
+            for before, data in self._blocks(archive):
+                lines = before + data.count(b"\n") + (not data.endswith(b"\n"))
+                opening = opening or data
+        except _UNREADABLE:
+            return {"verdict": "corrupt"}
+
+        if lines < self.header_line:
+            return {"verdict": "too_short"}
+        *_, header = islice(io.BytesIO(opening), self.header_line)
+        if self._text(header) not in (self.header + end for end in ("", "\n", "\r\n")):
+            return {"verdict": "bad_header"}
+        return {"verdict": GOOD, "member_name": members[0].filename, "line_count": lines}

@@ -41,7 +41,7 @@ class ArchiveIngest(StreamJob):
         audit = materialise(audit_archives(batch).join(arrivals, "source_path"))
         winners = materialise(self._winners(audit.where(F.col("verdict") == GOOD)))
         malformed = F.col("is_malformed")
-        lines = parse_lines(member_lines(only(batch, winners))).withColumns(
+        lines = parse_lines(member_lines(only(batch, winners), audited=True)).withColumns(
             {
                 "folder": folder_of(F.col("path")),
                 "source_path": F.col("path"),

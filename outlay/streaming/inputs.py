@@ -10,13 +10,18 @@ from outlay.schema import FILES, FILING_LINES
 from outlay.sources import filesystem
 from outlay.sources.files import ARCHIVE_SUFFIX, is_archive, is_table, relative_to
 
+BATCH_BYTES_PER_CORE = 128 << 20
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _reader(spark: SparkSession, layout: StructType | str, files: int | None) -> DataStreamReader:
-    """Spark would otherwise skip files that are dated a week before the newest one it has seen."""
+    """A backlog is worked off in bounded batches, and no file is skipped for its age."""
     reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files) if files else reader
+    if files:
+        return reader.option("maxFilesPerTrigger", files)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
 
 
 def _watched(spark: SparkSession, path: str) -> str:

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from outlay.runtime import counted, fill_in_settings, literal_table
 from outlay.sources.keyed_table import KeyedTable
 
+# Every batch adds a folder to each table, so tables are compacted after this many.
+COMPACT_AFTER = 100
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,7 +74,8 @@ class StreamJob(ABC):
         self, name: str, layout: StructType, keys: Sequence[str], *partition_by: str
     ) -> KeyedTable:
         """One of the job's tables."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", layout, keys, partition_by)
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, layout, keys, partition_by, compact_after=COMPACT_AFTER)
 
 
 class AggregatingJob(StreamJob):

@@ -87,7 +87,9 @@ def test_a_changed_delivery_takes_effect_only_with_overwrite(spark, tmp_path, na
         return counts, [("s/2024/finbra.csv", text.encode())]
 
     assert run(first) == state(first, 1)
+    stored = files_in(target)
     assert run(second) == state(first, 0)
+    assert files_in(target) == stored
     assert run(second, overwrite=True) == state(second, 1)
 
 

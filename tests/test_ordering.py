@@ -2,7 +2,7 @@
 
 import random
 import statistics
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import defaultdict
 from decimal import Decimal
 from itertools import accumulate
@@ -51,22 +51,15 @@ def sorted_by_cohort(scores) -> dict[str, list[float]]:
     return {cohort: sorted(members) for cohort, members in found.items()}
 
 
-@pytest.mark.parametrize("lowest_first", [False, True])
-def test_a_rank_counts_the_rows_strictly_ahead(spark, scores, at_any_size, lowest_first):
+def test_a_rank_counts_the_rows_strictly_ahead(spark, scores, at_any_size):
     members = sorted_by_cohort(scores)
 
     def rank(cohort, score):
-        if score is None:
-            return None
         others = members[cohort]
-        return 1 + (
-            bisect_left(
-                others, score
-            ) if lowest_first else len(others) - bisect_right(others, score)
-        )
+        return None if score is None else 1 + len(others) - bisect_right(others, score)
 
     cohorts = Cohorts(frame(spark, scores, LAYOUT), "cohort")
-    ranked = cohorts.ranked(lowest_first=lowest_first, rank="score").orderBy("id")
+    ranked = cohorts.ranked(rank="score").orderBy("id")
     assert values(ranked, "rank") == [(rank(row["cohort"], row["score"]),) for row in scores]
 
 

@@ -13,7 +13,6 @@ from outlay.operators.filings import corrected_ledger
 from outlay.plans.refilings import ExecutionStore, FilingHistory, MergedLedger
 from outlay.plans.reload import reload_year, store_by_year
 from outlay.schema import FILING_LINES, INTEGER, MAIN_TOTAL, RAW_LEDGER, TEXT, columns
-from outlay.sources import keyed_table
 from outlay.sources.keyed_table import KeyedTable
 from outlay.sources.tables import Tables, read_table
 from tests.support import (
@@ -65,9 +64,8 @@ def test_an_unfinished_update_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert values(table.read()) == [("a", 2)]
 
 
-def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 3)
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+def test_many_changes_are_folded_into_a_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after=3)
     for step in range(5):
         table.replace(pairs(spark, ("same", step), (str(step), step)))
     assert_same_rows(table.read(), [("same", 4), *((str(step), step) for step in range(5))])
