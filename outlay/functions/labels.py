@@ -49,6 +49,12 @@ def account_level(account: Column) -> Column:
     return level.otherwise(UNCLASSIFIED)
 
 
+def coded_level(account: Column) -> Column:
+    """The level of a label that is known to have a code. Its third character tells them apart."""
+    third = F.substring(account, 3, 1)
+    return F.when(third == ".", SUBFUNCTION).when(third == " ", FUNCTION).otherwise(RESIDUAL)
+
+
 def _code_width(level: Column) -> Column:
     return F.coalesce(*[F.when(level == name, width) for name, (_, width) in _CODES.items()])
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from outlay.functions.measures import positive_ratio
 from outlay.lookup import Lookup
 from outlay.operators.audits import DECLARATION_KEYS, with_robust_score
-from outlay.operators.classification import parse_labels
+from outlay.operators.classification import coded_lines
 from outlay.operators.execution import execution_lines, totals_by
 from outlay.operators.ordering import Cohorts, numbered
 from outlay.runtime import materialise, run_together
@@ -102,9 +102,8 @@ def _pattern_signals(ledger: DataFrame) -> DataFrame:
 
     The windows hold one entity's totals per year and account code.
     """
-    children = parse_labels(ledger.where(F.col("stage") == PAID_STAGE)).where(
-        F.col("entity_id").isNotNull() & F.col("account_level").isin(*CHILD_LEVELS)
-    )
+    paid_lines = ledger.where((F.col("stage") == PAID_STAGE) & F.col("entity_id").isNotNull())
+    children = coded_lines(paid_lines, CHILD_LEVELS)
     paid = (
         children.groupBy(*DECLARATION_KEYS, "account_code")
         .agg(F.sum("amount").alias("paid"))

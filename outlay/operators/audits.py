@@ -7,7 +7,7 @@ from outlay.functions import labels
 from outlay.functions.logic import first_that_applies, none_null
 from outlay.functions.measures import money_sum, money_sum_where, ratio
 from outlay.lookup import Lookup
-from outlay.operators.classification import parse_labels
+from outlay.operators.classification import coded_lines
 from outlay.operators.execution import totals_by
 from outlay.operators.ordering import Cohorts
 from outlay.schema import FUNCTION, INTRA_TOTAL, MAIN_TOTAL, MONEY, RAW_LEDGER, TOTAL_LABELS
@@ -54,8 +54,7 @@ def reconcile_children(ledger: DataFrame) -> DataFrame:
         }
     )
     return (
-        parse_labels(ledger)
-        .where(none_null(("entity_id", "stage", "function_code")))
+        coded_lines(ledger.where(none_null(("entity_id", "stage"))))
         .groupBy(*_STAGE_KEYS, "function_code")
         .agg(
             money_sum_where(is_parent, amount).alias("declared"),

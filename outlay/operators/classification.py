@@ -6,14 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions import labels
-from outlay.schema import CHILD_LEVELS, FUNCTION, HIERARCHY, SUBFUNCTION, UNCLASSIFIED
+from outlay.functions.logic import any_of
+from outlay.schema import CHILD_LEVELS, CODED_LEVELS, FUNCTION, HIERARCHY, SUBFUNCTION, UNCLASSIFIED
 
 
 def parse_labels(lines: DataFrame) -> DataFrame:
     """Add the hierarchy columns that a label gives by itself: all but ``function_name``."""
+    return _with_hierarchy(lines, labels.account_level(F.col("account")))
+
+
+def coded_lines(lines: DataFrame, levels: Iterable[str] = CODED_LEVELS) -> DataFrame:
+    """The lines of the given coded levels with those columns, each label being matched once."""
+    account = F.col("account")
+    chosen = lines.where(any_of(labels.has_level(account, level) for level in levels))
+    return _with_hierarchy(chosen, labels.coded_level(account))
+
+
+def _with_hierarchy(lines: DataFrame, account_level: Column) -> DataFrame:
     account, level = F.col("account"), F.col("account_level")
     name = labels.account_name(account, level)
-    return lines.withColumn("account_level", labels.account_level(account)).withColumns(
+    return lines.withColumn("account_level", account_level).withColumns(
         {
             "account_code": labels.account_code(account, level),
             "account_name": name,

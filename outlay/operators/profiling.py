@@ -16,7 +16,7 @@ from outlay.functions import labels
 from outlay.functions.display import round_scaled
 from outlay.functions.measures import money_sum, ratio
 from outlay.lookup import Lookup
-from outlay.operators.classification import classify_accounts, parse_labels
+from outlay.operators.classification import classify_accounts, coded_lines
 from outlay.operators.execution import in_reference_year
 from outlay.runtime import literal_table, materialise, measured
 from outlay.schema import FUNCTION, LEDGER, RAW_LEDGER
@@ -72,7 +72,7 @@ def execution_overview(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFr
 
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows in the order of all columns, so that a preview is the same on every run."""
-    return table.orderBy(*map(F.asc_nulls_last, table.columns)).limit(rows)
+    return materialise(table.orderBy(*map(F.asc_nulls_last, table.columns)).limit(rows))
 
 
 def column_profile(
@@ -196,8 +196,7 @@ def account_examples(ledger: DataFrame, function_names: DataFrame, count: int =
 def function_catalog(ledger: DataFrame) -> DataFrame:
     """The functions that declarations actually use, each spelling on a row of its own."""
     return (
-        parse_labels(materialise(ledger.select("account").distinct()))
-        .where(F.col("account_level") == FUNCTION)
+        coded_lines(materialise(ledger.select("account").distinct()), [FUNCTION])
         .select("function_code", F.col("account_name").alias("function_name"))
         .orderBy("function_code", "function_name")
     )

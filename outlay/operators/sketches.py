@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.functions.logic import none_null
-from outlay.operators.classification import parse_labels
+from outlay.operators.classification import coded_lines
 
 QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
 
@@ -36,8 +35,7 @@ def coverage_summaries(ledger: DataFrame) -> DataFrame:
     Ids are hashed first because a sketch would ignore empty text.
     """
     return (
-        parse_labels(ledger)
-        .where(none_null(("entity_id", "function_code")))
+        coded_lines(ledger.where(F.col("entity_id").isNotNull()))
         .groupBy("fiscal_year", "function_code")
         .agg(
             F.count("*").alias("row_count"),

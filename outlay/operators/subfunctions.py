@@ -8,8 +8,10 @@ label is spelt differently from the dictionary is no parent.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from outlay.functions import labels
+from outlay.functions.logic import any_of
 from outlay.functions.measures import execution_rate, money_sum, ratio, stage_sums, unpaid
-from outlay.operators.classification import name_functions, parse_labels
+from outlay.operators.classification import coded_lines, name_functions, parse_labels
 from outlay.operators.execution import (
     counts_for_execution,
     in_compared_stage,
@@ -39,11 +41,11 @@ def subfunction_share_all(ledger: DataFrame, function_names: DataFrame) -> DataF
     Parents and children are summed in one scan. They then meet in a window over the distinct
     labels that one entity uses for one function in one year.
     """
-    is_child = F.col("account_level").isin(*CHILD_LEVELS)
+    has_child_label = any_of(labels.has_level(F.col("account"), level) for level in CHILD_LEVELS)
     is_parent = F.col("account_level") == FUNCTION
-    lines = parse_labels(ledger.where(F.col("entity_id").isNotNull() & in_compared_stage()))
     accounts = (
-        lines.where(((F.col("stage") == PAID_STAGE) & is_child) | counts_for_execution())
+        ledger.where(F.col("entity_id").isNotNull() & in_compared_stage())
+        .where(((F.col("stage") == PAID_STAGE) & has_child_label) | counts_for_execution())
         .groupBy("fiscal_year", "entity_id", "account")
         .agg(money_sum(stage_amounts()["paid"]).alias("paid"))
     )
@@ -54,7 +56,7 @@ def subfunction_share_all(ledger: DataFrame, function_names: DataFrame) -> DataF
         name_functions(parse_labels(accounts), function_names)
         .withColumn("paid_rank", F.rank().over(children_by_paid).cast("long"))
         .withColumn("function_paid", F.max(F.when(is_parent, F.col("paid"))).over(namesakes))
-        .where(is_child)
+        .where(~is_parent)
         .withColumn("share_pct", ratio("paid", "function_paid") * 100)
         .select("fiscal_year", "entity_id", *_SHARE_COLUMNS, "paid_rank")
     )
@@ -82,8 +84,7 @@ def subfunction_ranking(ledger: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Data
         in_reference_year(scope) & F.col("entity_id").isNotNull() & in_compared_stage()
     )
     totals = (
-        parse_labels(lines)
-        .where(F.col("account_level").isin(*CHILD_LEVELS))
+        coded_lines(lines, CHILD_LEVELS)
         .withColumns(stage_amounts())
         .groupBy("function_code", "account_code")
         .agg(F.count_distinct("entity_id").alias("entities"), *stage_sums())
