@@ -74,47 +74,100 @@ def numbered(table: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return lined_up(table, order).select(F.col("position").alias(name), *table.columns)
 
 
+class _Slices:
+    """One division of a table's cohorts into slices of a value column, at sampled quantiles.
+
+    Two samples may give different cuts, so rows and their counts must come from the same object.
+    """
+
+    def __init__(self, table: DataFrame, rows: int, cohort: list[str], value: str) -> None:
+        spark = table.sparkSession
+        tasks = min(
+            math.ceil(rows / limit(spark, ROWS_PER_TASK_SETTING)), shuffle_partitions(spark)
+        )
+        self._table, self._value, self._count = table, value, _SLICES_PER_TASK * tasks
+        self.keys = [*cohort, "_band", "_salt"]
+
+        sample = table.select(value).sample(
+            min(1.0, _SAMPLE_PER_SLICE * self._count / rows), seed=0
+        )
+        steps = [step / self._count for step in range(1, self._count)]
+        quantiles = sample.approxQuantile(value, steps, 0.1 / self._count) or [0.0]
+        self._repeats = Counter(cut + 0.0 for cut in quantiles)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``_band``, which rises with the value, and ``_salt``, which spreads hot values.
+
+        A value that many rows share shows up as a cut, once for each slice it fills. Its rows
+        get a band of their own and need no order among themselves, so they are salted. So are
+        the nulls. Adding 0.0 turns a negative zero into the plain one.
+        """
+        cuts = sorted(self._repeats)
+        bucketizer = Bucketizer(
+            splits=[-math.inf, *cuts, math.inf], inputCol="_value", outputCol="_bucket"
+        )
+        bucketed = bucketizer.transform(rows.withColumn("_value", F.col(self._value) + 0.0))
+        bucket = F.col("_bucket").cast("int")
+        on_cut = F.col("_value") == constant_at(cuts, bucket - 1, "double")
+        salts = F.when(bucket.isNull(), self._count).when(
+            on_cut, constant_at((self._repeats[cut] for cut in cuts), bucket - 1, "int")
+        )
+        spread = F.pmod(F.xxhash64(*self._table.columns), salts)
+        return bucketed.withColumns(
+            {
+                "_band": F.coalesce(2 * bucket + F.when(on_cut, 0).otherwise(1), F.lit(-1)),
+                "_salt": F.coalesce(spread, F.lit(0)),
+            }
+        ).drop("_value", "_bucket")
+
+    def sizes(self) -> DataFrame:
+        """The non-null ``_values`` per slice: a few rows per cohort and shuffle partition."""
+        sliced = self.assign(self._table)
+        return sliced.groupBy(*self.keys).agg(F.count(self._value).alias("_values"))
+
+
 class Cohorts:
     """A table divided into cohorts by non-null keys, for order statistics of its double columns.
 
     The table is materialised and measured once. If its largest cohort is within one task's share
-    of rows, plain windows and aggregates are safe and are used. Otherwise the values are sliced at
-    sampled quantiles. The sample only balances the work: the results are exact either way.
+    of rows, plain windows and aggregates are safe and are used. Otherwise the values are sliced.
+    The slices only balance the work: the results are exact either way.
     """
 
     def __init__(self, table: DataFrame, *keys: str) -> None:
-        spark = table.sparkSession
         self.keys = list(keys)
-        self.table, self.rows = counted(table)
-        share = limit(spark, ROWS_PER_TASK_SETTING)
+        self.table, self._rows = counted(table)
+        share = limit(table.sparkSession, ROWS_PER_TASK_SETTING)
         oversized = self.table.groupBy(*keys).count().where(F.col("count") > share)
-        self._is_sliced = self.rows > share and not oversized.isEmpty()
-        tasks = min(math.ceil(self.rows / share), shuffle_partitions(spark))
-        self._slices = _SLICES_PER_TASK * tasks
+        self._fits = self._rows <= share or oversized.isEmpty()
 
     def ranked(self, **ranks: str) -> DataFrame:
         """Add a rank per ``name=value_column``: 1 plus the cohort's rows with a higher value.
 
         Equal values share a rank and a null value has none.
         """
-        result = self.table
+        rows = self.table
         for name, value in ranks.items():
             keys, ahead = self.keys, F.lit(0)
-            if self._is_sliced:
-                keys, ahead = self._slice_keys, F.col("_ahead")
-                result = self._sliced(result, value).join(self._higher_values(value), keys)
+            if not self._fits:
+                slices = self._slices(value)
+                bands = Window.partitionBy(*self.keys).orderBy(F.desc("_band"))
+                higher = F.sum("_values").over(bands.rangeBetween(Window.unboundedPreceding, -1))
+                offsets = slices.sizes().select(*slices.keys, higher.alias("_ahead"))
+                rows = slices.assign(rows).join(offsets, slices.keys)
+                keys, ahead = slices.keys, F.coalesce("_ahead", F.lit(0))
             highest_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(value))
             rank = ahead + F.rank().over(highest_first).cast("long")
-            result = result.withColumn(name, F.when(F.col(value).isNotNull(), rank))
-            result = result.drop("_band", "_salt", "_ahead")
-        return result
+            rows = rows.withColumn(name, F.when(F.col(value).isNotNull(), rank))
+            rows = rows.drop("_band", "_salt", "_ahead")
+        return rows
 
     def medians(self, *others: Column, **medians: str) -> DataFrame:
         """One row per cohort with the exact median per ``name=value_column``, nulls skipped.
 
         ``others`` are further aggregates to return with them.
         """
-        if not self._is_sliced:
+        if self._fits:
             exact = [F.median(value).alias(name) for name, value in medians.items()]
             return self.table.groupBy(*self.keys).agg(*others, *exact)
         parts = [
@@ -145,19 +198,18 @@ class Cohorts:
 
         rows = self.table.where(F.col(value).isNotNull())
         cohort = Window.partitionBy(*self.keys)
-        if not self._is_sliced:
+        if self._fits:
             rows = rows.withColumn("values", F.count("*").over(cohort))
             position = F.row_number().over(cohort.orderBy(value)).cast("long")
         else:
+            slices, ahead = self._slices(value), F.col("_ahead")
             through = F.sum("_values").over(cohort.orderBy("_band", "_salt"))
-            slices = self._tally(value).withColumns(
+            offsets = slices.sizes().withColumns(
                 {"_ahead": through - F.col("_values"), "values": F.sum("_values").over(cohort)}
             )
-            ahead = F.col("_ahead")
-            central = slices.where(reaches_middle(ahead + 1, ahead + F.col("_values")))
-            rows = Lookup(central).attach(self._sliced(rows, value), self._slice_keys)
-            in_slice = Window.partitionBy(*self._slice_keys).orderBy(value)
-            position = ahead + F.row_number().over(in_slice)
+            central = offsets.where(reaches_middle(ahead + 1, ahead + F.col("_values")))
+            rows = Lookup(central).attach(slices.assign(rows), slices.keys)
+            position = ahead + F.row_number().over(Window.partitionBy(*slices.keys).orderBy(value))
         return rows.select(
             *self.keys, position.alias("position"), F.col(value).alias("value"), "values"
         ).where(reaches_middle(F.col("position"), F.col("position")))
@@ -165,10 +217,10 @@ class Cohorts:
     def attach(self, rows: DataFrame, summary: DataFrame, *more_keys: str) -> DataFrame:
         """Left-join a summary of this table to rows that have the cohort keys.
 
-        Where no cohort is too large for a task, any join is safe and Spark chooses.
+        Where every cohort fits a task, any join is safe and Spark chooses.
         """
         keys = [*self.keys, *more_keys]
-        if not self._is_sliced:
+        if self._fits:
             return rows.join(summary, keys, "left")
         return Lookup(summary).attach(rows, keys, "left")
 
@@ -176,49 +228,5 @@ class Cohorts:
         """The table with its cohort's median per ``name=value_column`` on every row."""
         return self.attach(self.table, self.medians(**medians))
 
-    @property
-    def _slice_keys(self) -> list[str]:
-        return [*self.keys, "_band", "_salt"]
-
-    def _tally(self, value: str) -> DataFrame:
-        """Values per slice: a few rows per cohort and shuffle partition, whatever the table."""
-        sliced = self._sliced(self.table, value)
-        return sliced.groupBy(*self._slice_keys).agg(F.count(value).alias("_values"))
-
-    def _higher_values(self, value: str) -> DataFrame:
-        """Per slice, the number of the cohort's values that lie in higher bands."""
-        bands = Window.partitionBy(*self.keys).orderBy(F.desc("_band"))
-        ahead = F.sum("_values").over(bands.rangeBetween(Window.unboundedPreceding, -1))
-        return self._tally(value).select(*self._slice_keys, F.nvl(ahead, F.lit(0)).alias("_ahead"))
-
-    def _quantiles(self, value: str) -> list[float]:
-        share = min(1.0, _SAMPLE_PER_SLICE * self._slices / self.rows)
-        steps = [step / self._slices for step in range(1, self._slices)]
-        sample = self.table.select(value).sample(share, seed=0)
-        return sample.approxQuantile(value, steps, 0.1 / self._slices) or [0.0]
-
-    def _sliced(self, rows: DataFrame, value: str) -> DataFrame:
-        """Add ``_band``, which rises with the value, and ``_salt``, which spreads hot values.
-
-        A value that many rows share shows up as a cut, once for each slice it fills. Its rows
-        get a band of their own and need no order among themselves, so they are salted. So are
-        the nulls. Adding 0.0 turns a negative zero into the plain one.
-        """
-        repeats = Counter(cut + 0.0 for cut in self._quantiles(value))
-        cuts = sorted(repeats)
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *cuts, math.inf], inputCol="_value", outputCol="_bucket"
-        )
-        bucketed = bucketizer.transform(rows.withColumn("_value", F.col(value) + 0.0))
-        bucket = F.col("_bucket").cast("int")
-        on_cut = F.col("_value") == constant_at(cuts, bucket - 1, "double")
-        salts = F.when(bucket.isNull(), self._slices).when(
-            on_cut, constant_at((repeats[cut] for cut in cuts), bucket - 1, "int")
-        )
-        spread = F.pmod(F.xxhash64(*self.table.columns), salts)
-        return bucketed.withColumns(
-            {
-                "_band": F.coalesce(2 * bucket + F.when(on_cut, 0).otherwise(1), F.lit(-1)),
-                "_salt": F.coalesce(spread, F.lit(0)),
-            }
-        ).drop("_value", "_bucket")
+    def _slices(self, value: str) -> _Slices:
+        return _Slices(self.table, self._rows, self.keys, value)

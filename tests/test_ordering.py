@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from outlay.operators.ordering import Cohorts, lined_up
+from outlay.runtime import ROWS_PER_TASK_SETTING
 from outlay.schema import INTEGER, MONEY, TEXT, columns
 from tests.support import assert_same_rows, frame, values
 
@@ -83,6 +84,19 @@ def test_the_middle_values_come_with_their_positions(spark, scores, at_any_size)
     assert_same_rows(Cohorts(frame(spark, scores, LAYOUT), "cohort").middle("score", 300), expected)
 
 
+def test_results_hold_when_every_sample_gives_other_cuts(spark, scores, configure, monkeypatch):
+    def results():
+        cohorts = Cohorts(frame(spark, scores, LAYOUT), "cohort")
+        return values(cohorts.attach(cohorts.ranked(rank="score"), cohorts.medians(median="score")))
+
+    expected, draw = results(), random.Random(1)
+    configure({ROWS_PER_TASK_SETTING: 10})
+    monkeypatch.setattr(
+        type(spark.range(0)), "approxQuantile", lambda *_: [draw.gauss(0, 2) for _ in range(9)]
+    )
+    assert_same_rows(results(), expected)
+
+
 def test_no_task_gets_a_hot_cohort_or_a_hot_value_whole(spark, scores, as_if_huge, configure):
     configure({"spark.sql.shuffle.partitions": 32})
     ranked = Cohorts(frame(spark, scores, LAYOUT), "cohort").ranked(rank="score")
