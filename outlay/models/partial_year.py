@@ -30,6 +30,9 @@ EXPECTED_FOR_YEARS = 2
 # A change by more than this factor is taken for a slip and is not learned from.
 PLAUSIBLE_FACTOR = 3.0
 
+# A declared amount this many times the usual one is pointed out as suspect.
+SUSPECT_FACTOR = 20.0
+
 # A function's growth leans on that of all functions with the weight of this many entities.
 POOLED_WEIGHT = 30
 
@@ -42,7 +45,8 @@ def estimate_partial_year(
 ) -> DataFrame:
     """Per function: what was declared for the partial year, and the full total with its range.
 
-    The range is null if nobody has declared both that year and an earlier one.
+    Declared amounts count as they stand; ``suspect_paid`` is the part that looks like keying
+    errors. The range is null if nobody has declared both that year and an earlier one.
     """
     year = scope.partial_year
     recent = materialise(
@@ -75,6 +79,7 @@ def estimate_partial_year(
             "reporting_entities",
             "missing_entities",
             "reported_paid",
+            "suspect_paid",
             "growth",
             middle.alias("estimated_paid"),
             F.when(has_range, lower).alias("lower_paid"),
@@ -136,6 +141,7 @@ def _growth_per_function(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("function_code").agg(
         F.count("paid").alias("reporting_entities"),
         money_sum("paid").alias("reported_paid"),
+        money_sum(F.when(F.col("change") > SUSPECT_FACTOR, F.col("paid"))).alias("suspect_paid"),
         F.exp(steps / evidence).alias("growth"),
         ((pooled["spread"] or 0.0) / F.sqrt(evidence)).alias("growth_error"),
     )

@@ -1,6 +1,6 @@
 """Placing each declared line in the account hierarchy, and selecting lines by their place."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,14 +74,22 @@ def classification_faults() -> dict[str, Column]:
 
 def ledger_slice(
     ledger: DataFrame,
+    function_names: DataFrame,
     *,
-    levels: Iterable[str] | None = None,
-    stages: Iterable[str] | None = None,
-    years: Iterable[int] | None = None,
-    function_codes: Iterable[str] | None = None,
-    subfunction_codes: Iterable[str] | None = None,
+    levels: Collection[str] | None = None,
+    stages: Collection[str] | None = None,
+    years: Collection[int] | None = None,
+    function_codes: Collection[str] | None = None,
+    subfunction_codes: Collection[str] | None = None,
 ) -> DataFrame:
-    """Keep the rows of a classified ledger that match every list that is given."""
+    """Classify the rows of a ledger that match every list that is given.
+
+    A code is part of its label, so a plain search for it drops most other rows at the scan.
+    """
+    for codes in (function_codes, subfunction_codes):
+        if codes:
+            ledger = ledger.where(any_of(F.col("account").contains(code) for code in codes))
+    ledger = classify_accounts(ledger, function_names)
     wanted = {
         "fiscal_year": years,
         "stage": stages,

@@ -50,10 +50,13 @@ def write_reports(
     *,
     portuguese: bool = False,
 ) -> dict[str, str]:
-    """Replace the five reports in a folder, given a ledger and its materialised execution table."""
+    """Replace the five reports in a folder, given a ledger and its materialised execution table.
+
+    The two rankings come sorted and are not sorted again.
+    """
     reports: dict[str, tuple[Callable[[], DataFrame], list[Column | str]]] = {
-        "entity_ranking": (partial(entity_ranking, cells, scope), ["rate_rank"]),
-        "function_ranking": (partial(function_ranking, cells, scope), ["lowest_rate_rank"]),
+        "entity_ranking": (partial(entity_ranking, cells, scope), []),
+        "function_ranking": (partial(function_ranking, cells, scope), []),
         "peer_comparison": (
             partial(peer_comparison, cells, scope),
             ["function_name", "fiscal_year"],

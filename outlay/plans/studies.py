@@ -28,7 +28,7 @@ def diagnose_ledger(
     """Write previews and profiles of a raw or consolidated ledger, and return them by name."""
     lines = read_ledger(spark, ledger)
     classified = classify_accounts(lines, function_names)
-    sample = ledger_slice(classified, subfunction_codes=[subfunction_code])
+    sample = ledger_slice(lines, function_names, subfunction_codes=[subfunction_code])
     declarers, accounts = run_together(
         spark,
         [

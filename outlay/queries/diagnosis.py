@@ -17,8 +17,10 @@ def classify_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_slice(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of one subfunction, across functions, entities and years."""
-    ledger = classify_accounts(spark, folder)
-    return classification.ledger_slice(ledger, subfunction_codes=[studies.SAMPLE_SUBFUNCTION])
+    tables = Tables(spark, folder)
+    return classification.ledger_slice(
+        tables.raw_ledger, tables.function_names, subfunction_codes=[studies.SAMPLE_SUBFUNCTION]
+    )
 
 
 def ledger_preview(spark: SparkSession, folder: str) -> DataFrame:

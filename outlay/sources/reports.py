@@ -46,20 +46,21 @@ def _as_written(text: Column) -> Column:
 def write_report(
     report: DataFrame,
     path: str,
-    order: Sequence[Column | str],
+    order: Sequence[Column | str] = (),
     *,
     split_by: str | None = None,
     portuguese: bool = False,
 ) -> None:
     """Replace the report at a path. Rows that tie in ``order`` follow the order of their text.
 
-    With ``split_by``, each value of that column gets a report of its own in a subfolder
-    ``for=<value>``; ``order`` should then start with that column.
+    Without an ``order`` the rows are written as they come. With ``split_by``, each value of that
+    column gets a report of its own in a subfolder ``for=<value>``.
     """
     texts = {field.name: _field_text(field) for field in report.schema}
-    line = F.concat_ws(SEPARATOR, *map(_as_written, texts.values()))
     folders = {"for": F.col(split_by)} if split_by else {}
-    written = report.orderBy(*order, line).withColumns(folders).withColumns(texts)
+    if order:
+        report = report.orderBy(*order, F.concat_ws(SEPARATOR, *map(_as_written, texts.values())))
+    written = report.withColumns(folders).withColumns(texts)
     if portuguese:
         written = report_in_portuguese(written)
     write_csv(written, path, *folders, separator=SEPARATOR)

@@ -46,15 +46,16 @@ def test_a_slice_applies_only_the_filters_given(spark, function_names):
     rows = cell("A", 1, 2) + cell("A", 3, 4, "10.301 - X") + cell(
         "A", 5, 6, EDUCATION, fiscal_year=2020
     )
-    ledger = classify_accounts(frame(spark, rows), function_names)
 
     def amounts(**filters):
-        return sorted(amount for (amount,) in values(ledger_slice(ledger, **filters), "amount"))
+        found = ledger_slice(frame(spark, rows), function_names, **filters)
+        return sorted(amount for (amount,) in values(found, "amount"))
 
     assert amounts() == [1, 2, 3, 4, 5, 6]
     assert amounts(levels=["function"], stages=[PAID_STAGE]) == [2, 6]
     assert amounts(years=[2024], function_codes=["10", "12"]) == [1, 2, 3, 4]
-    assert amounts(subfunction_codes=[]) == []
+    assert amounts(subfunction_codes=["301"]) == [3, 4]
+    assert amounts(subfunction_codes=["30"]) == amounts(subfunction_codes=[]) == []
 
 
 def test_only_declared_function_lines_count(spark):
