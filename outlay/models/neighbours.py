@@ -4,7 +4,8 @@ The space of mixes is divided into cells around sampled pivots. A first search i
 each mix a radius that holds enough neighbours. A second one visits every cell whose border cuts
 that radius, so the result is exact although a mix meets only a small part of all the others.
 
-Equal mixes are searched for once. A cell with many members or visitors is split over several tasks.
+Equal mixes are searched for once. A crowded cell's members are split into *shards* and its visitors
+into *turns*, so that no task gets more than about ``GROUP_ROWS`` of either.
 """
 
 import math
