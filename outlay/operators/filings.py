@@ -24,7 +24,7 @@ from outlay.operators.execution import (
     in_reference_year,
     stage_amounts,
 )
-from outlay.operators.ordering import Cohorts
+from outlay.operators.ordering import Cohorts, lined_up
 from outlay.runtime import stacked
 from outlay.schema import FUNCTION, INSTANT, INTEGER, MONEY, RAW_LEDGER, TEXT, columns
 from outlay.scope import DEFAULT_SCOPE, Scope
@@ -118,16 +118,33 @@ def corrected_ledger(ledger: DataFrame, lines: DataFrame) -> DataFrame:
 
 def versions_in_order(totals: DataFrame) -> DataFrame:
     """Number each entity-year's filings and give each its period of validity."""
-    by_filing = Window.partitionBy(*ENTITY_YEAR).orderBy(*VERSION)
-    superseded_at = F.lead("filed_at").over(by_filing)
-    return totals.withColumns(
-        {
-            "version_no": F.row_number().over(by_filing).cast("long"),
-            "valid_from": F.col("filed_at"),
-            "valid_to": superseded_at,
-            "is_current": superseded_at.isNull(),
-        }
-    ).select(*HISTORY.names)
+    declarations = Cohorts(totals, *ENTITY_YEAR)
+    if declarations.fits:
+        by_filing = Window.partitionBy(*ENTITY_YEAR).orderBy(*VERSION)
+        versions = declarations.table.select(
+            "*",
+            F.row_number().over(by_filing).cast("long").alias("version_no"),
+            F.lead("filed_at").over(by_filing).alias("valid_to"),
+        )
+    else:
+        versions = _versions_by_position(declarations.table)
+    validity = {"valid_from": F.col("filed_at"), "is_current": F.col("valid_to").isNull()}
+    return versions.withColumns(validity).select(*HISTORY.names)
+
+
+def _versions_by_position(totals: DataFrame) -> DataFrame:
+    """The same from one order of all filings, for when a sender has refiled without end."""
+    position = F.col("position")
+    ordered = lined_up(totals, [F.asc(name) for name in FILING])
+    starts = Lookup(ordered.groupBy(*ENTITY_YEAR).agg(F.min(position).alias("start")))
+    successors = ordered.select(
+        *ENTITY_YEAR, (position - 1).alias("position"), F.col("filed_at").alias("valid_to")
+    )
+    return (
+        starts.attach(ordered, ENTITY_YEAR)
+        .join(successors, [*ENTITY_YEAR, "position"], "left")
+        .withColumn("version_no", position - F.col("start") + 1)
+    )
 
 
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:

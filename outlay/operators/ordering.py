@@ -129,7 +129,7 @@ class _Slices:
 class Cohorts:
     """A table divided into cohorts by non-null keys, for order statistics of its double columns.
 
-    The table is materialised and measured once. If its largest cohort is within one task's share
+    The table is materialised and measured once. If its largest cohort ``fits`` one task's share
     of rows, plain windows and aggregates are safe and are used. Otherwise the values are sliced.
     The slices only balance the work: the results are exact either way.
     """
@@ -139,7 +139,7 @@ class Cohorts:
         self.table, self._rows = counted(table)
         share = limit(table.sparkSession, ROWS_PER_TASK_SETTING)
         oversized = self.table.groupBy(*keys).count().where(F.col("count") > share)
-        self._fits = self._rows <= share or oversized.isEmpty()
+        self.fits = self._rows <= share or oversized.isEmpty()
 
     def ranked(self, **ranks: str) -> DataFrame:
         """Add a rank per ``name=value_column``: 1 plus the cohort's rows with a higher value.
@@ -149,7 +149,7 @@ class Cohorts:
         rows = self.table
         for name, value in ranks.items():
             keys, ahead = self.keys, F.lit(0)
-            if not self._fits:
+            if not self.fits:
                 slices = self._slices(value)
                 bands = Window.partitionBy(*self.keys).orderBy(F.desc("_band"))
                 higher = F.sum("_values").over(bands.rangeBetween(Window.unboundedPreceding, -1))
@@ -167,7 +167,7 @@ class Cohorts:
 
         ``others`` are further aggregates to return with them.
         """
-        if self._fits:
+        if self.fits:
             exact = [F.median(value).alias(name) for name, value in medians.items()]
             return self.table.groupBy(*self.keys).agg(*others, *exact)
         parts = [
@@ -198,7 +198,7 @@ class Cohorts:
 
         rows = self.table.where(F.col(value).isNotNull())
         cohort = Window.partitionBy(*self.keys)
-        if self._fits:
+        if self.fits:
             rows = rows.withColumn("values", F.count("*").over(cohort))
             position = F.row_number().over(cohort.orderBy(value)).cast("long")
         else:
@@ -220,7 +220,7 @@ class Cohorts:
         Where every cohort fits a task, any join is safe and Spark chooses.
         """
         keys = [*self.keys, *more_keys]
-        if self._fits:
+        if self.fits:
             return rows.join(summary, keys, "left")
         return Lookup(summary).attach(rows, keys, "left")
 

@@ -5,6 +5,7 @@ partition filter of Li et al., "Pass-Join" (2011): cut a known label into ``t +
 label within ``t`` edits of it contains one of them intact, close to its original place. Labels
 therefore meet through an equi-join on segments. Short segments select poorly, so the search starts
 with a small ``t`` and widens only for the labels that are still without a suggestion.
+Before a distance is computed, a comparison of the two labels' letters rules most partners out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,32 @@ from outlay.runtime import materialise, shuffle_partitions, stacked
 from outlay.schema import UNCLASSIFIED
 
 MAX_DISTANCE = 10
-_NARROWER_SEARCHES = (2,)
+NARROW_DISTANCE = 3
+
+_LETTER_MASKS = 5
+
+
+def _letters(label: Column) -> Column:
+    """A label's letter counts: bit ``c`` of mask ``n`` says that it has more than ``n`` of ``c``.
+
+    Code points are taken modulo 64, and counts stop at the last mask.
+    """
+
+    def count(masks: Column, letter: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
+        carries = [bit, *[masks[n].bitwiseAND(bit) for n in range(_LETTER_MASKS - 1)]]
+        return F.array(*[masks[n].bitwiseOR(carry) for n, carry in enumerate(carries)])
+
+    none = F.array_repeat(F.lit(0), _LETTER_MASKS).cast("array<bigint>")
+    return F.aggregate(F.regexp_extract_all(label, F.lit("(?s)."), 0), none, count)
+
+
+def _unmatched(letters: str, others: str) -> Column:
+    """Letters of one label that the other lacks. Each of them takes at least one edit."""
+    surplus = [
+        F.col(letters)[n].bitwiseAND(F.bitwise_not(F.col(others)[n])) for n in range(_LETTER_MASKS)
+    ]
+    return sum(map(F.bit_count, surplus))
 
 
 def _segment(text: Column, length: Column, edits: int, shift: Column) -> Column:
@@ -30,7 +56,7 @@ def _segment(text: Column, length: Column, edits: int, shift: Column) -> Column:
 def _known_segments(known: DataFrame, edits: int) -> DataFrame:
     label = F.col("suggested_account")
     return known.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(edits)))).select(
-        "known_id", _segment(label, F.length(label), edits, F.lit(0))
+        "known_id", "known_letters", _segment(label, F.length(label), edits, F.lit(0))
     )
 
 
@@ -49,7 +75,9 @@ def _sought_segments(rejected: DataFrame, edits: int) -> DataFrame:
         .where(F.col("known_length") > 0)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(edits))))
         .withColumn("shift", F.explode(F.sequence(earliest, latest)))
-        .select("label_id", _segment(label, F.col("known_length"), edits, F.col("shift")))
+        .select(
+            "label_id", "letters", _segment(label, F.col("known_length"), edits, F.col("shift"))
+        )
     )
 
 
@@ -60,7 +88,10 @@ def _nearest_within(rejected: DataFrame, known: Lookup, edits: int) -> DataFrame
     """
     rejected = rejected.repartition(shuffle_partitions(rejected.sparkSession), "label_id")
     index = Lookup(_known_segments(known.table, edits))
-    sharing = index.attach(_sought_segments(rejected, edits), ["segment"])
+    sharing = index.attach(_sought_segments(rejected, edits), ["segment"]).where(
+        (_unmatched("letters", "known_letters") <= edits)
+        & (_unmatched("known_letters", "letters") <= edits)
+    )
     candidates = known.attach(sharing.select("label_id", "known_id").distinct(), ["known_id"])
     merit = F.struct("distance", -F.col("known_rows"), "suggested_account")
     return (
@@ -81,16 +112,19 @@ def suggest_accounts(ledger: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         .groupBy("account")
         .agg(F.count("*").alias("row_count"))
         .withColumn("label_id", F.monotonically_increasing_id())
+        .withColumn("letters", _letters(F.col("account")))
     )
     is_rejected = labels.account_level(F.col("account")) == UNCLASSIFIED
-    known = Lookup(accounts.where(~is_rejected).toDF("suggested_account", "known_rows", "known_id"))
-
-    answered, waiting = [], accounts.where(is_rejected)
-    for edits in _NARROWER_SEARCHES:
-        if edits < max_distance:
-            searched = materialise(_nearest_within(waiting, known, edits))
-            answered.append(searched.where(F.col("best").isNotNull()))
-            waiting = searched.where(F.col("best").isNull()).drop("best")
-    return stacked(*answered, _nearest_within(waiting, known, max_distance)).select(
+    known = Lookup(
+        accounts.where(~is_rejected).toDF(
+            "suggested_account", "known_rows", "known_id", "known_letters"
+        )
+    )
+
+    edits = min(NARROW_DISTANCE, max_distance)
+    narrow = materialise(_nearest_within(accounts.where(is_rejected), known, edits))
+    is_answered = F.col("best").isNotNull()
+    wide = _nearest_within(narrow.where(~is_answered).drop("best"), known, max_distance)
+    return stacked(narrow.where(is_answered), wide).select(
         "account", "row_count", "best.suggested_account", "best.distance"
     )
