@@ -164,7 +164,7 @@ def _swings(pairs: DataFrame) -> list[float]:
 
 
 def _trial_totals(missing: DataFrame, functions: DataFrame, swings: list[float]) -> DataFrame:
-    """The missing money per function and trial. Draws are hashes, so a rerun repeats them."""
+    """The missing money per function and trial, never negative. Draws are repeatable hashes."""
     trial = F.col("trial")
     draw = F.pmod(F.xxhash64("entity_id", "function_code", trial), F.lit(len(swings))).cast("int")
     normal = [NormalDist().inv_cdf((number + 0.5) / TRIALS) for number in range(TRIALS)]
@@ -178,5 +178,5 @@ def _trial_totals(missing: DataFrame, functions: DataFrame, swings: list[float])
             F.sum(F.col("usual") * constant_at(swings, draw, "double")).alias("swung"),
         )
         .join(F.broadcast(functions), "function_code")
-        .withColumn("total", growth * F.col("swung"))
+        .withColumn("total", growth * F.greatest("swung", F.lit(0.0)))
     )
