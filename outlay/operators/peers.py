@@ -161,13 +161,14 @@ def peer_comparison_all(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
     No entity is paired with its peers. Taking an entity's ``k`` cells out of a cohort moves the
     median by at most ``k`` places, so every such median is among the cohort's middle values.
     """
-    own_cells = Window.partitionBy(*COHORT_KEYS, "entity_id")
+    own_cells = Window.partitionBy("entity_id", *COHORT_KEYS)
     rows = cells.where(in_years(scope.complete_years)).select(*CELL_KEYS, *_PEER_MEDIANS.values())
     for measure in _PEER_MEDIANS.values():
         ascending = own_cells.orderBy(F.asc_nulls_last(measure))
+        throughout = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rows = rows.withColumns(
             {
-                f"{measure}_own": F.count(measure).over(own_cells),
+                f"{measure}_own": F.count(measure).over(throughout),
                 f"{measure}_nth": F.row_number().over(ascending),
             }
         )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from outlay.functions import labels
 from outlay.functions.logic import any_of
 from outlay.functions.measures import execution_rate, money_sum, ratio, stage_sums, unpaid
-from outlay.operators.classification import coded_lines, name_functions, parse_labels
+from outlay.operators.classification import coded_lines, listed_names, parse_labels
 from outlay.operators.execution import (
     counts_for_execution,
     in_compared_stage,
@@ -42,20 +42,28 @@ def subfunction_share_all(ledger: DataFrame, function_names: DataFrame) -> DataF
     labels that one entity uses for one function in one year.
     """
     has_child_label = any_of(labels.has_level(F.col("account"), level) for level in CHILD_LEVELS)
-    is_parent = F.col("account_level") == FUNCTION
+    is_parent = F.col("is_parent")
     accounts = (
         ledger.where(F.col("entity_id").isNotNull() & in_compared_stage())
         .where(((F.col("stage") == PAID_STAGE) & has_child_label) | counts_for_execution())
         .groupBy("fiscal_year", "entity_id", "account")
         .agg(money_sum(stage_amounts()["paid"]).alias("paid"))
     )
-    family = ["fiscal_year", "entity_id", "function_code"]
-    children_by_paid = Window.partitionBy(*family).orderBy(is_parent, F.desc("paid"))
-    namesakes = Window.partitionBy(*family, "function_name")
+    family = Window.partitionBy("entity_id", "fiscal_year", "function_code")
+    children_first = family.orderBy(is_parent, F.desc("paid"))
+    whole_family = children_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parent_paid = F.when(is_parent & (F.col("account_name") == F.col("listed_name")), F.col("paid"))
     return (
-        name_functions(parse_labels(accounts), function_names)
-        .withColumn("paid_rank", F.rank().over(children_by_paid).cast("long"))
-        .withColumn("function_paid", F.max(F.when(is_parent, F.col("paid"))).over(namesakes))
+        parse_labels(accounts)
+        .join(listed_names(function_names), "function_code", "left")
+        .withColumn("is_parent", F.col("account_level") == FUNCTION)
+        .withColumns(
+            {
+                "function_name": F.col("listed_name"),
+                "function_paid": F.max(parent_paid).over(whole_family),
+                "paid_rank": F.rank().over(children_first).cast("long"),
+            }
+        )
         .where(~is_parent)
         .withColumn("share_pct", ratio("paid", "function_paid") * 100)
         .select("fiscal_year", "entity_id", *_SHARE_COLUMNS, "paid_rank")

@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -97,6 +98,22 @@ def test_reports_follow_the_scope_and_replace_earlier_ones(spark, function_names
     assert len(text_of(locations["subfunction_share"])) == 1
 
 
+def test_a_budget_of_billions_is_published_to_the_cent(spark, function_names, tmp_path):
+    focus = partial(cell, "0000007", population=960_667)
+    rows = (
+        focus("1300000000.00", "1262955548.42")
+        + focus("3298240265.21", "2949995041.70", "04 - Administração")
+        + focus("486918379.65", "486918379.65", "09 - Previdência Social")
+        + focus(None, "739098739.88", "10.302 - Hospitais")
+    )
+    ledger = write_parquet(tmp_path / "ledger.parquet", rows, RAW_LEDGER)
+    reports = publish.publish_reports(spark, ledger, str(tmp_path), function_names)
+    ranking = text_of(reports["entity_ranking"])[1]
+    assert ranking.endswith(";960667;5085158644,86;4699868969,77;0,924233;92,42;4892,3")
+    assert ";486918379,65;486918379,65;100,0;" in text_of(reports["focus_functions"])[2]
+    assert text_of(reports["subfunction_share"])[1].endswith(";739098739,88;1262955548,42;58,52")
+
+
 def test_reports_can_be_published_in_portuguese(spark, function_names, tmp_path):
     rows = cell("0000007", 8, 4) + cell("0000007", None, 1, "FU10 - Demais")
     ledger = write_parquet(tmp_path / "ledger.parquet", rows, RAW_LEDGER)
