@@ -100,7 +100,8 @@ class _Slices:
 
         A value that many rows share shows up as a cut, once for each slice it fills. Its rows
         get a band of their own and need no order among themselves, so they are salted. So are
-        the nulls. Adding 0.0 turns a negative zero into the plain one.
+        the nulls. Buckets are found with doubles, and adding 0.0 drops the sign of a zero. A huge
+        decimal may then lie just below its bucket's cut, and goes to the band before it.
         """
         cuts = sorted(self._repeats)
         bucketizer = Bucketizer(
@@ -108,14 +109,16 @@ class _Slices:
         )
         bucketed = bucketizer.transform(rows.withColumn("_value", F.col(self._value) + 0.0))
         bucket = F.col("_bucket").cast("int")
-        on_cut = F.col("_value") == constant_at(cuts, bucket - 1, "double")
+        value = F.col(self._value)
+        cut = constant_at(cuts, bucket - 1, rows.schema[self._value].dataType.simpleString())
+        side = F.when(value == cut, 0).when(value < cut, -1).otherwise(1)
         salts = F.when(bucket.isNull(), self._count).when(
-            on_cut, constant_at((self._repeats[cut] for cut in cuts), bucket - 1, "int")
+            side == 0, constant_at((self._repeats[cut] for cut in cuts), bucket - 1, "int")
         )
         spread = F.pmod(F.xxhash64(*self._table.columns), salts)
         return bucketed.withColumns(
             {
-                "_band": F.coalesce(2 * bucket + F.when(on_cut, 0).otherwise(1), F.lit(-1)),
+                "_band": F.coalesce(2 * bucket + side, F.lit(-1)),
                 "_salt": F.coalesce(spread, F.lit(0)),
             }
         ).drop("_value", "_bucket")
@@ -127,7 +130,7 @@ class _Slices:
 
 
 class Cohorts:
-    """A table divided into cohorts by non-null keys, for order statistics of its double columns.
+    """A table divided into cohorts by non-null keys, for order statistics of its number columns.
 
     The table is materialised and measured once. If its largest cohort ``fits`` one task's share
     of rows, plain windows and aggregates are safe and are used. Otherwise the values are sliced.
@@ -214,15 +217,14 @@ class Cohorts:
             *self.keys, position.alias("position"), F.col(value).alias("value"), "values"
         ).where(reaches_middle(F.col("position"), F.col("position")))
 
-    def attach(self, rows: DataFrame, summary: DataFrame, *more_keys: str) -> DataFrame:
+    def attach(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
         """Left-join a summary of this table to rows that have the cohort keys.
 
         Where every cohort fits a task, any join is safe and Spark chooses.
         """
-        keys = [*self.keys, *more_keys]
         if self.fits:
-            return rows.join(summary, keys, "left")
-        return Lookup(summary).attach(rows, keys, "left")
+            return rows.join(summary, self.keys, "left")
+        return Lookup(summary).attach(rows, self.keys, "left")
 
     def with_medians(self, **medians: str) -> DataFrame:
         """The table with its cohort's median per ``name=value_column`` on every row."""

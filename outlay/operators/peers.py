@@ -6,7 +6,7 @@ sizes include it. Nothing is rounded, since rounding first would move both ranks
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.measures import positive_ratio
@@ -18,6 +18,7 @@ from outlay.operators.execution import (
     is_priority,
     totals_by,
 )
+from outlay.operators.leave_out import with_medians_of_others
 from outlay.operators.ordering import Cohorts
 from outlay.operators.rankings import with_cohort_ranks
 from outlay.scope import DEFAULT_SCOPE, Scope
@@ -156,68 +157,10 @@ def focus_scorecard(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame
 
 
 def peer_comparison_all(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Compare every cell of the complete years with the exact median of all other entities.
-
-    No entity is paired with its peers. Taking an entity's ``k`` cells out of a cohort moves the
-    median by at most ``k`` places, so every such median is among the cohort's middle values.
-    """
-    own_cells = Window.partitionBy("entity_id", *COHORT_KEYS)
+    """Compare every cell of the complete years with the exact medians of all other entities."""
     rows = cells.where(in_years(scope.complete_years)).select(*CELL_KEYS, *_PEER_MEDIANS.values())
-    for measure in _PEER_MEDIANS.values():
-        ascending = own_cells.orderBy(F.asc_nulls_last(measure))
-        throughout = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows = rows.withColumns(
-            {
-                f"{measure}_own": F.count(measure).over(throughout),
-                f"{measure}_nth": F.row_number().over(ascending),
-            }
-        )
-    cohorts = Cohorts(rows, *COHORT_KEYS)
-    most_cells = cohorts.table.agg(F.max("execution_pct_nth")).first()[0] or 0
-
-    rows, medians = cohorts.table, {}
-    for name, measure in _PEER_MEDIANS.items():
-        rows = _with_median_offers(rows, cohorts, measure, most_cells)
-        lower, upper = (F.min(f"{measure}_{side}").over(own_cells) for side in ("lower", "upper"))
-        medians[name] = (lower + upper) / 2
-    return _with_gaps(rows.withColumns(medians)).select(*CELL_KEYS, *_GAP_COLUMNS)
-
-
-def _with_median_offers(rows: DataFrame, cohorts: Cohorts, measure: str, margin: int) -> DataFrame:
-    """Let each cell offer a candidate for the lower and the upper middle of its entity's peers.
-
-    Let ``x`` be the cohort's sorted values and ``t`` the wanted place among the peers. Each own
-    value at or below that place pushes it one further. So an entity's j-th smallest cell offers
-    ``x[t + j - 1]`` if it lies above that value, and its last cell otherwise offers ``x[t + j]``.
-    The entity's least offer is the peers' t-th value.
-    """
-    ascending = Window.partitionBy(*COHORT_KEYS).orderBy("position")
-    middle = cohorts.middle(measure, margin).select(
-        *COHORT_KEYS,
-        "position",
-        F.array(*[F.lead("value", step).over(ascending) for step in range(3)]).alias("onwards"),
-    )
-    sizes = cohorts.table.groupBy(*COHORT_KEYS).agg(F.count(measure).alias("values"))
-    own, nth, onwards = F.col(f"{measure}_own"), F.col(f"{measure}_nth"), F.col("onwards")
-    peers = F.col("values") - own
-    lower_place = F.floor((peers + 1) / 2)
-
-    def offer(step: Column) -> Column:
-        here, further = F.get(onwards, step), F.get(onwards, step + 1)
-        above = (own == 0) | (F.col(measure) > here)
-        return F.when(peers == 0, None).when(above, here).when(nth == own, further)
-
-    placed = cohorts.attach(rows, sizes).withColumn("position", lower_place + nth - 1)
-    return (
-        cohorts.attach(placed, middle, "position")
-        .withColumns(
-            {
-                f"{measure}_lower": offer(F.lit(0)),
-                f"{measure}_upper": offer((1 - peers % 2).cast("int")),
-            }
-        )
-        .drop("values", "position", "onwards")
-    )
+    compared = with_medians_of_others(Cohorts(rows, *COHORT_KEYS), "entity_id", _PEER_MEDIANS)
+    return _with_gaps(compared).select(*CELL_KEYS, *_GAP_COLUMNS)
 
 
 def size_band(population: Column, limits: Sequence[int] = SIZE_BAND_LIMITS) -> Column:

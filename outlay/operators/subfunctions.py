@@ -20,9 +20,12 @@ from outlay.operators.execution import (
     is_priority,
     stage_amounts,
 )
+from outlay.operators.ordering import Cohorts
+from outlay.runtime import ROWS_PER_TASK_SETTING, limit
 from outlay.schema import CHILD_LEVELS, FUNCTION, PAID_STAGE
 from outlay.scope import DEFAULT_SCOPE, Scope
 
+_FAMILY = ("entity_id", "fiscal_year", "function_code")
 _SHARE_COLUMNS = (
     "function_code",
     "function_name",
@@ -38,38 +41,59 @@ _SHARE_COLUMNS = (
 def subfunction_share_all(ledger: DataFrame, function_names: DataFrame) -> DataFrame:
     """Break every entity's paid money down by subfunction and rank the parts of each function.
 
-    Parents and children are summed in one scan. They then meet in a window over the distinct
-    labels that one entity uses for one function in one year.
+    Parents and children are summed together, to a row per label. A *family*, one entity's function
+    in one year, then has no more rows than the ledger has labels, which normally fits any task.
     """
-    has_child_label = any_of(labels.has_level(F.col("account"), level) for level in CHILD_LEVELS)
-    is_parent = F.col("is_parent")
-    accounts = (
+    account = F.col("account")
+    has_child_label = any_of(labels.has_level(account, level) for level in CHILD_LEVELS)
+    sums = (
         ledger.where(F.col("entity_id").isNotNull() & in_compared_stage())
         .where(((F.col("stage") == PAID_STAGE) & has_child_label) | counts_for_execution())
         .groupBy("fiscal_year", "entity_id", "account")
-        .agg(money_sum(stage_amounts()["paid"]).alias("paid"))
+        .agg(money_sum(stage_amounts()["paid"]).alias("amount"))
     )
-    family = Window.partitionBy("entity_id", "fiscal_year", "function_code")
-    children_first = family.orderBy(is_parent, F.desc("paid"))
-    whole_family = children_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parent_paid = F.when(is_parent & (F.col("account_name") == F.col("listed_name")), F.col("paid"))
-    return (
-        parse_labels(accounts)
+    is_parent = F.col("account_level") == FUNCTION
+    is_listed = F.col("account_name") == F.col("listed_name")
+    accounts = (
+        parse_labels(sums)
         .join(listed_names(function_names), "function_code", "left")
-        .withColumn("is_parent", F.col("account_level") == FUNCTION)
         .withColumns(
             {
                 "function_name": F.col("listed_name"),
-                "function_paid": F.max(parent_paid).over(whole_family),
-                "paid_rank": F.rank().over(children_first).cast("long"),
+                "paid": F.when(~is_parent, F.col("amount")),
+                "function_paid": F.when(is_parent & is_listed, F.col("amount")),
             }
         )
+    )
+    vocabulary = ledger.agg(F.approx_count_distinct(account)).first()[0]
+    fits = vocabulary <= limit(ledger.sparkSession, ROWS_PER_TASK_SETTING)
+    return (
+        (_related_in_windows(accounts) if fits else _related_in_slices(accounts))
         .where(~is_parent)
         .withColumn("share_pct", ratio("paid", "function_paid") * 100)
         .select("fiscal_year", "entity_id", *_SHARE_COLUMNS, "paid_rank")
     )
 
 
+def _related_in_windows(accounts: DataFrame) -> DataFrame:
+    """Give each account its ``paid_rank`` in its family and the parent's ``function_paid``."""
+    by_paid = Window.partitionBy(*_FAMILY).orderBy(F.desc_nulls_last("paid"))
+    throughout = by_paid.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return accounts.withColumns(
+        {
+            "function_paid": F.max("function_paid").over(throughout),
+            "paid_rank": F.rank().over(by_paid).cast("long"),
+        }
+    )
+
+
+def _related_in_slices(accounts: DataFrame) -> DataFrame:
+    """The same for families of any size, at about twice the cost."""
+    families = Cohorts(accounts, *_FAMILY)
+    parents = families.table.select(*_FAMILY, "function_paid").dropna()
+    return families.attach(families.ranked(paid_rank="paid").drop("function_paid"), parents)
+
+
 def subfunction_share(
     ledger: DataFrame, function_names: DataFrame, scope: Scope = DEFAULT_SCOPE
 ) -> DataFrame:

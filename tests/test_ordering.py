@@ -3,7 +3,7 @@
 import random
 import statistics
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate
 
@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from outlay.operators.leave_out import with_medians_of_others
 from outlay.operators.ordering import Cohorts, lined_up
 from outlay.runtime import ROWS_PER_TASK_SETTING
 from outlay.schema import INTEGER, MONEY, TEXT, columns
@@ -97,6 +98,32 @@ def test_results_hold_when_every_sample_gives_other_cuts(spark, scores, configur
     assert_same_rows(results(), expected)
 
 
+def test_decimals_too_close_for_doubles_are_ranked_exactly(spark, as_if_huge):
+    rows = [{"id": cents, "amount": Decimal(10**18 - cents) / 100} for cents in range(1, 900)]
+    table = frame(spark, rows, columns(id=INTEGER, amount=MONEY))
+    assert Cohorts(table).ranked(rank="amount").where("rank = id").count() == len(rows)
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 10_000])
+def test_medians_of_the_others_with_a_member_that_holds_a_third(
+    spark, scores, configure, rows_per_task
+):
+    configure({ROWS_PER_TASK_SETTING: rows_per_task})
+    draw, rows = random.Random(3), []
+    for row in scores[:900]:
+        member = draw.choice([-1, draw.randrange(20), row["id"]])
+        score = row["score"] and float(draw.randrange(300) + 100 * (member == -1))
+        rows.append({**row, "id": member, "score": score})
+
+    def median_of_others(own):
+        others = sorted_by_cohort(row for row in rows if row["id"] != own["id"]).get(own["cohort"])
+        return statistics.median(others) if others else None
+
+    cohorts = Cohorts(frame(spark, rows, LAYOUT), "cohort")
+    found = with_medians_of_others(cohorts, "id", {"median": "score"})
+    assert Counter(values(found)) == Counter((*row.values(), median_of_others(row)) for row in rows)
+
+
 def test_no_task_gets_a_hot_cohort_or_a_hot_value_whole(spark, scores, as_if_huge, configure):
     configure({"spark.sql.shuffle.partitions": 32})
     ranked = Cohorts(frame(spark, scores, LAYOUT), "cohort").ranked(rank="score")
