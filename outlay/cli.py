@@ -8,18 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.errors import OutlayError
 from outlay.plans import consolidate, extract, full_run, publish, reload, studies, validate
+from outlay.plans.refilings import MergedLedger
 from outlay.queries.catalog import QUERIES
-from outlay.schema import CONTROL_SLIPS
+from outlay.runtime import literal_table
+from outlay.schema import CONTROL_SLIPS, FILING_LINES
 from outlay.scope import DEFAULT_SCOPE, Scope
 from outlay.session import open_session
 from outlay.sources.dictionary import function_dictionary
+from outlay.sources.ledgers import read_ledger
 from outlay.sources.tables import read_table, write_table
+from outlay.streaming.archives import ArchiveIngest
+from outlay.streaming.coverage import YearCoverage
+from outlay.streaming.execution import LatestExecution, OverExecutionAlerts
+from outlay.streaming.inputs import archive_stream, filing_line_stream
+from outlay.streaming.intake import DailyIntake, LedgerAppend
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
 _ROWS_SHOWN = 100
 
+_STREAMS = {
+    "archives": (ArchiveIngest, archive_stream),
+    "ledger": (LedgerAppend, filing_line_stream),
+    "execution": (LatestExecution, filing_line_stream),
+    "coverage": (YearCoverage, filing_line_stream),
+    "intake": (DailyIntake, filing_line_stream),
+    "alerts": (OverExecutionAlerts, filing_line_stream),
+}
+
 _ARGUMENTS = {
     "archives": {"help": "folder of <year>/*.zip deliveries, or a .parquet table of files"},
     "landing": {"help": "folder of landed files, or a .parquet table of files"},
@@ -27,7 +44,12 @@ _ARGUMENTS = {
     "output": {"help": "where the results are written"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
     "tables": {"help": "folder of the input tables"},
+    "filings": {"help": "Parquet file or folder of filing lines"},
+    "stream": {"choices": _STREAMS},
+    "inbox": {"help": "where the archives or the filing lines arrive"},
     "year": {"type": int, "help": "fiscal year"},
+    "--start-from": {"metavar": "LEDGER", "help": "the original rows, if the table is still new"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--log": {"help": "folder for the run's own tables (default: beside the target)"},
     "--landing": {"help": "landing folder or table (default: a table in the output folder)"},
     "--overwrite": {"action": "store_true", "help": "land valid files again too"},
@@ -36,6 +58,13 @@ _ARGUMENTS = {
     "--portuguese": {"action": "store_true", "help": "write report headers in Portuguese"},
     "--functions": {"help": "Parquet dictionary of function names (default: the standard one)"},
     "--control-slips": {"help": "Parquet table of the entities announced per year"},
+    "--expect": {
+        "type": int,
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("YEAR", "ENTITIES"),
+        "help": "in place of control slips; give it once per year",
+    },
     "--complete-years": {"type": int, "nargs": "+", "default": DEFAULT_SCOPE.complete_years},
     "--reference-year": {"type": int, "default": DEFAULT_SCOPE.reference_year},
     "--partial-year": {"type": int, "default": DEFAULT_SCOPE.partial_year},
@@ -56,6 +85,9 @@ def _scope(options: Options) -> Scope:
 
 
 def _slips(spark: SparkSession, options: Options) -> DataFrame | None:
+    if options.expect:
+        slips = [(number, *expected) for number, expected in enumerate(options.expect)]
+        return literal_table(spark, slips, CONTROL_SLIPS)
     return options.control_slips and read_table(spark, options.control_slips, CONTROL_SLIPS)
 
 
@@ -155,6 +187,24 @@ def _reload(spark: SparkSession, options: Options) -> None:
     _show(audit.groupBy("verdict").count())
 
 
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Merge late and corrected declarations into a stored ledger table."""
+    merged = MergedLedger(spark, options.output)
+    if options.start_from and not merged.table.version:
+        merged.load(read_ledger(spark, options.start_from))
+    merged.merge(read_table(spark, options.filings, FILING_LINES))
+    _show(merged.read().groupBy("fiscal_year").count())
+
+
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job until it has caught up, or for good."""
+    kind, read = _STREAMS[options.stream]
+    dictionary = [function_dictionary(spark, options.functions)] if kind is LedgerAppend else []
+    job = kind(spark, options.output, *dictionary)
+    job.start(read(spark, options.inbox), options.every).awaitTermination()
+    job.read().show(truncate=80)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Save the result of a ready-made query as Parquet."""
     result = QUERIES[options.name](spark, options.tables)
@@ -164,11 +214,11 @@ def _query(spark: SparkSession, options: Options) -> None:
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "extract": (_extract, "archives landing --log --overwrite --strict"),
     "consolidate": (_consolidate, "landing ledger --log --no-save --functions --strict"),
-    "validate": (_validate, f"ledger output --control-slips --strict {_SCOPE}"),
+    "validate": (_validate, f"ledger output --control-slips --expect --strict {_SCOPE}"),
     "report": (_report, f"ledger output --functions --portuguese {_SCOPE}"),
     "run": (
         _run,
-        "archives output --landing --overwrite --functions --control-slips --portuguese "
+        "archives output --landing --overwrite --functions --control-slips --expect --portuguese "
         f"--strict {_SCOPE}",
     ),
     "diagnose": (_diagnose, "ledger output --functions"),
@@ -176,6 +226,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "scorecards": (_scorecards, f"ledger output {_SCOPE}"),
     "convert": (_convert, "ledger output"),
     "reload": (_reload, "ledger landing year --strict"),
+    "merge": (_merge, "filings output --start-from"),
+    "stream": (_stream, "stream inbox output --every --functions"),
     "query": (_query, "name tables output"),
 }
 

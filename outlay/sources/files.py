@@ -5,13 +5,14 @@ columns. The table suits millions of small deliveries, which are slow to list an
 Either way Spark holds one file in one binary value, so a single file may be up to 2 GiB.
 """
 
+import posixpath
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.errors import MissingInput
-from outlay.functions.paths import base_name
+from outlay.functions.paths import base_name, folder_year
 from outlay.runtime import LARGE_FILE_BYTES_SETTING, limit, literal_table, stacked
 from outlay.schema import DECLARATION_FILE, FILES, TEXT, columns
 from outlay.sources import filesystem
@@ -64,7 +65,15 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
     depth = urlsplit(root, allow_fragments=False).path.count("/")
     listed = (unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in scan.inputFiles())
     empty = literal_table(spark, zip(listed), columns(path=TEXT)).join(filled, "path", "left_anti")
-    return stacked(filled, empty.withColumn("content", F.lit(b"")))
+    return _in_own_folder(stacked(filled, empty.withColumn("content", F.lit(b""))), root)
+
+
+def _in_own_folder(files: DataFrame, root: str) -> DataFrame:
+    """If the root is itself a year folder, the files directly in it keep it in their path."""
+    name, path = posixpath.basename(root), F.col("path")
+    with_root = F.concat(F.lit(f"{name}/"), path)
+    is_in_year = ~path.contains("/") & folder_year(with_root).isNotNull()
+    return files.withColumn("path", F.when(is_in_year, with_root).otherwise(path))
 
 
 def read_archives(spark: SparkSession, source: str) -> DataFrame:

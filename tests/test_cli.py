@@ -1,5 +1,7 @@
 """The command line, stage by stage over real folders."""
 
+import pytest
+
 from outlay.cli import main
 from tests.support import declaration, write_files, zipped
 
@@ -8,20 +10,41 @@ def test_the_stages_run_one_by_one(spark, tmp_path, capsys):
     source = write_files(tmp_path / "zips", {"2024/a.zip": zipped(declaration("0000042"))})
     landing, ledger, copy = (str(tmp_path / name) for name in ("landed", "a.parquet", "a.csv"))
     commands = [
-        ["extract", source, landing],
+        ["extract", f"{source}/2024", landing, "--strict"],
         ["consolidate", landing, ledger, "--strict"],
         ["convert", ledger, copy],
-        ["validate", copy, str(tmp_path / "checks")],
+        ["validate", copy, str(tmp_path / "checks"), "--expect", "2024", "26"],
         ["report", copy, str(tmp_path / "reports"), "--focus-entity", "0000042"],
     ]
 
     assert [main(command) for command in commands] == [0] * len(commands)
 
-    assert f"focus_functions: {tmp_path}/reports/focus_functions.csv" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "2024: 1 of 26" in printed
+    assert f"focus_functions: {tmp_path}/reports/focus_functions.csv" in printed
     (part,) = tmp_path.glob("reports/focus_functions.csv/*.csv")
     assert part.read_text(encoding="utf-8").endswith("10;Saúde;2000,0;1500,0;75,0;1;1,5;1;1\n")
 
 
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [
+        ("diagnose {tables}/raw_ledger.parquet", "entities"),
+        ("analyse {tables}/raw_ledger.parquet", "execution_rows"),
+        ("scorecards {tables}/raw_ledger.parquet", "NA"),
+        ("merge --start-from {tables}/raw_ledger.parquet {tables}/filing_lines.parquet", "2019"),
+        ("stream ledger {tables}/filing_lines.parquet", "reject_reason"),
+        ("query level_profile {tables}", "residual"),
+    ],
+)
+def test_the_other_jobs_write_and_show_their_results(
+    spark, awkward_tables, tmp_path, capsys, command, shown
+):
+    words = [word.format(tables=awkward_tables) for word in command.split()]
+    assert main([*words, str(tmp_path)]) == 0
+    assert shown in capsys.readouterr().out and any(tmp_path.rglob("part-*"))
+
+
 def test_a_problem_with_the_input_is_one_line_and_a_status(spark, tmp_path, capsys):
     assert main(["run", str(tmp_path / "absent"), str(tmp_path / "run")]) == 1
     assert capsys.readouterr().err == f"outlay: nothing found at {tmp_path}/absent\n"
