@@ -121,9 +121,15 @@ def _schema_findings(schema: StructType) -> Iterator[tuple[str, str, int]]:
 
 def _conformed(stored: DataFrame) -> DataFrame:
     """The ledger's sixteen columns as far as they can be read, so that content checks still run."""
-    absent = {name: F.lit(None) for name in LEDGER.names if name not in stored.columns}
-    return stored.withColumns(absent).select(
-        *[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in LEDGER]
+
+    def readable(name: str) -> Column:
+        if name not in stored.columns:
+            return F.lit(None)
+        is_number = isinstance(stored.schema[name].dataType, NumericType)
+        return F.col(name) if is_number else F.col(name).cast("string")
+
+    return stored.select(
+        *[readable(field.name).try_cast(field.dataType).alias(field.name) for field in LEDGER]
     )
 
 

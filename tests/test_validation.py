@@ -43,6 +43,7 @@ def changed(level: str, column: str, value):
     return lambda ledger: ledger.withColumn(column, new)
 
 
+# The damage, broken text included, is made up for the test.
 DAMAGE = {
     "columns": (
         lambda ledger: ledger.select(*LEDGER.names[:14], "amount", "account_id"),
@@ -53,11 +54,11 @@ DAMAGE = {
         (1, "population is string"),
     ),
     "coverage": (lambda ledger: ledger.where("entity_id = 'A'"), (1, "2024: 1 of 2")),
-    "required": (lambda ledger: changed("total", "amount", None)(ledger), (3, "amount")),
+    "required": (changed("total", "amount", None), (3, "amount")),
     "levels": (lambda ledger: ledger.where("account_level != 'residual'"), (1, "residual missing")),
-    "totals": (lambda ledger: changed("total", "account", "Soma")(ledger), (3, "Soma")),
-    "hierarchy": (lambda ledger: changed("function", "function_name", None)(ledger), (3, HEALTH)),
-    "encoding": (lambda ledger: changed("total", "state", "�")(ledger), (1, "state")),
+    "totals": (changed("total", "account", "Soma"), (3, "Soma")),
+    "hierarchy": (changed("function", "function_name", None), (3, HEALTH)),
+    "encoding": (changed("total", "state", "�"), (1, "state")),
 }
 
 
@@ -81,6 +82,14 @@ def test_a_missing_column_does_not_hide_later_checks(sound, slips):
     }
 
 
+def test_a_column_of_a_wholly_different_type_does_not_stop_the_checks(sound, slips):
+    listed = sound.withColumn("population", F.array("population"))
+    assert failures(validate(listed, slips, SCOPE).checks) == {
+        "types": (1, "population is array<bigint>"),
+        "required": (12, "population"),
+    }
+
+
 @pytest.mark.parametrize(
     ("rule", "level", "column", "value"),
     [
