@@ -56,7 +56,7 @@ ODD_LABELS = [
     "10 - Saúde\n",
     "10 - Sa\rúde",
     "10 - Sa\x85de",
-    "10 - Sa�de",
+    "10 - Sa\ufffdde",
     '10.301 - Atenção; "anexo"',
     "1 - Saúde",
     "10-Saúde",
@@ -142,7 +142,7 @@ def filing_lines(draw: random.Random) -> list[dict]:
 
 def stored_ledger(draw: random.Random) -> list[dict]:
     levels = [*schema.KNOWN_LEVELS[:3], "subfunction", "Function", "", None]
-    texts = ["01", "01", "01", "NA", None, None, "", " a, b ", 'x"\\', "a\r\nb", "�", "\\N"]
+    texts = ["01", "01", "01", "NA", None, None, "", " a, b ", 'x"\\', "a\r\nb", "\ufffd", "\\N"]
     return [
         {
             **row,
@@ -192,7 +192,7 @@ def zip_archives() -> dict[str, bytes]:
 
 def landed_files() -> dict[str, bytes | str]:
     return {
-        "a/2024/finbra.csv": "﻿" + declaration("0000001", "1.000,00"),
+        "a/2024/finbra.csv": "\ufeff" + declaration("0000001", "1.000,00"),
         "a/2023/finbra.csv": declaration("0000007"),
         "a/2022/finbra.csv": declaration().encode("latin-1"),
         "b/2024/finbra.csv": b"",

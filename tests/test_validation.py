@@ -39,8 +39,11 @@ def failures(checks) -> dict[str, tuple]:
 
 
 def changed(level: str, column: str, value):
-    new = F.when(F.col("account_level") == level, F.lit(value)).otherwise(F.col(column))
-    return lambda ledger: ledger.withColumn(column, new)
+    def damage(ledger):
+        new = F.when(F.col("account_level") == level, F.lit(value)).otherwise(F.col(column))
+        return ledger.withColumn(column, new)
+
+    return damage
 
 
 # The damage, broken text included, is made up for the test.
@@ -58,7 +61,7 @@ DAMAGE = {
     "levels": (lambda ledger: ledger.where("account_level != 'residual'"), (1, "residual missing")),
     "totals": (changed("total", "account", "Soma"), (3, "Soma")),
     "hierarchy": (changed("function", "function_name", None), (3, HEALTH)),
-    "encoding": (changed("total", "state", "�"), (1, "state")),
+    "encoding": (changed("total", "state", "\ufffd"), (1, "state")),
 }
 
 
