@@ -2,7 +2,7 @@
 
 A collection is either a folder tree or, if its name ends in ``.parquet``, a table with those
 columns. The table suits millions of small deliveries, which are slow to list and open one by one.
-Either way Spark holds one file in one binary value, so a single file may be up to 2 GiB.
+Either way Spark holds a file in one value, which limits an archive to 2 GiB and a text to 1 GiB.
 """
 
 import posixpath
