@@ -100,7 +100,7 @@ def _function_signals(ledger: DataFrame) -> DataFrame:
 def _pattern_signals(ledger: DataFrame) -> DataFrame:
     """Hellinger distances from a declaration's subfunction shares to the mean and to its past.
 
-    The windows hold one entity's totals per year and account code.
+    The windows hold a row per account code and year, and codes have at most five digits.
     """
     paid_lines = ledger.where((F.col("stage") == PAID_STAGE) & F.col("entity_id").isNotNull())
     children = coded_lines(paid_lines, CHILD_LEVELS)

@@ -1,5 +1,7 @@
 """Every query against its SQL statement, on sample data, on awkward data and on no data."""
 
+from pathlib import Path
+
 import pytest
 
 from outlay.errors import MissingInput
@@ -72,3 +74,8 @@ def test_copes_with_empty_tables(spark, empty_tables, name):
     else:
         headers = 5 if name == "publish_reports" else 0
         assert len(QUERIES[name](spark, str(empty_tables)).collect()) == headers
+
+
+def test_every_query_is_described():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert all(f"`{name}`" in readme and query.__doc__ for name, query in QUERIES.items())

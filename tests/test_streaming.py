@@ -100,6 +100,23 @@ def test_a_stop_between_two_tables_is_made_good(spark, awkward_tables, tmp_path,
     assert_matches_sql(job.catch_up(stream), awkward_tables, name)
 
 
+def test_a_running_job_follows_its_inbox_and_leaves_the_session_as_it_was(spark, tmp_path):
+    job, settings = LatestExecution(spark, str(tmp_path / "job")), spark.conf.getAll
+    inbox = deliver(tmp_path / "inbox", filing(1, 0, cell("A", 100, 50)))
+    query = job.start(filing_line_stream(spark, inbox), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert values(job.read(), "execution_rate") == [(0.5,)]
+        correction = deliver(tmp_path / "outbox", filing(2, 1, cell("A", 100, 75)))
+        Path(correction, "0.parquet").rename(Path(inbox, "1.parquet"))
+        query.processAllAvailable()
+        assert values(job.read(), "execution_rate") == [(0.75,)]
+        assert "rocksdb" in query.lastProgress.json
+        assert spark.conf.getAll == settings
+    finally:
+        query.stop()
+
+
 def test_alerts_are_raised_withdrawn_and_closed(spark, tmp_path):
     job = OverExecutionAlerts(spark, str(tmp_path / "job"))
     committed, paid, more_paid = filing(5, 10, cell("A", 100, 90) + cell("A", None, 20))
