@@ -13,9 +13,9 @@ from outlay.errors import MissingInput
 from outlay.functions import display
 from outlay.plans import publish, studies
 from outlay.queries import execution
-from outlay.schema import RAW_LEDGER, columns
+from outlay.schema import MONEY, RAW_LEDGER, TEXT, columns
 from outlay.scope import Scope
-from outlay.sources.reports import read_report_lines
+from outlay.sources.reports import read_report, read_report_lines, write_report
 from tests import by_hand
 from tests.support import (
     assert_matches_sql,
@@ -150,6 +150,27 @@ def test_each_state_gets_its_own_scorecard_and_stale_ones_go(spark, tmp_path):
     }
 
 
+def test_a_state_spread_over_several_parts_stays_in_rank_order(
+    spark, awkward_tables, tmp_path, as_if_huge
+):
+    ledger = str(awkward_tables / "raw_ledger.parquet")
+    publish.publish_state_scorecards(spark, ledger, str(tmp_path))
+    folder = tmp_path / "state_scorecards.csv" / "for=AA"
+    rows = [line.split(";") for line in text_of(folder) if line.startswith("AA;")]
+    places = [(row[2], float(row[5] or "inf")) for row in rows]
+    assert len(list(folder.glob("*.csv"))) > 1 and places == sorted(places)
+
+
+def test_a_report_reads_back_with_its_types(spark, tmp_path):
+    layout = columns(code=TEXT, paid=MONEY, execution_rate=DoubleType())
+    rows = [{"code": '0;"1', "paid": Decimal("-1234.50"), "execution_rate": 2 / 3}, {"code": "NA"}]
+    write_report(frame(spark, rows, layout), str(tmp_path), ["code"])
+    assert values(read_report(spark, str(tmp_path), layout)) == [
+        ('0;"1', Decimal("-1234.50"), 0.666667),
+        ("NA", None, None),
+    ]
+
+
 def test_the_diagnosis_writes_every_profile(spark, awkward_tables, function_names, tmp_path):
     ledger = str(awkward_tables / "raw_ledger.parquet")
     written = studies.diagnose_ledger(spark, ledger, str(tmp_path), function_names)
