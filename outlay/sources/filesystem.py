@@ -70,6 +70,14 @@ def replaceable(spark: SparkSession, path: str) -> str:
     return path
 
 
+def unused_folder(spark: SparkSession, path: str) -> str:
+    """Return a path in its absolute form if it is free or an empty folder, and raise otherwise."""
+    filesystem, location = _resolve(spark, path)
+    if filesystem.exists(location) and filesystem.listStatusIterator(location).hasNext():
+        raise OccupiedOutput(f"{path} is not empty")
+    return qualified(spark, path)
+
+
 def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     """Refuse targets that are the source or hold it: Spark would clear them before reading."""
     origin = f"{qualified(spark, source)}/"
