@@ -1,6 +1,8 @@
 """Joining many rows to a smaller table that grows with the data, whatever keys are hot."""
 
+import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from outlay.functions.logic import all_of
 from outlay.runtime import BROADCAST_BYTES_SETTING, limit, measured, shuffle_partitions
 
-_Join = Callable[[DataFrame, DataFrame], DataFrame]
+_Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 # The smallest share of the rows that Spark's search for frequent items accepts.
 _SMALLEST_HOT_SHARE = 1e-4
@@ -35,40 +37,56 @@ class Lookup:
     If it fits the broadcast limit, it is broadcast and the other side is not shuffled at all. If
     not, the other side's hot keys are found first. Their part of the lookup is weighed in turn and
     broadcast, so their rows stay spread over the tasks that read them. Only the rest is shuffled.
+    If even that part is too heavy, the hot rows are salted and it is repeated for each salt.
     """
 
     def __init__(self, table: DataFrame) -> None:
         row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in table.schema), 8)
         self.table, metrics = measured(table, size=F.sum(row_bytes))
+        self.is_empty = metrics["size"] is None
         self.fits = (metrics["size"] or 0) <= limit(table.sparkSession, BROADCAST_BYTES_SETTING)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the lookup's other columns to the rows, by an ``inner`` or a ``left`` join."""
-        return self._joined(rows, keys, lambda left, right: left.join(right, list(keys), how))
+        return self._joined(rows, list(keys), lambda left, right, on: left.join(right, on, how))
 
     def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is in the lookup. Here a null equals a null."""
-        return self._joined(rows, keys, self._filter(keys, "left_semi"))
+        return self._joined(rows, list(keys), partial(_filtered, how="left_semi"))
 
     def excluding(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the lookup. Here a null equals a null."""
-        return self._joined(rows, keys, self._filter(keys, "left_anti"))
+        return self._joined(rows, list(keys), partial(_filtered, how="left_anti"))
 
-    def _filter(self, keys: Sequence[str], how: str) -> _Join:
-        def same(key: str) -> Column:
-            ours, theirs = F.col(f"rows.{key}"), F.col(f"lookup.{key}")
-            return ours.eqNullSafe(theirs) if self.table.schema[key].nullable else ours == theirs
-
-        condition = all_of(map(same, keys))
-        return lambda left, right: left.alias("rows").join(right.alias("lookup"), condition, how)
-
-    def _joined(self, rows: DataFrame, keys: Sequence[str], join: _Join) -> DataFrame:
+    def _joined(self, rows: DataFrame, keys: list[str], join: _Join) -> DataFrame:
         if self.fits:
-            return join(rows, F.broadcast(self.table))
+            return join(rows, F.broadcast(self.table), keys)
         is_hot = _has_hot_key(rows, keys)
         hot = Lookup(self.table.where(is_hot))
-        spread = join(rows.where(is_hot), hot.table.hint("broadcast" if hot.fits else "merge"))
-        return spread.unionByName(join(rows.where(~is_hot), self.table.hint("merge")))
+        if hot.fits:
+            spread = join(rows.where(is_hot), F.broadcast(hot.table), keys)
+        else:
+            spread = _salted(rows.where(is_hot), hot.table, keys, join)
+        return spread.unionByName(join(rows.where(~is_hot), self.table.hint("merge"), keys))
+
+
+def _filtered(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    def same(key: str) -> Column:
+        ours, theirs = F.col(f"rows.{key}"), F.col(f"lookup.{key}")
+        return ours.eqNullSafe(theirs) if lookup.schema[key].nullable else ours == theirs
+
+    return rows.alias("rows").join(lookup.alias("lookup"), all_of(map(same, keys)), how)
+
+
+def _salted(rows: DataFrame, lookup: DataFrame, keys: list[str], join: _Join) -> DataFrame:
+    """Join with each key's rows dealt over several tasks by a hash of their other values.
+
+    Every salt costs a copy of the lookup, so their number balances the two sides.
+    """
+    salts = math.isqrt(shuffle_partitions(rows.sparkSession)) + 1
+    dealt = rows.withColumn("_deal", F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(salts)))
+    copies = lookup.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return join(dealt, copies.hint("merge"), [*keys, "_deal"]).drop("_deal")
 
 
 def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
