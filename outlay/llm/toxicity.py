@@ -22,9 +22,11 @@ from outlay.llm.terms import count_terms, lists_by_row
 from outlay.runtime import counted, materialise, shuffle_partitions
 
 _COPY_DETECTOR = MinHash(permutations=4)
-_CANDIDATES_PER_TERM = 4
-# What is left of a toxic example's say in the choice of terms after one more term has explained it.
-_UNEXPLAINED = 0.25
+
+# What a term needs: the toxic share of its examples, and their log-likelihood ratio against the base
+# rate. The weaker demand is tested only on the toxic examples that have no term of the stronger.
+_DEMANDS = ((0.75, 10.0), (0.4, 4.5))
+
 _SMALLEST_DISTANCE = 0.05
 _NEWTON_STEPS = 50
 _RIDGE = 1e-3
@@ -38,13 +40,11 @@ class Voting:
 
     At most ``max_examples`` labelled documents are learned from, chosen by a hash of their id. At
     most ``max_terms`` terms are used, so the index that is broadcast has at most the product of the
-    two as postings. A term needs ``min_evidence``, the log-likelihood ratio of its examples' labels
-    against the base rate. The nearest ``neighbours`` vote.
+    two as postings. The nearest ``neighbours`` vote.
     """
 
     max_examples: int = 20_000
-    max_terms: int = 512
-    min_evidence: float = 6.0
+    max_terms: int = 1024
     neighbours: int = 15
 
 
@@ -108,43 +108,31 @@ def _with_term_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
     return replace_column(rows, "text", count, "terms array<int>, counts array<int>")
 
 
-def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """Each term's log-likelihood ratio against the base rate, if it is mostly in toxic examples."""
-    rate = np.clip(toxic / np.maximum(toxic + clean, 1e-9), 1e-9, 1 - 1e-9)
-    ratio = toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
-    return np.where(rate > max(base_rate, 0.5), ratio, 0.0)
-
-
-def _telling_terms(
-    rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, voting: Voting
-) -> np.ndarray:
-    """Choose terms one by one, each for the toxic examples that earlier ones left unexplained."""
+def _telling_terms(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The terms that meet one of the demands, where example ``rows[i]`` has ``terms[i]``."""
     if toxic.all() or not len(terms):
         return np.zeros(0, np.int64)
-    clean = np.bincount(terms, ~toxic[rows])
-    rows, terms = rows[toxic[rows]], terms[toxic[rows]]
-    say, chosen = np.ones(len(toxic)), np.zeros(len(clean), bool)
-    for _ in range(voting.max_terms):
-        evidence = _evidence(np.bincount(terms, say[rows], len(clean)), clean, toxic.mean())
-        evidence[chosen] = -np.inf
-        best = evidence.argmax()
-        if evidence[best] < voting.min_evidence:
-            break
-        chosen[best] = True
-        say[rows[terms == best]] *= _UNEXPLAINED
+    base_rate, clean = toxic.mean(), np.bincount(terms, ~toxic[rows])
+    unexplained, chosen = toxic.copy(), np.zeros(len(clean), bool)
+    for least_share, least_ratio in _DEMANDS:
+        hits = np.bincount(terms, unexplained[rows])
+        share = np.clip(hits / np.maximum(hits + clean, 1), 1e-9, 1 - 1e-9)
+        ratio = hits * np.log(share / base_rate) + clean * np.log((1 - share) / (1 - base_rate))
+        chosen |= (share > max(least_share, base_rate)) & (ratio >= least_ratio)
+        unexplained[rows[chosen[terms]]] = False
     return np.flatnonzero(chosen)
 
 
 def _learn(rows: DataFrame, labels: DataFrame, voting: Voting) -> tuple[list[str], dict]:
     """The vocabulary, and the examples' ids, labels and sparse counts over it."""
     examples = _without_copies(_sample(rows, labels, voting.max_examples))
-    candidates = _candidate_terms(examples, _CANDIDATES_PER_TERM * voting.max_terms)
+    candidates = _candidate_terms(examples, voting.max_terms)
     table = _with_term_counts(examples, candidates).toArrow().sort_by("doc_id")
     terms, counts = (table[name].combine_chunks() for name in ("terms", "counts"))
     owners, toxic = terms.value_parent_indices().to_numpy(), table["toxic"].to_numpy()
     terms, counts = terms.flatten().to_numpy(), counts.flatten().to_numpy()
 
-    chosen = _telling_terms(owners, terms, toxic, voting)
+    chosen = _telling_terms(owners, terms, toxic)
     used = np.isin(terms, chosen)
     return [candidates[term] for term in chosen], {
         "doc_ids": table["doc_id"].to_numpy(),
