@@ -12,7 +12,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from outlay.llm.documents import only, or_empty, texts
 from outlay.llm.forests import Forest
@@ -80,23 +79,27 @@ class MinHash:
 
 
 def fingerprint_texts(
-    rows: DataFrame, compare_with: Sequence[str] = (), minhash: MinHash = MinHash()
+    docs: DataFrame,
+    compare_with: Sequence[str] = (),
+    carry: Sequence[str] = ("doc_id",),
+    minhash: MinHash = MinHash(),
 ) -> DataFrame:
-    """Replace ``text`` by its binary ``fingerprint``, without a shuffle.
+    """The ``carry`` columns and the binary ``fingerprint`` of ``text``, without a shuffle.
 
-    Each text column in ``compare_with`` is replaced by ``<name>_fingerprint`` and ``near_<name>``,
-    the share of permutations at which it agrees with ``fingerprint``.
+    Each text column in ``compare_with`` adds ``<name>_fingerprint`` and ``near_<name>``, the share
+    of permutations at which it agrees with ``fingerprint``.
 
     Texts of any length are read whole, and equal texts have equal fingerprints. A null text is
-    empty; two empty texts are alike and unlike all others. Rows pass through one for one. Other
-    columns are carried along, unless a result takes their name.
+    empty; two empty texts are alike and unlike all others. Null ids and repeated rows pass through,
+    an empty table gives no rows, and other columns are ignored.
     """
     outputs = {"text": "fingerprint", **{name: f"{name}_fingerprint" for name in compare_with}}
-    added = [f"{name} binary" for name in outputs.values()]
-    added = StructType.fromDDL(", ".join(added + [f"near_{name} double" for name in compare_with]))
-    rows = rows.drop(*added.names)
-    carried = rows.drop(*outputs).schema
-    carried_names = carried.names
+    carried = {name: docs.schema[name].dataType.simpleString() for name in carry}
+    types = {
+        **carried,
+        **dict.fromkeys(outputs.values(), "binary"),
+        **{f"near_{name}": "double" for name in compare_with},
+    }
 
     def sign(batch: pa.RecordBatch) -> Columns:
         encoded = pa.concat_arrays([batch[name] for name in outputs]).dictionary_encode()
@@ -104,13 +107,14 @@ def fingerprint_texts(
         signed = dict(zip(outputs, np.split(distinct[encoded.indices], len(outputs)), strict=True))
         bounds = np.arange(batch.num_rows + 1) * minhash.permutations
         return {
-            **{name: batch[name] for name in carried_names},
+            **{name: batch[name] for name in carry},
             **{outputs[name]: binary_slices(signed[name].ravel(), bounds) for name in outputs},
             **{f"near_{name}": (signed[name] == signed["text"]).mean(1) for name in compare_with},
         }
 
+    rows = only(docs, **carried, **dict.fromkeys(outputs, "string"))
     readable = rows.withColumns({name: F.make_valid_utf8(or_empty(name)) for name in outputs})
-    return map_batches(readable, sign, StructType([*carried, *added]))
+    return map_batches(readable, sign, ", ".join(map(" ".join, types.items())))
 
 
 def _with_bands(rows: DataFrame, minhash: MinHash, width: int) -> DataFrame:
