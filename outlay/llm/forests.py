@@ -2,6 +2,8 @@
 
 import numpy as np
 
+EDGES = "node long, parent long"
+
 
 class Forest:
     """Union-find over the items ``0..size-1`` that takes whole arrays of links."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outlay.llm.forests import Forest
+from outlay.llm.forests import EDGES, Forest
 from outlay.llm.tasks import Columns, map_partitions, run_starts, whole_groups
 from outlay.lookup import Lookup
 from outlay.runtime import literal_table, materialise, stacked
@@ -126,4 +126,4 @@ def hamming_links(fingerprints: DataFrame, budget: int, most_leaves: int = 50_00
         raise ValueError(f"the distance must be between 0 and {BITS // 2 - 1}")
     subtries = _subtries(fingerprints, budget, most_leaves)
     dealt = subtries.repartition(*_SUBTRIE).sortWithinPartitions(*_SUBTRIE, "fingerprint")
-    return map_partitions(dealt, partial(_traverse, budget), "node long, parent long").distinct()
+    return map_partitions(dealt, partial(_traverse, budget), EDGES).distinct()

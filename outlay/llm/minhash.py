@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.llm.documents import only, or_empty, texts
-from outlay.llm.forests import Forest
+from outlay.llm.forests import EDGES, Forest
 from outlay.llm.tasks import (
     Columns,
     binary_slices,
@@ -251,7 +251,7 @@ def near_duplicate_links(
         visits = _tiles(groups).groupBy("node").agg(F.collect_set(F.struct(*_TILE)).alias("tiles"))
         sent = Lookup(visits).attach(rows, ["node"]).select(F.inline("tiles"), "node", "text")
         dealt = sent.repartition(*_TILE).sortWithinPartitions(*_TILE)
-        return map_partitions(dealt, partial(_verify, minhash, similarity), "node long, parent long")
+        return map_partitions(dealt, partial(_verify, minhash, similarity), EDGES)
 
     marked = leaders(banded, "digest").attach(banded, ["digest"], "left")
     is_copy = F.coalesce(F.col("node") > F.col("leader"), F.lit(False))

@@ -23,8 +23,8 @@ from outlay.runtime import counted, materialise, shuffle_partitions
 
 _COPY_DETECTOR = MinHash(permutations=4)
 
-# What a term needs: the toxic share of its examples, and their log-likelihood ratio against the base
-# rate. The weaker demand is tested only on the toxic examples that have no term of the stronger.
+# What a term needs: the toxic share of its examples, and their log-likelihood ratio against the
+# base rate. The weaker demand counts only the toxic examples that have no term of the stronger.
 _DEMANDS = ((0.75, 10.0), (0.4, 4.5))
 
 _SMALLEST_DISTANCE = 0.05
@@ -186,7 +186,7 @@ class _Jury:
         return float(votes @ toxic / (votes.sum() + 1)), list(evidence)
 
     def calibration(self) -> tuple[float, float]:
-        """Platt's slope and intercept, fitted to the vote that each example gets from the others."""
+        """Platt's slope and intercept, fitted to each example's vote from the others."""
         toxic, rows, terms, counts = map(self._examples.get, ("toxic", "rows", "terms", "counts"))
         if toxic.all() or not toxic.any():
             return 0.0, -np.inf

@@ -8,7 +8,6 @@ from functools import cache
 from itertools import combinations, product
 
 import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ AWKWARD = [
     (7, f"{LONG} end", "c"),
     (8, "one", "c"),
     (9, "One  TWO", "c"),
-    (10, "ÉΣ İ 😀\x00 x y\r\n<|endoftext|> it's é", ""),
+    (10, "ÉΣ İ 😀\x00\u00a0x\u2003y\r\n<|endoftext|> it's e\u0301", ""),
     (-(2**63), prose(5), "a"),
     (2**63 - 1, prose(5), "b"),
 ]

@@ -49,7 +49,7 @@ def test_a_huge_group_is_sorted_by_several_tasks(spark, in_tiny_batches):
 
 
 def test_normalising_decides_what_is_equal(spark):
-    docs = documents(spark, [(1, " A \n b"), (2, "a b"), (3, "ab")])
+    docs = documents(spark, [(1, " A\u00a0\n b"), (2, "a b"), (3, "ab")])
     found = exact_duplicates(docs, case_and_space_folded)
     assert sorted(values(found, "doc_id", "keep_id")) == [(1, 1), (2, 1), (3, 3)]
 

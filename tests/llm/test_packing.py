@@ -87,7 +87,8 @@ def test_sequences_hold_the_ids_of_their_pieces(spark, byte_tokenizer):
         for doc_id, length in zip(row["doc_ids"], row["lengths"], strict=True):
             found.append((doc_id, ids[: 4 * length]))
             ids = ids[4 * length :]
-    assert_same_rows(found, [(key[0], packed(ids)) for *key, ids in pieces(rows, byte_tokenizer, 8)])
+    expected = [(doc_id, packed(ids)) for doc_id, _, _, ids in pieces(rows, byte_tokenizer, 8)]
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])

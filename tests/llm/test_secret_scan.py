@@ -56,7 +56,7 @@ def test_the_query_counts_and_digests_the_known_shapes(spark, sample):
 def test_known_shapes_at_their_limits(spark, ranks):
     cases = {
         "😀 API_Key' = 'abc.ef' x": [("assign", "API_Key' = 'abc.ef")],
-        "passwd:abcde, token\t=abcdef, toKen=abcdef": [],
+        "passwd:abcde, token\t=abcdef, to\u212aen=abcdef": [],
         "token=token=abcdef": [("assign", "token=token=abcdef")],
         "secret:token : abcdef": [],
         f"AKIA{'A' * 15} AKIA{'A' * 16}": [("access", f"AKIA{'A' * 16}")],
@@ -92,7 +92,8 @@ def test_digests_identifiers_and_words_are_not_random(spark, ranks):
         "Donaudampfschifffahrtsgesellschaft",
         "-" * 40,
     ]
-    assert not [span for spans in found_in(spark, ranks, harmless) for span in spans if "random" in span]
+    found = [span for spans in found_in(spark, ranks, harmless) for span in spans]
+    assert found == [("hex", digest.hexdigest()[:40])]
 
 
 def test_overlapping_secrets_are_masked_once(spark, ranks):

@@ -44,9 +44,10 @@ def random_walks(seed):
 def test_the_query_matches_trying_every_pair(spark, sample):
     rows = stored(sample, "documents", "doc_id", "text")
     prints = [fingerprint(text) for _, text in rows]
+    groups = components(prints, within(3))
     expected = [
         (doc_id, f"{value:016x}", smallest_id(rows, group), doc_id == smallest_id(rows, group))
-        for (doc_id, _), value, group in zip(rows, prints, components(prints, within(3)), strict=True)
+        for (doc_id, _), value, group in zip(rows, prints, groups, strict=True)
     ]
     assert_same_rows(queries.simhash_components(spark, sample), expected)
 

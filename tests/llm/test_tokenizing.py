@@ -13,7 +13,7 @@ from outlay.llm import queries, tokenizing
 from outlay.llm.tokenizing import Encoder, vocabulary_path
 from tests.llm.corpus import packed, prose
 
-TRICKY = [*"aZé1'.,!?<|Σİ😀", *" \n\r\t\x00\x1c\x85\xa0́ 　", "'s", "<|endoftext|>"]
+TRICKY = [*"aZé01'.,!?<|Σİ😀", *" \n\r\t\x00\x1c\x85\xa0\u0301\u2003\u3000", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1, max_size=6)
 
 VARIANTS = {

@@ -56,7 +56,7 @@ def test_blocks_that_cannot_matter_are_not_scored(monkeypatch):
 
 
 def test_terms_are_words_and_their_stems():
-    found = count_terms(pa.array(["", "Écoute—écoute, a1 x", " !"]))
+    found = count_terms(pa.array(["", "Écoute—écoute, a1\u00a0x", " !"]))
     terms = found.vocabulary.take(found.terms).to_pylist()
     expected = {"écoute": 2, "écou*": 2, "écout*": 2, "a1": 1, "x": 1}
     assert dict(zip(terms, found.counts, strict=True)) == expected and set(found.rows) == {1}

@@ -64,7 +64,8 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, at_any_size, sm
 
 
 def test_a_dictionary_leads_and_every_record_is_a_frame(spark, tmp_path):
-    write_archives(similar_pages(spark), str(tmp_path), captured_at=datetime(2025, 1, 2, tzinfo=UTC))
+    moment = datetime(2025, 1, 2, tzinfo=UTC)
+    write_archives(similar_pages(spark), str(tmp_path), captured_at=moment)
     (archive,) = tmp_path.glob("*.warc.zst")
     data = archive.read_bytes()
     magic, size = struct.unpack_from("<II", data)
