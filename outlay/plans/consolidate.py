@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from outlay.errors import MissingInput, RejectedData
 from outlay.functions.logic import any_null, first_that_applies
+from outlay.functions.measures import money_sum
 from outlay.operators.classification import classification_faults, classify_accounts
 from outlay.operators.profiling import metric_rows
-from outlay.runtime import counted, materialise, run_together, stacked
+from outlay.runtime import materialise, run_together, stacked
 from outlay.schema import DECLARATION_FILE, RAW_LEDGER
-from outlay.sources.landed import VALID, audit_landed, parse_landed
+from outlay.sources.filesystem import scratch_folder
+from outlay.sources.landed import VALID, audit_and_parse
 from outlay.sources.landing import Landing, open_landing
 from outlay.sources.ledgers import ledger_format, write_ledger
-from outlay.sources.tables import write_table
+from outlay.sources.tables import write_table, write_tables
 
 _ORIGIN = ("path", "fiscal_year", "entity_id")
 
@@ -26,10 +28,12 @@ class Consolidation:
     Attributes:
         summary: files read, rows, entities per year and rows per level as ``metric, item, total``.
         provenance: the number of ledger rows that each file gave to each entity's year.
+        files: per file with data lines, its ledger rows, their amount and its quarantined lines.
     """
 
     summary: DataFrame
     provenance: DataFrame
+    files: DataFrame
 
 
 def consolidate(
@@ -48,63 +52,91 @@ def consolidate(
     ``complete_rows_only`` so are rows with a null value. They are written with their reasons to
     ``quarantine`` in the ``log`` folder, by default ``<output>.log``. A ``strict`` run stops at
     any of them before it saves anything.
+
+    Each line is parsed once, into a scratch table from which all the results are taken.
     """
     if output:
         ledger_format(output)
-    files = (open_landing(spark, source) if isinstance(source, str) else source).files()
-    faults = {"malformed": F.col("is_malformed"), **classification_faults()}
-    if complete_rows_only:
-        faults["missing_value"] = any_null(RAW_LEDGER.names)
-    lines = classify_accounts(parse_landed(files), function_names)
-    lines = lines.withColumn("reason", first_that_applies(faults))
-
-    # Lines are parsed once to be judged and once to be saved, which costs less than caching them.
-    (audit, file_count), tally = run_together(
-        spark,
-        [lambda: counted(audit_landed(files).drop("sha256")), lambda: materialise(_tally(lines))],
-    )
+    landing = open_landing(spark, source) if isinstance(source, str) else source
+    audit, file_count, rows = audit_and_parse(landing.files())
     if not file_count:
         raise MissingInput(f"no landed {DECLARATION_FILE} was found")
-    quarantine, result = _quarantine(audit, tally), _described(audit, tally)
-    if strict and (first := quarantine.orderBy("path", "line_no").first()):
-        place = f"line {first['line_no']} of " if first["line_no"] else ""
-        raise RejectedData(f"{place}{first['path']} is rejected: {first['reason']}")
-
-    if output:
+    lines = judge_lines(rows, function_names, complete_rows_only=complete_rows_only)
+    if not output and not strict:
+        return _described(audit, lines)
+
+    with scratch_folder(spark, "lines") as scratch:
+        lines = write_table(lines, f"{scratch}/lines")
+        quarantine = quarantine_of(audit, lines)
+        if strict:
+            require_empty(quarantine)
+        if not output:
+            return _described(audit, lines)
         log = log or f"{output.rstrip('/')}.log"
-        writes = [
+        steps = [
+            lambda: _logged(_described(audit, lines), log),
             lambda: write_ledger(lines.where(F.col("reason").isNull()), output),
             lambda: write_table(quarantine, f"{log}/quarantine"),
-            lambda: write_table(result.summary, f"{log}/summary"),
-            lambda: write_table(result.provenance, f"{log}/provenance"),
         ]
-        run_together(spark, writes)
-    return result
+        return run_together(spark, steps)[0]
 
 
-def _tally(lines: DataFrame) -> DataFrame:
-    """Count the accepted lines per file, entity and level; each other line keeps its own row."""
+def judge_lines(
+    rows: DataFrame, function_names: DataFrame, *, complete_rows_only: bool = False
+) -> DataFrame:
+    """Classify parsed rows. Those kept out get a ``reason``, and only they keep their line."""
+    faults = {"malformed": F.col("is_malformed"), **classification_faults()}
+    if complete_rows_only:
+        faults["missing_value"] = any_null(RAW_LEDGER.names)
     is_excluded = F.col("reason").isNotNull()
-    details = [F.when(is_excluded, F.col(name)).alias(name) for name in ("line_no", "line")]
-    return lines.groupBy(*_ORIGIN, "account_level", "reason", *details).count()
+    return (
+        classify_accounts(rows, function_names)
+        .withColumn("reason", first_that_applies(faults))
+        .withColumns({name: F.when(is_excluded, F.col(name)) for name in ("line_no", "line")})
+        .drop("is_malformed")
+    )
 
 
-def _quarantine(audit: DataFrame, tally: DataFrame) -> DataFrame:
+def quarantine_of(audit: DataFrame, lines: DataFrame) -> DataFrame:
     """The excluded lines, and a row without a line number for each invalid file."""
-    bad_lines = tally.where(F.col("reason").isNotNull())
-    bad_files = audit.where(F.col("verdict") != VALID)
+    bad_lines = lines.where(F.col("reason").isNotNull())
+    bad_files = audit.where(F.col("verdict") != VALID).drop("sha256")
     return stacked(
         bad_lines.select("path", "fiscal_year", "line_no", "reason", "line"),
         bad_files.withColumnsRenamed({"verdict": "reason", "found_header": "line"}),
     )
 
 
-def _described(audit: DataFrame, tally: DataFrame) -> Consolidation:
-    accepted, rows = tally.where(F.col("reason").isNull()), F.sum("count")
+def require_empty(quarantine: DataFrame) -> None:
+    """Stop a strict run at the first file or line that would be set aside."""
+    if first := quarantine.orderBy("path", "line_no").first():
+        place = f"line {first['line_no']} of " if first["line_no"] else ""
+        raise RejectedData(f"{place}{first['path']} is rejected: {first['reason']}")
+
+
+def _described(audit: DataFrame, lines: DataFrame) -> Consolidation:
+    is_accepted = F.col("reason").isNull()
+    tally = materialise(
+        lines.groupBy(*_ORIGIN, "account_level", "reason").agg(
+            F.count("*").alias("count"), F.sum("amount").alias("amount")
+        )
+    )
+    accepted, rows = tally.where(is_accepted), F.sum("count")
     summary = stacked(
         metric_rows(audit, "files", F.count_if(F.col("verdict") == VALID)),
         metric_rows(accepted, "rows", rows),
         metric_rows(accepted, "entities_per_year", F.count_distinct("entity_id"), "fiscal_year"),
         metric_rows(accepted, "rows_per_level", rows, "account_level"),
     )
-    return Consolidation(summary, accepted.groupBy(*_ORIGIN).agg(rows.alias("ledger_rows")))
+    files = tally.groupBy("path").agg(
+        F.sum(F.when(is_accepted, F.col("count")).otherwise(0)).alias("ledger_rows"),
+        F.sum(F.when(is_accepted, 0).otherwise(F.col("count"))).alias("quarantined_lines"),
+        money_sum(F.when(is_accepted, F.col("amount"))).alias("amount_checksum"),
+    )
+    return Consolidation(summary, accepted.groupBy(*_ORIGIN).agg(rows.alias("ledger_rows")), files)
+
+
+def _logged(result: Consolidation, log: str) -> Consolidation:
+    tables = {"summary": lambda: result.summary, "provenance": lambda: result.provenance}
+    write_tables(result.summary.sparkSession, log, tables)
+    return result

@@ -24,22 +24,24 @@ _MANIFEST = ("source_path", "fiscal_year", "target_path", "status", "target_sha2
 
 @dataclass(frozen=True)
 class Extraction:
-    """The log of a run, as written.
+    """The outcome of a run.
 
     Attributes:
         manifest: per archive, its year, target and status, and the target's checksum afterwards.
         rejected: the archives that could not be landed, with the reason.
         summary: the number of archives per status.
+        verdicts: per archive, its status and, if it was opened, the audit's verdict.
     """
 
     manifest: DataFrame
     rejected: DataFrame
     summary: DataFrame
+    verdicts: DataFrame
 
 
 def extract(
     spark: SparkSession,
-    source: str,
+    source: str | DataFrame,
     target: str | Landing,
     log: str,
     *,
@@ -53,7 +55,7 @@ def extract(
     last good archive is landed, so that changed deliveries take effect. A bad archive never
     touches its target; a ``strict`` run that meets one lands nothing.
     """
-    archives = read_archives(spark, source)
+    archives = read_archives(spark, source) if isinstance(source, str) else source
     landing = open_landing(spark, target) if isinstance(target, str) else target
     decisions = _decide(archives, landing.files(), overwrite)
     rejected = decisions.where(F.col("status") == REJECTED).select(
@@ -75,7 +77,8 @@ def extract(
         "rejected": lambda: rejected,
         "summary": lambda: counts.unpivot([], list(STATUSES), "status", "archives"),
     }
-    return Extraction(**write_tables(spark, log, logs))
+    verdicts = decisions.select("source_path", "verdict", "status")
+    return Extraction(**write_tables(spark, log, logs), verdicts=verdicts)
 
 
 def _decide(archives: DataFrame, landed: DataFrame, overwrite: bool) -> DataFrame:

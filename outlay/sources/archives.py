@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from outlay.functions.paths import folder_year
+from outlay.functions.paths import folder_year, landing_path
 from outlay.lookup import Lookup
+from outlay.runtime import materialise
 from outlay.schema import DECLARATION_FILE, DELIVERY_ENCODING, HEADER, HEADER_LINE
-from outlay.sources import unzip
-from outlay.sources.lines import numbered_lines
+from outlay.sources import streamed, unzip
+from outlay.sources.files import for_opening, size_bytes
+from outlay.sources.lines import dealt_out, numbered_lines
 
 GOOD = unzip.GOOD
 
@@ -23,13 +25,13 @@ def archive_manifest(archives: DataFrame) -> DataFrame:
         F.col("path").alias("source_path"),
         folder_year(F.col("path")).alias("fiscal_year"),
         "modified_at",
-        F.octet_length("content").cast("long").alias("size_bytes"),
+        size_bytes(archives),
     )
 
 
 def audit_archives(archives: DataFrame) -> DataFrame:
     """Say for each archive whether it is ``good`` or why not. No archive can stop the audit."""
-    inspections = archives.select("path", "content").mapInArrow(
+    inspections = for_opening(archives).mapInArrow(
         _READER.inspect, from_arrow_schema(unzip.INSPECTIONS)
     )
     verdict = F.when(F.col("fiscal_year").isNull(), "bad_year").otherwise(F.col("verdict"))
@@ -52,23 +54,28 @@ def only(archives: DataFrame, chosen: DataFrame) -> DataFrame:
     return Lookup(paths).matching(archives, ["path"])
 
 
-def member_blocks(archives: DataFrame, *, audited: bool, whole: bool = False) -> DataFrame:
+def member_blocks(archives: DataFrame, *, audited: bool) -> DataFrame:
     """The members of the good archives in UTF-8, as ``path, lines_before, content, sha256``.
 
-    ``audited`` says that all the archives are known to be good. Unless it is wanted ``whole``, a
-    large member comes as several rows of about a megabyte, cut after whole lines. The member's
-    checksum is on its first row only.
+    ``audited`` says that all the archives are known to be good. A large member comes as several
+    rows of about a megabyte, cut after whole lines. Its checksum is on its first row only.
     """
     in_year_folders = archives.where(folder_year(F.col("path")).isNotNull())
-    return in_year_folders.select("path", "content").mapInArrow(
-        partial(_READER.read, audited=audited, whole=whole), from_arrow_schema(unzip.BLOCKS)
+    return for_opening(in_year_folders).mapInArrow(
+        partial(_READER.read, audited=audited), from_arrow_schema(streamed.BLOCKS)
     )
 
 
+def land_members(good: DataFrame, root: str) -> DataFrame:
+    """Write good archives' members as files under a root, and return their ``path, sha256``."""
+    targets = for_opening(good.withColumn("path", landing_path(F.col("path"))))
+    land = partial(_READER.land, root)
+    return materialise(targets.mapInArrow(land, from_arrow_schema(unzip.CHECKSUMS)))
+
+
 def member_lines(archives: DataFrame, *, audited: bool = False) -> DataFrame:
     """The numbered, decoded lines of the good archives."""
-    read = partial(member_blocks, audited=audited)
-    return numbered_lines(archives, read, read)
+    return numbered_lines(dealt_out(member_blocks(archives, audited=audited)))
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:

@@ -1,24 +1,27 @@
-"""Collections of files as tables of ``path, modified_at, content``.
+"""Collections of files, each with its ``path`` and ``modified_at``.
 
-A collection is either a folder tree or, if its name ends in ``.parquet``, a table with those
-columns. The table suits millions of small deliveries, which are slow to list and open one by one.
-Either way Spark holds a file in one value, which limits an archive to 2 GiB and a text to 1 GiB.
+A collection is a folder tree or, if its name ends in ``.parquet``, a table. A table holds each
+file's ``content``, which suits millions of small deliveries that are slow to open one by one. A
+folder gives each file's ``size_bytes`` and ``location``; tasks stream it from there, so it may have
+any size and any name.
 """
 
 import posixpath
-from urllib.parse import unquote, urlsplit
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from outlay.errors import MissingInput
 from outlay.functions.paths import base_name, folder_year
-from outlay.runtime import LARGE_FILE_BYTES_SETTING, limit, literal_table, stacked
+from outlay.runtime import literal_table, measured, shuffle_partitions, stacked
 from outlay.schema import DECLARATION_FILE, FILES, TEXT, columns
-from outlay.sources import filesystem
+from outlay.sources import filesystem, walking
 from outlay.sources.tables import read_table
 
 ARCHIVE_SUFFIX = ".zip"
+FOLDERS_PER_TASK = 2_000
 
 
 def is_table(location: str) -> bool:
@@ -26,6 +29,11 @@ def is_table(location: str) -> bool:
     return filesystem.extension(location) == ".parquet"
 
 
+def is_listing(files: DataFrame) -> bool:
+    """Whether a collection points to its files instead of holding them."""
+    return "location" in files.columns
+
+
 def is_archive() -> Column:
     """True on the files that count as deliveries."""
     return F.col("path").endswith(ARCHIVE_SUFFIX)
@@ -36,36 +44,38 @@ def is_declaration() -> Column:
     return base_name(F.col("path")) == DECLARATION_FILE
 
 
-def is_large(spark: SparkSession) -> Column:
-    """True on files whose lines are worth spreading over several tasks."""
-    return F.octet_length("content") > limit(spark, LARGE_FILE_BYTES_SETTING)
+def size_bytes(files: DataFrame) -> Column:
+    """Each file's length, for which no file of a folder is opened."""
+    size = F.col("size_bytes") if is_listing(files) else F.octet_length("content").cast("long")
+    return size.alias("size_bytes")
 
 
-def relative_to(files: DataFrame, root: str) -> DataFrame:
-    """Turn the rows of Spark's binary file source into a collection rooted at a qualified path."""
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+def for_opening(files: DataFrame) -> DataFrame:
+    """Just ``path`` and what a task needs to open the file. A listing is dealt over all tasks."""
+    if not is_listing(files):
+        return files.select("path", "content")
+    return files.select("path", "location").repartition(shuffle_partitions(files.sparkSession))
 
 
-def read_folder(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """The files at any depth under a folder whose names match a glob pattern.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file at any depth under a folder, empty ones too, whatever it is called.
 
-    Spark lists empty files but gives them no row. An empty delivery must be reported like any
-    other bad one, so those rows are restored from the listing.
+    Tasks do the listing. Each walks a bounded number of folders, and those still left are dealt out
+    again, so a wide tree is listed by many tasks and no list of names is ever collected.
     """
     root = filesystem.qualified(spark, filesystem.require(spark, folder))
-    reader = spark.read.format("binaryFile")
-    scan = reader.options(recursiveFileLookup=True, pathGlobFilter=name_pattern).load(
-        filesystem.escape_glob(root)
-    )
-    filled = relative_to(scan, root)
-    depth = urlsplit(root, allow_fragments=False).path.count("/")
-    listed = (unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in scan.inputFiles())
-    empty = literal_table(spark, zip(listed), columns(path=TEXT)).join(filled, "path", "left_anti")
-    return _in_own_folder(stacked(filled, empty.withColumn("content", F.lit(b""))), root)
+    if filesystem.is_file(spark, root):
+        raise MissingInput(f"{folder} is a file, not a folder")
+    walk, is_folder = partial(walking.walk, root, FOLDERS_PER_TASK), F.col("is_folder")
+    waiting, found = literal_table(spark, [("",)], columns(path=TEXT)), []
+    while True:
+        walked = waiting.mapInArrow(walk, from_arrow_schema(walking.ENTRIES))
+        entries, left = measured(walked, folders=F.count_if(is_folder))
+        found.append(entries.where(~is_folder).drop("is_folder"))
+        if not left["folders"]:
+            location = F.concat(F.lit(f"{root}/"), "path")
+            return _in_own_folder(stacked(*found).withColumn("location", location), root)
+        waiting = entries.where(is_folder).select("path").repartition(shuffle_partitions(spark))
 
 
 def _in_own_folder(files: DataFrame, root: str) -> DataFrame:
@@ -78,10 +88,8 @@ def _in_own_folder(files: DataFrame, root: str) -> DataFrame:
 
 def read_archives(spark: SparkSession, source: str) -> DataFrame:
     """The delivered archives of a folder or table; it is an error if there are none."""
-    if is_table(source):
-        archives = read_table(spark, source, FILES).where(is_archive())
-    else:
-        archives = read_folder(spark, source, f"*{ARCHIVE_SUFFIX}")
+    files = read_table(spark, source, FILES) if is_table(source) else list_folder(spark, source)
+    archives = files.where(is_archive())
     if archives.isEmpty():
         raise MissingInput(f"no {ARCHIVE_SUFFIX} archive in {source}")
     return archives

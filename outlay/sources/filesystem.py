@@ -1,11 +1,14 @@
 """Looking at paths through Hadoop, so that every file system Spark reads is supported."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
 from outlay.errors import MissingInput, OccupiedOutput
+from outlay.runtime import new_run_folder
 
 # The names that Spark gives to what it writes: parts, partition folders, markers and hidden files.
 _SPARK_OUTPUT = "{part-*,*=*,_*,.*}"
@@ -61,12 +64,18 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def holds_only(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether a path is free, or a folder in which every name matches a glob pattern."""
+    if not exists(spark, path):
+        return True
+    foreign = len(_glob(spark, path, "*")) - len(_glob(spark, path, pattern))
+    return not foreign and not is_file(spark, path)
+
+
 def replaceable(spark: SparkSession, path: str) -> str:
     """Return a path if it is free or holds only a table that Spark wrote, and raise otherwise."""
-    if exists(spark, path):
-        foreign = len(_glob(spark, path, "*")) - len(_glob(spark, path, _SPARK_OUTPUT))
-        if foreign or is_file(spark, path):
-            raise OccupiedOutput(f"{path} holds something other than an earlier result")
+    if not holds_only(spark, path, _SPARK_OUTPUT):
+        raise OccupiedOutput(f"{path} holds something other than an earlier result")
     return path
 
 
@@ -78,6 +87,18 @@ def unused_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """Make a new folder for one job's intermediate tables, and remove it when the job is over."""
+    folder = unused_folder(spark, new_run_folder(spark, job))
+    filesystem, location = _resolve(spark, folder)
+    filesystem.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(location, True)
+
+
 def require_apart(spark: SparkSession, source: str, *targets: str) -> None:
     """Refuse targets that are the source or hold it: Spark would clear them before reading."""
     origin = f"{qualified(spark, source)}/"

@@ -1,22 +1,36 @@
 """Landed declaration files: UTF-8 text with three metadata lines, a header and data lines.
 
 A table of files has a row per file. A landing table also has further rows for a large file, each
-with the number of ``lines_before`` it. Those were checked and landed together with the first.
+with the number of ``lines_before`` it. Those were checked and landed together with the first. A
+file in a folder is streamed once for its verdict, and then many tasks read and parse its blocks.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from outlay.functions.logic import first_that_applies
 from outlay.functions.paths import folder_year
+from outlay.runtime import LARGE_FILE_BYTES_SETTING, limit, measured
 from outlay.schema import HEADER, HEADER_LINE
-from outlay.sources.files import is_declaration
-from outlay.sources.lines import numbered_lines, parse_lines
+from outlay.sources import streamed
+from outlay.sources.files import for_opening, is_declaration, is_listing
+from outlay.sources.lines import dealt_out, numbered_lines, parse_lines
 
 VALID = "valid"
-LINES_PER_BLOCK = 5_000
 
-_BLOCK = rf"(?:[^\n]*+\n|[^\n]++\z){{1,{LINES_PER_BLOCK}}}+"
+_AUDIT = ("path", "fiscal_year", "verdict", "found_header", "sha256")
+
+
+class Landed(NamedTuple):
+    """The stored verdicts on some files, their number, and the valid ones' typed rows."""
+
+    audit: DataFrame
+    files: int
+    rows: DataFrame
 
 
 def as_blocks(files: DataFrame) -> DataFrame:
@@ -31,62 +45,126 @@ def _is_first_block() -> Column:
     return F.col("lines_before") == 0
 
 
-def _text() -> Column:
-    return F.col("content").cast("string")
+def _through_line_ends(data: Column, count: int) -> Column:
+    """The bytes up to and including so many line ends; one more than all if there are fewer."""
+    return F.octet_length(F.substring_index(data.cast("string"), "\n", count)) + 1
 
 
-def _header_line() -> Column:
-    """The line where the header belongs, with any line end; empty if the file ends before it."""
-    start, end = (
-        F.octet_length(F.substring_index(_text(), "\n", line_ends)) + 1
-        for line_ends in (HEADER_LINE - 1, HEADER_LINE)
-    )
-    return F.substr("content", start + 1, end - start).cast("string")
+def _held_facts() -> tuple[Column, Column]:
+    """Whether ``content`` is UTF-8, and the line where its header belongs, with any line end."""
+    content = F.col("content")
+    start, end = (_through_line_ends(content, count) for count in (HEADER_LINE - 1, HEADER_LINE))
+    return F.is_valid_utf8(content.cast("string")), F.substr(content, start + 1, end - start)
 
 
-def _header() -> Column:
-    return F.regexp_replace(_header_line(), r"\r?\n\z", "")
+def _header(header_line: Column) -> Column:
+    return F.regexp_replace(header_line.cast("string"), r"\r?\n\z", "")
 
 
-def _verdict() -> Column:
+def _verdict(is_utf8: Column, header_line: Column) -> Column:
     return first_that_applies(
         {
             "bad_year": folder_year(F.col("path")).isNull(),
-            "bad_encoding": ~F.is_valid_utf8(_text()),
-            "too_short": _header_line() == "",
-            "bad_header": _header() != HEADER,
+            "bad_encoding": ~is_utf8,
+            "too_short": F.octet_length(header_line) == 0,
+            "bad_header": _header(header_line) != HEADER,
             VALID: F.lit(True),
         }
     )
 
 
+def _judged(files: DataFrame) -> DataFrame:
+    files = files.where(is_declaration())
+    if is_listing(files):
+        examine = partial(streamed.examine_texts, HEADER_LINE)
+        rows = for_opening(files).mapInArrow(examine, from_arrow_schema(streamed.TEXT_FACTS))
+        is_utf8, header_line = F.col("is_utf8"), F.col("header_line")
+    else:
+        rows = as_blocks(files).where(_is_first_block())
+        rows = rows.withColumn("sha256", F.coalesce("sha256", F.sha2("content", 256)))
+        is_utf8, header_line = _held_facts()
+    return rows.withColumn("verdict", _verdict(is_utf8, header_line)).withColumns(
+        {
+            "fiscal_year": folder_year(F.col("path")),
+            "found_header": F.when(F.col("verdict") == "bad_header", _header(header_line)),
+        }
+    )
+
+
 def audit_landed(files: DataFrame) -> DataFrame:
     """Say for each declaration file whether it is ``valid`` or why it must be landed again."""
+    return _judged(files).select(*_AUDIT)
+
+
+def _in_smaller_blocks(blocks: DataFrame) -> DataFrame:
+    """Cut large values after the first line end of every megabyte, working on bytes only."""
+    content, step = F.col("content"), F.lit(streamed.BLOCK_BYTES)
+    size = F.octet_length(content)
+
+    def cut_after(offset: Column) -> Column:
+        reach = _through_line_ends(F.substr(content, offset + 1, step), 1)
+        return F.when((offset > 0) & (reach <= step) & (reach < size - offset), offset + reach)
+
+    def piece(start: Column, end: Column) -> Column:
+        return F.substr(content, start + 1, end - start)
+
+    def add_lines(totals: Column, data: Column) -> Column:
+        text = data.cast("string")
+        lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+        return F.array_append(totals, F.element_at(totals, -1) + lines)
+
+    pieces = F.zip_with(F.array_prepend("cuts", 0), F.array_append("cuts", size), piece)
+    all_but_last = F.slice("content", 1, F.size("content") - 1)
     return (
-        as_blocks(files)
-        .where(is_declaration() & _is_first_block())
-        .withColumn("verdict", _verdict())
-        .select(
-            "path",
-            folder_year(F.col("path")).alias("fiscal_year"),
-            "verdict",
-            F.when(F.col("verdict") == "bad_header", _header()).alias("found_header"),
-            F.coalesce("sha256", F.sha2("content", 256)).alias("sha256"),
+        blocks.withColumn(
+            "cuts", F.array_compact(F.transform(F.sequence(F.lit(0), size, step), cut_after))
         )
+        .withColumn("content", pieces)
+        .withColumn("lines_before", F.aggregate(all_but_last, F.array("lines_before"), add_lines))
+        .select("path", F.inline(F.arrays_zip("lines_before", "content")))
     )
 
 
-def _in_smaller_blocks(blocks: DataFrame) -> DataFrame:
-    pieces = F.posexplode(F.regexp_extract_all(_text(), F.lit(_BLOCK), 0)).alias("index", "text")
-    return blocks.select("path", "lines_before", pieces).withColumns(
-        {
-            "lines_before": F.col("lines_before") + F.col("index").cast("long") * LINES_PER_BLOCK,
-            "content": F.col("text").cast("binary"),
-        }
-    )
+def _valid_values(files: DataFrame) -> DataFrame:
+    is_valid = ~_is_first_block() | (_verdict(*_held_facts()) == VALID)
+    return as_blocks(files).where(is_declaration() & is_valid)
+
+
+def _valid_ranges(judged: DataFrame) -> DataFrame:
+    valid = judged.where(F.col("verdict") == VALID)
+    ranges = dealt_out(valid.select("path", "location", F.inline("ranges")))
+    return ranges.mapInArrow(streamed.read_ranges, from_arrow_schema(streamed.BLOCKS))
+
+
+def landed_blocks(files: DataFrame) -> DataFrame:
+    """The valid files as ``path, lines_before, content``: whole lines, dealt over all tasks."""
+    if is_listing(files):
+        return _valid_ranges(_judged(files))
+    return dealt_out(_in_smaller_blocks(_valid_values(files)))
 
 
 def parse_landed(files: DataFrame) -> DataFrame:
     """Read the valid declaration files into typed rows that point back to file and line."""
-    valid = as_blocks(files).where(is_declaration() & (~_is_first_block() | (_verdict() == VALID)))
-    return parse_lines(numbered_lines(valid, lambda blocks: blocks, _in_smaller_blocks))
+    return parse_lines(numbered_lines(landed_blocks(files)))
+
+
+def audit_and_parse(files: DataFrame) -> Landed:
+    """Audit the files now, and plan one more reading of them that gives their typed rows.
+
+    The audit shows whether a table's text needs dealing out: not if it comes in small values and
+    enough splits, as a large landing table does.
+    """
+    spark, judged = files.sparkSession, _judged(files)
+    if is_listing(files):
+        audit, seen = measured(judged, files=F.count("*"))
+        blocks = _valid_ranges(audit)
+    else:
+        layout = {"size": F.octet_length("content"), "split": F.spark_partition_id()}
+        audit, seen = measured(
+            judged.withColumns(layout).select(*_AUDIT, *layout),
+            files=F.count("*"),
+            is_spread=(F.max("size") <= limit(spark, LARGE_FILE_BYTES_SETTING))
+            & (F.approx_count_distinct("split") >= spark.sparkContext.defaultParallelism),
+        )
+        blocks = _valid_values(files) if seen["is_spread"] else landed_blocks(files)
+    return Landed(audit.select(*_AUDIT), seen["files"], parse_lines(numbered_lines(blocks)))

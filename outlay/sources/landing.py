@@ -4,22 +4,17 @@ It is a folder tree with one text file per sender and year or, if its name ends
 a table of those files. In both a file appears whole or not at all.
 """
 
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay.functions.paths import landing_path
-from outlay.runtime import literal_table, materialise
-from outlay.schema import DECLARATION_FILE, FILES, INTEGER, TEXT, columns, joined
+from outlay.runtime import literal_table
+from outlay.schema import FILES, INTEGER, TEXT, columns, joined
 from outlay.sources import filesystem
-from outlay.sources.archives import member_blocks
-from outlay.sources.files import is_declaration, is_table, read_folder
+from outlay.sources.archives import land_members, member_blocks
+from outlay.sources.files import is_declaration, is_table, list_folder
 from outlay.sources.keyed_table import UPDATE_FOLDERS, KeyedTable
 from outlay.sources.landed import VALID, as_blocks, audit_landed
 from outlay.sources.tables import read_table
@@ -30,11 +25,6 @@ _BLOCKS = joined(FILES, columns(lines_before=INTEGER, sha256=TEXT))
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 4}
 
 
-def _landed_form(good: DataFrame, *, whole: bool) -> DataFrame:
-    blocks = member_blocks(good, audited=True, whole=whole)
-    return blocks.withColumn("path", landing_path(F.col("path")))
-
-
 @dataclass(frozen=True)
 class LandingTable:
     """Landed files as a table. Landing more files leaves the stored ones untouched.
@@ -50,7 +40,9 @@ class LandingTable:
 
     def land(self, good: DataFrame) -> DataFrame:
         """Store the members of good archives in one step and return their ``path, sha256``."""
-        blocks = _landed_form(good, whole=False).withColumn("modified_at", F.current_timestamp())
+        blocks = member_blocks(good, audited=True).withColumns(
+            {"path": landing_path(F.col("path")), "modified_at": F.current_timestamp()}
+        )
         return self.table.replace(blocks).select("path", "sha256").dropna()
 
 
@@ -65,32 +57,15 @@ class LandingFolder:
         """The declaration files that are there now."""
         if not filesystem.exists(self.spark, self.folder):
             return literal_table(self.spark, [], FILES)
-        return read_folder(self.spark, self.folder, DECLARATION_FILE)
+        return list_folder(self.spark, self.folder).where(is_declaration())
 
     def land(self, good: DataFrame) -> DataFrame:
         """Write the members of good archives as files and return their ``path, sha256``.
 
-        A file is written under a hidden name and then renamed. A task that is run again writes
+        A file is streamed under a name of its own and then renamed. A task that is run again writes
         the same bytes to the same paths.
         """
-        root = filesystem.qualified(self.spark, self.folder).removeprefix("file:")
-
-        def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            store, base = arrow_fs.FileSystem.from_uri(root)
-            for batch in batches:
-                for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                    if posixpath.pardir in path.split("/"):
-                        raise ValueError(f"{path} would be landed outside {root}")
-                    folder = posixpath.dirname(f"{base}/{path}")
-                    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-                    store.create_dir(folder)
-                    with store.open_output_stream(unfinished) as stream:
-                        stream.write(content.as_buffer())
-                    store.move(unfinished, f"{base}/{path}")
-                yield batch.select(["path", "sha256"])
-
-        files = _landed_form(good, whole=True)
-        return materialise(files.mapInArrow(write, "path string, sha256 string"))
+        return land_members(good, filesystem.qualified(self.spark, self.folder))
 
 
 Landing = LandingTable | LandingFolder
@@ -127,13 +102,9 @@ def _plain_files(spark: SparkSession, location: str) -> DataFrame | None:
     return as_blocks(reader.parquet(*map(filesystem.escape_glob, others))) if others else None
 
 
-def landing_freshness(archives: DataFrame, files: DataFrame) -> DataFrame:
-    """Compare each valid landed file with what landing its folder again would give.
-
-    Extraction skips valid files, so a changed delivery goes unnoticed. A file is ``current``,
-    ``outdated``, or ``orphaned`` if its folder has no good archive left to land it from.
-    """
-    delivered = (
+def last_deliveries(archives: DataFrame) -> DataFrame:
+    """Per landing ``path``: its folder's last good archive, and the checksum of what that lands."""
+    return (
         member_blocks(archives, audited=False)
         .where(F.col("sha256").isNotNull())
         .withColumnRenamed("path", "source_path")
@@ -143,6 +114,14 @@ def landing_freshness(archives: DataFrame, files: DataFrame) -> DataFrame:
             F.max_by("sha256", "source_path").alias("delivered_sha256"),
         )
     )
+
+
+def landing_freshness(archives: DataFrame, files: DataFrame) -> DataFrame:
+    """Compare each valid landed file with what landing its folder again would give.
+
+    Extraction skips valid files, so a changed delivery goes unnoticed. A file is ``current``,
+    ``outdated``, or ``orphaned`` if its folder has no good archive left to land it from.
+    """
     freshness = (
         F.when(F.col("source_path").isNull(), "orphaned")
         .when(F.col("sha256") == F.col("delivered_sha256"), "current")
@@ -151,6 +130,6 @@ def landing_freshness(archives: DataFrame, files: DataFrame) -> DataFrame:
     return (
         audit_landed(files)
         .where(F.col("verdict") == VALID)
-        .join(delivered, "path", "left")
+        .join(last_deliveries(archives), "path", "left")
         .select("path", "fiscal_year", "source_path", freshness.alias("freshness"))
     )

@@ -1,35 +1,27 @@
 """From blocks of declaration text to numbered lines and on to typed rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay.functions.parsing import parse_amount, parse_integer, split_fields
 from outlay.functions.paths import folder_year
+from outlay.runtime import shuffle_partitions
 from outlay.schema import HEADER_LINE, RAW_LEDGER
-from outlay.sources.files import is_large
-
-BlockReader = Callable[[DataFrame], DataFrame]
 
-_BLOCK = ("path", "lines_before", "content")
 _FIELDS = RAW_LEDGER.names[1:]
 _NUMBER_READERS = {"population": parse_integer, "amount": parse_amount}
 
 
-def numbered_lines(files: DataFrame, read_small: BlockReader, read_large: BlockReader) -> DataFrame:
-    """Every line of every file as ``path, fiscal_year, line_no, line``.
+def dealt_out(blocks: DataFrame) -> DataFrame:
+    """Spread blocks evenly, so that one sender's huge delivery is parsed by many tasks."""
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), "path", "lines_before")
 
-    The readers turn files into blocks of whole lines, ``path, lines_before, content``. An ordinary
-    file stays in the task that read it. Only the blocks of large files are shuffled, so that one
-    sender's huge delivery is parsed by many tasks.
+
+def numbered_lines(blocks: DataFrame) -> DataFrame:
+    """Turn blocks of whole lines, ``path, lines_before, content``, into numbered lines.
 
     LF and CRLF end a line, and a final line end starts no new one.
     """
-    large = is_large(files.sparkSession)
-    spread = read_large(files.where(large)).select(*_BLOCK).repartition("path", "lines_before")
-    blocks = read_small(files.where(~large)).select(*_BLOCK).union(spread)
-
     text, pieces = F.col("content").cast("string"), F.col("pieces")
     split = blocks.select(
         "path",

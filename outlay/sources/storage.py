@@ -6,6 +6,8 @@ S3, GCS and Azure). Locations are in Hadoop's qualified form, such as ``file:/da
 ``s3a://bucket/key``, in which nothing is escaped. The module travels with the tasks.
 """
 
+import errno
+import io
 import posixpath
 import re
 import sys
@@ -48,6 +50,50 @@ def open_file(location: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+class StorageFailure(Exception):
+    """The store failed to give a file's bytes. Unlike damage in a file, this may pass."""
+
+
+class _Seekable(io.RawIOBase):
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._position = file, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._file.size())[whence]
+        if position < 0:
+            raise OSError(errno.EINVAL, "the position is before the file's start")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._file.size() - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageFailure(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
+def open_untrusted(location: str) -> io.BufferedReader:
+    """Open a file for a parser that reports damage as ``OSError``.
+
+    A failing store raises :class:`StorageFailure`, so it is not mistaken for a damaged file.
+    """
+    return io.BufferedReader(_Seekable(open_file(location)))
+
+
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that takes its name only once it is complete.

@@ -57,6 +57,10 @@ class Tables:
         """Where a table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def files(self, name: str) -> DataFrame:
+        """A table of delivered or landed files."""
+        return read_table(self.spark, self.path(name), schema.FILES)
+
     @property
     def raw_ledger(self) -> DataFrame:
         """The declared lines of all years, typed but neither classified nor checked."""

@@ -1,31 +1,34 @@
 """The part of reading archives that Spark has no function for: inflating a ZIP member.
 
-These functions run on executors over Arrow batches. A member is streamed in blocks, so auditing
-and reading it take little memory whatever its size. The module imports nothing from its package
-and travels with the tasks, so executors need not have the package installed.
+These functions run on executors over Arrow batches of archives, each given by its ``content`` or
+its ``location``. A member is streamed in blocks, so auditing and reading it take little memory
+whatever its size. The module travels with the tasks, so executors need not have the package.
 """
 
 import hashlib
 import io
 import lzma
+import posixpath
 import struct
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from outlay.sources.storage import create_file, open_untrusted
+from outlay.sources.streamed import BLOCK_BYTES, BLOCKS, LineCounter, batched, chunks_of, rows_of
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GOOD = "good"
 
-BLOCK_BYTES = 1 << 20
-_BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 10_000
+# A member up to this size is kept from its inspection, so that it is inflated only once.
+_KEPT_BYTES = 64 << 20
 
 INSPECTIONS = pa.schema(
     {
@@ -35,9 +38,7 @@ INSPECTIONS = pa.schema(
         "line_count": pa.int64(),
     }
 )
-BLOCKS = pa.schema(
-    {"path": pa.string(), "lines_before": pa.int64(), "content": pa.binary(), "sha256": pa.string()}
-)
+CHECKSUMS = pa.schema({"path": pa.string(), "sha256": pa.string()})
 
 _UNREADABLE = (
     zipfile.BadZipFile,
@@ -52,27 +53,19 @@ _UNREADABLE = (
 )
 
 
-def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, io.BytesIO]]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            yield path.as_py(), io.BytesIO(content.as_py())
-
-
-def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        size += len(row.get("content", b""))
-        if size >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, size = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
+def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO]]:
+    for row in rows_of(batches):
+        file = io.BytesIO(row["content"]) if "content" in row else open_untrusted(row["location"])
+        with file:
+            yield row["path"], file
 
 
 @dataclass(frozen=True)
 class MemberReader:
-    """Reads from each archive the one member with a given base name, in any case."""
+    """Reads from each archive the one member with a given base name, in any case.
+
+    The ``encoding`` must have one byte per character, since chunks are decoded one by one.
+    """
 
     name: str
     encoding: str
@@ -81,69 +74,86 @@ class MemberReader:
 
     def inspect(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per archive: a verdict on its member and, if that is good, its name and line count."""
-        rows = ({"path": path, **self._inspection(content)} for path, content in _archives(batches))
-        return _batched(rows, INSPECTIONS)
+        rows = ({"path": path, **self._inspection(file)[0]} for path, file in _archives(batches))
+        return batched(rows, INSPECTIONS)
 
-    def read(
-        self, batches: Iterable[pa.RecordBatch], *, audited: bool, whole: bool
-    ) -> Iterator[pa.RecordBatch]:
-        """The good members as UTF-8, whole or in blocks of whole lines.
+    def read(self, batches: Iterable[pa.RecordBatch], *, audited: bool) -> Iterator[pa.RecordBatch]:
+        """The good members as UTF-8, in blocks of whole lines.
 
         Damage may only show at a member's end, so an archive that has not been ``audited`` is
         inspected first. A member's first block carries the checksum of all, and so comes last.
         """
 
         def blocks() -> Iterator[dict]:
-            for path, content in _archives(batches):
-                if not audited and self._inspection(content)["verdict"] != GOOD:
+            for path, file in _archives(batches):
+                found, kept = ({"verdict": GOOD}, b"") if audited else self._inspection(file)
+                if found["verdict"] != GOOD:
                     continue
-                rows = (
-                    {"path": path, "lines_before": before, "content": self._text(data).encode()}
-                    for before, data in self._blocks(zipfile.ZipFile(content), whole)
-                )
-                first = next(rows)
-                digest = hashlib.sha256(first["content"])
-                for row in rows:
-                    digest.update(row["content"])
-                    yield row
+                with io.BytesIO(kept) if kept else self._open_member(file) as stream:
+                    rows = ({"path": path, **block} for block in self._blocks(stream))
+                    first = next(rows)
+                    digest = hashlib.sha256(first["content"])
+                    for row in rows:
+                        digest.update(row["content"])
+                        yield row
                 yield {**first, "sha256": digest.hexdigest()}
 
-        return _batched(blocks(), BLOCKS)
+        return batched(blocks(), BLOCKS)
 
-    def _text(self, data: bytes) -> str:
-        return data.decode(self.encoding)
+    def land(self, root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stream each audited archive's member into a UTF-8 file at its ``path`` under a root."""
+
+        def checksums() -> Iterator[dict]:
+            for path, file in _archives(batches):
+                if posixpath.pardir in path.split("/"):
+                    raise ValueError(f"{path} would be landed outside {root}")
+                digest = hashlib.sha256()
+                with self._open_member(file) as stream, create_file(f"{root}/{path}") as target:
+                    for chunk in map(self._as_utf8, chunks_of(stream)):
+                        target.write(chunk)
+                        digest.update(chunk)
+                yield {"path": path, "sha256": digest.hexdigest()}
+
+        return batched(checksums(), CHECKSUMS)
+
+    def _as_utf8(self, data: bytes) -> bytes:
+        return data.decode(self.encoding).encode()
 
     def _members(self, archive: zipfile.ZipFile) -> list[zipfile.ZipInfo]:
         entries = archive.infolist()
         return [entry for entry in entries if entry.filename.split("/")[-1].lower() == self.name]
 
-    def _blocks(self, archive: zipfile.ZipFile, whole: bool = False) -> Iterator[tuple[int, bytes]]:
-        """Each block with the number of lines before it. The first reaches past the header.
+    def _open_member(self, file: BinaryIO) -> BinaryIO:
+        archive = zipfile.ZipFile(file)
+        return archive.open(self._members(archive)[0])
 
-        Reading a member to its end verifies its checksum.
-        """
-        with archive.open(self._members(archive)[0]) as stream:
-            lines_before, opening = 0, b"".join(stream.readline() for _ in range(self.header_line))
-            while data := opening + stream.read(-1 if whole else BLOCK_BYTES) + stream.readline():
-                yield lines_before, data
-                lines_before, opening = lines_before + data.count(b"\n"), b""
-
-    def _inspection(self, content: io.BytesIO) -> dict:
-        lines, opening = 0, b""
+    def _blocks(self, stream: BinaryIO) -> Iterator[dict]:
+        """Each block with the number of lines before it. The first reaches past the header."""
+        lines_before, opening = 0, b"".join(stream.readline() for _ in range(self.header_line))
+        while data := opening + stream.read(BLOCK_BYTES) + stream.readline():
+            yield {"lines_before": lines_before, "content": self._as_utf8(data)}
+            lines_before, opening = lines_before + data.count(b"\n"), b""
+
+    def _inspection(self, file: BinaryIO) -> tuple[dict, bytes]:
+        """The findings, and a small good member's bytes. Reading to the end tests the checksum."""
+        counter, kept = LineCounter(self.header_line), []
         try:
-            archive = zipfile.ZipFile(content)
+            archive = zipfile.ZipFile(file)
             members = self._members(archive)
             if len(members) != 1:
-                return {"verdict": "several_members" if members else "no_member"}
-            for before, data in self._blocks(archive):
-                lines = before + data.count(b"\n") + (not data.endswith(b"\n"))
-                opening = opening or data
+                return {"verdict": "several_members" if members else "no_member"}, b""
+            with archive.open(members[0]) as stream:
+                for chunk in chunks_of(stream):
+                    counter.feed(chunk)
+                    if members[0].file_size <= _KEPT_BYTES:
+                        kept.append(chunk)
         except _UNREADABLE:
-            return {"verdict": "corrupt"}
-
-        if lines < self.header_line:
-            return {"verdict": "too_short"}
-        *_, header = islice(io.BytesIO(opening), self.header_line)
-        if self._text(header) not in (self.header + end for end in ("", "\n", "\r\n")):
-            return {"verdict": "bad_header"}
-        return {"verdict": GOOD, "member_name": members[0].filename, "line_count": lines}
+            return {"verdict": "corrupt"}, b""
+
+        if counter.lines < self.header_line:
+            return {"verdict": "too_short"}, b""
+        accepted = [self.header + end for end in ("", "\n", "\r\n")]
+        if counter.kept.decode(self.encoding) not in accepted:
+            return {"verdict": "bad_header"}, b""
+        member = {"member_name": members[0].filename, "line_count": counter.lines}
+        return {"verdict": GOOD, **member}, b"".join(kept)

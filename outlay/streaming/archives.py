@@ -6,14 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from outlay.functions.measures import money_sum
 from outlay.functions.paths import folder_of, folder_year
-from outlay.runtime import materialise, run_together, stacked
+from outlay.runtime import counted, materialise, run_together, stacked
 from outlay.schema import INSTANT, INTEGER, RAW_LEDGER, TEXT, columns, joined
 from outlay.sources.archives import GOOD, audit_archives, member_lines, only
+from outlay.sources.files import is_archive, list_folder
 from outlay.sources.lines import parse_lines
+from outlay.streaming.inputs import WATCHED_FOLDER
 from outlay.streaming.job import StreamJob
 
 _HOLDERS = columns(folder=TEXT, modified_at=INSTANT, source_path=TEXT)
 _BAD_ARCHIVES = columns(source_path=TEXT, verdict=TEXT)
+_SEEN = columns(path=TEXT, modified_at=INSTANT, size_bytes=INTEGER)
 _ORIGIN = columns(folder=TEXT, source_path=TEXT, line_no=INTEGER)
 _LINES = joined(_ORIGIN, RAW_LEDGER, columns(line=TEXT, table=TEXT))
 _ROWS, _QUARANTINE = "rows", "quarantine"
@@ -31,9 +34,20 @@ class ArchiveIngest(StreamJob):
         self.holders = self.keyed_table("holders", _HOLDERS, ["folder"])
         self.lines = self.keyed_table("lines", _LINES, ["folder"], "table")
         self.bad_archives = self.keyed_table("bad_archives", _BAD_ARCHIVES, ["source_path"])
+        self.seen = self.keyed_table("seen", _SEEN, ["path"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, batch_id: self.apply(batch))
+        load = self.apply_folder if WATCHED_FOLDER in stream.columns else self.apply
+        return stream.writeStream.foreachBatch(lambda batch, batch_id: load(batch))
+
+    def apply_folder(self, turn: DataFrame) -> None:
+        """Load the folder's new and changed archives. Only then do they count as seen."""
+        for (folder,) in turn.collect():
+            listed = list_folder(self.spark, folder).where(is_archive())
+            arrivals, number = counted(listed.join(self.seen.read(), _SEEN.names, "left_anti"))
+            if number:
+                self.apply(arrivals)
+                self.seen.replace(arrivals)
 
     def apply(self, batch: DataFrame) -> None:
         """Load a batch of archives. On a replay they win again, and every table is rewritten."""
@@ -51,7 +65,7 @@ class ArchiveIngest(StreamJob):
         )
         writes = [
             lambda: self.lines.replace(lines, also_clear=winners),
-            lambda: self.bad_archives.replace(audit.where(F.col("verdict") != GOOD)),
+            lambda: self.bad_archives.replace(audit.where(F.col("verdict") != GOOD), audit),
             lambda: self.holders.replace(winners),
         ]
         run_together(self.spark, writes)

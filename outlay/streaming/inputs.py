@@ -3,19 +3,20 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from outlay.schema import FILES, FILING_LINES
 from outlay.sources import filesystem
-from outlay.sources.files import ARCHIVE_SUFFIX, is_archive, is_table, relative_to
+from outlay.sources.files import is_archive, is_table
 
 BATCH_BYTES_PER_CORE = 128 << 20
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+WATCHED_FOLDER = "watched_folder"
 
 
-def _reader(spark: SparkSession, layout: StructType | str, files: int | None) -> DataStreamReader:
+def _reader(spark: SparkSession, layout: StructType, files: int | None) -> DataStreamReader:
     """A backlog is worked off in bounded batches, and no file is skipped for its age."""
     reader = spark.readStream.schema(layout).option("maxFileAge", "36500d")
     if files:
@@ -41,10 +42,14 @@ def filing_line_stream(
 def archive_stream(
     spark: SparkSession, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The archives that arrive in a folder tree, or in a Parquet table of files."""
+    """The archives that arrive in a Parquet table of files, or the turns to search a folder.
+
+    Spark's own file stream passes over empty files and names that start with ``_`` or ``.``. So a
+    folder's stream just names the folder in every batch, and the job lists it.
+    """
     if is_table(source):
         files = _reader(spark, FILES, files_per_batch).parquet(_watched(spark, source))
         return files.where(is_archive())
-    reader = _reader(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{ARCHIVE_SUFFIX}")
-    return relative_to(reader.load(_watched(spark, source)), filesystem.qualified(spark, source))
+    folder = filesystem.qualified(spark, filesystem.require(spark, source))
+    turns = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return turns.select(F.lit(folder).alias(WATCHED_FOLDER))

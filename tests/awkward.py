@@ -32,6 +32,8 @@ LAYOUTS = {
     "function_names": schema.FUNCTION_NAMES,
     "zip_archives": schema.FILES,
     "landed_files": schema.FILES,
+    "branch_archives": schema.FILES,
+    "branch_landings": schema.FILES,
 }
 
 SOUND_LABELS = [
@@ -187,6 +189,9 @@ def zip_archives() -> dict[str, bytes]:
         "f/2024/3.zip.tmp": plain,
         "2021/1.zip": plain,
         "top.zip": plain,
+        "_late/2024/_final.zip": zipped(declaration("0000003")),
+        ".hidden/2023/.1.zip": zipped(declaration("0000003")),
+        "x=1 %41 #+,*?{a}.zip/a:b/2022/sent 10:30.zip": zipped(declaration("0000003")),
     }
 
 
@@ -208,6 +213,8 @@ def landed_files() -> dict[str, bytes | str]:
         "h/2024/FINBRA.CSV": declaration(),
         "h/y2024/finbra.csv": declaration(),
         "finbra.csv": declaration(),
+        "_late/2024/finbra.csv": declaration("0000003"),
+        ".hidden/a:b/2021/finbra.csv": declaration("0000003"),
     }
 
 
@@ -228,6 +235,8 @@ def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> Path:
         ],
         "zip_archives": file_rows(zip_archives()),
         "landed_files": file_rows(landed_files()),
+        "branch_archives": file_rows(zip_archives()),
+        "branch_landings": file_rows(landed_files()),
     }
     tables["stored_ledger"][0]["amount"] = Decimal("-9999999999999999.99")
     for name, rows in tables.items():

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 from pathlib import Path
 
 import pytest
@@ -35,9 +36,39 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_tables() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(sample_tables: Path) -> Path:
+    """A copy of the sample tables with added nulls and repeats, where there is one."""
+    if not (sample_tables / "odd").exists():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return sample_tables / "odd"
+
+
+@pytest.fixture
+def plans_run_by(spark: SparkSession) -> Callable[[Callable[[], object]], list[str]]:
+    """Run something and return the physical plan of every query in it, checkpoints included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return (executions.apply(place) for place in reversed(range(executions.size())))
+
+    def run(action: Callable[[], object]) -> list[str]:
+        last = next((execution.executionId() for execution in newest_first()), -1)
+        if isinstance(result := action(), DataFrame):
+            result.write.format("noop").mode("overwrite").save()
+        new = takewhile(lambda execution: execution.executionId() > last, newest_first())
+        return [execution.physicalPlanDescription() for execution in new]
+
+    return run
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""

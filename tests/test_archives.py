@@ -9,10 +9,10 @@ import pytest
 from outlay.errors import MissingInput
 from outlay.queries import ingest
 from outlay.schema import FILES, PAID_STAGE
-from outlay.sources import unzip
-from outlay.sources.archives import archive_lines, audit_archives
-from outlay.sources.files import read_archives
-from outlay.sources.landed import LINES_PER_BLOCK, parse_landed
+from outlay.sources import files, storage, streamed
+from outlay.sources.archives import archive_lines, archive_manifest, audit_archives
+from outlay.sources.files import list_folder, read_archives
+from outlay.sources.landed import parse_landed
 from tests import awkward, by_hand
 from tests.support import (
     HEALTH,
@@ -63,7 +63,7 @@ def test_every_byte_becomes_the_code_point_of_its_number(spark):
     assert values(archive_lines(archives).where("line_no > 4"), "line") == [(every_byte,)]
 
 
-def test_no_damage_to_an_archive_stops_the_audit(spark):
+def test_no_damage_to_an_archive_stops_the_audit(spark, tmp_path):
     # The archives are made up and damaged on purpose.
     draw, damaged = random.Random(3), {}
     for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
@@ -75,6 +75,8 @@ def test_no_damage_to_an_archive_stops_the_audit(spark):
         audit_archives(frame(spark, file_rows(damaged), FILES)), "source_path", "verdict"
     )
     assert len(audit) == len(damaged)
+    in_folder = audit_archives(read_archives(spark, write_files(tmp_path, damaged)))
+    assert_same_rows(in_folder.select("source_path", "verdict"), audit)
     for path, verdict in audit:
         if verdict == "good":
             archive = zipfile.ZipFile(io.BytesIO(damaged[path]))
@@ -82,10 +84,10 @@ def test_no_damage_to_an_archive_stops_the_audit(spark):
 
 
 def test_a_large_file_is_spread_over_tasks_and_keeps_its_line_numbers(spark, as_if_huge):
-    count = 8 * LINES_PER_BLOCK + 7
+    count = 40_007
     body = "".join(text_line("1", HEALTH, PAID_STAGE, str(number + 5)) for number in range(count))
     text = (PREAMBLE + body).replace("\n", "\r\n")
-    assert len(text) > 2 * unzip.BLOCK_BYTES
+    assert len(text) > 2 * streamed.BLOCK_BYTES
 
     parsed = parse_landed(frame(spark, file_rows({"2024/finbra.csv": text}), FILES))
     assert sorted(values(parsed, "line_no", "amount")) == [(n, n) for n in range(5, count + 5)]
@@ -95,6 +97,30 @@ def test_a_large_file_is_spread_over_tasks_and_keeps_its_line_numbers(spark, as_
         assert table.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_a_tree_is_listed_in_several_passes_without_opening_a_file(
+    spark, tmp_path, monkeypatch, plans_run_by
+):
+    monkeypatch.setattr(files, "FOLDERS_PER_TASK", 1)
+    folder = write_files(tmp_path, awkward.zip_archives())
+    manifest = archive_manifest(list_folder(spark, folder))
+    sizes = [(path, len(content)) for path, content in awkward.zip_archives().items()]
+    assert_same_rows(manifest.select("source_path", "size_bytes"), sizes)
+    assert not any("content" in plan or "Arrow" in plan for plan in plans_run_by(lambda: manifest))
+
+
+def test_a_failing_store_is_not_taken_for_a_damaged_archive(monkeypatch):
+    class Unreachable(io.BytesIO):
+        def size(self):
+            return 100
+
+        def read_at(self, *_):
+            raise OSError("the store is made to fail")
+
+    monkeypatch.setattr(storage, "open_file", lambda _: Unreachable())
+    with pytest.raises(storage.StorageFailure):
+        zipfile.ZipFile(storage.open_untrusted("file:/a.zip"))
+
+
 @pytest.mark.parametrize("source", ["absent", "absent.parquet", "other"])
 def test_a_source_without_archives_is_an_error(spark, tmp_path, source):
     write_files(tmp_path / "other", {"2024/a.ZIP": b"x"})

@@ -11,8 +11,8 @@ from outlay.errors import RejectedData
 from outlay.plans.extract import STATUSES, extract
 from outlay.queries import ingest
 from outlay.schema import FILES, PAID_STAGE
-from outlay.sources import unzip
-from outlay.sources.landed import parse_landed
+from outlay.sources import streamed
+from outlay.sources.landed import landed_blocks, parse_landed
 from outlay.sources.landing import open_landing
 from tests import awkward, by_hand
 from tests.support import (
@@ -79,7 +79,7 @@ def test_a_changed_delivery_takes_effect_only_with_overwrite(spark, tmp_path, na
         )
         outcome = extract(spark, source, target, log, **options)
         assert values(outcome.rejected) == [("s/2023/a.zip", "corrupt")]
-        landed = values(open_landing(spark, target).files(), "path", "content")
+        landed = values(landed_blocks(open_landing(spark, target).files()), "path", "content")
         return dict(values(outcome.summary)), landed
 
     def state(text, extracted):
@@ -136,7 +136,7 @@ def test_a_delivery_path_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
 def test_a_large_member_is_landed_in_blocks_and_replaced_as_a_whole(spark, tmp_path, at_any_size):
     numbers = range(5, 40_000)
     lines = [text_line("1", HEALTH, PAID_STAGE, str(number)) for number in numbers]
-    text = "x" * unzip.BLOCK_BYTES + PREAMBLE + "".join(lines)
+    text = "x" * streamed.BLOCK_BYTES + PREAMBLE + "".join(lines)
     target, log = str(tmp_path / "landed [1].parquet"), str(tmp_path / "log")
 
     def run(content, **options):
@@ -151,3 +151,22 @@ def test_a_large_member_is_landed_in_blocks_and_replaced_as_a_whole(spark, tmp_p
 
     run(declaration(), overwrite=True)
     assert values(open_landing(spark, target).files(), "content") == [(declaration().encode(),)]
+
+
+def test_a_large_file_passes_through_folders_in_blocks(spark, tmp_path):
+    numbers, size = range(5, 40_000), streamed.BLOCK_BYTES
+    lines = [text_line("1", HEALTH, PAID_STAGE, str(number)) for number in numbers]
+    lines[9] = text_line("1", "ç" * size, PAID_STAGE, "14")
+    text = ("x" + "ã" * size + PREAMBLE + "".join(lines)).replace("\n", "\r\n").rstrip()
+    source = write_files(tmp_path / "zips", {"2024/a.zip": zipped(text)})
+    target = tmp_path / "landed"
+
+    extract(spark, source, str(target), str(tmp_path / "log"))
+
+    assert files_in(target) == {"2024/finbra.csv": text.encode()}
+    table = write_parquet(tmp_path / "landed.parquet", file_rows(files_in(target)), FILES)
+    for landing in (str(target), table):
+        files = open_landing(spark, landing).files()
+        sizes = values(landed_blocks(files).selectExpr("octet_length(content)"))
+        assert len(sizes) > 3 and max(sizes)[0] < 3.1 * size
+        assert sorted(values(parse_landed(files), "line_no", "amount")) == [(n, n) for n in numbers]

@@ -51,3 +51,10 @@ def test_nested_values_are_weighed(spark, configure):
         True,
         False,
     ]
+
+
+def test_hot_keys_are_salted_when_nothing_can_be_broadcast(rows, names, configure):
+    configure({BROADCAST_BYTES_SETTING: 0, "spark.sql.adaptive.enabled": "false"})
+    joined = Lookup(names).attach(rows.withColumn("noise", F.rand(0)), ["key"])
+    tasks = joined.select("key", F.spark_partition_id()).where("key = 0").distinct()
+    assert tasks.count() > 1

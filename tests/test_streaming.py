@@ -1,5 +1,6 @@
 """Streaming results do not depend on batch boundaries, arrival order, stops or replays."""
 
+import os
 import posixpath
 from itertools import count
 from pathlib import Path
@@ -16,7 +17,7 @@ from outlay.streaming.coverage import YearCoverage
 from outlay.streaming.execution import LatestExecution, OverExecutionAlerts
 from outlay.streaming.inputs import archive_stream, filing_line_stream
 from outlay.streaming.intake import DailyIntake, LedgerAppend
-from tests import by_hand
+from tests import awkward, by_hand
 from tests.support import (
     PREAMBLE,
     assert_matches_sql,
@@ -172,3 +173,20 @@ def test_archives_can_arrive_in_a_folder_tree(spark, tmp_path):
         inbox = write_files(tmp_path / "inbox", {path: zipped(declaration())})
         result = job.catch_up(archive_stream(spark, inbox))
     assert sorted(values(result, "folder", "row_count")) == [("s/2024", 2), ("t ç/2023", 2)]
+
+
+def test_a_streamed_folder_loads_like_a_table_whatever_its_names(spark, awkward_tables, tmp_path):
+    inbox = write_files(tmp_path / "_inbox", awkward.zip_archives())
+    for path in awkward.zip_archives():
+        os.utime(f"{inbox}/{path}", (0, 0))
+    from_folder, from_table = (ArchiveIngest(spark, str(tmp_path / name)) for name in "ab")
+    crash_after_writing(from_folder, archive_stream(spark, inbox))
+    from_table.catch_up(archive_stream(spark, str(awkward_tables / "zip_archives.parquet")))
+
+    assert_same_rows(from_folder.catch_up(archive_stream(spark, inbox)), from_table.read())
+    assert_same_rows(from_folder.bad_archives.read(), from_table.bad_archives.read())
+    assert ("a/2022/1.zip", "corrupt") in values(from_folder.bad_archives.read())
+
+    write_files(tmp_path / "_inbox", {"a/2022/1.zip": zipped(declaration())})
+    assert ("a/2022",) in values(from_folder.catch_up(archive_stream(spark, inbox)), "folder")
+    assert ("a/2022/1.zip", "corrupt") not in values(from_folder.bad_archives.read())
