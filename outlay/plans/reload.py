@@ -2,38 +2,81 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from outlay.errors import RejectedData
+from outlay.errors import RejectedData, UnsupportedFormat
 from outlay.functions.paths import folder_year
-from outlay.runtime import materialise
-from outlay.schema import RAW_LEDGER
+from outlay.plans.consolidate import judge_lines, quarantine_of, require_empty
+from outlay.schema import LEDGER, RAW_LEDGER
 from outlay.sources import filesystem
-from outlay.sources.landed import VALID, audit_landed, parse_landed
+from outlay.sources.dictionary import function_dictionary
+from outlay.sources.landed import VALID, audit_and_parse
 from outlay.sources.landing import open_landing
+from outlay.sources.ledgers import ledger_format
 from outlay.sources.tables import write_table
 
+_YEAR = "fiscal_year"
+
 
 def store_by_year(ledger: DataFrame, table: str) -> None:
-    """Store a raw ledger with a folder per year, the layout that :func:`reload_year` needs."""
-    write_table(ledger.select(*RAW_LEDGER.names), table, ["fiscal_year"])
+    """Store a raw ledger with a folder per year, as consolidation stores a classified one."""
+    write_table(ledger.select(*RAW_LEDGER.names), table, [_YEAR])
+
+
+def _stored_layout(spark: SparkSession, table: str) -> StructType:
+    """The raw or the classified columns, if swapping a year's folder is safe in this table."""
+    filesystem.require(spark, table)
+    by_year = filesystem.holds_only(spark, table, f"{{{_YEAR}=*,_*,.*}}")
+    if ledger_format(table) != "parquet" or not by_year:
+        raise UnsupportedFormat(f"{table} is not Parquet with a folder per year; convert it first")
+    if not filesystem.has_match(spark, table, f"{_YEAR}=*"):
+        return RAW_LEDGER
+    stored = spark.read.parquet(filesystem.escape_glob(table), mergeSchema=True).drop(_YEAR)
+    for layout in (RAW_LEDGER, LEDGER):
+        if stored.dtypes == [(field.name, field.dataType.simpleString()) for field in layout[1:]]:
+            return layout
+    raise UnsupportedFormat(f"{table} has neither the raw nor the classified ledger's columns")
 
 
 def reload_year(
-    spark: SparkSession, table: str, source: str, year: int, *, strict: bool = False
+    spark: SparkSession,
+    table: str,
+    source: str,
+    year: int,
+    function_names: DataFrame | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
-    """Replace a year with the well-formed rows of its valid landed files; return the files' audit.
+    """Replace a year with the sound rows of its valid landed files; return the files' audit.
+
+    A raw ledger takes the well-formed rows. A consolidated one takes them classified, without those
+    that consolidation would keep out. Any other table is refused before anything is written. What
+    is left out goes to ``<table>.log/reload-<year>``, and a ``strict`` run stops at it instead.
 
-    The files are checked first, and a ``strict`` run stops at an invalid one. Spark stages the new
-    rows and then swaps that year's folder only, so other years are not rewritten, a restart leaves
-    no mix of old and new rows, and files without rows replace nothing.
+    Spark stages the new rows and then swaps that year's folder only, so other years are not
+    rewritten, a restart leaves no mix of old and new rows, and files without rows replace nothing.
     """
+    layout = _stored_layout(spark, table)
     landed = open_landing(spark, filesystem.require(spark, source)).files()
-    files = landed.where(folder_year(F.col("path")) == year)
-    audit = materialise(audit_landed(files).drop("sha256"))
+    audit, _, rows = audit_and_parse(landed.where(folder_year(F.col("path")) == year))
     if strict and (first := audit.where(F.col("verdict") != VALID).orderBy("path").first()):
         raise RejectedData(f"{first['path']} is rejected: {first['verdict']}")
 
-    rows = parse_landed(files).where(~F.col("is_malformed")).select(*RAW_LEDGER.names)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("fiscal_year").parquet(filesystem.require(spark, table))
+    if layout is LEDGER:
+        names = function_dictionary(spark) if function_names is None else function_names
+        lines = judge_lines(rows, names)
+    else:
+        malformed = F.col("is_malformed")
+        lines = rows.withColumns(
+            {"reason": F.when(malformed, "malformed"), "line": F.when(malformed, F.col("line"))}
+        )
+    with filesystem.scratch_folder(spark, "lines") as scratch:
+        lines = write_table(lines, f"{scratch}/lines")
+        quarantine = quarantine_of(audit, lines)
+        if strict:
+            require_empty(quarantine)
+        write_table(quarantine, f"{table.rstrip('/')}.log/reload-{year}")
+        sound = lines.where(F.col("reason").isNull()).select(*layout.names)
+        writer = sound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(_YEAR).parquet(table)
     return audit

@@ -47,7 +47,7 @@ class KeyedTable:
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     initial: DataFrame | None = None
-    compact_after: int | None = None
+    compact_after: int | None = 16
     options: Mapping[str, int | str] | None = None
 
     @property
@@ -79,10 +79,15 @@ class KeyedTable:
         return newest.excluding(rows, self.keys).unionByName(changed.select(*self.schema.names))
 
     def read_keys(self, listed: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in another table."""
+        """The current rows of the keys that occur in another table, from their partitions only."""
+        rows = self.read()
         if self._is_blank():
-            return self.read()
-        return Lookup(listed.select(*self.keys).distinct()).matching(self.read(), self.keys)
+            return rows
+        wanted = Lookup(listed.select(*self.keys).distinct())
+        for name in set(self.keys) & set(self.partition_by):
+            partitions = wanted.table.agg(F.collect_set(name)).first()[0]
+            rows = rows.where(F.col(name).isin(partitions) | F.col(name).isNull())
+        return wanted.matching(rows, self.keys)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make the given rows the whole table, and return them as stored."""

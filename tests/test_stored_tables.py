@@ -1,6 +1,7 @@
 """Tables that are updated in place: by key, by year and by filings."""
 
 import random
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from outlay.errors import RejectedData
+from outlay.errors import RejectedData, UnsupportedFormat
 from outlay.operators.filings import corrected_ledger
 from outlay.plans.refilings import ExecutionStore, FilingHistory, MergedLedger
 from outlay.plans.reload import reload_year, store_by_year
@@ -96,6 +97,34 @@ def test_reloading_swaps_one_year_and_only_for_sound_rows(spark, tmp_path):
     assert data_files(f"{table}/fiscal_year=2024") == other_year
 
 
+@pytest.mark.parametrize("layout", ["flat", "csv", "nested", "other columns", "mixed"])
+def test_reloading_refuses_a_table_it_would_damage(spark, tmp_path, layout):
+    rows = frame(spark, cell("old", 1, None) + cell("old", 2, None, fiscal_year=2025))
+    table = str(tmp_path / ("ledger.csv" if layout == "csv" else "ledger.parquet"))
+    folders = {"flat": [], "nested": ["fiscal_year", "state"]}.get(layout, ["fiscal_year"])
+    stored = rows.withColumn("note", F.lit("")) if layout == "other columns" else rows
+    stored.write.save(table, table.rpartition(".")[2], partitionBy=folders)
+    if layout == "mixed":
+        rows.write.parquet(table, "append")
+    source = write_files(tmp_path / "landed", {"2025/finbra.csv": declaration()})
+    before = data_files(tmp_path)
+
+    with pytest.raises(UnsupportedFormat):
+        reload_year(spark, table, source, 2025)
+    assert data_files(tmp_path) == before
+
+
+def test_batch_tables_compact_and_read_only_the_years_of_their_keys(spark, tmp_path, plans_run_by):
+    merged = MergedLedger(spark, str(tmp_path))
+    merged.load(frame(spark, cell("A", 1, 1) + cell("A", 1, 1, fiscal_year=2020)))
+    log = frame(spark, filing(1, 0, cell("A", 2, 2)), FILING_LINES)
+    plans = "".join(plans_run_by(lambda: merged.merge(log)))
+    filters = re.findall("PartitionFilters: .*", plans)
+    assert filters and all("2024" in found for found in filters)
+    stores = (merged, ExecutionStore(spark, str(tmp_path)), FilingHistory(spark, str(tmp_path)))
+    assert all(store.table.compact_after for store in stores)
+
+
 def test_merging_in_overlapping_pieces_in_any_order_gives_one_table(
     spark, awkward_tables, tmp_path
 ):
