@@ -4,6 +4,7 @@ Peer statistics weigh every cell the same and leave the compared entity out. Ran
 sizes include it. Nothing is rounded, since rounding first would move both ranks and gaps.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,16 @@ from outlay.operators.execution import (
 )
 from outlay.operators.leave_out import with_medians_of_others
 from outlay.operators.ordering import Cohorts
-from outlay.operators.rankings import with_cohort_ranks
+from outlay.operators.rankings import COHORT_RANKS, with_cohort_ranks
+from outlay.runtime import ROWS_PER_TASK_SETTING, limit, literal_table
+from outlay.schema import INTEGER, columns, joined
 from outlay.scope import DEFAULT_SCOPE, Scope
 
 COHORT_KEYS = ["fiscal_year", "function_name"]
 
+# Focus cells are ranked by counting while there are at most so many in all, and in one cohort.
+_MOST_COUNTED, _MOST_COUNTED_PER_COHORT = 2_000, 16
+
 # The greatest population of each size band but the last, which is open.
 SIZE_BAND_LIMITS = (5_000, 20_000, 100_000, 500_000)
 
@@ -82,6 +88,36 @@ def _focus_against_peers(cells: DataFrame, cohorts: Cohorts, scope: Scope) -> Da
     return _with_gaps(cohorts.attach(cells.where(is_focus(scope)), medians))
 
 
+def _ranked_focus(year: DataFrame, scope: Scope) -> DataFrame:
+    """The focus entity's cells of one year, with their two ranks and their cohort's size.
+
+    A rank is 1 plus the cells with a higher value, so one aggregate gives it and no cohort is
+    sorted. Only an entity with very many cells is ranked together with all the others.
+    """
+    spark = year.sparkSession
+    most = min(_MOST_COUNTED, limit(spark, ROWS_PER_TASK_SETTING))
+    found = year.where(is_focus(scope)).take(most + 1)
+    per_cohort = Counter(row["function_name"] for row in found)
+    if len(found) > most or max(per_cohort.values(), default=0) > _MOST_COUNTED_PER_COHORT:
+        return with_cohort_ranks(Cohorts(year, "function_name")).where(is_focus(scope))
+
+    layout = joined(columns(cell_no=INTEGER), year.schema)
+    focus = F.broadcast(literal_table(spark, [(no, *row) for no, row in enumerate(found)], layout))
+    ranks = [
+        (F.count_if(F.col(f"other.{value}") > F.col(f"own.{value}")) + 1).alias(rank)
+        for rank, value in COHORT_RANKS.items()
+    ]
+    counts = (
+        year.alias("other")
+        .join(focus.alias("own"), "function_name")
+        .groupBy("cell_no")
+        .agg(*ranks, F.count_distinct("other.entity_id").alias("cohort_size"))
+    )
+    return counts.join(focus, "cell_no").withColumns(
+        {rank: F.when(F.isnotnull(value), F.col(rank)) for rank, value in COHORT_RANKS.items()}
+    )
+
+
 def peer_statistics(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Median and mean rate and spending per inhabitant of the focus entity's peers."""
     peers = _followed(cells, scope).where(~is_focus(scope))
@@ -111,10 +147,8 @@ def peer_comparison(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame
 
 def focus_functions(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Where the focus entity ranks among all entities in each function that it reports."""
-    cohorts = Cohorts(cells.where(in_reference_year(scope)), "function_name")
     return (
-        with_cohort_ranks(cohorts)
-        .where(is_focus(scope))
+        _ranked_focus(cells.where(in_reference_year(scope)), scope)
         .select(
             "fiscal_year",
             "entity_name",
@@ -144,7 +178,7 @@ def focus_scorecard(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame
     cohorts = _focus_cohorts(cells.where(in_reference_year(scope) & is_priority(scope)), scope)
     display_order = F.array_position(F.lit(list(scope.priority_functions)), F.col("function_name"))
     return (
-        _focus_against_peers(with_cohort_ranks(cohorts), cohorts, scope)
+        _focus_against_peers(_ranked_focus(cohorts.table, scope), cohorts, scope)
         .select(
             display_order.alias("display_order"),
             *_COMPARISON_COLUMNS,

@@ -17,6 +17,7 @@ from outlay.runtime import stacked
 from outlay.scope import DEFAULT_SCOPE, Scope
 
 ENTITY_KEYS = ("entity_name", "state", "entity_id")
+COHORT_RANKS = {"rate_rank": "execution_rate", "per_capita_rank": "paid_per_capita"}
 _ENTITY_TIES = ("entity_id", "state", "entity_name")
 _FUNCTION_KEYS = ("function_code", "function_name")
 
@@ -101,7 +102,12 @@ def localized_ranking(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
 
 def ranking_baseline(figures: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Set every ranked entity against the median and the minimum of all, marking the focus."""
-    everyone = Cohorts(entity_totals(figures, scope).select(*ENTITY_KEYS, "execution_pct"))
+    return baseline_of(entity_totals(figures, scope), scope)
+
+
+def baseline_of(entities: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The same from :func:`entity_totals` that are already there."""
+    everyone = Cohorts(entities.select(*ENTITY_KEYS, "execution_pct"))
     overall = everyone.medians(
         F.min("execution_pct").alias("min_pct"), median_pct="execution_pct"
     ).first()
@@ -142,7 +148,11 @@ def _leaders(
 
 def rate_extremes(cells: DataFrame, scope: Scope = DEFAULT_SCOPE, length: int = 10) -> DataFrame:
     """Three short lists: the highest entities, the lowest entities and the lowest functions."""
-    entities, functions = entity_totals(cells, scope), function_totals(cells, scope)
+    return extremes_of(entity_totals(cells, scope), function_totals(cells, scope), length)
+
+
+def extremes_of(entities: DataFrame, functions: DataFrame, length: int = 10) -> DataFrame:
+    """The same from :func:`entity_totals` and :func:`function_totals` that are already there."""
     return stacked(
         _leaders(entities, "highest_entities", _ENTITY_TIES, length, highest_first=True),
         _leaders(entities, "lowest_entities", _ENTITY_TIES, length, highest_first=False),
@@ -155,8 +165,7 @@ def with_cohort_ranks(cohorts: Cohorts) -> DataFrame:
     sizes = cohorts.table.groupBy(*cohorts.keys).agg(
         F.count_distinct("entity_id").alias("cohort_size")
     )
-    ranked = cohorts.ranked(rate_rank="execution_rate", per_capita_rank="paid_per_capita")
-    return cohorts.attach(ranked, sizes)
+    return cohorts.attach(cohorts.ranked(**COHORT_RANKS), sizes)
 
 
 def cohort_ranks(cells: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -21,7 +21,7 @@ from outlay.operators.execution import (
     stage_amounts,
 )
 from outlay.operators.ordering import Cohorts
-from outlay.runtime import ROWS_PER_TASK_SETTING, limit
+from outlay.runtime import ROWS_PER_TASK_SETTING, limit, measured
 from outlay.schema import CHILD_LEVELS, FUNCTION, PAID_STAGE
 from outlay.scope import DEFAULT_SCOPE, Scope
 
@@ -46,11 +46,12 @@ def subfunction_share_all(ledger: DataFrame, function_names: DataFrame) -> DataF
     """
     account = F.col("account")
     has_child_label = any_of(labels.has_level(account, level) for level in CHILD_LEVELS)
-    sums = (
+    sums, seen = measured(
         ledger.where(F.col("entity_id").isNotNull() & in_compared_stage())
         .where(((F.col("stage") == PAID_STAGE) & has_child_label) | counts_for_execution())
         .groupBy("fiscal_year", "entity_id", "account")
-        .agg(money_sum(stage_amounts()["paid"]).alias("amount"))
+        .agg(money_sum(stage_amounts()["paid"]).alias("amount")),
+        labels=F.approx_count_distinct(account),
     )
     is_parent = F.col("account_level") == FUNCTION
     is_listed = F.col("account_name") == F.col("listed_name")
@@ -65,8 +66,7 @@ def subfunction_share_all(ledger: DataFrame, function_names: DataFrame) -> DataF
             }
         )
     )
-    vocabulary = ledger.agg(F.approx_count_distinct(account)).first()[0]
-    fits = vocabulary <= limit(ledger.sparkSession, ROWS_PER_TASK_SETTING)
+    fits = seen["labels"] <= limit(ledger.sparkSession, ROWS_PER_TASK_SETTING)
     return (
         (_related_in_windows(accounts) if fits else _related_in_slices(accounts))
         .where(~is_parent)

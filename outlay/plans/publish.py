@@ -16,12 +16,20 @@ from outlay.operators.execution import (
 from outlay.operators.peers import focus_functions, peer_comparison
 from outlay.operators.rankings import entity_ranking, function_ranking, state_scorecards
 from outlay.operators.subfunctions import subfunction_share
-from outlay.runtime import materialise, run_together
+from outlay.runtime import materialise, once, run_together
 from outlay.scope import DEFAULT_SCOPE, Scope
 from outlay.sources.ledgers import read_ledger
 from outlay.sources.reports import read_report, write_report
 
 
+class Rankings:
+    """The two rankings of an execution table, each built when it is first asked for."""
+
+    def __init__(self, cells: DataFrame, scope: Scope) -> None:
+        self.entities = once(partial(entity_ranking, cells, scope))
+        self.functions = once(partial(function_ranking, cells, scope))
+
+
 def publish_reports(
     spark: SparkSession,
     ledger: str,
@@ -36,6 +44,18 @@ def publish_reports(
     With ``portuguese``, headers and account levels are written in that language.
     """
     lines = read_ledger(spark, ledger)
+    return publish_lines(lines, output, function_names, scope, portuguese=portuguese)
+
+
+def publish_lines(
+    lines: DataFrame,
+    output: str,
+    function_names: DataFrame,
+    scope: Scope,
+    *,
+    portuguese: bool = False,
+) -> dict[str, str]:
+    """Do the work of :func:`publish_reports` on a ledger that is already loaded."""
     reported = in_reference_year(scope) | (in_years(scope.complete_years) & is_priority(scope))
     cells = materialise(function_execution(lines, scope).where(reported))
     return write_reports(lines, cells, output, function_names, scope, portuguese=portuguese)
@@ -47,6 +67,7 @@ def write_reports(
     output: str,
     function_names: DataFrame,
     scope: Scope,
+    rankings: Rankings | None = None,
     *,
     portuguese: bool = False,
 ) -> dict[str, str]:
@@ -54,9 +75,10 @@ def write_reports(
 
     The two rankings come sorted and are not sorted again.
     """
+    rankings = rankings or Rankings(cells, scope)
     reports: dict[str, tuple[Callable[[], DataFrame], list[Column | str]]] = {
-        "entity_ranking": (partial(entity_ranking, cells, scope), []),
-        "function_ranking": (partial(function_ranking, cells, scope), []),
+        "entity_ranking": (rankings.entities, []),
+        "function_ranking": (rankings.functions, []),
         "peer_comparison": (
             partial(peer_comparison, cells, scope),
             ["function_name", "fiscal_year"],

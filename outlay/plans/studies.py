@@ -6,9 +6,9 @@ from outlay.operators import profiling
 from outlay.operators.classification import classify_accounts, ledger_slice
 from outlay.operators.execution import function_execution
 from outlay.operators.peers import focus_scorecard
-from outlay.operators.rankings import ranking_baseline, rate_extremes
+from outlay.operators.rankings import baseline_of, extremes_of
 from outlay.operators.trends import function_trend
-from outlay.plans.publish import write_reports
+from outlay.plans.publish import Rankings, write_reports
 from outlay.runtime import materialise, run_together
 from outlay.scope import DEFAULT_SCOPE, Scope
 from outlay.sources.ledgers import read_ledger
@@ -67,18 +67,19 @@ def analyse_execution(
     cells = write_table(
         function_execution(lines, scope), f"{output}/function_execution", ["fiscal_year"]
     )
+    rankings, reports = Rankings(cells, scope), f"{output}/reports"
     tables = {
         "overview": lambda: profiling.execution_overview(cells, scope),
-        "rate_extremes": lambda: rate_extremes(cells, scope),
+        "rate_extremes": lambda: extremes_of(rankings.entities(), rankings.functions()),
         "function_trend": lambda: function_trend(cells, scope),
         "focus_scorecard": lambda: focus_scorecard(cells, scope),
-        "ranking_baseline": lambda: ranking_baseline(cells, scope),
+        "ranking_baseline": lambda: baseline_of(rankings.entities(), scope),
     }
     derived, _ = run_together(
         spark,
         [
             lambda: write_tables(spark, output, tables),
-            lambda: write_reports(lines, cells, f"{output}/reports", function_names, scope),
+            lambda: write_reports(lines, cells, reports, function_names, scope, rankings),
         ],
     )
     return {"function_execution": cells, **derived}

@@ -24,9 +24,17 @@ def validate_ledger(
 
     A ``strict`` run then fails with the first check, in order, that did not pass.
     """
-    found = validate(read_ledger_as_stored(spark, ledger), control_slips, scope)
+    lines = read_ledger_as_stored(spark, ledger)
+    return validate_lines(lines, output, control_slips, scope, strict=strict)
+
+
+def validate_lines(
+    lines: DataFrame, output: str, control_slips: DataFrame | None, scope: Scope, *, strict: bool
+) -> Validation:
+    """Do the work of :func:`validate_ledger` on a ledger that is already loaded."""
+    found = validate(lines, control_slips, scope)
     tables = {"checks": lambda: found.checks, "summary": lambda: found.summary}
-    written = Validation(**write_tables(spark, output, tables))
+    written = Validation(**write_tables(lines.sparkSession, output, tables))
     if strict:
         require_passed(written.checks)
     return written

@@ -1,10 +1,11 @@
 """How jobs use the cluster: shared scratch space, checkpoints and size limits."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -97,6 +98,17 @@ def stacked(*tables: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def once(step: Callable[[], T]) -> Callable[[], T]:
+    """Share a step among actions that run side by side: the first to ask runs it for all."""
+    lock, cached = threading.Lock(), cache(step)
+
+    def result() -> T:
+        with lock:
+            return cached()
+
+    return result
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     targets = [inheritable_thread_target(spark)(step) for step in steps]

@@ -3,6 +3,7 @@
 import io
 import re
 from contextlib import redirect_stdout
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -41,8 +42,9 @@ def test_classification_shuffles_nothing(spark, awkward_tables, as_if_huge):
     assert shuffles(diagnosis.classify_accounts(spark, str(awkward_tables))) == 0
 
 
-def test_a_report_on_one_entity_filters_at_the_scan(spark, awkward_tables):
-    plan = plan_of(execution.subfunction_share(spark, str(awkward_tables)))
+def test_a_report_on_one_entity_filters_at_the_scan(spark, awkward_tables, plans_run_by):
+    plans = plans_run_by(lambda: execution.subfunction_share(spark, str(awkward_tables)))
+    (plan,) = [plan for plan in plans if re.search("ReadSchema: .*amount", plan)]
     assert "EqualTo(entity_id,0000007)" in plan and "EqualTo(fiscal_year,2024)" in plan
 
 
@@ -72,12 +74,34 @@ def test_work_per_row_is_compiled_jvm_code(spark, awkward_tables, configure, que
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 
-def test_huge_cohorts_are_never_gathered_in_one_task(spark, awkward_tables, as_if_huge):
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [(ingest.parse_landed_files, 1), (ingest.archive_lines, 1), (ingest.consolidate_ledger, 2)],
+)
+def test_deliveries_are_read_no_more_than_needed_and_split_once(
+    spark, awkward_tables, as_if_huge, configure, plans_run_by, query, scans
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    plans = "".join(plans_run_by(lambda: query(spark, str(awkward_tables))))
+    assert len(re.findall(r"ReadSchema: .*content:binary", plans)) == scans
+    assert plans.count("posexplode(") == 1
+
+
+@pytest.mark.parametrize("query", [execution.focus_functions, execution.focus_scorecard])
+def test_the_focus_entity_is_ranked_without_a_window(spark, sample_tables, plans_run_by, query):
+    assert "Window" not in "".join(plans_run_by(lambda: query(spark, f"{sample_tables}/sf0.001")))
+
+
+def test_huge_cohorts_are_never_gathered_in_one_task(
+    spark, awkward_tables, as_if_huge, plans_run_by
+):
     folder = str(awkward_tables)
     cohorts = Cohorts(execution.function_execution(spark, folder), "function_name")
     assert not re.search("percentile|median", plan_of(cohorts.medians(usual="execution_rate")))
     for query in (execution.entity_ranking, execution.unpaid_concentration, execution.cohort_ranks):
-        assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, folder)))
+        plans = "".join(plans_run_by(partial(query, spark, folder)))
+        assert "Scan parquet" in plans
+        assert not re.search("SinglePartition|Cartesian|NestedLoop", plans)
 
 
 def test_results_and_counts_survive_tasks_that_fail_halfway(spark, awkward_tables, as_if_huge):
