@@ -7,7 +7,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from outlay.errors import OutlayError
-from outlay.plans import consolidate, extract, full_run, publish, reload, studies, validate
+from outlay.plans import (
+    consolidate,
+    extract,
+    full_run,
+    ingest,
+    publish,
+    refresh,
+    reload,
+    repair,
+    studies,
+    validate,
+)
 from outlay.plans.refilings import MergedLedger
 from outlay.queries.catalog import QUERIES
 from outlay.runtime import literal_table
@@ -119,6 +130,30 @@ def _consolidate(spark: SparkSession, options: Options) -> None:
     _show(outcome.summary)
 
 
+def _ingest(spark: SparkSession, options: Options) -> None:
+    """Extract and consolidate, and account for every archive."""
+    paths = (options.archives, options.landing, options.ledger)
+    names = function_dictionary(spark, options.functions)
+    accounts = ingest.ingest_deliveries(spark, *paths, names, options.log, strict=options.strict)
+    _show(accounts.groupBy("status", "verdict").count())
+
+
+def _refresh(spark: SparkSession, options: Options) -> None:
+    """Redo the folders whose deliveries changed, then validate and report."""
+    paths = (options.archives, options.landing, options.ledger, options.output)
+    names, scope = function_dictionary(spark, options.functions), _scope(options)
+    outcome = refresh.refresh(spark, *paths, names, scope, strict=options.strict)
+    _show(outcome.folders.groupBy("action").count(), outcome.validation.checks)
+    _list(outcome.reports)
+
+
+def _repair(spark: SparkSession, options: Options) -> None:
+    """Copy a ledger without its misspellings and conflicts, logging every change."""
+    names = function_dictionary(spark, options.functions)
+    outcome = repair.repair_ledger(spark, options.ledger, options.output, names, options.log)
+    _show(outcome.changes.groupBy("column_name").sum("row_count"))
+
+
 def _validate(spark: SparkSession, options: Options) -> None:
     """Run the checks on a stored ledger."""
     expected = (_slips(spark, options), _scope(options))
@@ -180,9 +215,10 @@ def _convert(spark: SparkSession, options: Options) -> None:
 
 
 def _reload(spark: SparkSession, options: Options) -> None:
-    """Replace one year of a raw ledger that is stored by year."""
+    """Replace one year of a ledger that is stored by year."""
+    names = function_dictionary(spark, options.functions)
     audit = reload.reload_year(
-        spark, options.ledger, options.landing, options.year, strict=options.strict
+        spark, options.ledger, options.landing, options.year, names, strict=options.strict
     )
     _show(audit.groupBy("verdict").count())
 
@@ -225,7 +261,10 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "analyse": (_analyse, f"ledger output --functions {_SCOPE}"),
     "scorecards": (_scorecards, f"ledger output {_SCOPE}"),
     "convert": (_convert, "ledger output"),
-    "reload": (_reload, "ledger landing year --strict"),
+    "reload": (_reload, "ledger landing year --functions --strict"),
+    "ingest": (_ingest, "archives landing ledger --log --functions --strict"),
+    "refresh": (_refresh, f"archives landing ledger output --functions --strict {_SCOPE}"),
+    "repair": (_repair, "ledger output --log --functions"),
     "merge": (_merge, "filings output --start-from"),
     "stream": (_stream, "stream inbox output --every --functions"),
     "query": (_query, "name tables output"),

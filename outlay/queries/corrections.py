@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.operators import filings
 from outlay.operators.profiling import declaration_checksums
-from outlay.plans import reload
+from outlay.plans import refresh, reload, repair
 from outlay.plans.refilings import ExecutionStore, FilingHistory, MergedLedger
 from outlay.runtime import new_run_folder
 from outlay.schema import RAW_LEDGER
 from outlay.scope import DEFAULT_SCOPE
+from outlay.sources.landing import open_landing
 from outlay.sources.tables import Tables, read_table
+from outlay.sources.tracked_ledger import TrackedLedger
 
 # A year's ranking is followed from the April after it, as declarations fall due, for six quarters.
 RANKING_DATES = filings.quarter_starts(date(DEFAULT_SCOPE.reference_year + 1, 4, 1), 6)
@@ -25,6 +27,23 @@ def reload_year(spark: SparkSession, folder: str) -> DataFrame:
     return declaration_checksums(read_table(spark, table, RAW_LEDGER))
 
 
+def refresh_changed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidate the branch's landed files, refresh them; return what that did to each folder."""
+    tables, run = Tables(spark, folder), new_run_folder(spark, "refresh")
+    ledger, names = f"{run}/ledger.parquet", tables.function_names
+    landing = open_landing(spark, f"{run}/landed.parquet", tables.path("branch_landings"))
+    refresh.consolidate_changes(TrackedLedger(spark, ledger), landing, names)
+    deliveries = tables.path("branch_archives")
+    return refresh.refresh(spark, deliveries, landing, ledger, run, names).folders
+
+
+def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ledger without misspellings and conflicts; return it with each row's repairs."""
+    tables, output = Tables(spark, folder), f"{new_run_folder(spark, 'repair')}/ledger.parquet"
+    source = tables.path("raw_ledger")
+    return repair.repair_ledger(spark, source, output, tables.function_names).ledger
+
+
 def merge_refilings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ledger, merge all filings into it, and return the merged table."""
     tables, merged = Tables(spark, folder), MergedLedger(spark, new_run_folder(spark, "merge"))

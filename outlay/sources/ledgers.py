@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NullType
 
 from outlay.errors import UnsupportedFormat
-from outlay.schema import INTEGER, LEDGER, TEXT
+from outlay.schema import HIERARCHY, INTEGER, LEDGER, RAW_LEDGER, TEXT
 from outlay.sources import filesystem
 from outlay.sources.portuguese import ledger_in_english
 from outlay.sources.tables import REPLACE_WHOLE, write_table
+from outlay.sources.tracked_ledger import TrackedLedger, is_tracked
 
 # Spark's defaults trim spaces, escape with backslashes and quote empty text; these keep text as is.
 EXACT_CSV = {
@@ -52,8 +53,9 @@ def _is_partitioned(spark: SparkSession, path: str) -> bool:
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Replace the ledger at a path with the sixteen ledger columns of a table."""
-    ledger = ledger.select(*LEDGER.names)
+    """Replace the ledger at a path with a table's sixteen ledger columns, or its nine raw ones."""
+    is_raw = not set(HIERARCHY.names) & set(ledger.columns)
+    ledger = ledger.select(*(RAW_LEDGER if is_raw else LEDGER).names)
     if ledger_format(path) == "csv":
         write_csv(ledger, path)
         return
@@ -65,6 +67,8 @@ def write_ledger(ledger: DataFrame, path: str) -> None:
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A partition column has no stored place or type, so the year is put first as a bigint."""
+    if is_tracked(spark, path):
+        return TrackedLedger(spark, path).rows().drop("path")
     stored = spark.read.parquet(filesystem.escape_glob(path))
     if not _is_partitioned(spark, path):
         return stored

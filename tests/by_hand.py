@@ -65,7 +65,7 @@ def open_archive(path: str, content: bytes) -> tuple[str, str | None, str | None
     return "good", names[0], text
 
 
-def _is_valid(content: bytes) -> bool:
+def is_valid(content: bytes) -> bool:
     text = content.decode(errors="ignore")
     return text.encode() == content and lines_of(text)[3:4] == [HEADER]
 
@@ -78,7 +78,7 @@ def extract(
     for path, content in archives.items():
         target = year_of(path) and posixpath.join(posixpath.dirname(path), DECLARATION_FILE)
         text = open_archive(path, content)[2]
-        if not overwrite and _is_valid(landed.get(target, b"")):
+        if not overwrite and is_valid(landed.get(target, b"")):
             status = "skipped"
         elif text is None:
             status = "rejected"

@@ -3,7 +3,10 @@
 import pytest
 
 from outlay.cli import main
-from tests.support import declaration, write_files, zipped
+from outlay.schema import PAID_STAGE
+from outlay.sources.ledgers import read_ledger
+from tests.awkward import SOUND_LABELS
+from tests.support import PREAMBLE, declaration, text_line, values, write_files, zipped
 
 
 def test_the_stages_run_one_by_one(spark, tmp_path, capsys):
@@ -26,6 +29,37 @@ def test_the_stages_run_one_by_one(spark, tmp_path, capsys):
     assert part.read_text(encoding="utf-8").endswith("10;Saúde;2000,0;1500,0;75,0;1;1,5;1;1\n")
 
 
+def test_a_consolidated_ledger_is_still_valid_after_a_reload(spark, tmp_path):
+    def sound(entity):
+        return PREAMBLE + "".join(text_line(entity, name, PAID_STAGE, "1") for name in SOUND_LABELS)
+
+    archives = {f"{year}/a.zip": zipped(sound("old")) for year in (2024, 2025)}
+    source, ledger = write_files(tmp_path / "zips", archives), str(tmp_path / "ledger.parquet")
+    unclassified = text_line("new", "?", PAID_STAGE, "1")
+    landing = write_files(tmp_path / "new", {"2025/finbra.csv": sound("new") + unclassified})
+    commands = [
+        ["ingest", source, str(tmp_path / "landed"), ledger, "--strict"],
+        ["reload", ledger, landing, "2025", "--strict"],
+        ["reload", ledger, landing, "2025"],
+        ["validate", ledger, str(tmp_path / "checks"), "--strict", "--complete-years", "2024"],
+    ]
+
+    assert [main(command) for command in commands] == [0, 1, 0, 0]
+    rows = values(read_ledger(spark, ledger).groupBy("fiscal_year", "entity_id").count())
+    assert sorted(rows) == [(2024, "old", len(SOUND_LABELS)), (2025, "new", len(SOUND_LABELS))]
+    assert values(spark.read.parquet(f"{ledger}.log/reload-2025"), "reason") == [("unclassified",)]
+
+
+def test_a_refreshed_ledger_can_be_repaired(spark, tmp_path, capsys):
+    misspelt = declaration().replace(PAID_STAGE, PAID_STAGE.lower())
+    source = write_files(tmp_path / "zips", {"2024/a.zip": zipped(misspelt)})
+    names = ("landed", "a.parquet", "run", "b.parquet")
+    landing, ledger, output, repaired = (str(tmp_path / name) for name in names)
+    assert main(["refresh", source, landing, ledger, output]) == main(["repair", ledger, repaired])
+    assert "added" in capsys.readouterr().out
+    assert (PAID_STAGE,) in values(read_ledger(spark, repaired), "stage")
+
+
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
