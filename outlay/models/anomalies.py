@@ -2,7 +2,7 @@
 
 Six signals measure how far a declaration lies from its peers of the same year and from the
 entity's own past, in amounts, in execution rate and in the pattern of its subfunctions. The past
-is the nearer of the last two declarations, so a return to normal after a slip raises no alarm.
+is the nearest of all earlier declarations, so a return to normal after a slip raises no alarm.
 
 Each signal becomes a robust z-score within its year, which makes them comparable. The anomaly
 score is the length of the vector of their positive parts: one gross signal or several raised ones
@@ -18,7 +18,7 @@ from outlay.operators.audits import DECLARATION_KEYS, with_robust_score
 from outlay.operators.classification import coded_lines
 from outlay.operators.execution import execution_lines, totals_by
 from outlay.operators.ordering import Cohorts, numbered
-from outlay.runtime import materialise, run_together
+from outlay.runtime import materialise, measured, run_together, stacked
 from outlay.schema import CHILD_LEVELS, PAID_STAGE
 
 SIGNALS = (
@@ -30,13 +30,15 @@ SIGNALS = (
     "pattern_vs_past",
 )
 
-_DECLARATIONS_BACK = (1, 2)
+NOTHING_COUNTABLE = "no_countable_lines"
 
 
 def declaration_anomaly_scores(ledger: DataFrame) -> DataFrame:
     """One row per entity and year: its audit rank, its score, and the z-score of each signal.
 
     A signal is null where it cannot be measured, as against the past in an entity's first year.
+    A declaration without any line that the signals count needs an audit most: it gets the highest
+    score that occurs, comes first, and says so in ``leading_signal``.
     """
     by_function, by_pattern = run_together(
         ledger.sparkSession, [lambda: _function_signals(ledger), lambda: _pattern_signals(ledger)]
@@ -44,27 +46,44 @@ def declaration_anomaly_scores(ledger: DataFrame) -> DataFrame:
     signals = by_function.unionByName(by_pattern)
     scored = with_robust_score(signals, "value", "fiscal_year", "signal")
     signal, score = F.col("signal"), F.col("score")
-    wide = scored.groupBy(*DECLARATION_KEYS).agg(
-        *[F.round(F.max(F.when(signal == name, score)), 6).alias(name) for name in SIGNALS]
+    declared = ledger.select(*DECLARATION_KEYS).where(F.col("entity_id").isNotNull())
+    wide = stacked(scored, declared).groupBy(*DECLARATION_KEYS).agg(
+        (F.count(signal) == 0).alias("is_blank"),
+        *[F.round(F.max(F.when(signal == name, score)), 6).alias(name) for name in SIGNALS],
     )
     raised = {name: F.greatest(F.col(name), F.lit(0.0)) for name in SIGNALS}
     strongest = F.greatest(
         *[F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in raised.items()]
     )
+    is_blank = F.col("is_blank")
+    leading = F.when(is_blank, NOTHING_COUNTABLE).when(strongest["z"] > 0, strongest["name"])
+    length = F.sqrt(sum(z * z for z in raised.values()))
+    wide, seen = measured(wide, highest=F.max(length))
     declarations = wide.select(
         *DECLARATION_KEYS,
-        F.sqrt(sum(z * z for z in raised.values())).alias("anomaly_score"),
-        F.when(strongest["z"] > 0, strongest["name"]).alias("leading_signal"),
+        F.when(is_blank, seen["highest"]).otherwise(length).alias("anomaly_score"),
+        leading.alias("leading_signal"),
         *SIGNALS,
+        is_blank,
     )
-    order = [F.desc("anomaly_score"), *map(F.asc, DECLARATION_KEYS)]
-    return numbered(declarations, order, "audit_rank")
+    order = [F.desc("anomaly_score"), F.desc(is_blank), *map(F.asc, DECLARATION_KEYS)]
+    return numbered(declarations, order, "audit_rank").drop("is_blank")
 
 
 def _as_signals(declarations: DataFrame) -> DataFrame:
     return declarations.unpivot(list(DECLARATION_KEYS), None, "signal", "value")
 
 
+def _earlier(value: Column, code: str) -> Column:
+    """The entity's values for the same code in all years before the row's."""
+    by_year = Window.partitionBy("entity_id", code).orderBy("fiscal_year")
+    return F.collect_list(value).over(by_year.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _gap_to_nearest(value: Column, others: Column) -> Column:
+    return F.array_min(F.transform(others, lambda other: F.abs(value - other)))
+
+
 def _function_signals(ledger: DataFrame) -> DataFrame:
     """Over a declaration's functions, the largest gap to the peers' median and to its past.
 
@@ -82,13 +101,11 @@ def _function_signals(ledger: DataFrame) -> DataFrame:
         "fiscal_year",
         "function_code",
     )
-    by_year = Window.partitionBy("entity_id", "function_code").orderBy("fiscal_year")
     gaps: dict[str, Column] = {}
     for measure in ("amount", "rate"):
         offset = F.col(measure) - F.col(f"usual_{measure}")
-        earlier = [F.lag(offset, back).over(by_year) for back in _DECLARATIONS_BACK]
         gaps[f"{measure}_vs_peers"] = F.abs(offset)
-        gaps[f"{measure}_vs_past"] = F.least(*[F.abs(offset - former) for former in earlier])
+        gaps[f"{measure}_vs_past"] = _gap_to_nearest(offset, _earlier(offset, "function_code"))
     return _as_signals(
         cohorts.with_medians(usual_amount="amount", usual_rate="rate")
         .withColumns(gaps)
@@ -112,31 +129,30 @@ def _pattern_signals(ledger: DataFrame) -> DataFrame:
     )
     nth = F.dense_rank().over(Window.partitionBy("entity_id").orderBy("fiscal_year"))
     share = positive_ratio("paid", F.sum("paid").over(Window.partitionBy(*DECLARATION_KEYS)))
-    same_account = Window.partitionBy("entity_id", "account_code").orderBy("nth")
-    earlier = {
-        f"share_{back}_back": F.sum("share").over(same_account.rangeBetween(-back, -back))
-        for back in _DECLARATIONS_BACK
-    }
     shares = paid.select(*DECLARATION_KEYS, "account_code", share.alias("share"), nth.alias("nth"))
-    shares = materialise(shares.withColumns(earlier).fillna(0.0, list(earlier)))
+    earlier = _earlier(F.struct("nth", "share"), "account_code")
+    shares = materialise(shares.withColumn("earlier", earlier))
     summed = shares.groupBy("fiscal_year", "account_code").agg(F.sum("share").alias("summed"))
     mean_share = positive_ratio("summed", F.sum("summed").over(Window.partitionBy("fiscal_year")))
     means = summed.select("fiscal_year", "account_code", mean_share.alias("mean_share"))
 
-    def distance_to(other: str) -> Column:
-        overlap = F.sum(F.sqrt(F.col("share") * F.col(other)))
+    # The peers' mean is compared with like an earlier declaration, under the number 0.
+    peers = F.struct(F.lit(0).alias("nth"), F.col("mean_share").alias("share"))
+    overlaps = (
+        Lookup(means)
+        .attach(shares, ["fiscal_year", "account_code"])
+        .withColumn("other", F.explode(F.array_append("earlier", peers)))
+        .groupBy(*DECLARATION_KEYS, "nth", F.col("other.nth").alias("against"))
+        .agg(F.sum(F.sqrt(F.col("share") * F.col("other.share"))).alias("overlap"))
+    )
+
+    def distance(is_compared: Column) -> Column:
+        overlap = F.max(F.when(is_compared, F.col("overlap")).otherwise(0.0))
         return F.sqrt(F.abs(F.round(1 - overlap, 12)))
 
-    to_earlier = [
-        F.when(F.max("nth") > back, distance_to(name))
-        for back, name in zip(_DECLARATIONS_BACK, earlier, strict=True)
-    ]
     return _as_signals(
-        Lookup(means)
-        .attach(shares, ["fiscal_year", "account_code"])
-        .groupBy(*DECLARATION_KEYS)
-        .agg(
-            distance_to("mean_share").alias("pattern_vs_peers"),
-            F.least(*to_earlier).alias("pattern_vs_past"),
+        overlaps.groupBy(*DECLARATION_KEYS).agg(
+            distance(F.col("against") == 0).alias("pattern_vs_peers"),
+            F.when(F.max("nth") > 1, distance(F.col("against") > 0)).alias("pattern_vs_past"),
         )
     )

@@ -1,29 +1,29 @@
 """Kinds of budget: k-means over the entities' spending mixes.
 
 The result of Spark's own k-means changes with the partitioning, and one start often ends in a
-poor grouping. Here many starts are tried on a small weighted sample that depends only on the
-data, and the best is refined over all entities, one Spark pass per step.
+poor grouping. Here many starts are seeded by k-means++ with draws that depend only on the data.
+They advance together, one Spark pass over all entities per step, and the lowest cost wins.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from outlay.models import vectors
-from outlay.models.mixes import lot, spending_mixes
-from outlay.runtime import counted, literal_table
+from outlay.models.mixes import spending_mixes
+from outlay.runtime import literal_table, measured
 from outlay.schema import INTEGER, TEXT, columns
 from outlay.scope import DEFAULT_SCOPE, Scope
 
-SAMPLE_ROWS = 1_000
 STARTS = 32
 
-# Refinement stops once no more than this share of the entities has a nearer centre than its own.
+# A start is finished once no more than this share of the entities has a nearer centre than its own.
 UNSETTLED_SHARE = 0.005
 
 # Later digits of a sum depend on the order of the rows, and must not steer the search.
@@ -45,6 +45,7 @@ class Clustering:
 class _Step:
     """The outcome of assigning every entity to its nearest centre."""
 
+    centres: np.ndarray
     sizes: np.ndarray
     means: np.ndarray
     moved: int
@@ -64,117 +65,82 @@ def spending_clusters(
     return Clustering(found.members, found.centres.withColumn("centre", by_code))
 
 
-def cluster_mixes(mixes: DataFrame, count: int, sample_rows: int = SAMPLE_ROWS) -> Clustering:
+def cluster_mixes(mixes: DataFrame, count: int) -> Clustering:
     """Cluster a table of ``entity_id, mix``; there are fewer clusters only if mixes are too few."""
     spark = mixes.sparkSession
-    mixes, size = counted(mixes)
-    if not size:
+    mixes, seen = measured(mixes, size=F.count("*"), width=F.max(F.size("mix")))
+    if not seen["size"]:
         return Clustering(literal_table(spark, [], _MEMBERS), literal_table(spark, [], _CENTRES))
 
-    sample, weights = _weighted_sample(mixes, sample_rows)
-    centres = _best_start(sample, weights, min(count, len(sample)))
-    step = _assign(mixes, centres, centres)
-    while True:
-        improved = _without_empty(step, sample).round(_STABLE_PLACES)
-        following = _assign(mixes, improved, centres)
-        settled = following.moved <= UNSETTLED_SHARE * size and step.sizes.all()
-        if settled or following.cost >= step.cost:
-            return _clustering(mixes, centres, step)
-        centres, step = improved, following
-
-
-def _weighted_sample(mixes: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Draw distinct mixes by priority sampling, with weights that stand for all entities.
-
-    Mixes far from the mean are favoured, as in the lightweight coresets of Bachem et al. (2018),
-    so that a small but remote kind of budget is not missed.
+    seeds = _seeds(mixes, count, seen["width"])
+    running, finished = _assign(mixes, seeds, seeds), []
+    while running:
+        means = np.array([step.means for step in running]).round(_STABLE_PLACES)
+        following = _assign(mixes, means, np.array([step.centres for step in running]))
+        goes_on = []
+        for step, after in zip(running, following, strict=True):
+            is_unsettled = after.moved > UNSETTLED_SHARE * seen["size"]
+            goes_on.append(is_unsettled and after.cost < step.cost and after.sizes.all())
+            if not goes_on[-1]:
+                finished.append((is_unsettled, round(after.cost / seen["size"], 12), step))
+        running = list(compress(following, goes_on))
+    return _clustering(mixes, min(finished, key=lambda outcome: outcome[:2])[2])
+
+
+def _seeds(mixes: DataFrame, count: int, width: int) -> np.ndarray:
+    """Each start's first centres, drawn one per pass with odds by the squared gap to the others.
+
+    Every entity enters a race for every start, so a small but remote kind of budget is not missed.
     """
-    origin = np.zeros((1, len(mixes.first()["mix"])))
-    overall = _assign(mixes, origin, origin)
-    mean = overall.means[0]
-    variance = max(round(overall.cost / overall.sizes[0] - mean @ mean, _STABLE_PLACES), 1e-9)
-    remoteness = _squared_distance_to(mean.round(_STABLE_PLACES)) / float(variance)
-    importance = F.col("count") * (1 + remoteness)
-    drawn = (
-        mixes.groupBy("mix")
-        .count()
-        .withColumn("importance", importance)
-        .withColumn("priority", F.col("importance") / lot(F.col("mix")))
-        .orderBy(F.desc("priority"))
-        .limit(rows + 1)
-        .toArrow()
-    )
-    threshold = drawn["priority"][rows].as_py() if len(drawn) > rows else 0.0
-    drawn = drawn.slice(0, rows)
-    weights = drawn["count"].to_numpy() * np.maximum(1, threshold / drawn["importance"].to_numpy())
-    return vectors.as_matrix(drawn["mix"]), weights
-
-
-def _squared_distance_to(point: np.ndarray) -> Column:
-    gaps = F.zip_with("mix", F.lit(point.tolist()), lambda share, other: share - other)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _gaps(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample - centres[vectors.nearest(sample, centres)]) ** 2).sum(axis=1)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best of several runs of k-means++ on the sample."""
-    random = np.random.default_rng(0)
-
-    def run() -> np.ndarray:
-        centres, odds = np.empty((0, sample.shape[1])), weights
-        while len(centres) < count and odds.any():
-            centres = np.vstack([centres, sample[random.choice(len(sample), p=odds / odds.sum())]])
-            odds = weights * _gaps(sample, centres)
-        for _ in range(100):
-            shares = np.eye(len(centres))[vectors.nearest(sample, centres)].T * weights
-            mass = shares.sum(axis=1, keepdims=True)
-            means = np.divide(shares @ sample, mass, out=centres.copy(), where=mass > 0)
-            if np.array_equal(means, centres):
-                break
-            centres = means
-        return centres
-
-    return min((run() for _ in range(STARTS)), key=lambda centres: weights @ _gaps(sample, centres))
+    entrants = mixes.select(F.xxhash64("entity_id").alias("lot"), "mix")
+    seeds = np.zeros((STARTS, 0, width))
 
+    def race(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, lots = vectors.as_matrix(batch["mix"]), batch["lot"].to_numpy()
+            draws = [vectors.draw_remote(points, lots, *start) for start in enumerate(seeds)]
+            winners, speeds = zip(*draws, strict=True)
+            best = batch["mix"].take(list(winners))
+            yield pa.record_batch({"start": range(STARTS), "speed": speeds, "mix": best})
 
-def _without_empty(step: _Step, sample: np.ndarray) -> np.ndarray:
-    """The step's means, a cluster that lost all members restarting at the remotest sampled mix."""
-    centres, used = step.means.copy(), step.sizes > 0
-    for index in np.flatnonzero(~used):
-        centres[index] = sample[_gaps(sample, centres[used]).argmax()]
-        used[index] = True
-    return centres
+    for _ in range(count):
+        heats = entrants.mapInArrow(race, "start bigint, speed double, mix array<double>")
+        finals = sorted(heats.groupBy("start").agg(F.max(F.struct("speed", "mix"))).collect())
+        if not all(speed for _, (speed, _) in finals):
+            break
+        seeds = np.concatenate([seeds, [[mix] for _, (_, mix) in finals]], axis=1)
+    return seeds
 
 
-def _assign(mixes: DataFrame, centres: np.ndarray, former: np.ndarray) -> _Step:
-    """One pass over all entities. Each task returns one table of sums, and Spark adds them up."""
-    count, width = centres.shape
+def _assign(mixes: DataFrame, centres: np.ndarray, former: np.ndarray) -> list[_Step]:
+    """One pass for all starts. Each task returns one table of sums, and Spark adds them up."""
+    starts, count, width = centres.shape
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((count, 3 + width))
+        sums = np.zeros((starts, count, 3 + width))
         for batch in batches:
             points = vectors.as_matrix(batch["mix"])
-            labels = vectors.nearest(points, centres)
-            moved = labels != vectors.nearest(points, former)
-            cost = ((points - centres[labels]) ** 2).sum(axis=1)
-            terms = np.column_stack([np.ones(len(points)), moved, cost, points])
-            sums += np.eye(count)[labels].T @ terms
+            for start in range(starts):
+                labels = vectors.nearest(points, centres[start])
+                moved = labels != vectors.nearest(points, former[start])
+                cost = ((points - centres[start, labels]) ** 2).sum(axis=1)
+                terms = np.column_stack([np.ones(len(points)), moved, cost, points])
+                sums[start] += np.eye(count)[labels].T @ terms
         yield pa.record_batch({"place": np.arange(sums.size), "total": sums.ravel()})
 
+    def step(used: np.ndarray, sums: np.ndarray) -> _Step:
+        sizes = sums[:, 0].astype(np.int64)
+        means = sums[:, 3:] / np.maximum(sizes, 1)[:, None]
+        return _Step(used, sizes, means, int(sums[:, 1].sum()), float(sums[:, 2].sum()))
+
     partials = mixes.select("mix").mapInArrow(partial_sums, "place bigint, total double")
-    totals = sorted(partials.groupBy("place").agg(F.sum("total")).collect())
-    sums = np.array([total for _, total in totals]).reshape(count, -1)
-    sizes = sums[:, 0].astype(np.int64)
-    means = sums[:, 3:] / np.maximum(sizes, 1)[:, None]
-    return _Step(sizes, means, int(sums[:, 1].sum()), float(sums[:, 2].sum()))
+    totals = partials.groupBy("place").sum("total").toArrow().sort_by("place")[1].to_numpy()
+    return list(map(step, centres, totals.reshape(starts, count, -1)))
 
 
-def _clustering(mixes: DataFrame, centres: np.ndarray, step: _Step) -> Clustering:
+def _clustering(mixes: DataFrame, step: _Step) -> Clustering:
     """Label entities by the centres that a step used, and measure them from the step's means."""
-    means = step.means
+    centres, means = step.centres, step.means
     numbers = np.argsort(np.argsort(-step.sizes, kind="stable")) + 1
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
 """The entities that divide their spending most alike, as a fairer peer group.
 
 The space of mixes is divided into cells around sampled pivots. A first search in its own cell gives
-each mix a radius that holds enough neighbours. A second one visits every cell whose border cuts
-that radius, so the result is exact although a mix meets only a small part of all the others.
+each mix a radius that holds enough neighbours. A second one visits the cells whose border cuts that
+radius. Visiting them all is exact, but their number grows with the data. So by default a mix visits
+only its nearest few: as many as a trial against brute force shows the wanted recall to need.
 
 Equal mixes are searched for once. A crowded cell's members are split into *shards* and its visitors
 into *turns*, so that no task gets more than about ``GROUP_ROWS`` of either.
@@ -23,19 +24,23 @@ from outlay.models.mixes import lot, spending_mixes
 from outlay.runtime import counted, materialise
 from outlay.scope import DEFAULT_SCOPE, Scope
 
-SMALLEST_CELL = 400
+SMALLEST_CELL = 32
 MOST_CELLS = 50_000
 GROUP_ROWS = 20_000
+TRIAL_SEARCHES = 500
 
 # No two mixes are further apart than the square root of 2.
 _ANY_DISTANCE = 2.0
 
 
 def similar_entities(
-    figures: DataFrame, scope: Scope = DEFAULT_SCOPE, count: int = 5, reach: float = 1.0
+    figures: DataFrame, scope: Scope = DEFAULT_SCOPE, count: int = 5, recall: float = 0.97
 ) -> DataFrame:
-    """Each entity's ``count`` nearest entities by the Euclidean distance between their mixes."""
-    return nearest_mixes(spending_mixes(figures, scope).table, count, reach)
+    """Each entity's ``count`` nearest entities by the Euclidean distance between their mixes.
+
+    About ``recall`` of those found are among the true nearest; at 1 the search is exact.
+    """
+    return nearest_mixes(spending_mixes(figures, scope).table, count, recall=recall)
 
 
 def nearest_mixes(
@@ -43,6 +48,7 @@ def nearest_mixes(
     count: int,
     reach: float = 1.0,
     *,
+    recall: float = 1.0,
     smallest_cell: int = SMALLEST_CELL,
     group_rows: int = GROUP_ROWS,
 ) -> DataFrame:
@@ -61,7 +67,10 @@ def nearest_mixes(
     members = materialise(_with_cells(members, pivots))
     shards = _parts_per_cell(members, "shards", group_rows)
     members = members.join(shards, "cell").withColumn("shard", _part_of("shards"))
-    searches = materialise(_plan_searches(members, pivots, wanted, reach))
+    probes = len(pivots.value)
+    if recall < 1 and size:
+        probes = max(_probes_needed(mixes, members, pivots, wanted, recall), wanted)
+    searches = materialise(_plan_searches(members, pivots, wanted, reach, probes))
     visits = searches.select("entity_id", "mix", "radius", F.explode("cells").alias("cell"))
     turns = _parts_per_cell(visits, "turns", group_rows)
 
@@ -82,11 +91,11 @@ def nearest_mixes(
 
 
 def _draw_pivots(members: DataFrame, size: int, smallest_cell: int) -> Broadcast:
-    """About ``sqrt(size) / 2`` distinct mixes, which balances finding cells and searching them.
+    """About ``3 * sqrt(size)`` distinct mixes, which balances finding cells and searching them.
 
     There are never more than ``MOST_CELLS``, which bounds every broadcast in this module.
     """
-    cells = min(math.ceil(size / max(smallest_cell, 2 * math.sqrt(size))), MOST_CELLS)
+    cells = min(math.ceil(size / max(smallest_cell, math.sqrt(size) / 3)), MOST_CELLS)
     draw = lot(F.col("entity_id"))
     drawn = members.where((F.col("twin_no") == 1) & (draw * size <= 100 * cells))
     rows = drawn.orderBy(draw).limit(cells).select("mix").collect() or members.take(1)
@@ -115,7 +124,33 @@ def _every_part(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _plan_searches(members: DataFrame, pivots: Broadcast, wanted: int, reach: float) -> DataFrame:
+def _probes_needed(
+    mixes: DataFrame, members: DataFrame, pivots: Broadcast, wanted: int, recall: float
+) -> int:
+    """How many of its nearest cells a mix must visit to find ``recall`` of its true neighbours.
+
+    Those are found for ``TRIAL_SEARCHES`` entities by comparing each with every member.
+    """
+    drawn = mixes.orderBy(F.desc(lot(F.col("entity_id")))).limit(TRIAL_SEARCHES)
+    trials = vectors.as_matrix(drawn.toArrow()["mix"])
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = vectors.as_matrix(batch["mix"])
+            trial, member, gap = vectors.nearest_few(trials, others, wanted)
+            yield pa.record_batch({"trial": trial, "cell": batch["cell"].take(member), "gap": gap})
+
+    place = F.row_number().over(Window.partitionBy("trial").orderBy("gap", "cell"))
+    nearest = members.mapInArrow(compare, "trial bigint, cell bigint, gap double")
+    nearest = nearest.withColumn("place", place).where(F.col("place").between(2, wanted))
+    gaps = np.vstack([block for _, block in vectors.squared_distances(trials, pivots.value)])
+    needs = [(gaps[row.trial] <= gaps[row.trial, row.cell]).sum() for row in nearest.collect()]
+    return int(np.quantile(needs or [1], recall, method="higher"))
+
+
+def _plan_searches(
+    members: DataFrame, pivots: Broadcast, wanted: int, reach: float, probes: int
+) -> DataFrame:
     """Per distinct mix: a ``radius`` with enough members in it, and the ``cells`` to visit."""
 
     def plan(shard: pa.Table) -> pa.Table:
@@ -129,7 +164,7 @@ def _plan_searches(members: DataFrame, pivots: Broadcast, wanted: int, reach: fl
             if len(known) >= wanted:
                 radius = vectors.nearest_few(points, known, wanted)[2][wanted - 1 :: wanted]
             home = shard["cell"][0].as_py()
-            cells = vectors.cells_in_reach(points, radius * reach, pivots.value, home)
+            cells = vectors.cells_in_reach(points, radius * reach, pivots.value, home, probes)
         return searchers.append_column("radius", pa.array(radius)).append_column("cells", cells)
 
     return members.groupBy("cell", "shard").applyInArrow(

@@ -1,9 +1,9 @@
 """Estimating a year's national spending while many entities have not declared it.
 
-This is a ratio estimator. Each entity's *usual* spending on a function is its median over recent
-years, each brought to the level of the latest, so one year keyed in the wrong unit does not carry
-forward. The entities that have declared show how the new year compares with their usual spending,
-and that growth is applied to the usual spending of those that have not.
+This is a ratio estimator. Each entity's *usual* spending on a function is its median over all
+earlier years, each brought to the level of the latest, so one year keyed in the wrong unit does not
+carry forward. The entities that have declared show how the new year compares with their usual
+spending, and that growth is applied to the usual spending of those that have not.
 
 Declared amounts are now and then absent, doubled or a hundred times too big, so a normal range
 would be far too narrow. The range is a bootstrap instead: in each of many trials every missing
@@ -17,16 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay.functions.arrays import constant_at, lower_median
+from outlay.functions.logic import first_that_applies
 from outlay.functions.measures import money_sum, positive_ratio
 from outlay.lookup import Lookup
-from outlay.runtime import materialise, measured, shuffle_partitions
+from outlay.runtime import materialise, shuffle_partitions
 from outlay.scope import DEFAULT_SCOPE, Scope
 
-HISTORY_YEARS = 3
-
-# An entity is still expected if it declared one of this many years before the estimated one.
-EXPECTED_FOR_YEARS = 2
-
 # A change by more than this factor is taken for a slip and is not learned from.
 PLAUSIBLE_FACTOR = 3.0
 
@@ -41,23 +37,41 @@ _SWINGS = 8_192
 
 
 def estimate_partial_year(
-    figures: DataFrame, scope: Scope = DEFAULT_SCOPE, confidence: float = 0.9
+    figures: DataFrame,
+    scope: Scope = DEFAULT_SCOPE,
+    confidence: float = 0.9,
+    awaited_years: int = 2,
 ) -> DataFrame:
     """Per function: what was declared for the partial year, and the full total with its range.
 
     Declared amounts count as they stand; ``suspect_paid`` is the part that looks like keying
     errors. The range is null if nobody has declared both that year and an earlier one.
+
+    An entity that has not declared is ``missing`` and part of the estimate, with two exceptions. It
+    is ``recoded`` if its name went on under a new code, and ``silent`` if it declared none of the
+    last ``awaited_years``. Both kinds are counted apart, with the money they would have paid.
     """
     year = scope.partial_year
-    recent = materialise(
-        figures.where(F.col("fiscal_year").between(year - HISTORY_YEARS, year))
+    declared = materialise(
+        figures.where(F.col("fiscal_year") <= year)
         .groupBy("fiscal_year", "entity_id", "institution", "state", "function_code")
         .agg(money_sum("paid").alias("paid"))
     )
     change = F.when(F.col("last_year") == year, positive_ratio(F.nvl("paid", F.lit(0)), "usual"))
-    pairs = _usual_spending(recent, year).withColumn("change", change)
-    awaited = F.col("last_year").between(year - EXPECTED_FOR_YEARS, year - 1) & (F.col("usual") > 0)
-    missing = pairs.where(awaited).join(_recoded(recent), "entity_id", "left_anti")
+    pairs = _usual_spending(declared, year).withColumn("change", change)
+    is_silent, absence = F.col("last_year") < year - awaited_years, F.col("absence")
+    reasons = {"recoded": F.col("is_recoded"), "silent": is_silent}
+    absent = materialise(
+        pairs.where((F.col("last_year") < year) & (F.col("usual") > 0))
+        .join(_recoded(declared), "entity_id", "left")
+        .withColumn("absence", first_that_applies(reasons))
+    )
+    missing = absent.where(absence.isNull())
+    apart = absent.groupBy("function_code").agg(
+        *[F.count_if(absence == why).alias(f"{why}_entities") for why in reasons],
+        *[F.sum(F.when(absence == why, F.col("usual"))).alias(f"{why}_usual") for why in reasons],
+    )
+    counts = [f"{kind}_entities" for kind in ("reporting", "missing", *reasons)]
 
     functions, swings = _growth_per_function(pairs), _swings(pairs)
     outcomes = _trial_totals(missing, functions, swings or [1.0]).groupBy("function_code").agg(
@@ -71,19 +85,20 @@ def estimate_partial_year(
     has_range = F.lit(bool(swings)) | F.col("totals").isNull()
     return (
         functions.join(outcomes, "function_code", "left")
-        .fillna({"missing_entities": 0})
-        .where(F.col("reporting_entities") + F.col("missing_entities") > 0)
+        .join(apart, "function_code", "left")
+        .fillna(0)
+        .where(sum(map(F.col, counts)) > 0)
         .select(
             F.lit(year).cast("long").alias("fiscal_year"),
             "function_code",
-            "reporting_entities",
-            "missing_entities",
+            *counts,
             "reported_paid",
             "suspect_paid",
             "growth",
             middle.alias("estimated_paid"),
             F.when(has_range, lower).alias("lower_paid"),
             F.when(has_range, upper).alias("upper_paid"),
+            *[(F.col(f"{why}_usual") * F.col("growth")).alias(f"{why}_paid") for why in reasons],
         )
     )
 
@@ -92,34 +107,35 @@ def _is_plausible(change: Column) -> Column:
     return change.between(1 / PLAUSIBLE_FACTOR, PLAUSIBLE_FACTOR)
 
 
-def _usual_spending(recent: DataFrame, year: int) -> DataFrame:
+def _usual_spending(declared: DataFrame, year: int) -> DataFrame:
     """Per entity and function: ``paid`` in the year, ``usual`` before, and its ``last_year``."""
-    fiscal_year, past = F.col("fiscal_year"), [f"back_{age}" for age in range(1, HISTORY_YEARS + 1)]
-    yearly = recent.groupBy("entity_id", "function_code").agg(
-        F.max("fiscal_year").alias("last_year"),
-        F.sum(F.when(fiscal_year == year, F.col("paid"))).alias("paid"),
-        *[
-            F.sum(F.when(fiscal_year == year - age, F.col("paid"))).cast("double").alias(name)
-            for age, name in enumerate(past, start=1)
-        ],
+    fiscal_year, paid, pair = F.col("fiscal_year"), F.col("paid"), ["entity_id", "function_code"]
+    latest = F.max(F.when(fiscal_year == year - 1, paid)).over(Window.partitionBy(*pair))
+    yearly = materialise(
+        declared.groupBy(*pair, "fiscal_year")
+        .agg(F.sum(paid).alias("paid"))
+        .withColumn("last_year", F.max(fiscal_year).over(Window.partitionBy("entity_id")))
+        .withColumn("growth", positive_ratio(latest, paid))
     )
-    growths = {name: positive_ratio(past[0], name) for name in past}
-    yearly, levels = measured(
-        yearly.withColumn("last_year", F.max("last_year").over(Window.partitionBy("entity_id"))),
-        **{
-            name: F.round(F.exp(F.avg(F.when(_is_plausible(growth), F.log(growth)))), 6)
-            for name, growth in growths.items()
-        },
+    step = F.when(_is_plausible(F.col("growth")), F.log("growth"))
+    levels = yearly.groupBy("fiscal_year").agg(F.round(F.exp(F.avg(step)), 6).alias("level"))
+    restated = F.when((fiscal_year < year) & (paid > 0), paid * F.nvl("level", F.lit(1.0)))
+    # Of two middle years the lower is taken, because slips mostly add digits or repeat lines.
+    return materialise(
+        Lookup(levels)
+        .attach(yearly, ["fiscal_year"])
+        .groupBy(*pair, "last_year")
+        .agg(
+            F.sum(F.when(fiscal_year == year, paid)).alias("paid"),
+            lower_median(F.collect_list(restated)).alias("usual"),
+        )
     )
-    restated = [F.when(F.col(name) > 0, F.col(name) * (levels[name] or 1.0)) for name in past]
-    # Of two years the lower is taken, because slips mostly add digits or repeat lines.
-    return yearly.withColumn("usual", lower_median(F.array_compact(F.array(*restated))))
 
 
-def _recoded(recent: DataFrame) -> DataFrame:
+def _recoded(declared: DataFrame) -> DataFrame:
     """Codes whose name and state went on under a new code, and which therefore will not declare."""
     name = ["institution", "state"]
-    spans = recent.groupBy("entity_id", *name).agg(
+    spans = declared.groupBy("entity_id", *name).agg(
         F.min("fiscal_year").alias("first_year"), F.max("fiscal_year").alias("last_year")
     )
     newest = spans.groupBy(*name).agg(F.max("first_year").alias("newest_start"))

@@ -42,6 +42,23 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([block.argmin(axis=1) for _, block in squared_distances(points, centres)])
 
 
+def draw_remote(
+    points: np.ndarray, lots: np.ndarray, start: int, centres: np.ndarray
+) -> tuple[int, float]:
+    """Draw a point with odds by its squared gap to the centres; return its index and its speed.
+
+    Each point races at its gap over an exponential time that is hashed from its lot, so the fastest
+    of several batches' winners is a fair draw from all. The hash is SplitMix64's finaliser.
+    """
+    bits = lots.view(np.uint64) + (start << 32 | len(centres)) * 0x9E3779B97F4A7C15 % (1 << 64)
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB
+    times = -np.log(((bits >> 12) + 0.5) / (1 << 52))
+    gaps = [((points - centre) ** 2).sum(axis=1) for centre in centres]
+    speeds = (np.min(gaps, axis=0) if gaps else 1.0) / times
+    return int(speeds.argmax()), float(speeds.max())
+
+
 def nearest_few(
     points: np.ndarray, others: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,13 +81,15 @@ def nearest_few(
 
 
 def cells_in_reach(
-    points: np.ndarray, reach: np.ndarray, pivots: np.ndarray, home: int
+    points: np.ndarray, reach: np.ndarray, pivots: np.ndarray, home: int, probes: int
 ) -> pa.ListArray:
-    """For points in the cell of pivot ``home``, the cells whose border lies within their reach."""
+    """Of the ``probes`` cells nearest to points of cell ``home``, those with a border in reach."""
     apart = np.linalg.norm(pivots - pivots[home], axis=1)
     cells, counts = [], [np.zeros(1, dtype=np.int64)]
     for rows, block in squared_distances(points, pivots):
         close = block - block[:, [home]] <= 2 * apart * reach[rows, None] + _SLACK
+        if probes < len(pivots):
+            close &= block <= np.partition(block, probes - 1, axis=1)[:, [probes - 1]] + _SLACK
         cells.append(np.nonzero(close)[1])
         counts.append(close.sum(axis=1))
     offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
