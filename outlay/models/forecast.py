@@ -2,14 +2,16 @@
 
 What persists is the *shortfall*, the share left unpaid: an entity that leaves twice the usual
 share unpaid tends to do so again, and in its other functions too. So the model works on the
-logarithm of the shortfall, relative to the function's median. It is a linear regression on the
+logarithm of the shortfall, relative to the function's median. That is a weighted sum of the
 habits of earlier years: the entity's median, its median in this function, and how far the mean of
 this function strays from that. Training predicts each year from the years before it, exactly as
-scoring does.
+scoring does, and minimises the absolute error of the rate. The model's form is chosen by holding
+out the last training year.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +22,7 @@ from outlay.functions.arrays import array_median
 from outlay.functions.measures import money_sum, positive_ratio, ratio
 from outlay.operators.execution import in_reference_year, in_years
 from outlay.operators.ordering import Cohorts
-from outlay.runtime import literal_table, materialise
+from outlay.runtime import literal_table, materialise, run_together
 from outlay.schema import TEXT, columns
 from outlay.scope import DEFAULT_SCOPE, Scope
 from outlay.sources.tables import read_table, write_table
@@ -29,8 +31,12 @@ _PAIR = ["entity_id", "function_code"]
 _BASELINES = columns(function_code=TEXT, baseline_rate=DoubleType())
 _WEIGHTS = columns(term=TEXT, weight=DoubleType())
 
-# Added to a shortfall so that a fully paid function has a logarithm.
-_FLOOR = 0.02
+# One of these is added to a shortfall, so that a fully paid function has a logarithm. With a small
+# one habits multiply the usual shortfall; with a large one they add to it.
+_FLOORS = (0.01, 0.05, 0.5)
+
+_FITTING_STEPS = 6
+_SMALLEST_ERROR = 1e-3
 
 # The weights that hold when there is nothing to learn from: habits simply carry on.
 _PRIOR = {"constant": 0.0, "entity_habit": 1.0, "function_habit": 1.0, "stray_years": 0.0}
@@ -38,14 +44,16 @@ _PRIOR = {"constant": 0.0, "entity_habit": 1.0, "function_habit": 1.0, "stray_ye
 
 @dataclass(frozen=True)
 class RateModel:
-    """Each function's median rate, at most a hundred rows, and the weight of each term."""
+    """Each function's median rate, at most a hundred rows, each term's weight, and the floor."""
 
     baselines: DataFrame
     weights: dict[str, float]
+    floor: float
 
     def save(self, folder: str) -> None:
         """Store the model as two small Parquet tables."""
-        weights = literal_table(self.baselines.sparkSession, self.weights.items(), _WEIGHTS)
+        numbers = {**self.weights, "floor": self.floor}
+        weights = literal_table(self.baselines.sparkSession, numbers.items(), _WEIGHTS)
         write_table(self.baselines, f"{folder}/baselines")
         write_table(weights, f"{folder}/weights")
 
@@ -53,7 +61,8 @@ class RateModel:
     def load(cls, spark: SparkSession, folder: str) -> "RateModel":
         """Read a stored model."""
         weights = dict(read_table(spark, f"{folder}/weights", _WEIGHTS).collect())
-        return cls(read_table(spark, f"{folder}/baselines", _BASELINES), weights)
+        floor = weights.pop("floor")
+        return cls(read_table(spark, f"{folder}/baselines", _BASELINES), weights, floor)
 
     @classmethod
     def fit(cls, rates: DataFrame, years: Sequence[int]) -> "RateModel":
@@ -61,38 +70,64 @@ class RateModel:
         history = Cohorts(rates.where(in_years(years)), "function_code")
         baselines = materialise(history.medians(baseline_rate="rate"))
 
-        lags = _lags(history.table, baselines)
-        examples = _with_terms(lags, lags, sorted(years)[1:])
-        names = [*_PRIOR, "lag"]
-        products = [F.sum(F.col(left) * F.col(right)) for left in _PRIOR for right in names]
-        sums = np.array([total or 0.0 for total in examples.agg(*products).first()])
-        moments = sums.reshape(len(_PRIOR), len(names))
-        weights = np.linalg.solve(
-            moments[:, :-1] + np.eye(len(_PRIOR)), moments[:, -1] + list(_PRIOR.values())
-        )
-        # Rounding hides the last digits of the sums, which depend on the order of the rows.
-        return cls(baselines, dict(zip(_PRIOR, weights.round(6).tolist(), strict=True)))
+        is_held_out = F.col("fiscal_year") == max(years, default=0)
+
+        def trial(floor: float) -> tuple[float, RateModel, DataFrame]:
+            lags = _lags(history.table, baselines, floor)
+            examples = materialise(_with_terms(lags, lags, sorted(years)[1:]).drop("by_function"))
+            model = cls(baselines, _PRIOR, floor)._refined(examples.where(~is_held_out))
+            error = examples.where(is_held_out).agg(F.avg(F.abs(model._error()))).first()[0]
+            return round(error or 0.0, 9), model, examples
+
+        trials = run_together(rates.sparkSession, [partial(trial, floor) for floor in _FLOORS])
+        _, best, examples = min(trials, key=lambda outcome: outcome[0])
+        return best._refined(examples)
 
     def predict(self, pairs: DataFrame, rates: DataFrame, year: int) -> DataFrame:
         """Add ``baseline_rate`` and ``predicted_rate`` to entity-function pairs.
 
         Only the :func:`yearly_rates` from before ``year`` are used.
         """
-        lags = _lags(rates.where(F.col("fiscal_year") < year), self.baselines)
+        lags = _lags(rates.where(F.col("fiscal_year") < year), self.baselines, self.floor)
         targets = _with_baseline(pairs.withColumn("fiscal_year", F.lit(year)), self.baselines)
-        lag = sum((F.col(term) * self.weights[term] for term in _PRIOR), F.lit(0.0))
-        rate = 1 + _FLOOR - _shortfall("baseline_rate") * F.exp(lag)
+        rate = 1 + self.floor - self._expected_shortfall()
         return _with_terms(targets, lags, [year]).select(
             *pairs.columns, "baseline_rate", _within_unit(rate).alias("predicted_rate")
         )
 
+    def _expected_shortfall(self) -> Column:
+        lag = sum((F.col(term) * self.weights[term] for term in _PRIOR), F.lit(0.0))
+        return _shortfall("baseline_rate", self.floor) * F.exp(lag)
+
+    def _error(self) -> Column:
+        return _shortfall("sound_rate", self.floor) - self._expected_shortfall()
+
+    def _refined(self, examples: DataFrame) -> "RateModel":
+        """Lower the absolute error by Gauss-Newton steps, each weighing rows by 1 / their error."""
+        model, prior = self, np.array(list(_PRIOR.values()))
+        for _ in range(_FITTING_STEPS):
+            scale = F.sqrt(F.greatest(F.abs(model._error()), F.lit(_SMALLEST_ERROR)))
+            scaled = examples.withColumns(
+                {"slope": model._expected_shortfall() / scale, "error": model._error() / scale}
+            ).withColumns({term: F.col(term) * F.col("slope") for term in _PRIOR})
+            products = [f"sum({one} * {other})" for one in _PRIOR for other in (*_PRIOR, "error")]
+            sums = [total or 0.0 for total in scaled.selectExpr(*products).first()]
+            moments = np.reshape(sums, (len(prior), -1))
+            weights = np.array([model.weights[term] for term in _PRIOR])
+            pull = moments[:, -1] + prior - weights
+            weights += np.linalg.solve(moments[:, :-1] + np.eye(len(prior)), pull)
+            # Rounding hides the last digits of the sums, which depend on the order of the rows.
+            rounded = dict(zip(_PRIOR, weights.round(6).tolist(), strict=True))
+            model = RateModel(self.baselines, rounded, self.floor)
+        return model
+
 
 def _within_unit(rate: Column) -> Column:
     return F.least(F.greatest(rate, F.lit(0.0)), F.lit(1.0))
 
 
-def _shortfall(rate: str) -> Column:
-    return 1 + _FLOOR - _within_unit(F.col(rate))
+def _shortfall(rate: str, floor: float) -> Column:
+    return 1 + floor - _within_unit(F.col(rate))
 
 
 def _with_baseline(rows: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -120,11 +155,11 @@ def yearly_rates(figures: DataFrame) -> DataFrame:
     )
 
 
-def _lags(rates: DataFrame, baselines: DataFrame) -> DataFrame:
+def _lags(rates: DataFrame, baselines: DataFrame, floor: float) -> DataFrame:
     """Each sound rate as ``lag``, the logarithm of its shortfall relative to the baseline's."""
-    lag = F.log(_shortfall("sound_rate") / _shortfall("baseline_rate"))
+    lag = F.log(_shortfall("sound_rate", floor) / _shortfall("baseline_rate", floor))
     sound = _with_baseline(rates.where(F.col("sound_rate").isNotNull()), baselines)
-    return sound.select("fiscal_year", *_PAIR, lag.alias("lag"))
+    return sound.select("fiscal_year", *_PAIR, "sound_rate", "baseline_rate", lag.alias("lag"))
 
 
 def _with_terms(targets: DataFrame, lags: DataFrame, years: Sequence[int]) -> DataFrame:

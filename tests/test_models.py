@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from outlay.models.anomalies import declaration_anomaly_scores
+from outlay.models.anomalies import NOTHING_COUNTABLE, declaration_anomaly_scores
 from outlay.models.clusters import cluster_mixes
 from outlay.models.forecast import RateModel, backtest, yearly_rates
 from outlay.models.neighbours import nearest_mixes
@@ -107,6 +107,17 @@ def test_a_shorter_reach_keeps_its_promise(spark, crowded_mixes):
     assert np.mean(is_true) > 0.95
 
 
+@pytest.mark.parametrize("spread", ["sample", "even"])
+def test_the_approximate_search_reaches_its_recall(spark, sample_tables, spread):
+    even = np.random.default_rng(2).dirichlet(np.ones(27), 1_500)
+    mixes = {f"{number:04}": mix for number, mix in enumerate(even)}
+    mixes = mixes if spread == "even" else mixes_of(sample_tables / "sf0.1")
+    fifth = {entity: gap for entity, rank, _, gap in true_neighbours(mixes) if rank == 5}
+    found = values(nearest_mixes(mix_table(spark, mixes), 5, recall=0.97))
+    assert len({row[::2] for row in found}) == len(found) == 5 * len(mixes)
+    assert np.mean([gap <= fifth[entity] + 1e-12 for entity, _, _, gap in found]) > 0.95
+
+
 @pytest.mark.parametrize("size", [1, 3])
 def test_few_entities_get_the_neighbours_there_are(spark, crowded_mixes, size):
     mixes = dict(list(crowded_mixes.items())[:size])
@@ -145,14 +156,19 @@ def test_clusters_on_whole_tables_are_settled_and_near_the_best(spark, tables):
     assert_good_clustering(models.spending_clusters(spark, str(tables)), mixes_of(tables))
 
 
-def test_clusters_from_a_small_sample_do_not_depend_on_partitioning(spark, crowded_mixes):
+def test_clusters_do_not_depend_on_partitioning(spark, crowded_mixes):
     table = mix_table(spark, crowded_mixes)
-    one, other = (cluster_mixes(table.repartition(parts), 5, sample_rows=200) for parts in (1, 7))
+    one, other = (cluster_mixes(table.repartition(parts), 5) for parts in (1, 7))
     assert_good_clustering(one.members, crowded_mixes)
     assert_same_rows(one.members, other.members)
     assert_same_rows(one.centres.drop("centre"), one.members.groupBy("cluster_no").count())
 
 
+def test_no_clustering_step_works_on_a_part_of_the_mixes(spark, crowded_mixes, plans_run_by):
+    plans = plans_run_by(lambda: cluster_mixes(mix_table(spark, crowded_mixes), 2).members)
+    assert not any(word in plan for plan in plans for word in ("Limit", "TakeOrdered", "Sample"))
+
+
 def test_centres_are_written_as_shares_by_function(spark, tmp_path):
     rows = cell("A", 1, 30) + cell("A", 1, 10, EDUCATION) + cell("B", 1, 5) + cell("C", 1, 7)
     ledger = write_parquet(tmp_path / "ledger.parquet", rows, RAW_LEDGER)
@@ -166,7 +182,7 @@ def test_centres_are_written_as_shares_by_function(spark, tmp_path):
 @pytest.mark.parametrize("distinct", [2, 5])
 def test_rare_mixes_beside_a_crowd_get_clusters_of_their_own(spark, distinct):
     mixes = {str(number): np.eye(5)[number if number < distinct else 0] for number in range(2_000)}
-    found = cluster_mixes(mix_table(spark, mixes), 5, sample_rows=10)
+    found = cluster_mixes(mix_table(spark, mixes), 5)
     assert values(found.centres, "entities") == [(2_001 - distinct,)] + [(1,)] * (distinct - 1)
 
 
@@ -221,6 +237,31 @@ def test_forecast_beats_the_baseline_and_scores_again_after_loading(spark, sampl
     assert_same_rows(model.predict(pairs, rates, 2024), predictions)
 
 
+@pytest.mark.parametrize("part", ["sf0.01", "sf0.1", "odd", "odd 2", "odd 3"])
+def test_forecast_beats_the_baseline_by_a_tenth_or_else_each_pairs_own_median(
+    spark, sample_tables, request, part
+):
+    name, _, thinning = part.partition(" ")
+    folder = request.getfixturevalue("odd_tables") if name == "odd" else sample_tables / name
+    figures = execution_lines(Tables(spark, str(folder)).raw_ledger)
+    figures = figures.where(f"pmod(xxhash64(entity_id), {thinning}) > 0") if thinning else figures
+    is_sound = "count(*) = 2 AND count(committed) = 1 AND count(paid) = 1 AND sum(committed) > 0"
+    rate = F.expr(f"if({is_sound}, double(sum(paid)) / double(sum(committed)), NULL)")
+    past, sound_now = defaultdict(list), set()
+    rates = figures.groupBy("entity_id", "function_code", "fiscal_year").agg(rate.alias("rate"))
+    for entity, code, year, value in values(rates.dropna()):
+        past[entity, code] += [value] if 2020 <= year <= 2023 else []
+        sound_now |= {(entity, code)} if year == 2024 else set()
+
+    rows = values(backtest(figures)[1])
+    assert len(rows) >= 500
+    for judged in (rows, [row for row in rows if row[:2] in sound_now]):
+        actual, baseline, model = np.array([row[2:] for row in judged]).T
+        own = np.array([statistics.median(past[row[:2]] or [row[3]]) for row in judged])
+        errors = [np.abs(guess - actual).mean() for guess in (model, baseline, own)]
+        assert errors[0] <= max(0.9 * errors[1], errors[2])
+
+
 def test_forecast_never_looks_at_the_year_it_predicts(spark, awkward_tables):
     ledger = Tables(spark, str(awkward_tables)).raw_ledger
     other_amount = (F.xxhash64("entity_id", "account", "stage") % 100).cast("decimal(18,2)")
@@ -285,6 +326,16 @@ def test_recoded_and_long_silent_entities_are_not_awaited(spark):
     found = estimate_partial_year(execution_lines(frame(spark, rows)))
     counts = found.select("reporting_entities", "missing_entities", "estimated_paid")
     assert_same_rows(counts, [(2, 1, 227.0)])
+    apart = found.select("recoded_entities", "recoded_paid", "silent_entities", "silent_paid")
+    assert_same_rows(apart, [(1, 14.0, 1, 2_000.0)])
+
+
+def test_usual_spending_is_taken_from_all_earlier_years(spark):
+    years = {2015: 10, 2016: 10, 2017: 10, 2023: 1_000, 2024: 1_000}
+    rows = [row for year, paid in years.items() for row in cell("A", 1, paid, fiscal_year=year)]
+    figures = execution_lines(frame(spark, rows + cell("B", 1, 5, fiscal_year=2016)))
+    found = estimate_partial_year(figures, awaited_years=9)
+    assert_same_rows(found.select("missing_entities", "estimated_paid"), [(2, 15.0)])
 
 
 def test_partial_year_estimates_start_from_the_corrected_ledger(spark, tables):
@@ -335,7 +386,18 @@ def test_planted_anomalies_lead_the_audit_list(spark, at_any_size):
     assert found[3][4] < found[2][4] / 3, "the year after an anomaly must look ordinary"
 
 
-def test_every_declaration_with_figures_gets_a_finite_score(spark, tables):
+def test_a_return_to_an_old_self_is_ordinary_and_a_blank_declaration_comes_first(spark):
+    draw, rows = random.Random(3), cell("blank", 1, 1, "no label")
+    for entity, year in product(map(str, range(20)), range(2020, 2025)):
+        paid = round(draw.uniform(900, 1_100)) * (50 if entity == "0" and 2020 < year < 2024 else 1)
+        rows += cell(entity, paid, paid, fiscal_year=year)
+    found = records(declaration_anomaly_scores(frame(spark, rows)))
+    (returned,) = [row for row in found if (row["entity_id"], row["fiscal_year"]) == ("0", 2024)]
+    assert returned["amount_vs_past"] < 10 < found[1]["amount_vs_past"]
+    assert (found[0]["entity_id"], found[0]["leading_signal"]) == ("blank", NOTHING_COUNTABLE)
+
+
+def test_every_declaration_gets_a_finite_score(spark, tables):
     found = values(
         models.declaration_anomaly_scores(spark, str(tables)),
         "fiscal_year",
@@ -344,9 +406,10 @@ def test_every_declaration_with_figures_gets_a_finite_score(spark, tables):
     )
     declared = {
         (row["fiscal_year"], row["entity_id"])
-        for row in records(run_sql(tables, "entity_year_totals"))
+        for row in records(run_sql(tables, "classify_accounts"))
+        if row["entity_id"] is not None
     }
-    assert declared <= {row[:2] for row in found} and len({row[:2] for row in found}) == len(found)
+    assert sorted(row[:2] for row in found) == sorted(declared)
     assert all(math.isfinite(row[2]) for row in found)
 
 
