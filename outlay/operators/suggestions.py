@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from outlay.functions import labels
 from outlay.lookup import Lookup
-from outlay.runtime import materialise, shuffle_partitions, stacked
+from outlay.runtime import materialise, measured, shuffle_partitions, stacked
 from outlay.schema import UNCLASSIFIED
 
 MAX_DISTANCE = 10
-NARROW_DISTANCE = 3
+NARROW_DISTANCES = (1, 3, 6)
 
 _LETTER_MASKS = 5
 
@@ -121,10 +121,13 @@ def suggest_accounts(ledger: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
         )
     )
 
-    edits = min(NARROW_DISTANCE, max_distance)
-    narrow = materialise(_nearest_within(accounts.where(is_rejected), known, edits))
-    is_answered = F.col("best").isNotNull()
-    wide = _nearest_within(narrow.where(~is_answered).drop("best"), known, max_distance)
-    return stacked(narrow.where(is_answered), wide).select(
+    waiting, answered, is_open = accounts.where(is_rejected), [], F.col("best").isNull()
+    for edits in [*(step for step in NARROW_DISTANCES if step < max_distance), max_distance]:
+        searched, left = measured(_nearest_within(waiting, known, edits), open=F.count_if(is_open))
+        answered.append(searched.where(~is_open))
+        waiting = searched.where(is_open).drop("best")
+        if not left["open"]:
+            break
+    return stacked(*answered, waiting).select(
         "account", "row_count", "best.suggested_account", "best.distance"
     )
