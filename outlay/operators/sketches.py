@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlay.operators.classification import coded_lines
+from outlay.runtime import stacked
 
 QUANTILES = {"p10": 0.10, "p25": 0.25, "p50": 0.50, "p75": 0.75, "p90": 0.90}
 
@@ -45,8 +46,14 @@ def coverage_summaries(ledger: DataFrame) -> DataFrame:
 
 
 def approx_coverage(summaries: DataFrame) -> DataFrame:
-    """Combine summaries of any number of loads per year, function, both and overall."""
-    return summaries.cube("fiscal_year", "function_code").agg(
-        F.sum("row_count").alias("row_count"),
+    """Combine summaries of any number of loads per year, function, both and overall.
+
+    The overall row is there even without summaries, for which a cube has no rows.
+    """
+    keys = ["fiscal_year", "function_code"]
+    totals = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("entities")).alias("approx_entities"),
-    )
+    ]
+    groups = summaries.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*totals)
+    return stacked(groups, summaries.agg(*totals))

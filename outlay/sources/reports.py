@@ -43,6 +43,11 @@ def _as_written(text: Column) -> Column:
     return F.coalesce(F.when(text.rlike(r'[;"\r\n]'), quoted), text, F.lit(""))
 
 
+def _folder_name(value: Column) -> Column:
+    """Only capitals and digits are kept, since some file systems do not tell cases apart."""
+    return F.when(value.rlike(r"\A[A-Z0-9]{1,32}\z"), value).otherwise(F.sha2(value, 256))
+
+
 def write_report(
     report: DataFrame,
     path: str,
@@ -54,10 +59,11 @@ def write_report(
     """Replace the report at a path. Rows that tie in ``order`` follow the order of their text.
 
     Without an ``order`` the rows are written as they come. With ``split_by``, each value of that
-    column gets a report of its own in a subfolder ``for=<value>``.
+    column gets a report of its own in a subfolder ``for=<value>``. A value that is unsafe as a
+    folder's name is replaced there by its digest, and the rows keep it whole.
     """
     texts = {field.name: _field_text(field) for field in report.schema}
-    folders = {"for": F.col(split_by)} if split_by else {}
+    folders = {"for": _folder_name(F.col(split_by))} if split_by else {}
     if order:
         report = report.orderBy(*order, F.concat_ws(SEPARATOR, *map(_as_written, texts.values())))
     written = report.withColumns(folders).withColumns(texts)

@@ -8,7 +8,7 @@ from outlay.errors import MissingInput
 from outlay.queries.catalog import QUERIES
 from outlay.queries.sql import stated_names
 from tests import awkward
-from tests.support import assert_matches_sql, records, run_sql
+from tests.support import assert_matches_sql, records, run_sql, values
 
 STATED = sorted(QUERIES.keys() & set(stated_names()))
 
@@ -37,6 +37,7 @@ NEED_FILES = {
     "consolidate_dry_run",
     "reproduce_all",
     "resume_stopped_run",
+    "refresh_changed_deliveries",
 }
 
 
@@ -71,6 +72,8 @@ def test_copes_with_empty_tables(spark, empty_tables, name):
             QUERIES[name](spark, str(empty_tables))
     elif name in STATED:
         assert_matches_sql(QUERIES[name](spark, str(empty_tables)), empty_tables, name)
+    elif name == "approx_coverage":
+        assert values(QUERIES[name](spark, str(empty_tables))) == [(None, None, 0, 0)]
     else:
         headers = 5 if name == "publish_reports" else 0
         assert len(QUERIES[name](spark, str(empty_tables)).collect()) == headers
