@@ -7,7 +7,9 @@ Arrow puts the ids together. The ids are the same as those of the whole text.
 
 import json
 import os
+import re
 import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +32,9 @@ _LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# A word that joins neither a zero before it nor one after it, and has none of its own.
+_PLAIN_WORD = re.compile(r"[ \n][^0]*[!-/:-~\u00c0-\u02af\u0370-\u058f]")
+
 _LAST_SPACE = 0x3000
 _WORDS_PER_CALL = 2048
 _CACHE_BYTES = 96 << 20
@@ -68,6 +73,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         and not any(
             token["rstrip"]
             or token["single_word"]
+            or "0" in token["content"]
             or _word_ends(np.frombuffer(token["content"].encode(), np.uint8)).any()
             for token in definition["added_tokens"]
         )
@@ -122,20 +128,44 @@ class Encoder:
         return binary_slices(ended, text_bounds + np.arange(len(text_bounds)))
 
     def _recall(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
+        # The words met first are the frequent ones, so the latest are forgotten.
+        while self._known_bytes > _CACHE_BYTES:
+            word, ids = self._known.popitem()
+            self._known_bytes -= len(word) + len(ids) + _CACHE_ENTRY_BYTES
+        found = list(map(self._known.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
         for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return list(map(self._known.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
+            places = new[start : start + _WORDS_PER_CALL]
+            learned = self._learn([words[place] for place in places])
+            for place in places:
+                found[place] = learned[words[place]]
+        return found
+
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        plain = list(filter(_PLAIN_WORD.fullmatch, words)) if self._by_word else []
+        learned = self._as_one_text(plain) if plain else {}
+        learned |= self._one_by_one([word for word in words if word not in learned])
+        self._known |= learned
+        self._known_bytes += sum(map(len, chain(learned, learned.values())))
+        self._known_bytes += _CACHE_ENTRY_BYTES * len(learned)
+        return learned
+
+    def _one_by_one(self, words: list[str]) -> dict[str, bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        pieces = binary_slices(ids, bounds).to_numpy(zero_copy_only=False)
-        self._known.update(zip(words, pieces, strict=True))
-        self._known_bytes += sum(map(len, words)) + ids.nbytes + _CACHE_ENTRY_BYTES * len(words)
+        return _ids_by_word(words, np.array(encoding.ids, TOKEN_ID), bounds)
+
+    def _as_one_text(self, words: list[str]) -> dict[str, bytes]:
+        """Encode plain words twice as fast: a zero after each is a token that marks its end."""
+        text = "0".join([*words, ""])
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID)
+        marks = np.flatnonzero(ids == ids[-1:])
+        return _ids_by_word(words, np.delete(ids, marks), np.r_[0, marks - np.arange(len(marks))])
+
+
+def _ids_by_word(words: list[str], ids: np.ndarray, bounds: np.ndarray) -> dict[str, bytes]:
+    return dict(zip(words, binary_slices(ids, bounds).to_numpy(zero_copy_only=False), strict=True))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> PerWorker[Encoder]:
