@@ -84,7 +84,8 @@ def _quotas(rows: DataFrame, mixture: Mixture) -> DataFrame:
 
     size = F.col("source_tokens")
     weight = F.when(size > 0, size**exponent / float(tokens**exponent @ counts)).otherwise(0.0)
-    quota = F.round(weight * mixture.budget * float(tokens @ counts)).cast("long")
+    share = F.round(weight * mixture.budget * float(tokens @ counts))
+    quota = F.least(share, size * mixture.max_epochs).cast("long")
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "quota": quota})
 
 

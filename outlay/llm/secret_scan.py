@@ -41,6 +41,9 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _PRONOUNCEABLE = re.compile(r"(?i)(?!.*[^aeiouy]{7})(?=.*[aeiouy]).{3,}")
 _NAMED_SHARE = 0.8
 
+# A very long string is encoded in stretches of this many characters, to bound the encoder's work.
+_STRETCH = 4096
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -93,7 +96,9 @@ class TokenEfficiency:
             unknown = _KNOWN.sub("", match[0])
             if len(unknown) < self.min_length or _is_name(unknown):
                 continue
-            if len(unknown) <= self.max_ratio * len(encoding.encode_ordinary(unknown)):
+            stretches = (unknown[at : at + _STRETCH] for at in range(0, len(unknown), _STRETCH))
+            tokens = sum(len(encoding.encode_ordinary(stretch)) for stretch in stretches)
+            if len(unknown) <= self.max_ratio * tokens:
                 yield RANDOM, *match.span()
 
 

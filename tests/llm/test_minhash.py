@@ -89,8 +89,11 @@ def test_crowded_buckets_are_tiled_and_lose_no_link(spark):
     assert_same_rows(found, by_every_pair(rows))
 
 
-def test_classes_of_awkward_documents(awkward, no_documents):
+def test_classes_of_awkward_documents(awkward, at_any_size):
     classes = {2: 1, 3: 1, 5: 4, 7: 6, 2**63 - 1: -(2**63)}
     expected = [(row[0], classes.get(row[0], row[0])) for row in AWKWARD]
     assert_same_rows(near_duplicate_classes(awkward), expected)
+
+
+def test_no_documents_give_no_classes(no_documents):
     assert near_duplicate_classes(no_documents).isEmpty()

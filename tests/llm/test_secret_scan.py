@@ -91,6 +91,7 @@ def test_digests_identifiers_and_words_are_not_random(spark, ranks):
         "usr/local/share/applications",
         "Donaudampfschifffahrtsgesellschaft",
         "-" * 40,
+        "x" * 2_000_000,
     ]
     found = [span for spans in found_in(spark, ranks, harmless) for span in spans]
     assert found == [("hex", digest.hexdigest()[:40])]

@@ -78,7 +78,7 @@ def test_dividing_crowded_subtries_loses_no_link(spark, in_tiny_batches, most_le
     assert [roots.get(value, value) for (value,) in signed] == expected
 
 
-def test_awkward_documents_get_one_row_each_and_one_keeper_per_group(awkward):
+def test_awkward_documents_get_one_row_each_and_one_keeper_per_group(awkward, at_any_size):
     prints = [fingerprint(row[1]) for row in AWKWARD]
     groups = components(prints, within(3))
     expected = [
