@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from functools import partial
+from itertools import pairwise
 
 import pytest
 from pyspark import TaskContext
@@ -100,8 +101,10 @@ def test_huge_cohorts_are_never_gathered_in_one_task(
     assert not re.search("percentile|median", plan_of(cohorts.medians(usual="execution_rate")))
     for query in (execution.entity_ranking, execution.unpaid_concentration, execution.cohort_ranks):
         plans = "".join(plans_run_by(partial(query, spark, folder)))
-        assert "Scan parquet" in plans
-        assert not re.search("SinglePartition|Cartesian|NestedLoop", plans)
+        assert "Scan parquet" in plans and not re.search("Cartesian|NestedLoop", plans)
+        # The search for hot keys merges one bounded summary per task; nothing else may be gathered.
+        for before, step in pairwise(plans.split("\n\n")):
+            assert "SinglePartition" not in step or "partial_collect_frequent_items" in before
 
 
 def test_results_and_counts_survive_tasks_that_fail_halfway(spark, awkward_tables, as_if_huge):

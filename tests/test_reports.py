@@ -150,6 +150,15 @@ def test_each_state_gets_its_own_scorecard_and_stale_ones_go(spark, tmp_path):
     }
 
 
+def test_any_state_text_gets_a_scorecard(spark, tmp_path):
+    states = ["x" * 300, "ç" * 200, "", "..", "a/b", "aa", "AA", "__HIVE_DEFAULT_PARTITION__"]
+    rows = [row for state in states for row in cell("01", 1, 1, state=state)]
+    ledger = write_parquet(tmp_path / "ledger.parquet", rows, RAW_LEDGER)
+    found = publish.publish_state_scorecards(spark, ledger, str(tmp_path))
+    assert sorted(values(found, "state")) == sorted(zip(states))
+    assert len(list(tmp_path.glob("state_scorecards.csv/for=*"))) == len(states)
+
+
 def test_a_state_spread_over_several_parts_stays_in_rank_order(
     spark, awkward_tables, tmp_path, as_if_huge
 ):

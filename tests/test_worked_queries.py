@@ -167,7 +167,8 @@ def test_year_over_year(run):
     found = run("year_over_year", paying("A", 0, 40, 50, None, 130, 1))
     names = ["previous_paid", "previous_rate", "paid_growth_pct", "cumulative_unpaid"]
     expected = [(2020, None, None, None, 100), (2021, 0, 0, None, 160), (2022, 40, 0.4, 25, 210)]
-    assert_same_rows(found.select("fiscal_year", *names), [*expected, (2024, None, None, None, 180)])
+    expected += [(2024, None, None, None, 180)]
+    assert_same_rows(found.select("fiscal_year", *names), expected)
 
 
 def test_entity_rank_history(run):
