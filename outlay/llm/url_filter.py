@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outlay.llm.documents import only, or_empty
 from outlay.lookup import Lookup
-from outlay.runtime import counted, materialise
+from outlay.runtime import counted, materialise, stacked
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -154,18 +154,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     return _shortest(materialise(measured.where(is_strong)))
 
 
-def _listed_verdicts(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
-    """Per URL that a site rule fits: the longest such ``rule`` and its ``verdict``."""
+def _listed(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """Pair URLs with the site rules that fit them, looked up under each domain above their host."""
     listed = only(site_rules, host="string", path="string", verdict="string").dropna()
     rules = Lookup(listed.withColumnsRenamed({"host": "site", "path": "prefix"}))
     depth = rules.table.agg(F.max(F.size(F.split("site", r"\.")))).first()[0] or 1
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]
     probes = urls.withColumn("site", F.explode(F.array_distinct(F.array(*domains))))
-
-    rule = F.concat("site", "prefix").alias("rule")
-    longest = F.max(F.struct(F.length(rule), "verdict", rule)).alias("longest")
-    fitting = rules.attach(probes, ["site"]).where(F.col("path").startswith(F.col("prefix")))
-    return fitting.groupBy("url").agg(longest).select("url", "longest.rule", "longest.verdict")
+    return rules.attach(probes, ["site"]).where(F.col("path").startswith(F.col("prefix")))
 
 
 def judge_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame) -> DataFrame:
@@ -181,18 +177,20 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
     whole. Null ids and repeated rows pass through, an empty table gives no rows, and other columns
     are ignored.
     """
-    rows = only(pages, page_id="long", url="string").withColumns(
-        {"host": url_host("url"), "path": url_path("url")}
+    rows = materialise(
+        only(pages, page_id="long", url="string").withColumns(
+            {"host": url_host("url"), "path": url_path("url"), "n": F.monotonically_increasing_id()}
+        )
     )
-    name = F.array_join("tokens", " ").alias("mined_rule")
-    mined = (
-        _covered(rows.select("url"), mined_rules)
-        .groupBy("url")
-        .agg(F.max(F.struct("confidence", "support", name)).alias("best"))
-        .select("url", "best.mined_rule", "best.confidence")
+    rule, tokens = F.concat("site", "prefix"), F.array_join("tokens", " ")
+    longest = F.struct(F.length(rule), "verdict", rule.alias("rule"))
+    surest = F.struct("confidence", "support", tokens.alias("mined_rule"))
+    findings = stacked(
+        rows.select("n", F.struct("page_id", "host", "path").alias("page")),
+        _listed(rows, site_rules).select("n", longest.alias("listed")),
+        _covered(rows, mined_rules).select("n", surest.alias("mined")),
     )
-    listed = _listed_verdicts(rows, site_rules)
-    judged = Lookup(listed.join(mined, "url", "full")).attach(rows, ["url"], "left")
-    learned = F.when(F.col("mined_rule").isNull(), ALLOW).otherwise(BLOCK)
-    verdict = F.coalesce("verdict", learned).alias("verdict")
-    return judged.select("page_id", "host", "path", "rule", verdict, "mined_rule", "confidence")
+    best = findings.groupBy("n").agg(*(F.max(name).alias(name) for name in findings.columns[1:]))
+    learned = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)
+    verdict = F.coalesce("listed.verdict", learned).alias("verdict")
+    return best.select("page.*", "listed.rule", verdict, "mined.mined_rule", "mined.confidence")
