@@ -32,6 +32,15 @@ def tally(ledger: DataFrame, *keys: str) -> DataFrame:
     return ledger.groupBy(*keys).agg(rows.alias("row_count"), money_sum("amount").alias("amount"))
 
 
+def tally_with_filled(ledger: DataFrame, *keys: str) -> DataFrame:
+    """A :func:`tally` that also counts each raw column's non-nulls, as ``filled_<column>``."""
+    counts = {"row_count": F.count("*")} | {f"filled_{n}": F.count(n) for n in RAW_LEDGER.names}
+    if "row_count" in ledger.columns:
+        counts = {name: F.sum(name) for name in counts}
+    totals = [count.alias(name) for name, count in counts.items()]
+    return ledger.groupBy(*keys).agg(*totals, money_sum("amount").alias("amount"))
+
+
 def metric_rows(table: DataFrame, metric: str, total: Column, by: str | None = None) -> DataFrame:
     """An aggregate as ``metric, item, total`` rows: one per value of ``by``, or one for ``all``."""
     item = F.col(by).cast("string") if by else F.lit("all")
@@ -82,14 +91,12 @@ def column_profile(
 
     The hierarchy columns depend only on the label, so rows are counted per label first.
     """
-    declared = [name for name in RAW_LEDGER.names if name != "account"]
-    accounts = ledger.groupBy("account").agg(
-        F.count("*").alias("rows"), *[F.count(name).alias(name) for name in declared]
-    )
+    accounts = tally_with_filled(ledger, "account").withColumnRenamed("row_count", "rows")
 
     def filled(name: str) -> Column:
-        rows = F.col(name) if name in declared else F.when(F.col(name).isNotNull(), F.col("rows"))
-        return F.coalesce(rows, F.lit(0))
+        if name in RAW_LEDGER.names:
+            return F.col(f"filled_{name}")
+        return F.when(F.col(name).isNotNull(), F.col("rows")).otherwise(0)
 
     scopes = F.array(F.lit("all"), "subfunction_code")
     counts = (

@@ -17,6 +17,8 @@ from outlay.sources.tables import write_table, write_tables
 # The subfunction that a diagnosis looks at closely: legislative action, which every entity has.
 SAMPLE_SUBFUNCTION = "031"
 
+_ACCOUNT_KEYS = ("fiscal_year", "stage", "account")
+
 
 def diagnose_ledger(
     spark: SparkSession,
@@ -33,14 +35,16 @@ def diagnose_ledger(
         spark,
         [
             lambda: materialise(profiling.tally(lines, *profiling.ROSTER_KEYS)),
-            lambda: materialise(profiling.tally(lines, "fiscal_year", "stage", "account")),
+            lambda: materialise(profiling.tally_with_filled(lines, *_ACCOUNT_KEYS)),
         ],
     )
     tables = {
         "overview": lambda: profiling.ledger_overview(declarers),
         "ledger_preview": lambda: classified.limit(profiling.PREVIEW_ROWS),
         "slice_preview": lambda: sample.limit(profiling.PREVIEW_ROWS),
-        "column_profile": lambda: profiling.column_profile(lines, function_names, subfunction_code),
+        "column_profile": lambda: profiling.column_profile(
+            accounts, function_names, subfunction_code
+        ),
         "year_coverage": lambda: profiling.year_coverage(declarers),
         "entity_roster": lambda: profiling.entity_roster(declarers),
         "stage_profile": lambda: profiling.stage_profile(accounts),
