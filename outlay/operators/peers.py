@@ -113,7 +113,8 @@ def _ranked_focus(year: DataFrame, scope: Scope) -> DataFrame:
         .groupBy("cell_no")
         .agg(*ranks, F.count_distinct("other.entity_id").alias("cohort_size"))
     )
-    return counts.join(focus, "cell_no").withColumns(
+    # The few rows left fit one partition, which a report then sorts without a shuffle.
+    return counts.coalesce(1).join(focus, "cell_no").withColumns(
         {rank: F.when(F.isnotnull(value), F.col(rank)) for rank, value in COHORT_RANKS.items()}
     )
 
