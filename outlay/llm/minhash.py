@@ -225,7 +225,7 @@ def near_duplicate_links(
     similarity: float = 0.8,
     minhash: MinHash = MinHash(),
     miss_rate: float = 1e-4,
-    block_documents: int = 256,
+    block_documents: int = 96,
     block_shingles: int = 1 << 19,
 ) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document that is chained to one with a smaller id.
