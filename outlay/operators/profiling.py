@@ -212,3 +212,12 @@ def function_catalog(ledger: DataFrame) -> DataFrame:
 def declaration_checksums(ledger: DataFrame) -> DataFrame:
     """The rows and checksum of each entity's year, for comparing two states of a ledger."""
     return tally(ledger, "fiscal_year", "entity_id").withColumnRenamed("amount", "amount_checksum")
+
+
+def level_checksums(ledger: DataFrame) -> DataFrame:
+    """The same per account level, with the code points of names and labels to show lost text."""
+    return ledger.groupBy("fiscal_year", "entity_id", "account_level").agg(
+        F.count("*").alias("ledger_rows"),
+        money_sum("amount").alias("amount_checksum"),
+        F.sum(F.length(F.concat_ws("", "institution", "account"))).alias("text_length"),
+    )
