@@ -43,6 +43,15 @@ def texts(docs: DataFrame, **others: str) -> DataFrame:
     )
 
 
+def join_by_id(rows: DataFrame, lookup: Lookup, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows to a lookup on a key that identifies them.
+
+    No such key is hot, so the rows are read once: not shuffled at all if the lookup can be
+    broadcast, and shuffled once if it cannot.
+    """
+    return rows.join(lookup.table.hint("broadcast" if lookup.fits else "merge"), key, how)
+
+
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, times: Column) -> DataFrame:
     """The rows of ``docs``, unchanged, each as many times as its verdict says.
 
@@ -63,7 +72,7 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, times: Column) -> DataF
         text_hash(_position(docs, "text").cast("string")),
     )
     keyed = _by_position(docs).select(F.struct("*").alias("row"), key.alias("key"))
-    judged = changes.attach(keyed, ["key"], "left").fillna(1, ["rows", "times"])
+    judged = join_by_id(keyed, changes, "key", "left").fillna(1, ["rows", "times"])
 
     result = judged.where(F.col("rows") == 1).select("row", "times")
     is_merged = (F.col("rows") > 1) & (F.col("times") > 0)

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlay.llm.documents import only, or_empty, texts
+from outlay.llm.documents import join_by_id, only, or_empty, texts
 from outlay.llm.forests import EDGES, Forest
 from outlay.llm.tasks import (
     Columns,
@@ -249,7 +249,7 @@ def near_duplicate_links(
 
     def verified(groups: DataFrame) -> DataFrame:
         visits = _tiles(groups).groupBy("node").agg(F.collect_set(F.struct(*_TILE)).alias("tiles"))
-        sent = Lookup(visits).attach(rows, ["node"]).select(F.inline("tiles"), "node", "text")
+        sent = join_by_id(rows, Lookup(visits), "node").select(F.inline("tiles"), "node", "text")
         dealt = sent.repartition(*_TILE).sortWithinPartitions(*_TILE)
         return map_partitions(dealt, partial(_verify, minhash, similarity), EDGES)
 

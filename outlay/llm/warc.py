@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outlay.llm.documents import only, or_empty
+from outlay.llm.documents import join_by_id, only, or_empty
 from outlay.llm.tasks import BATCH_BYTES, Columns, map_partitions
 from outlay.lookup import Lookup
-from outlay.runtime import shuffle_partitions
+from outlay.runtime import materialise, shuffle_partitions
 from outlay.sources.filesystem import qualified, unused_folder
 from outlay.sources.storage import create_file, open_file
 from outlay.sources.tables import read_table, write_table
@@ -149,23 +149,27 @@ class _Writer:
 
 
 def _with_originals(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
-    """The pages with their ``payload`` and, on revisits, the id and URL of the ``original``."""
-    rows = (
-        only(pages, page_id="long", url="string", html="string")
-        .select("page_id", F.make_valid_utf8("url").alias("url"), or_empty("html").alias("html"))
-        .select("page_id", "url", F.col("html").cast("binary").alias("payload"))
-        .withColumn("content_key", F.unhex(F.sha2("payload", 256)))
+    """The pages with their ``payload`` and, on revisits, the id and URL of the ``original``.
+
+    Equal payloads are grouped by their digests alone, so a huge group moves no page to one task.
+    """
+    url, payload = F.make_valid_utf8("url").alias("url"), or_empty("html").cast("binary")
+    content = F.unhex(F.sha2(payload, 256)).alias("content")
+    page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", url, content)
+    rows = only(pages, page_id="long", url="string", html="string").select(
+        page.alias("page"), payload.alias("payload")
     )
-    identity = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")
+    large_enough = rows.where(F.octet_length("payload") >= revisit_from_bytes)
+    digests = materialise(large_enough.select("page", "page.content"))
     originals = (
-        rows.where(F.octet_length("payload") >= revisit_from_bytes)
-        .groupBy("content_key")
-        .agg(F.min(identity).alias("original"), F.count("*").alias("copies"))
+        digests.groupBy("content")
+        .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    original = F.when(F.col("original") != identity, F.col("original"))
-    marked = Lookup(originals).attach(rows, ["content_key"], "left")
-    return marked.select("page_id", "url", "payload", original.alias("original"))
+    revisits = Lookup(originals).attach(digests, ["content"]).select("page", "original")
+    revisits = Lookup(revisits.where(F.col("page") != F.col("original")).distinct())
+    marked = join_by_id(rows, revisits, "page", "left")
+    return marked.select("page.page_id", "page.url", "payload", "original")
 
 
 def write_archives(
