@@ -13,6 +13,14 @@ from outlay.session import open_session
 from outlay.sources.dictionary import function_dictionary
 from tests import awkward
 
+# The tests run thousands of tiny jobs, whose generated code is not worth optimising.
+SHORT_JOB_OPTIONS = (
+    "-Xms2g",
+    "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.appName("outlay-tests")
         .master("local[*,2]")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", " ".join(SHORT_JOB_OPTIONS))
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.shuffle.sort.bypassMergeThreshold", "1")
@@ -50,8 +60,11 @@ def odd_tables(sample_tables: Path) -> Path:
 
 
 @pytest.fixture
-def plans_run_by(spark: SparkSession) -> Callable[[Callable[[], object]], list[str]]:
+def plans_run_by(
+    spark: SparkSession, configure: Callable[[dict], None]
+) -> Callable[[Callable[[], object]], list[str]]:
     """Run something and return the physical plan of every query in it, checkpoints included."""
+    configure({"spark.sql.ui.explainMode": "formatted"})
     store = spark._jsparkSession.sharedState().statusStore()
 
     def newest_first() -> Iterator:
