@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from outlay.llm.documents import texts
 from outlay.llm.elias_fano import EliasFano
 from outlay.llm.tasks import BATCH_BYTES, Columns, binary_slices, map_partitions, packed_bytes
-from outlay.llm.tokenizing import TOKEN_ID, largest_id, with_token_ids
+from outlay.llm.tokenizing import TOKEN_ID, largest_id, shared_encoder
 from outlay.runtime import shuffle_partitions
 from outlay.sources.filesystem import qualified, unused_folder
 from outlay.sources.storage import create_file, open_file
@@ -95,9 +95,15 @@ def write_token_files(
     order = ["doc_id", "text_hash"]
     # Sorting comes first: sampling the ranges would otherwise tokenise everything a second time.
     ordered = texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    encoded = with_token_ids(ordered.drop("text_hash"), tokenizer_path, end_id)
-    write = partial(_write_shards, folder, stored, shard_tokens)
-    return write_table(map_partitions(encoded, write, _MANIFEST), f"{folder}/manifest")
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path)
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("ids", encoder.get().encode(batch["text"], end_id))
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return _write_shards(folder, stored, shard_tokens, map(encode, batches))
+
+    return write_table(map_partitions(ordered, write, _MANIFEST), f"{folder}/manifest")
 
 
 class TokenShard:
