@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code inside tasks, over batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any, Generic, TypeVar
@@ -16,7 +17,7 @@ from outlay.runtime import fill_in_settings
 T = TypeVar("T")
 Columns = Mapping[str, Any]
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def map_partitions(
@@ -33,6 +34,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        pa.default_memory_pool().release_unused()
 
     return table.mapInArrow(run, schema)
 
@@ -105,5 +107,7 @@ class PerWorker(Generic[T]):
         """This worker's object."""
         held = self._shared.value
         if "built" not in held:
+            # An earlier job's object may be unreachable by now and still not freed.
+            gc.collect()
             held["built"] = self._build(held["data"])
         return held["built"]

@@ -37,7 +37,7 @@ _PLAIN_WORD = re.compile(r"[ \n][^0]*[!-/:-~\u00c0-\u02af\u0370-\u058f]")
 
 _LAST_SPACE = 0x3000
 _WORDS_PER_CALL = 2048
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 48 << 20
 _CACHE_ENTRY_BYTES = 130
 
 
