@@ -5,7 +5,7 @@ support and confidence for "blocked" become rules, which URLs look up in an inve
 Everything here runs inside Spark's JVM.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from outlay.llm.documents import only, or_empty
 from outlay.lookup import Lookup
-from outlay.runtime import counted, materialise, stacked
+from outlay.runtime import counted, materialise, measured, stacked
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -75,83 +75,130 @@ def label_by_seed_words(pages: DataFrame, words: Sequence[str] = SEED_WORDS) ->
 class Mining:
     """What a rule needs.
 
-    It must cover ``min_support`` of the labelled URLs and at least ``min_count`` of them as
-    blocked, and ``min_confidence`` of those it covers must be blocked. A URL of n frequent tokens
-    has 2^n combinations, so each is mined by its ``basket_tokens`` most often blocked tokens. That
-    bounds the model; matching reads all tokens.
+    It combines at most ``rule_tokens`` tokens. It must cover ``min_support`` of the labelled URLs
+    and at least ``min_count`` of them as blocked, and ``min_confidence`` of those it covers must be
+    blocked.
+
+    ``basket_tokens`` changes the work and never the rules. FP-growth may visit all 2^n combinations
+    of a URL's n frequent tokens, so those of a URL with more are combined level by level instead.
     """
 
     min_support: float = 0.001
     min_count: int = 3
     min_confidence: float = 0.9
+    rule_tokens: int = 3
     basket_tokens: int = 10
 
 
-def _baskets(tokens: DataFrame, frequent: Lookup, size: int) -> DataFrame:
-    """Per URL: its most often blocked frequent tokens, and its label as one more item."""
-    ranked = F.sort_array(F.collect_list(F.struct("rate", "token")), asc=False)["token"]
-    label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
-    items = F.concat(F.slice(ranked, 1, size), label).alias("items")
-    return frequent.attach(tokens, ["token"]).groupBy("url", "blocked").agg(items).select("items")
-
+def _covered(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair rows with the rules whose tokens are all among their ``url_tokens``.
 
-def _shortest(rules: DataFrame) -> DataFrame:
-    """Leave out each rule that is another rule with one token more, and so blocks nothing new."""
-    tokens = F.col("tokens")
-    shorter = F.explode(F.transform(tokens, lambda token: F.array_remove(tokens, token)))
-    redundant = rules.select("tokens", shorter.alias("shorter")).join(
-        rules.select(tokens.alias("shorter")), "shorter", "left_semi"
-    )
-    return rules.join(redundant.select("tokens"), "tokens", "left_anti")
+    The inverted index lists each rule under its rarest token only, so a row meets few of them.
+    """
+    probes = rows.withColumn("anchor", F.explode("url_tokens"))
+    missing = F.array_except("tokens", "url_tokens")
+    return Lookup(rules).attach(probes, ["anchor"]).where(F.size(missing) == 0)
 
 
-def _covered(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair URLs with the rules whose tokens they all have.
+class _Miner:
+    """The frequent tokens of all labelled URLs, and two searches for their combinations.
 
-    The inverted index lists each rule under its rarest token only, so a URL meets few of them.
+    Together the searches miss no rule. One that covers a long blocked URL is found level by level.
+    Any other has the same support and no less confidence among the short URLs, where FP-growth
+    finds it.
     """
-    tokenised = urls.withColumn("url_tokens", url_tokens("url"))
-    probes = tokenised.withColumn("anchor", F.explode("url_tokens"))
-    missing = F.array_except("tokens", "url_tokens")
-    return Lookup(rules).attach(probes, ["anchor"]).where(F.size(missing) == 0)
+
+    def __init__(self, urls: DataFrame, least: float, mining: Mining) -> None:
+        self._least, self._mining = least, mining
+        tokens = urls.withColumn("token", F.explode(url_tokens("url")))
+        tally = tokens.groupBy("token").agg(
+            F.count_if("blocked").alias("support"), F.count("*").alias("urls")
+        )
+        self._frequent = Lookup(tally.where(F.col("support") >= least).drop("support"))
+        basket = F.sort_array(F.collect_list("token")).alias("url_tokens")
+        baskets = self._frequent.attach(tokens, ["token"]).groupBy("url", "blocked").agg(basket)
+        self._is_short = F.size("url_tokens") <= mining.basket_tokens
+        self._is_long_blocked = ~self._is_short & F.col("blocked")
+        self._baskets, self._counts = measured(
+            baskets.drop("url"),
+            short=F.count_if(self._is_short),
+            long_blocked=F.count_if(self._is_long_blocked),
+        )
+
+    def by_fp_growth(self) -> DataFrame:
+        """The frequent combinations that imply "blocked" among the short URLs."""
+        label = F.array_compact(F.array(F.when(F.col("blocked"), _BLOCKED)))
+        items = F.concat("url_tokens", label).alias("items")
+        # Half a URL less keeps rounding from raising the count; the exact test comes last.
+        share = min((self._least - 0.5) / max(self._counts["short"], 1), 1.0)
+        growth = FPGrowth(minSupport=share, minConfidence=self._mining.min_confidence)
+        rules = growth.fit(self._baskets.where(self._is_short).select(items)).associationRules
+        return self._frequent_among(
+            rules.where(F.col("consequent")[0] == _BLOCKED)
+            .where(F.size("antecedent") <= self._mining.rule_tokens)
+            .select(F.sort_array("antecedent").alias("tokens"))
+        )
+
+    def by_levels(self) -> Iterator[DataFrame]:
+        """The frequent combinations in long blocked URLs: of one token, then of two, and so on.
+
+        A combination grows only if it is no rule yet and its last token ruled an allowed URL out.
+        Otherwise each extension has a part that is at least as good a rule.
+        """
+        if not self._counts["long_blocked"]:
+            return
+        long = self._baskets.where(self._is_long_blocked).select("url_tokens").distinct()
+        token, unknown = F.explode("url_tokens"), F.lit(None).cast("long")
+        candidates = long.withColumn("token", token).select(F.array("token"), unknown)
+        for _ in range(self._mining.rule_tokens):
+            level = self._frequent_among(candidates.toDF("tokens", "allowed_before").distinct())
+            yield level
+            growing = level.where(
+                (F.col("confidence") < self._mining.min_confidence)
+                & ~F.col("allowed").eqNullSafe(F.col("allowed_before"))
+            )
+            candidates = (
+                _covered(long, growing)
+                .withColumn("token", token)
+                .where(F.col("token") > F.element_at("tokens", -1))
+                .select(F.array_append("tokens", F.col("token")), "allowed")
+            )
+
+    def _frequent_among(self, candidates: DataFrame) -> DataFrame:
+        """Count candidate ``tokens`` on all URLs, short and long, and keep those with support."""
+        members = candidates.withColumn("token", F.explode("tokens"))
+        anchor = F.min(F.struct("urls", "token"))["token"].alias("anchor")
+        anchored = self._frequent.attach(members, ["token"]).groupBy(candidates.columns).agg(anchor)
+        blocked = F.col("blocked")
+        tally = _covered(self._baskets, anchored).groupBy(anchored.columns)
+        counts = tally.agg(
+            F.count_if(blocked).alias("support"),
+            F.count_if(~blocked).alias("allowed"),
+            F.avg(blocked.cast("int")).alias("confidence"),
+        )
+        return materialise(counts.where(F.col("support") >= self._least))
+
+
+def _shortest(rules: DataFrame) -> DataFrame:
+    """Leave out each rule that contains another, and so blocks nothing new."""
+    pairs = _covered(rules.select(F.col("tokens").alias("url_tokens")), rules)
+    longer = pairs.where(F.size("tokens") < F.size("url_tokens"))
+    return rules.join(longer.select(F.col("url_tokens").alias("tokens")), "tokens", "left_anti")
 
 
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Mine blocking rules from all rows of ``url`` and ``blocked``.
+    """Mine every shortest blocking rule from all tokens of all rows of ``url`` and ``blocked``.
 
     Returns each rule's sorted ``tokens``, their rarest as ``anchor``, and its ``support`` and
-    ``confidence``, counted on all tokens of all labelled URLs. A repeated URL counts once, as
-    blocked if any of its rows is. Rows with a null are ignored, and no rows give no rules.
+    ``confidence``. A repeated URL counts once, as blocked if any of its rows is. Rows with a null
+    are ignored, and no rows give no rules.
     """
     known = only(labelled, url="string", blocked="boolean").dropna()
     urls, total = counted(known.groupBy("url").agg(F.max("blocked").alias("blocked")))
-    least = max(mining.min_count, mining.min_support * total, 1)
-    support, confidence = F.count_if("blocked"), F.avg(F.col("blocked").cast("int"))
-
-    tokens = urls.withColumn("token", F.explode(url_tokens("url")))
-    tally = tokens.groupBy("token").agg(
-        support.alias("support"), confidence.alias("rate"), F.count("*").alias("urls")
-    )
-    frequent = Lookup(tally.where(F.col("support") >= least).drop("support"))
-    baskets, number = counted(_baskets(tokens, frequent, mining.basket_tokens))
-    # Half a URL less keeps rounding from raising the count; the exact test comes last.
-    share = min((least - 0.5) / max(number, 1), 1.0)
-    model = FPGrowth(minSupport=share, minConfidence=mining.min_confidence).fit(baskets)
-
-    mined = (
-        model.associationRules.where(F.col("consequent")[0] == _BLOCKED)
-        .select(F.sort_array("antecedent").alias("tokens"))
-        .withColumn("token", F.explode("tokens"))
-    )
-    anchor = F.min(F.struct("urls", "token"))["token"].alias("anchor")
-    anchored = frequent.attach(mined, ["token"]).groupBy("tokens").agg(anchor)
-    measured = (
-        _covered(urls, anchored)
-        .groupBy("tokens", "anchor")
-        .agg(support.alias("support"), confidence.alias("confidence"))
-    )
-    is_strong = (F.col("support") >= least) & (F.col("confidence") >= mining.min_confidence)
-    return _shortest(materialise(measured.where(is_strong)))
+    miner = _Miner(urls, max(mining.min_count, mining.min_support * total, 1), mining)
+    found = stacked(miner.by_fp_growth(), *miner.by_levels())
+    strong = found.where(F.col("confidence") >= mining.min_confidence)
+    return _shortest(strong.select("tokens", "anchor", "support", "confidence").distinct())
 
 
 def _listed(urls: DataFrame, site_rules: DataFrame) -> DataFrame:
@@ -185,10 +232,11 @@ def judge_urls(pages: DataFrame, site_rules: DataFrame, mined_rules: DataFrame)
     rule, tokens = F.concat("site", "prefix"), F.array_join("tokens", " ")
     longest = F.struct(F.length(rule), "verdict", rule.alias("rule"))
     surest = F.struct("confidence", "support", tokens.alias("mined_rule"))
+    tokenised = rows.withColumn("url_tokens", url_tokens("url"))
     findings = stacked(
         rows.select("n", F.struct("page_id", "host", "path").alias("page")),
         _listed(rows, site_rules).select("n", longest.alias("listed")),
-        _covered(rows, mined_rules).select("n", surest.alias("mined")),
+        _covered(tokenised, mined_rules).select("n", surest.alias("mined")),
     )
     best = findings.groupBy("n").agg(*(F.max(name).alias(name) for name in findings.columns[1:]))
     learned = F.when(F.col("mined").isNull(), ALLOW).otherwise(BLOCK)

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -38,22 +40,46 @@ def test_the_query_applies_the_longest_site_rule(spark, sample):
     assert all(row[4] == ("block" if row[5] else "allow") for row in rows if not row[3])
 
 
-def test_mined_rules_are_the_shortest_with_support_and_confidence(mined):
+def shortest_rules(labelled, least, confidence, longest):
     covered, blocked = Counter(), Counter()
-    for _, is_blocked, tokens in labelled_urls():
-        for size in range(1, len(tokens) + 1):
+    for _, is_blocked, tokens in labelled:
+        for size in range(1, longest + 1):
             covered.update(combinations(tokens, size))
             blocked.update(combinations(tokens, size) if is_blocked else [])
-    strong = [rule for rule, count in blocked.items() if count >= max(8, 0.8 * covered[rule])]
-    expected = [
+    strong = [rule for rule, n in blocked.items() if n >= least and n / covered[rule] >= confidence]
+    return [
         (list(rule), blocked[rule], blocked[rule] / covered[rule])
         for rule in strong
         if not any(set(other) < set(rule) for other in strong)
     ]
+
+
+def test_mined_rules_are_the_shortest_with_support_and_confidence(mined):
+    expected = shortest_rules(labelled_urls(), least=8, confidence=0.8, longest=4)
     assert sorted(rule for rule, *_ in expected) == [["host:free", "path:prize"], ["host:scam"]]
     assert_same_rows(mined.drop("anchor"), expected)
 
 
+def short_and_long_urls():
+    """Paths of 1 to 16 letters, mostly blocked if they have a and b, or all of c, d and e."""
+    draw = random.Random(1)
+    for n in range(300):
+        letters = sorted(draw.sample(ascii_lowercase, draw.randint(1, 16)))
+        blocked = set("ab") <= set(letters) or set("cde") <= set(letters)
+        tokens = ("host:test", "path:0", *(f"path:{letter}" for letter in letters))
+        yield f"http://test/{'/'.join(letters)}/{n}", blocked != (draw.random() < 0.03), tokens
+
+
+@pytest.mark.parametrize("basket_tokens", [2, 10])
+def test_urls_too_long_for_fp_growth_lose_no_rule(spark, basket_tokens):
+    expected = shortest_rules(short_and_long_urls(), least=6, confidence=0.8, longest=3)
+    assert ["path:c", "path:d", "path:e"] in [rule for rule, *_ in expected]
+    rows = [(url, blocked) for url, blocked, _ in short_and_long_urls()]
+    labelled = table_of(spark, rows, "url string, blocked boolean")
+    found = mine_rules(labelled, replace(MINING, basket_tokens=basket_tokens))
+    assert_same_rows(found.drop("anchor"), expected)
+
+
 def test_verdicts_on_awkward_urls(spark, mined, at_any_size):
     long_path = "/x" * 50_000 + "/PRIZE"
     cases = {
