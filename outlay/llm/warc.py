@@ -2,7 +2,8 @@
 
 Each record is a frame of its own, so it can be read from its offset alone. Small frames compress
 badly, so a dictionary is trained on an archive's opening records and stored in a skippable frame at
-its start. A folder holds the archives and a Parquet table ``manifest`` that lists them.
+its start. A folder holds the archives and two Parquet tables: ``index`` says where each record is,
+and ``manifest``, which is written last, lists the archives.
 """
 
 import base64
@@ -10,12 +11,13 @@ import hashlib
 import io
 import string
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, count
-from typing import BinaryIO
+from itertools import chain, count, groupby
+from operator import itemgetter
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,6 +42,8 @@ _DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 _BLANK_LINE = b"\r\n\r\n"
 
 _NO_URL = "about:blank"
+_ROW_BYTES = 1024
+_INDEX = "page_id long, url string, archive string, offset long, stored_bytes long, raw_bytes long"
 _MANIFEST = "archive string, records long, raw_bytes long, stored_bytes long"
 _RECORDS = (
     "page_id long, url string, record_type string, refers_to long, "
@@ -47,6 +51,15 @@ _RECORDS = (
 )
 
 
+class _Record(NamedTuple):
+    page_id: int | None
+    url: str
+    data: bytes
+
+    def size(self) -> int:
+        return len(self.data)
+
+
 def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
 
@@ -56,7 +69,7 @@ def _head(first_line: str, fields: Mapping[str, object]) -> bytes:
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
 
 
-def _first_bytes(items: Iterator, most: int, size=len) -> Iterator:
+def _first_bytes(items: Iterator, most: int, size: Callable[..., int]) -> Iterator:
     """Take items from an iterator until they add up to ``most`` bytes."""
     for item in items:
         yield item
@@ -65,6 +78,18 @@ def _first_bytes(items: Iterator, most: int, size=len) -> Iterator:
             return
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
+def _in_batches(rows: Iterator[dict]) -> Iterator[Columns]:
+    def size(row: dict) -> int:
+        return len(row.get("payload") or b"") + len(row["url"]) + _ROW_BYTES
+
+    while some := list(_first_bytes(rows, BATCH_BYTES, size)):
+        yield {name: [row[name] for row in some] for name in some[0]}
+
+
 @dataclass(frozen=True)
 class Compression:
     """How archives are compressed, and after how many bytes of records the next one begins."""
@@ -91,28 +116,37 @@ class _Writer:
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         """Write one partition. Names follow from it, so a second attempt adds no file."""
-        records = (self._record(page) for batch in batches for page in batch.to_pylist())
+        records = map(self._record, _rows(batches))
         for number in count():
-            members = _first_bytes(records, self.compression.archive_bytes)
-            opening = list(_first_bytes(members, self.compression.training_bytes))
+            members = _first_bytes(records, self.compression.archive_bytes, _Record.size)
+            opening = list(_first_bytes(members, self.compression.training_bytes, _Record.size))
             if not opening:
                 return
             name = f"pages-{TaskContext.get().partitionId():07}-{number:05}.warc.zst"
-            yield self._archive(name, opening, members)
-
-    def _archive(self, name: str, opening: list[bytes], rest: Iterator[bytes]) -> Columns:
-        level, dictionary = self.compression.level, self.compression.dictionary(opening)
+            yield from _in_batches(self._archive(name, opening, members))
+
+    def _archive(
+        self, name: str, opening: list[_Record], rest: Iterator[_Record]
+    ) -> Iterator[dict]:
+        """Write one archive, and give the index a row for each record."""
+        level = self.compression.level
+        dictionary = self.compression.dictionary([record.data for record in opening])
         compressor = zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
-        records = raw_bytes = 0
         with create_file(f"{self.folder}/{name}") as stream:
             if dictionary:
                 packed = zstandard.compress(dictionary.as_bytes(), level)
                 stream.write(_DICTIONARY_MAGIC + len(packed).to_bytes(4, "little") + packed)
             for record in chain(opening, rest):
-                stream.write(compressor.compress(record))
-                records, raw_bytes = records + 1, raw_bytes + len(record)
-            sizes = {"raw_bytes": [raw_bytes], "stored_bytes": [stream.tell()]}
-        return {"archive": [name], "records": [records], **sizes}
+                offset, frame = stream.tell(), compressor.compress(record.data)
+                stream.write(frame)
+                yield {
+                    "page_id": record.page_id,
+                    "url": record.url,
+                    "archive": name,
+                    "offset": offset,
+                    "stored_bytes": len(frame),
+                    "raw_bytes": record.size(),
+                }
 
     def _identity(self, page: dict, digest: str) -> tuple[str, str]:
         """A page's record id and target URI. A revisit derives its original's in the same way."""
@@ -120,7 +154,7 @@ class _Writer:
         name = f"{target} {self.date} {page['page_id']} {digest}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>", target
 
-    def _record(self, page: dict) -> bytes:
+    def _record(self, page: dict) -> _Record:
         payload, original = page["payload"], page["original"]
         digest = _digest(payload)
         http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
@@ -145,7 +179,7 @@ class _Writer:
                 "WARC-Refers-To-Date": self.date,
                 "Refers-To-Page-ID": original["page_id"],
             }
-        return _head(_VERSION, fields) + block + _BLANK_LINE
+        return _Record(page["page_id"], target, _head(_VERSION, fields) + block + _BLANK_LINE)
 
 
 def _with_originals(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
@@ -191,11 +225,18 @@ def write_archives(
     moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
     folder = unused_folder(pages.sparkSession, folder)
     writer = _Writer(folder, f"{moment:%Y-%m-%dT%H:%M:%SZ}", compression)
-    written = map_partitions(_with_originals(pages, revisit_from_bytes), writer, _MANIFEST)
-    return write_table(written, f"{folder}/manifest")
+    written = map_partitions(_with_originals(pages, revisit_from_bytes), writer, _INDEX)
+    index = write_table(written, f"{folder}/index")
+    manifest = index.groupBy("archive").agg(
+        F.count("*").alias("records"),
+        F.sum("raw_bytes").alias("raw_bytes"),
+        F.max(F.col("offset") + F.col("stored_bytes")).alias("stored_bytes"),
+    )
+    return write_table(manifest, f"{folder}/manifest")
 
 
-def _decompressed(archive: pa.NativeFile) -> BinaryIO:
+def _decompressor(archive: pa.NativeFile) -> zstandard.ZstdDecompressor:
+    """Load the dictionary, if there is one, and leave the archive at its first record."""
     dictionary = None
     if archive.read(4) == _DICTIONARY_MAGIC:
         data = archive.read(int.from_bytes(archive.read(4), "little"))
@@ -204,8 +245,7 @@ def _decompressed(archive: pa.NativeFile) -> BinaryIO:
         dictionary = zstandard.ZstdCompressionDict(data)
     else:
         archive.seek(0)
-    decompressor = zstandard.ZstdDecompressor(dictionary)
-    return io.BufferedReader(decompressor.stream_reader(archive, read_across_frames=True))
+    return zstandard.ZstdDecompressor(dictionary)
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
@@ -214,42 +254,43 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return {name.lower(): value.strip() for name, _, value in pairs}
 
 
+def _read_record(stream: BinaryIO, archive: str) -> dict:
+    """Parse and verify the record whose version line has just been read."""
+    fields = _read_fields(stream)
+    block = io.BytesIO(stream.read(int(fields["content-length"])))
+    block.readline()
+    http, payload = _read_fields(block), block.read()
+    digest = fields["warc-payload-digest"].removeprefix("sha1:")
+    is_response = fields["warc-type"] == "response"
+    is_whole = stream.read(len(_BLANK_LINE)) == _BLANK_LINE
+    if not is_whole or (is_response and _digest(payload) != digest):
+        raise ValueError(f"record {fields['warc-record-id']} of {archive} is damaged")
+    page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
+    return {
+        "page_id": page_id and int(page_id),
+        "url": fields["warc-target-uri"],
+        "record_type": fields["warc-type"],
+        "refers_to": refers_to and int(refers_to),
+        "payload_bytes": len(payload) if is_response else int(http["content-length"]),
+        "payload_digest": digest,
+        "payload": payload if is_response else None,
+        "archive": archive,
+    }
+
+
 def _read_archive(folder: str, name: str, expected: int) -> Iterator[dict]:
     with open_file(f"{folder}/{name}") as archive:
-        stream = _decompressed(archive)
+        frames = _decompressor(archive).stream_reader(archive, read_across_frames=True)
+        stream = io.BufferedReader(frames)
         for _ in range(expected):
             if not stream.readline().startswith(b"WARC/"):
                 raise ValueError(f"{name} holds fewer than its {expected} records")
-            fields = _read_fields(stream)
-            block = io.BytesIO(stream.read(int(fields["content-length"])))
-            block.readline()
-            http, payload = _read_fields(block), block.read()
-            digest = fields["warc-payload-digest"].removeprefix("sha1:")
-            is_response = fields["warc-type"] == "response"
-            is_whole = stream.read(len(_BLANK_LINE)) == _BLANK_LINE
-            if not is_whole or (is_response and _digest(payload) != digest):
-                raise ValueError(f"record {fields['warc-record-id']} of {name} is damaged")
-            page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
-            yield {
-                "page_id": page_id and int(page_id),
-                "url": fields["warc-target-uri"],
-                "record_type": fields["warc-type"],
-                "refers_to": refers_to and int(refers_to),
-                "payload_bytes": len(payload) if is_response else int(http["content-length"]),
-                "payload_digest": digest,
-                "payload": payload if is_response else None,
-                "archive": name,
-            }
+            yield _read_record(stream, name)
 
 
 def _read_archives(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    def size(record: dict) -> int:
-        return len(record["payload"] or b"") + len(record["url"]) + 1024
-
-    for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
-        records = _read_archive(folder, listed["archive"], listed["records"])
-        while some := list(_first_bytes(records, BATCH_BYTES, size)):
-            yield {name: [record[name] for record in some] for name in some[0]}
+    for listed in _rows(batches):
+        yield from _in_batches(_read_archive(folder, listed["archive"], listed["records"]))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,3 +303,38 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     manifest = read_table(spark, f"{folder}/manifest", StructType.fromDDL(_MANIFEST))
     spread = manifest.repartitionByRange(shuffle_partitions(spark), "archive")
     return map_partitions(spread, partial(_read_archives, qualified(spark, folder)), _RECORDS)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's ``page_id``, ``url``, ``archive`` and ``offset`` there, and its sizes."""
+    return read_table(spark, f"{folder}/index", StructType.fromDDL(_INDEX))
+
+
+def _fetch(folder: str, entries: Iterator[dict]) -> Iterator[dict]:
+    for name, wanted in groupby(entries, itemgetter("archive")):
+        with open_file(f"{folder}/{name}") as archive:
+            decompressor = _decompressor(archive)
+            for entry in wanted:
+                frame = archive.read_at(entry["stored_bytes"], entry["offset"])
+                stream = io.BytesIO(decompressor.decompress(frame))
+                stream.readline()
+                yield _read_record(stream, name)
+
+
+def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
+    """Read just the records of some rows of :func:`read_index`, as :func:`read_archives` does.
+
+    Only their frames and their archives' dictionaries are read, so damage elsewhere does not
+    matter. A repeated entry gives its record again, and one with a null location, as an outer join
+    leaves it, gives none. No entries give no rows, and other columns are ignored.
+    """
+    root = qualified(entries.sparkSession, folder)
+    places = only(entries, archive="string", offset="long", stored_bytes="long").dropna()
+    # Entries are tiny beside their records, so Spark must not merge their partitions.
+    tasks, order = shuffle_partitions(entries.sparkSession), ["archive", "offset"]
+    ordered = places.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return _in_batches(_fetch(root, _rows(batches)))
+
+    return map_partitions(ordered, fetch, _RECORDS)

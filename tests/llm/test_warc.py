@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from outlay.llm import queries
-from outlay.llm.warc import Compression, read_archives, write_archives
-from tests.llm.corpus import LONG, pages, prose, stored
+from outlay.llm.warc import Compression, fetch_records, read_archives, read_index, write_archives
+from tests.llm.corpus import LONG, pages, prose, stored, table_of
 from tests.support import assert_same_rows, values
 
 # A made-up page and URL that imitate the parts of a record.
@@ -61,6 +61,7 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, at_any_size, sm
     ]
     assert_same_rows(found.drop("url", "archive"), expected)
     assert {("about:blank",), ("http://a/%C3%A9%20%C3%BC",)} < set(values(found, "url"))
+    assert_same_rows(fetch_records(read_index(spark, str(tmp_path)), str(tmp_path)), found)
 
 
 def test_a_dictionary_leads_and_every_record_is_a_frame(spark, tmp_path):
@@ -104,10 +105,31 @@ def test_archives_roll_over_and_a_second_attempt_adds_none(spark, tmp_path):
     compression = FailingOnce(archive_bytes=50_000)
     manifest = write_archives(similar_pages(spark), str(tmp_path), compression=compression)
     names = [name for (name,) in values(manifest, "archive")]
-    assert len(names) > 2 and {path.name for path in tmp_path.iterdir()} == {"manifest", *names}
+    assert len(names) > 2
+    assert {path.name for path in tmp_path.iterdir()} == {"manifest", "index", *names}
+    for name, size in values(manifest, "archive", "stored_bytes"):
+        assert (tmp_path / name).stat().st_size == size
     assert sorted(values(read_archives(spark, str(tmp_path)), "page_id")) == list(zip(range(300)))
 
 
+def test_records_are_fetched_without_reading_their_neighbours(spark, tmp_path):
+    folder = str(tmp_path)
+    write_archives(similar_pages(spark), folder, compression=Compression(archive_bytes=150_000))
+    index = read_index(spark, folder)
+    # All other frames are overwritten with zeros for this test.
+    others = index.where("page_id NOT IN (7, 250)")
+    for name, offset, size in values(others, "archive", "offset", "stored_bytes"):
+        with (tmp_path / name).open("r+b") as archive:
+            archive.seek(offset)
+            archive.write(bytes(size))
+
+    wanted = table_of(spark, zip([7, 250, 250, 999, None]), "page_id long")
+    found = fetch_records(wanted.join(index, "page_id", "left"), folder)
+    expected = [(n, f"<p>{prose(n)}</p>".encode()) for n in (7, 250, 250)]
+    assert_same_rows(found.select("page_id", "payload"), expected)
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     assert write_archives(pages(spark, []), str(tmp_path)).isEmpty()
     assert read_archives(spark, str(tmp_path)).isEmpty()
+    assert fetch_records(read_index(spark, str(tmp_path)), str(tmp_path)).isEmpty()
