@@ -1,14 +1,19 @@
 """Best-fit packing of documents into training sequences, in bulk-synchronous steps.
 
 Each step range-sorts the waiting pieces and the gaps of open sequences together, longest first.
-Tasks reduce their ranges to runs of equal size, and a sweep over the runs finds each size its
-successor: the smallest gap that still has a seat for it. Pieces that want the same gaps are seated
-by their rank. A shuffle brings each gap its pieces and shrinks it, and the rest wait for the next
-step. A gap takes many pieces at once, so about ten steps suffice whatever the number of documents.
+Every task sweeps its range and finds each piece its successor: the smallest gap that still has a
+seat for it. The gaps that a range leaves over are then carried to the pieces that later ranges
+could not seat. Pieces that want the same gaps are seated by their rank. A shuffle brings each gap
+its pieces and shrinks it, and the rest wait for the next step. A gap takes many pieces at once, so
+about ten steps suffice whatever the number of documents.
+
+Sweeps describe runs of equal size, never single rows. There are at most two runs per size and one
+more per range, which bounds what is carried between the ranges and what is broadcast.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from outlay.llm.documents import texts
-from outlay.llm.tasks import Columns, binary_slices, map_batches, packed_bytes
+from outlay.llm.tasks import (
+    Columns,
+    binary_slices,
+    map_batches,
+    map_partitions,
+    packed_bytes,
+    run_starts,
+)
 from outlay.llm.tokenizing import TOKEN_ID, shared_encoder
-from outlay.runtime import literal_table, materialise, stacked
+from outlay.runtime import literal_table, materialise, measured, stacked
 
 _GAP, _WAITING, _PLACED = range(3)
 
@@ -29,10 +41,27 @@ _UNOPENED = 1 << 62
 _SHORT_PIECES_PER_SEQUENCE = 4
 
 _PIECES = "doc_id long, text_hash long, piece int, start long, length long, ids binary"
+_SWEPT = (
+    "range int, matches array<array<long>>, unseated array<array<long>>, gaps array<array<long>>, "
+    "largest_left long, surplus long, peak_surplus long"
+)
+
+
+class _Run(NamedTuple):
+    """Rows of one size and kind at consecutive places of a range."""
+
+    range: int
+    size: int
+    kind: int
+    first: int
+    rows: int
 
 
 class _Gaps(NamedTuple):
-    """Equal gaps at consecutive places. Only a single gap can have some of its seats taken."""
+    """Equal gaps, used from the place ``first`` backwards, since the nearest gap is taken first.
+
+    Only a single gap can have some of its seats taken.
+    """
 
     size: int
     first: int
@@ -58,39 +87,29 @@ _MATCHES = StructType([StructField(name, LongType()) for name in _Match._fields]
 
 
 class _Sweep:
-    """One step's sweep from the longest run to the shortest.
+    """A sweep from long runs to short ones.
 
     Gaps go on a stack as the sweep passes them, so the top is always the best fit. The first piece
     to reach a gap divides it into seats of its own size, which all later pieces fit too.
+    ``largest_left`` is the most room that remains in any gap whose seats are all taken.
     """
 
-    def __init__(self, runs: Sequence[Row], capacity: int, sequences: int) -> None:
-        self.sequences, self.waiting_sizes = sequences, []
-        self._capacity, self._stack = capacity, []
-        self._largest_left = self._first_opener = 0
-        volumes = (run.size * run.rows * (-1 if run.kind == _GAP else 1) for run in runs)
-        overflow = max(accumulate(volumes, initial=0))
-        self._fewest_sequences = sequences - (-overflow // capacity)
-        # Equal gaps are stacked backwards, to be used in order wherever the ranges cut them.
-        swept = sorted(runs, key=lambda run: (-run.size, run.kind, -run.first * (run.kind == _GAP)))
-        self.matches = [match for run in swept for match in self._pass(run)]
+    def __init__(self) -> None:
+        self.stack: list[_Gaps] = []
+        self.matches: list[_Match] = []
+        self.largest_left = 0
 
-    def _pass(self, run: Row) -> Iterator[_Match]:
-        if run.kind == _GAP:
-            self._stack.append(_Gaps(run.size, run.first, run.rows))
-            return
-        first, end = run.first, run.first + run.rows
-        while first < end:
-            gaps = self._stack.pop() if self._stack else self._open(run.size, end - first)
-            if not gaps.number:
-                self.waiting_sizes.append(run.size)
-                return
+    def seat(self, run: _Run) -> _Run:
+        """Match a run of pieces with the stacked gaps, and return the part that finds no seat."""
+        while run.rows and self.stack:
+            gaps = self.stack.pop()
             seats = gaps.seats or gaps.size // run.size
-            seated = min(end - first, gaps.number * seats - gaps.taken)
-            last = first + seated - 1
-            yield _Match(run.size, run.range, first, last, gaps.first, gaps.taken, seats)
+            seated = min(run.rows, gaps.number * seats - gaps.taken)
+            places = run.first, run.first + seated - 1
+            self.matches.append(_Match(run.size, run.range, *places, gaps.first, gaps.taken, seats))
             self._take(gaps._replace(seats=seats), seated, run.size)
-            first = last + 1
+            run = run._replace(first=run.first + seated, rows=run.rows - seated)
+        return run
 
     def _take(self, gaps: _Gaps, pieces: int, size: int) -> None:
         """Seat pieces in gaps, and stack those again that have seats left."""
@@ -98,12 +117,79 @@ class _Sweep:
         touched = filled + bool(taken)
         if filled:
             left = gaps.size - gaps.tokens_taken - (gaps.seats - gaps.taken) * size
-            self._largest_left = max(self._largest_left, left)
+            self.largest_left = max(self.largest_left, left)
         if touched < gaps.number:
-            self._stack.append(_Gaps(gaps.size, gaps.first + touched, gaps.number - touched))
+            self.stack.append(_Gaps(gaps.size, gaps.first - touched, gaps.number - touched))
         if taken:
             tokens = gaps.tokens_taken + (taken - gaps.taken) * size
-            self._stack.append(_Gaps(gaps.size, gaps.first + filled, 1, gaps.seats, taken, tokens))
+            self.stack.append(_Gaps(gaps.size, gaps.first - filled, 1, gaps.seats, taken, tokens))
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[_Run]:
+    """The runs of a sorted range, whole wherever its batches end."""
+
+    def parts() -> Iterator[_Run]:
+        for batch in batches:
+            starts = run_starts(batch, ["size", "kind"])
+            heads = batch.take(starts).to_pydict().values()
+            yield from map(_Run, *heads, np.diff(starts, append=batch.num_rows).tolist())
+
+    for _, (head, *rest) in groupby(parts(), attrgetter("size", "kind")):
+        yield head._replace(rows=head.rows + sum(part.rows for part in rest))
+
+
+def _sweep_range(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """Seat a range's pieces in its own gaps, and report what is left of both.
+
+    Its ``surplus`` is the number of tokens by which the pieces exceed the gaps.
+    """
+    runs, sweep, unseated = list(_runs(batches)), _Sweep(), []
+    if not runs:
+        return
+    for run in runs:
+        if run.kind == _GAP:
+            sweep.stack.append(_Gaps(run.size, run.first + run.rows - 1, run.rows))
+        elif (rest := sweep.seat(run)).rows:
+            unseated.append((*rest, sweep.largest_left))
+    volumes = (run.size * run.rows * (-1 if run.kind == _GAP else 1) for run in runs)
+    surplus = list(accumulate(volumes))
+    yield {
+        "range": [runs[0].range],
+        "matches": [sweep.matches],
+        "unseated": [unseated],
+        "gaps": [sweep.stack],
+        "largest_left": [sweep.largest_left],
+        "surplus": surplus[-1:],
+        "peak_surplus": [max(surplus)],
+    }
+
+
+class _Carry(_Sweep):
+    """Joins the ranges' sweeps into what a single sweep over all of them would have matched."""
+
+    def __init__(self, ranges: Sequence[Row], capacity: int, sequences: int) -> None:
+        super().__init__()
+        self.sequences, self.waiting_sizes = sequences, []
+        self._capacity, self._first_opener = capacity, 0
+        overflow = surplus = 0
+        for swept in ranges:
+            overflow, surplus = max(overflow, surplus + swept.peak_surplus), surplus + swept.surplus
+        self._fewest_sequences = sequences - (-overflow // capacity)
+        for swept in ranges:
+            self._pass(swept)
+
+    def _pass(self, swept: Row) -> None:
+        for *run, largest_left in swept.unseated:
+            self.largest_left = max(self.largest_left, largest_left)
+            rest = self.seat(_Run(*run))
+            if rest.rows and (opened := self._open(rest.size, rest.rows)).number:
+                self.stack.append(opened)
+                rest = self.seat(rest)
+            if rest.rows:
+                self.waiting_sizes.append(rest.size)
+        self.matches += map(_Match._make, swept.matches)
+        self.stack += map(_Gaps._make, swept.gaps)
+        self.largest_left = max(self.largest_left, swept.largest_left)
 
     def _open(self, size: int, pieces: int) -> _Gaps:
         """Open sequences for pieces without a gap, unless they may find one in the next step.
@@ -113,29 +199,28 @@ class _Sweep:
         """
         wanted = -(-pieces // (self._capacity // size))
         opener = self._first_opener or size
-        if size <= self._largest_left:
+        if size <= self.largest_left:
             is_short = opener * _SHORT_PIECES_PER_SEQUENCE <= self._capacity and 2 * size > opener
             wanted = min(wanted, max(self._fewest_sequences - self.sequences, 0)) if is_short else 0
         if wanted:
             self._first_opener = opener
         self.sequences += wanted
-        return _Gaps(self._capacity, _UNOPENED + self.sequences - wanted, wanted)
+        return _Gaps(self._capacity, _UNOPENED - (self.sequences - wanted), wanted)
 
 
 def _sorted(rows: DataFrame) -> DataFrame:
     """Sort and checkpoint, so that a task run again finds every row at the ``place`` swept."""
-    order = [F.col("kind") == _PLACED, F.desc("size"), "kind", "sequence_id", "tie", "serial"]
+    rank = [F.desc("sequence_id"), "tie", "serial"]
+    order = [F.col("kind") == _PLACED, F.desc("size"), "kind", *rank]
     places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialise(ordered.withColumns(places))
 
 
-def _runs(rows: DataFrame) -> list[Row]:
-    """The runs of equal size in sorted order: at most two per size and one more per range."""
-    runs = rows.groupBy("range", "size", "kind").agg(
-        F.min("place").alias("first"), F.count("*").alias("rows")
-    )
-    return sorted(runs.collect(), key=lambda run: run.first)
+def _swept(rows: DataFrame) -> list[Row]:
+    """Sweep all ranges side by side, without a shuffle, and return their reports in order."""
+    reports = map_partitions(rows.select("range", "size", "kind", "place"), _sweep_range, _SWEPT)
+    return sorted(reports.collect(), key=attrgetter("range"))
 
 
 def _seat(rows: DataFrame, matches: Sequence[_Match], capacity: int) -> DataFrame:
@@ -146,12 +231,12 @@ def _seat(rows: DataFrame, matches: Sequence[_Match], capacity: int) -> DataFram
     sent = rows.join(matched, is_match, "left").select(
         *(rows[name] for name in ("size", "sequence_id", "row", "tie", "serial", "place")),
         F.when(F.col("gap").isNotNull(), _PLACED).otherwise(F.col("kind")).alias("kind"),
-        F.coalesce(F.expr("gap + (seat + place - first) div seats"), "place").alias("target"),
+        F.coalesce(F.expr("gap - (seat + place - first) div seats"), "place").alias("target"),
     )
 
     kind, size = F.col("kind"), F.col("size")
     so_far = Window.partitionBy("target").orderBy("place")
-    opened = F.when(kind != _WAITING, F.col("target") - _UNOPENED)
+    opened = F.when(kind != _WAITING, _UNOPENED - F.col("target"))
     filled = sent.withColumns(
         {
             "sequence_id": F.coalesce(F.first("sequence_id").over(so_far), opened),
@@ -180,7 +265,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     carried = pieces.drop("sequence_id", "offset")
     unset = F.lit(None).cast("long")
-    rows = materialise(
+    rows, seen = measured(
         carried.select(
             F.lit(_WAITING).alias("kind"),
             F.col("length").cast("long").alias("size"),
@@ -189,17 +274,17 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
             F.struct("*").alias("row"),
             F.xxhash64("*").alias("tie"),
             F.monotonically_increasing_id().alias("serial"),
-        )
+        ),
+        misfits=F.count("*") - F.count_if(F.col("size").between(1, capacity)),
     )
+    if seen["misfits"]:
+        raise ValueError(f"every length must be between 1 and {capacity}")
     is_placed, done, sequences = F.col("kind") == _PLACED, [], 0
     while True:
         rows = _sorted(rows)
         done.append(rows.where(is_placed))
         active = rows.where(~is_placed)
-        runs = _runs(active)
-        if not all(0 < (run.size or 0) <= capacity for run in runs):
-            raise ValueError(f"every length must be between 1 and {capacity}")
-        sweep = _Sweep(runs, capacity, sequences)
+        sweep = _Carry(_swept(active), capacity, sequences)
         rows, sequences = _seat(active, sweep.matches, capacity), sweep.sequences
         if not sweep.waiting_sizes:
             return stacked(rows.where(is_placed), *done).select("row.*", "sequence_id", "offset")

@@ -73,6 +73,15 @@ def test_packing_is_tight_and_the_same_in_any_ranges(spark, configure, shape):
     assert_same_rows(best_fit(table.repartition(3), 256), found)
 
 
+def test_runs_that_straddle_batches_and_ranges_are_seated_in_rank_order(spark, in_tiny_batches):
+    table = table_of(spark, zip([12] * 40 + [8] * 25 + [4] * 20), "length long")
+    found = records(best_fit(table, 20))
+    assert_tight(found, 20)
+    for length, sequences in {8: range(25), 4: [*range(25, 35)] * 2}.items():
+        taken = [row["sequence_id"] for row in found if row["length"] == length]
+        assert sorted(taken) == sorted(sequences)
+
+
 def test_awkward_documents_are_cut_and_packed(awkward, byte_tokenizer):
     found = records(pack_documents(awkward, byte_tokenizer, capacity=500))
     assert_complete(found, AWKWARD, byte_tokenizer, 500)
