@@ -5,11 +5,12 @@ cut into words with NumPy, the tokenizer sees only the words that a worker has n
 Arrow puts the ids together. The ids are the same as those of the whole text.
 """
 
+import codecs
 import json
 import os
 import re
 import string
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from outlay.llm.tasks import PerWorker, binary_slices, packed_bytes, replace_column
 
@@ -35,7 +37,11 @@ _LOCAL_NORMALISERS = (
 # A word that joins neither a zero before it nor one after it, and has none of its own.
 _PLAIN_WORD = re.compile(r"[ \n][^0]*[!-/:-~\u00c0-\u02af\u0370-\u058f]")
 
+# A space and Latin-1 letters, which the splitters leave whole and NFC leaves unchanged.
+_LETTER_WORD = re.compile(r" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 _LAST_SPACE = 0x3000
+_WORDS_PER_TEXT = 32
 _WORDS_PER_CALL = 2048
 _CACHE_BYTES = 48 << 20
 _CACHE_ENTRY_BYTES = 130
@@ -98,6 +104,56 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return (_BEFORE_CUT[data[:-1]] & _AFTER_CUT[data[1:]]) != 0
 
 
+def _byte_alphabet() -> str:
+    """The character for each byte in a byte-level vocabulary: itself, or a spare one from 256."""
+    printable, spare = set(ByteLevel.alphabet()), map(chr, count(256))
+    return "".join(byte if byte in printable else next(spare) for byte in map(chr, range(256)))
+
+
+_BYTE_ALPHABET = _byte_alphabet()
+
+
+class _BareModel:
+    """Gives words of letters straight to a tokenizer's model, since splitting costs the most.
+
+    A zero byte, which merges with nothing, marks the end of each word among the ids.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, definition: dict) -> None:
+        self._tokenizer, self._mark = Tokenizer(tokenizer.model), "\0"
+        self._lowers = {"type": "Lowercase"} in _steps(definition["normalizer"], "normalizers")
+        if _steps(definition["pre_tokenizer"], "pretokenizers")[0]["type"] == "Split":
+            self._tokenizer.pre_tokenizer = CharDelimiterSplit(_BYTE_ALPHABET[ord(" ")])
+            self._mark = " \0"
+
+    @staticmethod
+    def suits(definition: dict) -> bool:
+        """Whether a tokenizer that keeps words apart gives the same ids in this way."""
+        model, splitters = definition["model"], _steps(definition["pre_tokenizer"], "pretokenizers")
+        edges = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        mark, added = _BYTE_ALPHABET[0], [token["content"] for token in definition["added_tokens"]]
+        return (
+            model.get("type") == "BPE"
+            and splitters[-1]["type"] == "ByteLevel"
+            and (splitters[0]["type"] == "Split" or not any(map(model.get, edges)))
+            and mark + (model.get("end_of_word_suffix") or "") in model["vocab"]
+            and not any(mark in "".join(merge) for merge in model["merges"])
+            and all(set(token) & set(string.punctuation) for token in added)
+        )
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """Each word's ids. A few words at a time keep the model's queue of merges short."""
+        starts = range(0, len(words), _WORDS_PER_TEXT)
+        texts = (self._mark.join([*words[at : at + _WORDS_PER_TEXT], ""]) for at in starts)
+        spelt = [
+            codecs.charmap_decode(text.encode(), "strict", _BYTE_ALPHABET)[0]
+            for text in (map(str.lower, texts) if self._lowers else texts)
+        ]
+        encodings = self._tokenizer.encode_batch_fast(spelt, add_special_tokens=False)
+        ids = chain.from_iterable(encoding.ids for encoding in encodings)
+        return _ids_between_marks(words, np.fromiter(ids, TOKEN_ID))
+
+
 class Encoder:
     """A tokenizer and a bounded memory of the words it has encoded."""
 
@@ -106,7 +162,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(json.loads(definition))
+        parts = json.loads(definition)
+        self._by_word = _keeps_words_apart(parts)
+        is_suited = self._by_word and _BareModel.suits(parts)
+        self._bare = _BareModel(self._tokenizer, parts) if is_suited else None
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -142,9 +201,11 @@ class Encoder:
         return found
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        plain = list(filter(_PLAIN_WORD.fullmatch, words)) if self._by_word else []
-        learned = self._as_one_text(plain) if plain else {}
-        learned |= self._one_by_one([word for word in words if word not in learned])
+        learned = self._bare.encode([*filter(_LETTER_WORD.fullmatch, words)]) if self._bare else {}
+        others = [word for word in words if word not in learned]
+        plain = list(filter(_PLAIN_WORD.fullmatch, others)) if self._by_word else []
+        learned |= self._as_one_text(plain) if plain else {}
+        learned |= self._one_by_one([word for word in others if word not in learned])
         self._known |= learned
         self._known_bytes += sum(map(len, chain(learned, learned.values())))
         self._known_bytes += _CACHE_ENTRY_BYTES * len(learned)
@@ -159,9 +220,12 @@ class Encoder:
         """Encode plain words twice as fast: a zero after each is a token that marks its end."""
         text = "0".join([*words, ""])
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID)
-        marks = np.flatnonzero(ids == ids[-1:])
-        return _ids_by_word(words, np.delete(ids, marks), np.r_[0, marks - np.arange(len(marks))])
+        return _ids_between_marks(words, np.array(encoding.ids, TOKEN_ID))
+
+
+def _ids_between_marks(words: list[str], ids: np.ndarray) -> dict[str, bytes]:
+    marks = np.flatnonzero(ids == ids[-1:])
+    return _ids_by_word(words, np.delete(ids, marks), np.r_[0, marks - np.arange(len(marks))])
 
 
 def _ids_by_word(words: list[str], ids: np.ndarray, bounds: np.ndarray) -> dict[str, bytes]:

@@ -42,6 +42,11 @@ def test_any_texts_get_the_ids_of_the_whole_text(both, texts):
     assert_same_ids(both, texts)
 
 
+def test_words_of_every_latin_character_get_the_ids_of_the_whole_text(both):
+    words = (f"{letter} a{letter}B {letter * 3}" for letter in map(chr, range(0x180)))
+    assert_same_ids(both, [" ".join(words), f"a {'Schönes' * 300} b"])
+
+
 def test_forgetting_words_changes_nothing(both, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 1_000)
     monkeypatch.setattr(tokenizing, "_WORDS_PER_CALL", 5)
