@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outlay.llm.exact_dedup import drop_exact_duplicates
 from outlay.llm.mixing import Mixture, mix_sources
-from outlay.llm.packing import pack_documents
+from outlay.llm.packing import pack_sequences
 from outlay.llm.queries import BYTE_TOKENIZER, input_table, training_labels
 from outlay.llm.simhash import drop_near_duplicates
 from outlay.llm.tokenizing import vocabulary_path
@@ -49,8 +49,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated or not, its place in a sequence of 2,048 tokens."""
-    return pack_documents(docs, vocabulary_path(BYTE_TOKENIZER)).drop("text_hash")
+    """Pack the token ids of every row, repeated or not, into sequences of at most 2,048."""
+    return pack_sequences(docs, vocabulary_path(BYTE_TOKENIZER))
 
 
 STAGES = [
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir`` and return the packed pieces.
+    """Apply the stages to the documents in ``sf_dir`` and return the packed sequences.
 
     Each stage's result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a
     lost executor never costs more than the stage at hand.
@@ -79,7 +79,7 @@ def main() -> None:
     """Run the pipeline from the command line, or through ``spark-submit``."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="where the packed pieces are written as Parquet")
+    parser.add_argument("output", help="where the packed sequences are written as Parquet")
     options = parser.parse_args()
     write_table(run(open_session(), options.tables), options.output)
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from outlay.llm.documents import texts
+from outlay.llm.documents import join_by_id, texts
 from outlay.llm.tasks import (
     Columns,
     binary_slices,
@@ -32,6 +32,7 @@ from outlay.llm.tasks import (
     run_starts,
 )
 from outlay.llm.tokenizing import TOKEN_ID, shared_encoder
+from outlay.lookup import Lookup
 from outlay.runtime import literal_table, materialise, measured, stacked
 
 _GAP, _WAITING, _PLACED = range(3)
@@ -255,15 +256,17 @@ def _seat(rows: DataFrame, matches: Sequence[_Match], capacity: int) -> DataFram
     )
 
 
-def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
+def best_fit(pieces: DataFrame, capacity: int, unranked: Sequence[str] = ()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0, hold at most ``capacity`` and are filled without holes from
     offset 0. Equal lengths are ranked by a hash of the row, so the same rows give the same packing
     however they are partitioned. Repeated rows are all placed. Any other length is an error. The
-    rows are shuffled in every step they wait, so they should be narrow.
+    rows are shuffled in every step they wait, so they should be narrow. The ``unranked`` columns
+    are carried along but left out of the hash.
     """
     carried = pieces.drop("sequence_id", "offset")
+    ranked = F.struct("*").dropFields(*unranked) if unranked else "*"
     unset = F.lit(None).cast("long")
     rows, seen = measured(
         carried.select(
@@ -272,7 +275,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
             unset.alias("sequence_id"),
             unset.alias("offset"),
             F.struct("*").alias("row"),
-            F.xxhash64("*").alias("tie"),
+            F.xxhash64(ranked).alias("tie"),
             F.monotonically_increasing_id().alias("serial"),
         ),
         misfits=F.count("*") - F.count_if(F.col("size").between(1, capacity)),
@@ -320,6 +323,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     return map_batches(texts(docs), cut, _PIECES)
 
 
+def _digested(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0
 ) -> DataFrame:
@@ -332,8 +339,7 @@ def pack_documents(
     Null ids and repeated rows are packed like others. An empty table gives no rows, and other
     columns are ignored.
     """
-    pieces = cut_pieces(docs, tokenizer_path, capacity, end_id)
-    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return best_fit(_digested(cut_pieces(docs, tokenizer_path, capacity, end_id)), capacity)
 
 
 def pack_sequences(
@@ -341,22 +347,29 @@ def pack_sequences(
 ) -> DataFrame:
     """Pack as :func:`pack_documents` does, and return the sequences themselves.
 
-    Each has its ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in
-    order, from which a trainer builds attention masks.
+    Each has its ``sequence_id``, its ``ids`` and their number as ``length``. The ``doc_ids`` and
+    ``lengths`` of its pieces in order let a trainer build attention masks, and ``starts`` says
+    where each piece begins in its document.
+
+    Texts are encoded once, and their ids stay out of the packing steps. A piece that fills a
+    sequence by itself is not shuffled to meet others.
     """
     cut = cut_pieces(docs, tokenizer_path, capacity, end_id)
     pieces = materialise(cut.withColumn("number", F.monotonically_increasing_id()))
-    layout = best_fit(pieces.select("number", "length"), capacity).drop("length")
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
-    return (
-        pieces.join(layout, "number")
-        .groupBy("sequence_id")
-        .agg(parts.alias("parts"))
-        .select(
-            "sequence_id",
-            joined.alias("ids"),
-            F.col("parts.doc_id").alias("doc_ids"),
-            F.col("parts.length").alias("lengths"),
-        )
+    layout = best_fit(_digested(pieces), capacity, unranked=["number"])
+    placed = join_by_id(pieces, Lookup(layout.select("number", "sequence_id", "offset")), "number")
+
+    part = F.struct("offset", "doc_id", "start", "length", "ids")
+    is_full = F.col("length") == capacity
+    alone = placed.where(is_full).select("sequence_id", F.array(part).alias("parts"))
+    in_order = F.sort_array(F.collect_list(part)).alias("parts")
+    together = placed.where(~is_full).groupBy("sequence_id").agg(in_order)
+    last = F.element_at("parts", -1)
+    return stacked(alone, together).select(
+        "sequence_id",
+        F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.length").alias("lengths"),
+        F.col("parts.start").alias("starts"),
+        (last["offset"] + last["length"]).alias("length"),
     )

@@ -2,6 +2,7 @@
 
 import bisect
 import random
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -43,6 +44,15 @@ def pieces(rows, tokenizer, capacity):
             yield doc_id, piece, start, ids[start:end]
 
 
+def unpacked(sequences):
+    for row in records(sequences):
+        offset, ids = 0, row["ids"]
+        for *origin, length in zip(row["doc_ids"], row["starts"], row["lengths"], strict=True):
+            yield row["sequence_id"], offset, *origin, ids[4 * offset : 4 * (offset + length)]
+            offset += length
+        assert len(ids) == 4 * offset == 4 * row["length"]
+
+
 def assert_complete(found, rows, tokenizer, capacity):
     names = ("doc_id", "piece", "start", "length", "ids_crc32")
     expected = [(*key, len(ids), checksum(ids)) for *key, ids in pieces(rows, tokenizer, capacity)]
@@ -100,6 +110,13 @@ def test_sequences_hold_the_ids_of_their_pieces(spark, byte_tokenizer):
     assert_same_rows(found, expected)
 
 
+def test_sequences_follow_the_layout_of_the_pieces(awkward, byte_tokenizer, at_any_size):
+    sequences = pack_sequences(awkward.repartition(3), byte_tokenizer, capacity=500)
+    found = [(*place, zlib.crc32(ids)) for *place, ids in unpacked(sequences)]
+    layout = pack_documents(awkward, byte_tokenizer, capacity=500)
+    assert_same_rows(found, layout.select("sequence_id", "offset", "doc_id", "start", "ids_crc32"))
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_lengths_that_fit_no_sequence_are_refused(spark, length):
     with pytest.raises(ValueError, match="between 1 and 10"):

@@ -6,9 +6,10 @@ import pytest
 
 import corpus_pipeline
 from outlay.llm.queries import input_table
-from tests.llm.corpus import AWKWARD, documents, prose, reworded, token_ids
+from tests.llm.corpus import AWKWARD, documents, packed, prose, reworded, token_ids
+from tests.llm.test_packing import pieces, unpacked
 from tests.llm.test_toxicity import EXAMPLES, labels
-from tests.support import values
+from tests.support import assert_same_rows, values
 
 
 @pytest.fixture(scope="module")
@@ -45,11 +46,18 @@ def test_no_documents_pass_through_each_stage(spark, no_documents, labelled_fold
 
 def test_a_run_stores_every_stage_and_packs_what_is_left(spark, sample, monkeypatch, tmp_path):
     monkeypatch.setattr(corpus_pipeline, "new_run_folder", lambda *_: str(tmp_path))
-    pieces = corpus_pipeline.run(spark, sample)
+    sequences = corpus_pipeline.run(spark, sample)
 
     docs = input_table(spark, sample, "documents")
     for name, _ in corpus_pipeline.STAGES[:-1]:
         kept = spark.read.parquet(str(tmp_path / name))
         assert kept.schema == docs.schema and set(kept.collect()) <= set(docs.collect())
         docs = kept
-    assert set(values(pieces, "doc_id")) == set(values(docs, "doc_id"))
+    assert set(values(sequences.selectExpr("explode(doc_ids)"))) == set(values(docs, "doc_id"))
+
+
+def test_the_last_stage_delivers_every_token_id(spark, awkward, labelled_folder, byte_tokenizer):
+    _, pack = corpus_pipeline.STAGES[-1]
+    found = [piece[2:] for piece in unpacked(pack(spark, awkward, labelled_folder))]
+    cut = pieces(AWKWARD, byte_tokenizer, 2048)
+    assert_same_rows(found, [(doc_id, start, packed(ids)) for doc_id, _, start, ids in cut])
