@@ -42,7 +42,9 @@ class MergedLedger:
         """
         held = self.table.read_keys(lines).where(F.col("filing_id").isNotNull())
         candidates = held.unionByName(lines.select(*held.columns))
-        self.table.replace(filings.of_last_filings(candidates).distinct())
+        in_force = filings.of_last_filings(candidates)
+        # Shuffled first, or each reading task would hold all its lines to find the few repeats.
+        self.table.replace(in_force.repartition(*in_force.columns).distinct())
 
     def read(self) -> DataFrame:
         """The nine ledger columns and ``filing_id``, which is null on original rows."""

@@ -13,7 +13,7 @@ from outlay.sources.dictionary import function_dictionary
 from outlay.sources.landed import VALID, audit_and_parse
 from outlay.sources.landing import open_landing
 from outlay.sources.ledgers import ledger_format
-from outlay.sources.tables import write_table
+from outlay.sources.tables import save_parquet, write_table
 
 _YEAR = "fiscal_year"
 
@@ -77,6 +77,5 @@ def reload_year(
             require_empty(quarantine)
         write_table(quarantine, f"{table.rstrip('/')}.log/reload-{year}")
         sound = lines.where(F.col("reason").isNull()).select(*layout.names)
-        writer = sound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(_YEAR).parquet(table)
+        save_parquet(sound, table, [_YEAR], partitionOverwriteMode="dynamic")
     return audit

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from outlay import schema
-from outlay.runtime import run_together
+from outlay.runtime import fill_in_settings, run_together
 from outlay.sources import filesystem
 
 # Whatever the session says, a table is replaced as a whole and marked when it is complete.
@@ -17,6 +17,10 @@ REPLACE_WHOLE = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
+# Each open file buffers one row group, so these two bound the memory of a writing task.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+_ROW_GROUPS = {"parquet.block.size": 16 << 20}
+
 
 def read_table(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """Read a Parquet file or folder with a known schema, in that schema's column order."""
@@ -24,13 +28,32 @@ def read_table(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     return spark.read.schema(layout).parquet(location).select(*layout.names)
 
 
+def save_parquet(
+    table: DataFrame, path: str, partition_by: Sequence[str], **options: int | str
+) -> None:
+    """Overwrite with Parquet, streaming each row to an open file of its partition.
+
+    By default a task would first sort all its rows, which take many times their stored size. It
+    still does so with the rest of them once it has met more partitions than it may keep open.
+    """
+    spark, writer, unset = table.sparkSession, table.write.mode("overwrite"), []
+    if partition_by:
+        writer = writer.partitionBy(*partition_by).options(**_ROW_GROUPS)
+        unset = fill_in_settings(spark, _OPEN_FILES)
+    try:
+        writer.options(**options).parquet(path)
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def write_table(
     table: DataFrame, path: str, partition_by: Sequence[str] = (), **options: int | str
 ) -> DataFrame:
     """Write a Parquet table in place of an earlier one at the path, and return it as read back."""
     spark = table.sparkSession
-    writer = table.write.mode("overwrite").options(**REPLACE_WHOLE, **options)
-    writer.partitionBy(*partition_by).parquet(filesystem.replaceable(spark, path))
+    target = filesystem.replaceable(spark, path)
+    save_parquet(table, target, partition_by, **REPLACE_WHOLE, **options)
     return read_table(spark, path, table.schema)
 
 

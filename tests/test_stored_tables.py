@@ -125,6 +125,29 @@ def test_batch_tables_compact_and_read_only_the_years_of_their_keys(spark, tmp_p
     assert all(store.table.compact_after for store in stores)
 
 
+def test_merging_holds_no_rows_in_the_tasks_that_read_them(
+    spark, tmp_path, configure, plans_run_by
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    merged = MergedLedger(spark, str(tmp_path))
+    ledger = frame(spark, cell("A", 1, 1) + cell("A", 1, 1, fiscal_year=2020))
+    log = frame(spark, filing(1, 0, cell("A", 2, 2)) * 2, FILING_LINES)
+    plans = plans_run_by(lambda: (merged.load(ledger), merged.merge(log)))
+
+    holding = re.compile(r"^\(\d+\) (Sort|Exchange|HashAggregate)\b", re.MULTILINE)
+    change, base = (holding.findall(plan) for plan in plans if "WriteFiles" in plan)
+    assert base == [] and change == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert_same_rows(merged.read().select("fiscal_year", "amount"), [(2020, 1), (2024, 2)] * 2)
+
+
+def test_more_years_than_open_files_are_all_stored(spark, tmp_path):
+    rows = [row for step in range(200) for row in cell("A", step, 1, fiscal_year=step % 70)]
+    table = str(tmp_path / "ledger.parquet")
+    store_by_year(frame(spark, rows).coalesce(1), table)
+    assert_same_rows(read_table(spark, table, RAW_LEDGER), frame(spark, rows))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_merging_in_overlapping_pieces_in_any_order_gives_one_table(
     spark, awkward_tables, tmp_path
 ):
