@@ -23,17 +23,20 @@ def coded_lines(lines: DataFrame, levels: Iterable[str] = CODED_LEVELS) -> DataF
 
 
 def _with_hierarchy(lines: DataFrame, account_level: Column) -> DataFrame:
+    return lines.withColumn("account_level", account_level).withColumns(label_parts())
+
+
+def label_parts() -> dict[str, Column]:
+    """The hierarchy columns that are cut out of ``account`` once ``account_level`` is known."""
     account, level = F.col("account"), F.col("account_level")
     name = labels.account_name(account, level)
-    return lines.withColumn("account_level", account_level).withColumns(
-        {
-            "account_code": labels.account_code(account, level),
-            "account_name": name,
-            "function_code": labels.function_code(account, level),
-            "subfunction_code": labels.subfunction_code(account, level),
-            "subfunction_name": F.when(level == SUBFUNCTION, name),
-        }
-    )
+    return {
+        "account_code": labels.account_code(account, level),
+        "account_name": name,
+        "function_code": labels.function_code(account, level),
+        "subfunction_code": labels.subfunction_code(account, level),
+        "subfunction_name": F.when(level == SUBFUNCTION, name),
+    }
 
 
 def listed_names(function_names: DataFrame) -> DataFrame:

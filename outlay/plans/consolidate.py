@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from outlay.errors import MissingInput, RejectedData
 from outlay.functions.logic import any_null, first_that_applies
 from outlay.functions.measures import money_sum
-from outlay.operators.classification import classification_faults, classify_accounts
+from outlay.operators.classification import classification_faults, classify_accounts, label_parts
 from outlay.operators.profiling import metric_rows
 from outlay.runtime import materialise, run_together, stacked
 from outlay.schema import DECLARATION_FILE, RAW_LEDGER
@@ -20,6 +20,13 @@ from outlay.sources.tables import write_table, write_tables
 
 _ORIGIN = ("path", "fiscal_year", "entity_id")
 
+# The scratch table is only ever filtered by ``reason``, so no other column needs statistics.
+_FEW_STATISTICS = {
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#reason": "true",
+}
+
 
 @dataclass(frozen=True)
 class Consolidation:
@@ -53,7 +60,8 @@ def consolidate(
     ``quarantine`` in the ``log`` folder, by default ``<output>.log``. A ``strict`` run stops at
     any of them before it saves anything.
 
-    Each line is parsed once, into a scratch table from which all the results are taken.
+    Each line is parsed once, into a scratch table from which all the results are taken. The
+    parts of a label are left out of it, since cutting them is cheaper than storing them twice.
     """
     if output:
         ledger_format(output)
@@ -66,16 +74,17 @@ def consolidate(
         return _described(audit, lines)
 
     with scratch_folder(spark, "lines") as scratch:
-        lines = write_table(lines, f"{scratch}/lines")
+        lines = write_table(lines.drop(*label_parts()), f"{scratch}/lines", **_FEW_STATISTICS)
         quarantine = quarantine_of(audit, lines)
         if strict:
             require_empty(quarantine)
         if not output:
             return _described(audit, lines)
         log = log or f"{output.rstrip('/')}.log"
+        accepted = lines.where(F.col("reason").isNull()).withColumns(label_parts())
         steps = [
             lambda: _logged(_described(audit, lines), log),
-            lambda: write_ledger(lines.where(F.col("reason").isNull()), output),
+            lambda: write_ledger(accepted, output),
             lambda: write_table(quarantine, f"{log}/quarantine"),
         ]
         return run_together(spark, steps)[0]

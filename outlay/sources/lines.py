@@ -23,11 +23,13 @@ def numbered_lines(blocks: DataFrame) -> DataFrame:
     LF and CRLF end a line, and a final line end starts no new one.
     """
     text, pieces = F.col("content").cast("string"), F.col("pieces")
+    # Searching a block costs much less than a replacement that finds nothing.
+    unified = F.when(text.contains("\r"), F.replace(text, F.lit("\r\n"), F.lit("\n")))
     split = blocks.select(
         "path",
         folder_year(F.col("path")).alias("fiscal_year"),
         "lines_before",
-        F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("pieces"),
+        F.split(unified.otherwise(text), "\n").alias("pieces"),
         text.endswith("\n").cast("int").alias("ends_closed"),
     )
     lines = F.slice(pieces, 1, F.size(pieces) - F.col("ends_closed"))

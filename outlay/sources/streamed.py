@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -74,7 +75,7 @@ class LineCounter:
         if (ahead := self.kept_number - self.line_ends) > 0:
             parts = chunk.split(b"\n", ahead)[ahead - 1 :]
             self.kept += b"".join(parts[:1]) + b"\n" * (len(parts) == 2)
-        self.line_ends += chunk.count(b"\n")
+        self.line_ends += int(np.count_nonzero(np.frombuffer(chunk, np.uint8) == ord("\n")))
         self.is_open = not chunk.endswith(b"\n")
 
     @property

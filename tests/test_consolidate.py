@@ -1,5 +1,6 @@
 """From landed files to a stored ledger, and the ledger's two formats."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ from outlay.errors import MissingInput, OccupiedOutput, RejectedData, Unsupporte
 from outlay.operators.classification import classify_accounts
 from outlay.plans.consolidate import consolidate
 from outlay.plans.validate import convert_ledger, validate_ledger
-from outlay.schema import FILES, LEDGER, PAID_STAGE
+from outlay.schema import FILES, HIERARCHY, LEDGER, PAID_STAGE
 from outlay.scope import Scope
 from outlay.sources import portuguese
 from outlay.sources.landed import parse_landed
@@ -55,6 +56,23 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert values(parsed, "account") == [(label,)]
 
 
+def test_the_parts_of_a_label_are_stored_only_in_the_ledger(
+    spark, function_names, tmp_path, plans_run_by
+):
+    text = PREAMBLE + text_line("1", "10.301 - Atenção", PAID_STAGE, "1")
+    source = write_files(tmp_path / "landed", {"2024/finbra.csv": text})
+    output = str(tmp_path / "ledger.parquet")
+
+    plans = plans_run_by(lambda: consolidate(spark, source, function_names, output))
+
+    read_back = "".join(re.findall("ReadSchema: .*", "".join(plans)))
+    stored_twice = [name for name in HIERARCHY.names if name in read_back]
+    assert stored_twice == ["account_level", "function_name"]
+    assert values(read_ledger(spark, output), *HIERARCHY.names) == [
+        ("subfunction", "10.301", "Atenção", "10", "Saúde", "301", "Atenção")
+    ]
+
+
 @pytest.mark.parametrize("name", ["ledger.parquet", "ledger.CSV"])
 def test_a_folder_consolidates_to_either_format_and_again(
     spark, awkward_tables, function_names, tmp_path, name
